@@ -65,7 +65,7 @@ def weekday_number(time: Column) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """The English name for a weekday number, whatever the locale."""
-    return F.element_at(F.array(*map(F.lit, WEEKDAY_NAMES)), number)
+    return F.get(F.lit(list(WEEKDAY_NAMES)), number - 1)
 
 
 def is_weekend(time: Column) -> Column:

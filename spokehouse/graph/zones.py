@@ -8,6 +8,7 @@ Throughout, *links* are ``node``, ``neighbour`` and ``weight``, listed in both d
 are ``node``, its ``degree`` (the sum of its links' weights) and its ``zone``.
 """
 
+import logging
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,8 +22,36 @@ from spokehouse.operators.routes import route_counts
 from spokehouse.schema import END, START
 from spokehouse.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 # Small gains are pursued for as long as together they promise this much modularity.
 _WORTHWHILE_GAIN = 0.005
+_ROUNDS_BETWEEN_MERGERS = 3
+
+# A node's pull towards a zone is the weight between them, less what chance would put there. A null
+# best_zone means a new zone of its own, towards which the pull is 0. Two lone nodes that choose each
+# other would only swap places, so the heavier one waits.
+_BEST_MOVES = """
+    WITH by_zone AS (
+        SELECT node, degree, zone, zone_degree, other_zone, other_zone_degree,
+               zone_size + other_zone_size = 2 AND array(zone_degree, zone) > array(other_zone_degree, other_zone) AS waits,
+               sum(weight) AS weight,
+               sum(if(node = neighbour, 0, weight)) AS weight_to_others
+        FROM {ties}
+        GROUP BY ALL
+    ), by_node AS (
+        SELECT node, degree, zone,
+               sum(if(other_zone = zone, weight, 0)) - degree / {total} * zone_degree AS excess_inside,
+               sum(if(other_zone = zone, weight_to_others, 0)) - degree / {total} * (zone_degree - degree) AS own_pull,
+               max(struct(pull, other_zone, waits)) FILTER (WHERE other_zone <> zone AND pull > 0) AS best
+        FROM (SELECT *, weight - degree / {total} * other_zone_degree AS pull FROM by_zone)
+        GROUP BY node, degree, zone, zone_degree
+    )
+    SELECT node, degree, zone, best.other_zone AS best_zone,
+           if(best.waits, 0, greatest(2 * (zeroifnull(best.pull) - own_pull) / {total}, 0)) AS gain,
+           excess_inside / {total} AS modularity
+    FROM by_node
+"""
 
 
 def service_zones(trips: DataFrame, tolerance: float = 0.0005) -> DataFrame:
@@ -63,14 +92,18 @@ def _with_zones(links: DataFrame, zones: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Assessment:
-    """Zones with each node's ``best_zone`` and the ``gain`` of going there alone, and their totals."""
+    """Each node's best move, were it to move alone, and what the zones and those moves are worth."""
 
-    zones: DataFrame
+    moves: DataFrame
     modularity: float
     total_gain: float
     top_gain: float
     top_node: str | int | None
 
+    @property
+    def zones(self) -> DataFrame:
+        return self.moves.select("node", "degree", "zone")
+
 
 class _ZoneSearch:
     def __init__(self, total_weight: int, tolerance: float):
@@ -81,94 +114,63 @@ class _ZoneSearch:
     def divide(self, links: DataFrame) -> DataFrame:
         zones = _each_alone(links)
         while True:
-            zones, _ = self._move_nodes(links, zones)
-            zones, has_changed = self._merge_zones(links, zones)
-            if not has_changed:
-                zones, has_changed = self._split_zones(links, zones)
-            if not has_changed:
-                return zones
-
-    def _move_nodes(self, links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:
-        """Move nodes until no move is worth making.
-
-        Moves made together can spoil each other. An attempt that doesn't raise modularity is dropped
-        and repeated with half as many, down to the single best move, which cannot fail.
-        """
-        current = first = self._assess(links, zones)
-        one_in = 1
-        while current.top_gain > self._tolerance or current.total_gain > _WORTHWHILE_GAIN:
-            is_drawn = F.pmod(F.xxhash64("node", F.lit(next(self._attempts))), F.lit(one_in)) == 0
-            moves = (F.col("gain") > 0) & (is_drawn | (F.col("node") == current.top_node))
-            moved = current.zones.withColumn("zone", F.when(moves, F.col("best_zone")).otherwise(F.col("zone")))
-            attempt = self._assess(links, moved)
-            if attempt.modularity - current.modularity < current.total_gain / one_in / 4:
-                one_in *= 2
-            if attempt.modularity > current.modularity:
-                current = attempt
-        return current.zones.select("node", "degree", "zone"), current is not first
+            assessment = self._move_nodes(links, self._assess(links, zones))
+            zones, has_merged = self._merge_zones(links, assessment.zones)
+            if not has_merged and self._is_settled(assessment):
+                zones, has_split = _split_zones(links, zones)
+                if not has_split:
+                    return zones
+
+    def _is_settled(self, assessment: _Assessment) -> bool:
+        return assessment.top_gain <= self._tolerance and assessment.total_gain <= _WORTHWHILE_GAIN
 
     def _assess(self, links: DataFrame, zones: DataFrame) -> _Assessment:
-        zone = Window.partitionBy("zone")
-        zones = zones.select("node", "degree", "zone").withColumns(
-            {"zone_degree": F.sum("degree").over(zone), "is_alone": F.count("*").over(zone) == 1}
+        zones = zones.selectExpr(
+            "*", "sum(degree) OVER (PARTITION BY zone) AS zone_degree", "count(*) OVER (PARTITION BY zone) AS zone_size"
         )
-        degree_share = F.col("degree") / self._total_weight
-        is_own = F.col("other_zone") == F.col("zone")
-        # A node's pull towards a zone: the weight between them, less what chance would put there.
-        pull = F.col("weight") - degree_share * F.col("other_zone_degree")
-        own_pull = sum_where("weight_to_others", is_own) - degree_share * (F.col("zone_degree") - F.col("degree"))
-        # Two lone nodes that choose each other would only swap, so the heavier one waits.
-        waits = (
-            F.col("is_alone")
-            & F.col("other_is_alone")
-            & (F.array("zone_degree", "zone") > F.array("other_zone_degree", "other_zone"))
+        ties = _with_zones(links, zones)
+        moves = stage(links.sparkSession.sql(_BEST_MOVES, ties=ties, total=self._total_weight))
+        totals = moves.selectExpr(
+            "zeroifnull(sum(modularity))", "zeroifnull(sum(gain))", "zeroifnull(max(gain))", "max(struct(gain, node)).node"
         )
-        join_other = F.struct(pull.alias("pull"), F.col("other_zone").alias("zone"), waits.alias("waits"))
-        new_zone = F.xxhash64("node", "zone")
-        go_alone = F.struct(F.lit(0.0).alias("pull"), new_zone.alias("zone"), F.lit(False).alias("waits"))
-        gain = F.when(F.col("best.waits"), 0.0).otherwise(2 * (F.col("best.pull") - F.col("own_pull")))
-        assessed = stage(
-            _with_zones(links, zones)
-            .groupBy(*zones.columns, "other_zone", "other_zone_degree", "other_is_alone")
-            .agg(
-                F.sum("weight").alias("weight"),
-                sum_where("weight", F.col("node") != F.col("neighbour")).alias("weight_to_others"),
-            )
-            .groupBy(*zones.columns)
-            .agg(
-                F.greatest(F.max(F.when(~is_own, join_other)), go_alone).alias("best"),
-                own_pull.alias("own_pull"),
-                (sum_where("weight", is_own) - degree_share * F.col("zone_degree")).alias("excess_inside"),
-            )
-            .select(
-                "node",
-                "degree",
-                "zone",
-                F.col("best.zone").alias("best_zone"),
-                (gain / self._total_weight).alias("gain"),
-                (F.col("excess_inside") / self._total_weight).alias("modularity"),
-            )
-        )
-        totals = assessed.agg(
-            sum_where("modularity"), sum_where("gain"), F.zeroifnull(F.max("gain")), F.max(F.struct("gain", "node"))["node"]
-        )
-        return _Assessment(assessed, *totals.first())
+        return _Assessment(moves, *totals.first())
+
+    def _move_nodes(self, links: DataFrame, current: _Assessment) -> _Assessment:
+        """Make a few rounds of moves.
+
+        Moves made together can spoil each other. A round that achieves too little is dropped and tried
+        again with half as many, down to the single best move, which cannot fail.
+        """
+        rounds, one_in = 0, 1
+        while rounds < _ROUNDS_BETWEEN_MERGERS and not self._is_settled(current):
+            draw = F.xxhash64("node", F.lit(next(self._attempts)))
+            moves = (F.col("gain") > 0) & ((F.pmod(draw, F.lit(one_in)) == 0) | (F.col("node") == current.top_node))
+            zone = F.when(moves, F.coalesce("best_zone", draw)).otherwise(F.col("zone"))
+            attempt = self._assess(links, current.moves.select("node", "degree", zone.alias("zone")))
+            achieved = attempt.modularity - current.modularity
+            logger.debug("One in %d nodes moved: modularity %.4f (%+.4f)", one_in, attempt.modularity, achieved)
+            is_progress = achieved >= current.top_gain / 2
+            is_as_promised = achieved >= current.total_gain / one_in / 4
+            one_in = max(one_in // 2, 1) if is_progress and is_as_promised else one_in * 2
+            if is_progress:
+                current, rounds = attempt, rounds + 1
+        return current
 
     def _merge_zones(self, links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:
         """Treat the zones as nodes and let those form zones, level upon level."""
-        between = _with_zones(links, zones).select("zone", "other_zone", "weight").toDF(*links.columns)
-        between = stage(_add_up(between))
-        groups, has_merged = self._move_nodes(between, _each_alone(between))
-        if not has_merged:
+        between = stage(_add_up(_with_zones(links, zones).select("zone", "other_zone", "weight").toDF(*links.columns)))
+        apart = self._assess(between, _each_alone(between))
+        if self._is_settled(apart):
             return zones, False
-        groups, _ = self._merge_zones(between, groups)
+        groups, _ = self._merge_zones(between, self._move_nodes(between, apart).zones)
         merged = Lookup(groups.select("node", "zone"), ["node"]).attach(zones, ["zone"], "merged_")
         return merged.select("node", "degree", F.col("merged_zone").alias("zone")), True
 
-    def _split_zones(self, links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:
-        """Make a zone of each connected part of a zone."""
-        inside = _with_zones(links, zones).where(F.col("zone") == F.col("other_zone"))
-        parts = Lookup(connected_components(inside), ["node"]).attach(zones)
-        parts = parts.withColumn("part", F.xxhash64(F.coalesce("component", "node")))
-        zone_count, part_count = parts.agg(F.count_distinct("zone"), F.count_distinct("part")).first()
-        return parts.select("node", "degree", F.col("part").alias("zone")), part_count > zone_count
+
+def _split_zones(links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:
+    """Make a zone of each connected part of a zone."""
+    inside = _with_zones(links, zones).where(F.col("zone") == F.col("other_zone"))
+    parts = Lookup(connected_components(inside), ["node"]).attach(zones)
+    parts = parts.withColumn("part", F.xxhash64(F.coalesce("component", "node")))
+    zone_count, part_count = parts.agg(F.count_distinct("zone"), F.count_distinct("part")).first()
+    return parts.select("node", "degree", F.col("part").alias("zone")), part_count > zone_count

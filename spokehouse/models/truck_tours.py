@@ -53,8 +53,8 @@ def _expected_net_inflow(counts: DataFrame, cutoff: date, days: int) -> DataFram
     system = Lookup(counts.groupBy("side", weekend).agg(*habit), ["side", "is_weekend"])
 
     shift = F.col("shift")
-    usual = F.coalesce(F.col("system_by_shift")[shift] / F.col("system_rides"), F.lit(1 / _SHIFTS))
-    share = (F.zeroifnull(F.col("by_shift")[shift]) + _PRIOR_RIDES * usual) / (F.zeroifnull("rides") + _PRIOR_RIDES)
+    usual = F.coalesce(F.get("system_by_shift", shift) / F.col("system_rides"), F.lit(1 / _SHIFTS))
+    share = (F.zeroifnull(F.get("by_shift", shift)) + _PRIOR_RIDES * usual) / (F.zeroifnull("rides") + _PRIOR_RIDES)
     shift_start = midnight(F.col("ride_date")) + F.make_dt_interval(hours=shift * _SHIFT_HOURS)
     return (
         system.attach(own.attach(forecast_demand(daily, cutoff, days).select("*", weekend)), prefix="system_")

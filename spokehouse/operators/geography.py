@@ -83,7 +83,8 @@ def snap_to_nearest_station(raw_trips: DataFrame, stations: DataFrame, radius_m:
     """Give each side that has only coordinates the nearest station within the radius, if there is one."""
     sides = stack_sides(
         raw_trips.where(_is_off_dock(START) | _is_off_dock(END)), STACKED.station_columns, keep=["row_seq"]
-    ).where(_is_off_dock(STACKED))
+    )
+    sides = sides.where(_is_off_dock(STACKED)).select("row_seq", "side", "lat", "lng")
     nearest = nearest_stations(sides.select("lat", "lng").distinct(), stations, radius_m)
     return (
         Lookup(nearest, ["lat", "lng"])

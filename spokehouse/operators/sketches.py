@@ -89,6 +89,8 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
         .agg(F.count("*").alias("all_rides"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
         .groupBy(F.floor(F.col("task") / _SKETCHES_PER_MERGE))
         .agg(*merged)
+        # An ungrouped merge would run even without any sketch, which Spark cannot do.
+        .groupBy(F.lit("all"))
         .agg(*merged)
         .select("all_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("all_rides"))

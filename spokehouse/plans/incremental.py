@@ -145,3 +145,14 @@ def read_daily_measures(store: TableStore) -> DataFrame:
     return store.read("daily_measures", _SUMMARY_SCHEMA).select(
         *_SUMMARY_KEYS, "total_rides", "timed_rides", mean.alias("avg_duration_min"), "files"
     )
+
+
+def merge_delivery(raw_trips: DataFrame, warehouse: TableStore) -> None:
+    """Bring a loaded warehouse up to date: its dimensions first, then the fact and the daily summary."""
+    trips = warehouse.read("trips")
+    if "change_type" not in trips.columns:
+        seed_trip_facts(trips, warehouse)
+    extend_category_dimensions(raw_trips, warehouse)
+    upsert_stations(raw_trips, warehouse)
+    upsert_trip_facts(raw_trips, warehouse.read("members"), warehouse.read("rideable"), warehouse)
+    merge_daily_measures(raw_trips, warehouse)

@@ -2,11 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-# Shuffle joins count on adaptive execution to split the partitions of hot keys.
 _SETTINGS = {
+    # Shuffle joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterative jobs run the same plans over and over; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,6 +6,7 @@ and nothing is ever overwritten: earlier output stays readable until the next is
 """
 
 import json
+import re
 from bisect import bisect_left
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -49,3 +50,8 @@ class CommitLog:
 def new_version_name() -> str:
     """A folder name that sorts by time and that no other attempt uses."""
     return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+
+
+def is_in_version_folder(file_path: str) -> bool:
+    """Whether a path, relative to a log's folder, lies in a folder that ``new_version_name`` named."""
+    return re.match(r"v\d{8}T\d{6}-[0-9a-f]{12}[^/]*/", file_path) is not None

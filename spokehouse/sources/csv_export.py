@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_fields import field_text, split_fields
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
-from spokehouse.sources.commit_log import CommitLog, new_version_name
+from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
 from spokehouse.sources.filesystem import FileSystem, ListedFile
 from spokehouse.sources.text_lines import read_lines
 
@@ -85,6 +85,18 @@ def write_export(
     return CsvExport(spark, f"{log.folder}/{version}", prefix)
 
 
+def stale_exports(spark: SparkSession, folder: str) -> list[str]:
+    """CSV files of replaced and stopped exports, for a retention job to remove."""
+    current = CommitLog(spark, folder).current().get("export")
+    return [
+        file.location
+        for file in FileSystem(spark).list_files(folder, recursive=True)
+        if is_in_version_folder(file.file_path)
+        and file.file_path.endswith(".csv")
+        and file.file_path.partition("/")[0] != current
+    ]
+
+
 def read_records(export: CsvExport, tables: Sequence[str] = tuple(WAREHOUSE_TABLES)) -> DataFrame:
     """The data records of files that ``write_export`` wrote, as ``table_name`` and ``record_text``."""
     files = [file for table in tables for file in export.files(table)]

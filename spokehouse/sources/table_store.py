@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.commit_log import CommitLog, new_version_name
+from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
 from spokehouse.sources.filesystem import FileSystem, literal_path
 from spokehouse.sources.tables import empty_table
 
@@ -63,7 +63,7 @@ class TableStore:
         return [
             file.location
             for file in FileSystem(self.spark).list_files(self.folder, recursive=True)
-            if file.file_path.startswith("v")
+            if is_in_version_folder(file.file_path)
             and file.file_path.endswith(".parquet")
             and live.isdisjoint((file.file_path, file.file_path.partition("/")[0]))
         ]
