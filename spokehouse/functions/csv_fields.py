@@ -5,6 +5,8 @@ is bad. Deliveries differ in layout and loads must explain their rejects, so bot
 and take them apart with these expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,10 +30,19 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
 
 
-def split_fields(record: Column) -> Column:
-    """The record's fields as an array, quotes still on."""
+def split_fields(record: Column, null_words: Sequence[str] = ()) -> Column:
+    """The texts of a record's fields, unquoted but untrimmed.
+
+    An empty field is null, while a quoted one is empty text. ``null_words`` are null even if quoted.
+    """
+
+    def text(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return F.when(is_quoted, F.when(~inner.isin(*null_words), inner)).when(~field.isin("", *null_words), field)
+
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+    return F.transform(F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ",")), text)
 
 
 def has_sound_quoting(record: Column) -> Column:
@@ -39,13 +50,6 @@ def has_sound_quoting(record: Column) -> Column:
     return ~record.contains('"') | record.rlike(_WELL_FORMED_RECORD)
 
 
-def field_text(field: Column) -> Column:
-    """A field's text, untrimmed. An empty field is null, but a quoted one is empty text."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
-
-
 def to_time(text: Column) -> Column:
     """A real ``YYYY-MM-DD HH:MM:SS`` with up to six decimals, else null."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))

@@ -112,14 +112,20 @@ class _ZoneSearch:
         self._attempts = count()
 
     def divide(self, links: DataFrame) -> DataFrame:
-        zones = _each_alone(links)
+        zones, are_connected = _each_alone(links), True
         while True:
-            assessment = self._move_nodes(links, self._assess(links, zones))
-            zones, has_merged = self._merge_zones(links, assessment.zones)
-            if not has_merged and self._is_settled(assessment):
-                zones, has_split = _split_zones(links, zones)
-                if not has_split:
-                    return zones
+            before = self._assess(links, zones)
+            after = self._move_nodes(links, before)
+            zones, has_merged = self._merge_zones(links, after.zones)
+            are_connected = are_connected and after is before and not has_merged
+            if has_merged or not self._is_settled(after):
+                continue
+            if are_connected:
+                return zones
+            zones, has_split = _split_zones(links, zones)
+            if not has_split:
+                return zones
+            are_connected = True
 
     def _is_settled(self, assessment: _Assessment) -> bool:
         return assessment.top_gain <= self._tolerance and assessment.total_gain <= _WORTHWHILE_GAIN

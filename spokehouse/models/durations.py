@@ -1,47 +1,69 @@
 """How long a ride takes, from its distance, start time, vehicle and rider type."""
 
-import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import MAX_VALID_SECONDS, MIN_VALID_SECONDS, is_weekend, midnight, valid_minutes
-from spokehouse.models.features import bends, with_distance, with_features
+from spokehouse.functions.times import (
+    MAX_VALID_SECONDS,
+    MIN_VALID_SECONDS,
+    has_valid_duration,
+    is_weekend,
+    midnight,
+    valid_minutes,
+)
+from spokehouse.models.features import bends, daily_waves, to_nearest, with_distance, with_features
+from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import RIDER, VEHICLE
+from spokehouse.sources.scratch import stage
 
-_UNTRAINED_GUESS_MIN = 10.0
+_KIND = (RIDER.label, VEHICLE.label, "log_km", "is_loop", "is_weekend", "hour")
 _LOG_KM_KNOTS = (-1.5, -0.5, 0.5, 2.3)
+_UNTRAINED_GUESS_MIN = 10.0
+
+
+def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+    started_at = F.col("started_at")
+    return with_distance(raw_trips.where(has_valid_duration())).withColumns(
+        {
+            "duration_min": valid_minutes(),
+            "is_past": started_at < midnight(cutoff),
+            "log_km": to_nearest(F.col("log_km"), 0.1),
+            "is_weekend": is_weekend(started_at),
+            "hour": F.hour(started_at),
+        }
+    )
 
 
-def _featurize(raw_trips: DataFrame) -> DataFrame:
-    started_at, log_km = F.col("started_at"), F.col("log_km")
-    day_angle = F.hour(started_at) * (2 * math.pi / 24)
+def _featurize(kinds: DataFrame) -> DataFrame:
     numbers = [
-        *bends(log_km, _LOG_KM_KNOTS),
-        log_km.isNull(),
+        *bends(F.col("log_km"), _LOG_KM_KNOTS),
+        F.col("log_km").isNull(),
         F.col("is_loop"),
-        is_weekend(started_at),
-        *(wave(day_angle * cycles) for wave in (F.sin, F.cos) for cycles in (1, 2, 3)),
+        F.col("is_weekend"),
+        *daily_waves(),
     ]
-    labels = {"rider": F.col(RIDER.label), "vehicle": F.col(VEHICLE.label)}
-    return with_features(with_distance(raw_trips), ["row_seq", "duration_min"], numbers, labels, label_slots=128)
+    return with_features(kinds, numbers, [RIDER.label, VEHICLE.label])
 
 
 def predict_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     """True and predicted minutes of the valid rides from the cutoff on, learnt from those before it.
 
-    Speeds differ by factors, so the model is linear in the logarithm of the duration. It is fitted
-    through the normal equations, which need no iteration over the training rides.
+    Speeds differ by factors, so the model is linear in the logarithm of the duration.
     """
-    timed = raw_trips.withColumn("duration_min", valid_minutes()).where(F.col("duration_min").isNotNull())
-    is_past = F.col("started_at") < midnight(cutoff)
-    training, later = timed.where(is_past), timed.where(~is_past)
-    if training.isEmpty():
+    rides = _describe(raw_trips, cutoff)
+    later = rides.where(~F.col("is_past"))
+    kinds = stage(
+        rides.groupBy("is_past", *_KIND).agg(F.count("*").alias("rides"), F.avg(F.log("duration_min")).alias("label"))
+    )
+    if kinds.where("is_past").isEmpty():
         return later.select("row_seq", "duration_min", F.lit(_UNTRAINED_GUESS_MIN).alias("predicted_min"))
 
-    regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
-    model = regression.fit(_featurize(training).withColumn("label", F.log("duration_min")))
+    kinds = _featurize(kinds)
+    regression = LinearRegression(weightCol="rides", solver="normal", regParam=1e-3, standardization=False)
+    predicted = regression.fit(kinds.where("is_past")).transform(kinds.where(~F.col("is_past")))
     minutes = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_VALID_SECONDS / 60)), F.lit(MAX_VALID_SECONDS / 60))
-    return model.transform(_featurize(later)).select("row_seq", "duration_min", minutes.alias("predicted_min"))
+    by_kind = Lookup(predicted.select(*_KIND, minutes.alias("predicted_min")), _KIND, nulls_match=True)
+    return by_kind.attach(later).select("row_seq", "duration_min", "predicted_min")

@@ -1,8 +1,15 @@
-"""What the per-ride models know about a delivered trip."""
+"""What the per-ride models know about a delivered trip.
 
-from collections.abc import Mapping, Sequence
+The models round their inputs, so that rides fall into a limited number of *kinds*. They are fitted on
+the kinds, weighted by rides, and predict per kind. Every ride counts, but iterations cost the same
+however many there are.
+"""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +20,8 @@ from spokehouse.schema import END, START
 _LOOP_M = 50
 _IMPLAUSIBLE_M = 30_000
 
+_LABEL_SLOTS = 128
+
 
 def with_distance(raw_trips: DataFrame) -> DataFrame:
     """Add ``is_loop`` and, for other trips with believable coordinates, ``log_km``."""
@@ -26,25 +35,27 @@ def with_distance(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def to_nearest(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
+
+
 def bends(value: Column, knots: Sequence[float]) -> list[Column]:
     """Terms that let a linear model change its slope in the value at each knot."""
     return [value, *(F.greatest(value - knot, F.lit(0.0)) for knot in knots)]
 
 
-def with_features(
-    rows: DataFrame, keep: Sequence[str], numbers: Sequence[Column], labels: Mapping[str, Column], label_slots: int
-) -> DataFrame:
-    """The ``keep`` columns and a ``features`` vector. A null number counts as 0.
+def daily_waves() -> list[Column]:
+    """Terms that let a linear model follow the ``hour`` of the day, with room for two rush hours."""
+    return [wave(F.col("hour") * (cycles * math.tau / 24)) for wave in (F.sin, F.cos) for cycles in (1, 2, 3)]
+
+
+def with_features(rows: DataFrame, numbers: Sequence[Column], labels: Sequence[str]) -> DataFrame:
+    """Add a ``features`` vector, in which a null number counts as 0.
 
     Labels are hashed into a fixed number of slots, so no vocabulary is collected, and labels that
     training never saw need no special care.
     """
-    number_names = [f"number_{index}" for index in range(len(numbers))]
-    rows = rows.select(
-        *keep,
-        *(F.zeroifnull(number.cast("double")).alias(name) for name, number in zip(number_names, numbers, strict=True)),
-        *(label.alias(name) for name, label in labels.items()),
-    )
-    rows = FeatureHasher(inputCols=list(labels), outputCol="hashed_labels", numFeatures=label_slots).transform(rows)
-    assembler = VectorAssembler(inputCols=[*number_names, "hashed_labels"], outputCol="features")
-    return assembler.transform(rows).select(*keep, "features")
+    vector = array_to_vector(F.array(*(F.zeroifnull(number.cast("double")) for number in numbers)))
+    hasher = FeatureHasher(inputCols=list(labels), outputCol="hashed_labels", numFeatures=_LABEL_SLOTS)
+    assembler = VectorAssembler(inputCols=["numbers", "hashed_labels"], outputCol="features")
+    return assembler.transform(hasher.transform(rows.withColumn("numbers", vector))).drop("numbers", "hashed_labels")

@@ -2,64 +2,82 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.measures import is_casual, is_member
-from spokehouse.functions.times import day_type, is_weekend, midnight, valid_minutes
-from spokehouse.models.features import bends, with_distance, with_features
-from spokehouse.schema import END, RIDER, START, VEHICLE
+from spokehouse.functions.measures import is_casual, is_member, total_rides
+from spokehouse.functions.times import is_weekend, midnight, valid_minutes
+from spokehouse.models.features import bends, daily_waves, to_nearest, with_distance, with_features
+from spokehouse.operators.lookups import Lookup
+from spokehouse.schema import RIDER, VEHICLE
+from spokehouse.sources.scratch import stage
 
+_KIND = (VEHICLE.label, "log_km", "slowness", "is_loop", "is_weekend", "hour")
 _UNTRAINED_SHARE = 0.5
-_TYPICAL_LOG_MINUTES = 2.0
+
+# The logarithm of a typical ride's minutes per kilometre.
 _TYPICAL_LOG_PACE = 1.8
 
 # The ridge penalty in rides: a label needs a few of its own before it moves a score.
-_PRIOR_RIDES = 2.0
+_PRIOR_RIDES = 20.0
+
 
+def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+    started_at = F.col("started_at")
+    labelled = raw_trips.where((is_member() | is_casual()) & started_at.isNotNull())
+    # A ride without a distance is judged by its duration alone.
+    slowness = F.log(valid_minutes()) - F.zeroifnull("log_km") - _TYPICAL_LOG_PACE
+    return with_distance(labelled).withColumns(
+        {
+            "is_past": started_at < midnight(cutoff),
+            "slowness": to_nearest(slowness, 0.1),
+            "log_km": to_nearest(F.col("log_km"), 1.0),
+            "is_weekend": is_weekend(started_at),
+            "hour": F.hour(started_at),
+        }
+    )
 
-def _featurize(raw_trips: DataFrame) -> DataFrame:
-    started_at, log_km = F.col("started_at"), F.col("log_km")
-    log_minutes = F.log(valid_minutes())
-    pace = log_minutes - log_km - _TYPICAL_LOG_PACE
+
+def _featurize(kinds: DataFrame) -> DataFrame:
+    log_km, slowness = F.col("log_km"), F.col("slowness")
     numbers = [
-        *bends(pace, (-0.5, 0.5)),
+        *bends(F.when(log_km.isNotNull(), slowness), (-0.5, 0.5)),
         *bends(log_km, (0.0,)),
-        pace.isNull(),
-        F.when(pace.isNull(), log_minutes - _TYPICAL_LOG_MINUTES),
+        F.when(log_km.isNull(), slowness),
+        log_km.isNull(),
+        slowness.isNull(),
         F.col("is_loop"),
-        is_weekend(started_at),
+        F.col("is_weekend"),
+        *(F.when(F.col("is_weekend") == on_weekend, wave) for on_weekend in (False, True) for wave in daily_waves()),
     ]
-    labels = {
-        "vehicle": F.col(VEHICLE.label),
-        "hour": F.concat_ws(" ", day_type(started_at), F.hour(started_at)),
-        "origin": F.col(START.station_name),
-        "destination": F.col(END.station_name),
-    }
-    return with_features(with_distance(raw_trips), ["row_seq", RIDER.label], numbers, labels, label_slots=2**14)
+    return with_features(kinds, numbers, [VEHICLE.label])
 
 
-def _with_leads(rides: DataFrame, score: Column, member_share: float) -> DataFrame:
-    scored = rides.select("row_seq", RIDER.label, score.alias("member_score"))
-    return scored.withColumn("is_lead", is_casual() & (F.col("member_score") >= member_share))
+def _with_leads(rides: DataFrame, member_share: float) -> DataFrame:
+    is_lead = is_casual() & (F.col("member_score") >= member_share)
+    return rides.select("row_seq", RIDER.label, "member_score", is_lead.alias("is_lead"))
 
 
 def score_leads(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     """The chance that each ride from the cutoff on is a member's, by logistic regression on earlier rides.
 
-    It goes by pace, time of week, vehicle and stations. A casual ride is a lead if it scores at least
+    It goes by pace, distance, time of week and vehicle. A casual ride is a lead if it scores at least
     the members' share of the training rides, that is, if it speaks for a member rather than against.
     """
-    labelled = raw_trips.where(is_member() | is_casual())
-    is_past = F.col("started_at") < midnight(cutoff)
-    training, later = labelled.where(is_past), labelled.where(~is_past)
-    rides, member_rides = training.agg(F.count("*"), F.count_if(is_member())).first()
-    member_share = member_rides / rides if rides else _UNTRAINED_SHARE
-    if member_rides in (0, rides):
-        return _with_leads(later, F.lit(member_share), member_share)
-
-    regression = LogisticRegression(regParam=_PRIOR_RIDES / rides, standardization=False, maxIter=30, tol=1e-4)
+    rides = _describe(raw_trips, cutoff)
+    later = rides.where(~F.col("is_past"))
+    kinds = stage(rides.groupBy("is_past", RIDER.label, *_KIND).agg(F.count("*").alias("rides")))
+    training = kinds.where("is_past")
+    all_rides, member_rides = training.agg(total_rides(), total_rides(is_member())).first()
+    member_share = member_rides / all_rides if all_rides else _UNTRAINED_SHARE
+    if member_rides in (0, all_rides):
+        return _with_leads(later.withColumn("member_score", F.lit(member_share)), member_share)
+
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="rides", regParam=_PRIOR_RIDES / all_rides, tol=1e-3
+    )
     model = regression.fit(_featurize(training).withColumn("label", is_member().cast("double")))
-    return _with_leads(model.transform(_featurize(later)), vector_to_array("probability")[1], member_share)
+    scored = model.transform(_featurize(kinds.where(~F.col("is_past")).select(*_KIND).distinct()))
+    scores = scored.select(*_KIND, F.col("prediction").alias("member_score"))
+    return _with_leads(Lookup(scores, _KIND, nulls_match=True).attach(later), member_share)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import CATEGORIES, RIDER, VEHICLE, Category
+from spokehouse.sources.scratch import stage
 
 
 def observed_labels(raw_trips: DataFrame) -> DataFrame:
@@ -33,6 +34,12 @@ def as_dimension(labels: DataFrame, category: Category) -> DataFrame:
     )
 
 
+def derive_dimensions(raw_trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables ``members`` and ``rideable`` for the labels that the trips carry."""
+    labels = stage(number_labels(observed_labels(raw_trips)))
+    return as_dimension(labels, RIDER), as_dimension(labels, VEHICLE)
+
+
 def as_labels(members: DataFrame, rideable: DataFrame) -> DataFrame:
     """Both warehouse tables as one list of ``dimension``, ``label`` and ``label_id``."""
     riders, vehicles = (

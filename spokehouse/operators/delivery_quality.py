@@ -1,10 +1,12 @@
 """Quality checks on delivered trips, before they reach the warehouse."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
 
-from spokehouse.functions.measures import sum_where
+from spokehouse.functions.measures import share, sum_where
 from spokehouse.functions.times import month_start, valid_seconds
 from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.sides import drop_stationless_trips, is_stationless, without_nan
@@ -31,13 +33,30 @@ _LENGTH_LIMITS = {
 _VALUE_SLOTS = {"text": StringType(), "time": TimestampNTZType(), "number": DoubleType()}
 
 
-def _repeated_ids(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("ride_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+@dataclass(frozen=True)
+class RideIdCheck:
+    """The verdict that gates publishing, and the numbers behind it."""
+
+    trips: int
+    repeated_ids: int
+
+    @property
+    def passes(self) -> bool:
+        return self.repeated_ids == 0
+
+
+def _copies_per_id(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("ride_id").agg(F.count("*").alias("copies"))
+
+
+def check_ride_ids(cleaned_trips: DataFrame) -> RideIdCheck:
+    """Check that no two trips share a ride id; two null ids do. Only the id is shuffled."""
+    return RideIdCheck(*_copies_per_id(cleaned_trips).agg(sum_where("copies"), F.count_if(F.col("copies") > 1)).first())
 
 
 def has_unique_ride_ids(raw_trips: DataFrame) -> bool:
-    """The verdict that gates publishing: no two kept trips share a ride id. Two null ids do."""
-    return _repeated_ids(drop_stationless_trips(raw_trips)).isEmpty()
+    """Whether raw trips would pass that check after cleaning; repeats among dropped trips are harmless."""
+    return check_ride_ids(drop_stationless_trips(raw_trips)).passes
 
 
 def repeated_ride_ids(raw_trips: DataFrame) -> DataFrame:
@@ -46,7 +65,7 @@ def repeated_ride_ids(raw_trips: DataFrame) -> DataFrame:
     The repeated ids are found from the id alone, so only their rows are shuffled at full width.
     """
     trips = drop_stationless_trips(raw_trips)
-    repeated = Lookup(_repeated_ids(trips), ["ride_id"], nulls_match=True)
+    repeated = Lookup(_copies_per_id(trips).where(F.col("copies") > 1), ["ride_id"], nulls_match=True)
     return (
         repeated.attach(trips)
         .where(F.col("copies").isNotNull())
@@ -60,6 +79,17 @@ def repeated_ride_ids(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def row_drop_metrics(raw_trips: DataFrame) -> DataFrame:
+    """One row: how many trips cleaning takes in, keeps and drops, and the percentage dropped."""
+    dropped = F.count_if(is_stationless())
+    return raw_trips.agg(
+        F.count("*").alias("rows_in"),
+        (F.count("*") - dropped).alias("rows_out"),
+        dropped.alias("rows_dropped"),
+        share(100 * dropped, F.count("*")).alias("drop_pct"),
+    )
+
+
 def delivery_quality_report(raw_trips: DataFrame) -> DataFrame:
     """Score each source file on dropped trips, missing ids, bad durations, resent rides and late rows.
 

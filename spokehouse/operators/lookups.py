@@ -1,7 +1,6 @@
 """Many-to-one joins that broadcast a table only after checking its size."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def _has_small_input(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     uris = rows.inputFiles()
-    return bool(uris) and all(size <= limit for size in accumulate(map(FileSystem(spark).size, uris)))
+    return bool(uris) and FileSystem(spark).are_within(uris, limit)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

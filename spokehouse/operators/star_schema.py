@@ -3,14 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spokehouse.functions.measures import sum_where
-from spokehouse.functions.station_ids import is_known
-from spokehouse.operators.categories import as_dimension, encode_labels, number_labels, observed_labels
+from spokehouse.concurrency import side_by_side
+from spokehouse.operators.categories import derive_dimensions, encode_labels
 from spokehouse.operators.station_repair import CoordinateRule, StationRepair
-from spokehouse.schema import END, FACT_COLUMNS, RIDER, START, VEHICLE, WAREHOUSE_TABLES
-from spokehouse.sources.scratch import stage
+from spokehouse.schema import FACT_COLUMNS, WAREHOUSE_TABLES
 
 
 @dataclass(frozen=True)
@@ -32,27 +29,13 @@ def clean_trips(raw_trips: DataFrame, coordinates: CoordinateRule = "override")
     the fact keeps it. Labels are numbered before any trip is dropped, so a label that only dropped
     trips carry still gets an id. Times pass through untouched, whatever their type.
     """
-    labels = stage(number_labels(observed_labels(raw_trips)))
-    members, rideable = as_dimension(labels, RIDER), as_dimension(labels, VEHICLE)
     repair = StationRepair(raw_trips)
-    trips = encode_labels(repair.repaired_trips(coordinates), members, rideable)
+    (members, rideable), trips = side_by_side(
+        raw_trips.sparkSession, [lambda: derive_dimensions(raw_trips), lambda: repair.repaired_trips(coordinates)]
+    )
     return StarSchema(
         members=members,
         rideable=rideable,
         stations=repair.stations().select(*WAREHOUSE_TABLES["stations"].names),
-        trips=trips.select("row_seq", *FACT_COLUMNS),
-    )
-
-
-def fact_checks(trips: DataFrame) -> DataFrame:
-    """One row: the fact's ``rows``, its ``unknown_sides`` and its ``repeated_ids``, null being an id."""
-    unknown_sides = F.count_if(~is_known(START.station_id)) + F.count_if(~is_known(END.station_id))
-    return (
-        trips.groupBy("ride_id")
-        .agg(F.count("*").alias("copies"), unknown_sides.alias("unknown_sides"))
-        .agg(
-            sum_where("copies").alias("rows"),
-            sum_where("unknown_sides").alias("unknown_sides"),
-            F.count_if(F.col("copies") > 1).alias("repeated_ids"),
-        )
+        trips=encode_labels(trips, members, rideable).select("row_seq", *FACT_COLUMNS),
     )

@@ -104,10 +104,12 @@ class StationIndex:
 
     def __init__(self, stations: DataFrame, order: tuple[str, ...]):
         placed = stations.withColumns({axis: F.col(axis).cast("double") for axis in ("lat", "lng")})
-        self._by_position, self._by_name = (
-            Lookup(last_per_key(placed, keys, order).select(*keys, "station_id"), keys)
-            for keys in (["lat", "lng"], ["station_name"])
+        self.positions = last_per_key(placed.dropna(subset=["lat", "lng"]), ["lat", "lng"], order).select(
+            "lat", "lng", "station_id"
         )
+        self.names = last_per_key(placed, ["station_name"], order).select("station_name", "station_id")
+        self._by_position = Lookup(self.positions, ["lat", "lng"])
+        self._by_name = Lookup(self.names, ["station_name"])
 
     def with_candidates(self, rows: DataFrame, side: Side) -> DataFrame:
         """Add the three ids that a side could take: by position, its own normalized one, and by name."""
@@ -172,7 +174,8 @@ class StationRepair:
         return stage(first_per_key(self._first_sightings(), ["station_name", "lat", "lng"], SIGHTING_ORDER))
 
     @cached_property
-    def _index(self) -> StationIndex:
+    def index(self) -> StationIndex:
+        """The derived stations by position and by name."""
         return StationIndex(self._stations, SIGHTING_ORDER)
 
     def _first_sightings(self) -> DataFrame:
@@ -180,7 +183,12 @@ class StationRepair:
         return first_sighting_per_id(first_sighting_per_spelling(self.recovered_sightings()), passes=2)
 
     def _candidates(self) -> DataFrame:
-        return self._index.with_candidates(self.recovered_sightings(), STACKED)
+        """The sides' distinct combinations of candidate ids."""
+        return (
+            self.index.with_candidates(self.recovered_sightings(), STACKED)
+            .groupBy("side", *_ID_SOURCES["override"])
+            .agg(F.min("row_seq").alias("row_seq"), F.sum("uses").alias("uses"))
+        )
 
     def recovered_sightings(self) -> DataFrame:
         """The distinct sightings with donors' names and ids filled in. Ids are still raw."""
@@ -200,7 +208,7 @@ class StationRepair:
         """The kept trips with recovered names and final station ids, which are never null."""
         trips = self._start_donors.fill(self._trips).drop("donor_row_seq")
         trips = self._end_donors.fill(trips).drop("donor_row_seq")
-        return self._index.resolve(trips, coordinates).withColumns(
+        return self.index.resolve(trips, coordinates).withColumns(
             {side.station_id: _final_id(F.col(side.station_id)) for side in SIDES}
         )
 

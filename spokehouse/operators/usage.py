@@ -114,6 +114,12 @@ def weekday_minutes_share(trips: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def measures_by(trips: DataFrame, members: DataFrame, *keys: Column) -> DataFrame:
+    """The dashboard measures under any grouping of the fact. Filter the trips first to slice them."""
+    tallies = tally(trips, *keys, F.col(RIDER.fact_key))
+    return with_rider_label(tallies, members).groupBy(tallies.columns[: len(keys)]).agg(*dashboard_measures())
+
+
 def peak_hours(trips: DataFrame, members: DataFrame) -> DataFrame:
     """Rides in each of the 24 hours per rider type, on workdays and weekends, with the hours ranked."""
     counts = (

@@ -1,21 +1,23 @@
 """The cleaning jobs: raw trips in, a checked star schema out."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.functions.measures import BYTES_PER_MB
-from spokehouse.operators.sides import stationless_trips
-from spokehouse.operators.star_schema import StarSchema, clean_trips, fact_checks
+from spokehouse.operators.delivery_quality import RideIdCheck, check_ride_ids
+from spokehouse.operators.sides import drop_stationless_trips, stationless_trips
+from spokehouse.operators.star_schema import StarSchema, clean_trips
 from spokehouse.operators.station_repair import CoordinateRule
-from spokehouse.operators.warehouse_audits import stations_sharing_a_name
+from spokehouse.operators.warehouse_audits import stations_sharing_a_name, unknown_station_rate
 from spokehouse.schema import DIMENSION_TABLES
 from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, write_export
 from spokehouse.sources.landing import Delivery
-from spokehouse.sources.scratch import scratch_scope
+from spokehouse.sources.scratch import scratch_scope, stage
 from spokehouse.sources.table_store import TableStore
 from spokehouse.sources.tables import metadata_table
 
@@ -25,7 +27,7 @@ WRITTEN = "written"
 NO_VALID_FILES = "no_valid_files"
 REPEATED_RIDE_IDS = "repeated_ride_ids"
 
-_WARNING_EXAMPLES = 5
+_WARNING_EXAMPLES = 10
 
 
 def _percent(part: float, whole: float) -> float:
@@ -44,7 +46,7 @@ class CleaningReport:
     status: str
     rows_in: int = 0
     table_rows: dict[str, int] = field(default_factory=dict)
-    unknown_sides: int = 0
+    unknown_station_pct: float | None = None
     repeated_ids: int = 0
 
     @property
@@ -59,14 +61,11 @@ class CleaningReport:
     def drop_pct(self) -> float:
         return _percent(self.rows_dropped, self.rows_in)
 
-    @property
-    def unknown_station_pct(self) -> float:
-        return _percent(self.unknown_sides, 2 * self.rows_out)
-
     def __str__(self) -> str:
+        unknown = "" if self.unknown_station_pct is None else f", {self.unknown_station_pct:.2f}% of stations unknown"
         return (
             f"{self.status}: {self.rows_in:,} rows in, {self.rows_dropped:,} dropped ({self.drop_pct:.2f}%), "
-            f"{self.repeated_ids:,} repeated ride ids, {self.unknown_station_pct:.2f}% of stations unknown"
+            f"{self.repeated_ids:,} repeated ride ids{unknown}"
         )
 
 
@@ -93,26 +92,28 @@ class FolderRun:
         ]
 
 
-def _check_star(star: StarSchema, rows_in: int) -> CleaningReport:
-    """Count the star's rows, apply the ride id gate and warn of stations that share a name."""
-    shared = stations_sharing_a_name(star.stations).select("station_name").distinct()
-    counts = (
-        fact_checks(star.trips)
-        .withColumns({table: star.tables()[table].agg(F.count("*")).scalar() for table in DIMENSION_TABLES})
-        .withColumn("shared_names", shared.agg(F.count("*")).scalar())
-        .first()
-    )
-    if counts.shared_names:
-        examples = [name for (name,) in shared.orderBy("station_name").take(_WARNING_EXAMPLES)]
-        logger.warning("%d names belong to several stations each, among them %s", counts.shared_names, examples)
-    report = CleaningReport(
-        status=REPEATED_RIDE_IDS if counts.repeated_ids else WRITTEN,
+def _report_on(star: StarSchema, rows_in: int, ids: RideIdCheck) -> CleaningReport:
+    """Count a stored star's rows and unknown stations."""
+    counts = [unknown_station_rate(star.trips).first, *(star.tables()[table].count for table in DIMENSION_TABLES)]
+    unknown, *dimension_rows = side_by_side(star.trips.sparkSession, counts)
+    return CleaningReport(
+        status=WRITTEN if ids.passes else REPEATED_RIDE_IDS,
         rows_in=rows_in,
-        table_rows={"trips": counts.rows} | {table: counts[table] for table in DIMENSION_TABLES},
-        unknown_sides=counts.unknown_sides,
-        repeated_ids=counts.repeated_ids,
+        table_rows={"trips": ids.trips} | dict(zip(DIMENSION_TABLES, dimension_rows, strict=True)),
+        unknown_station_pct=unknown.unknown_station_pct,
+        repeated_ids=ids.repeated_ids,
     )
-    logger.log(logging.INFO if report.status == WRITTEN else logging.ERROR, "Cleaning %s", report)
+
+
+def _warn_of_shared_names(stations: DataFrame) -> None:
+    shared = stations_sharing_a_name(stations).orderBy("station_name", "station_id")
+    examples = [tuple(row) for row in shared.select("station_name", "station_id").take(_WARNING_EXAMPLES)]
+    if examples:
+        logger.warning("Some stations share a name, and rankings will pool them. The first are %s", examples)
+
+
+def _logged(report: CleaningReport) -> CleaningReport:
+    logger.log(logging.INFO if report.status == WRITTEN else logging.ERROR, "Cleaning ended as %s", report)
     return report
 
 
@@ -136,12 +137,18 @@ def clean_delivery(
     if not delivery.valid:
         logger.error("None of the %d delivered files is valid", len(delivery.checks))
         return FolderRun(delivery, CleaningReport(NO_VALID_FILES))
+    rows_in = sum(check.data_rows for check in delivery.valid)
     with scratch_scope():
-        star = clean_trips(delivery.read_trips(parse_times=False), coordinates)
-        report = _check_star(star, rows_in=sum(check.data_rows for check in delivery.valid))
-        if report.status != WRITTEN:
-            return FolderRun(delivery, report)
-        run = FolderRun(delivery, report, write_export(star.tables(), output_folder, prefix, max_rows_per_file))
+        raw_trips = delivery.read_trips(parse_times=False)
+        ids = check_ride_ids(drop_stationless_trips(raw_trips))
+        if not ids.passes:
+            report = CleaningReport(REPEATED_RIDE_IDS, rows_in, {"trips": ids.trips}, repeated_ids=ids.repeated_ids)
+            return FolderRun(delivery, _logged(report))
+        star = clean_trips(raw_trips, coordinates)
+        star = replace(star, trips=stage(star.trips.drop("row_seq")))
+        _warn_of_shared_names(star.stations)
+        export = write_export(star.tables(), output_folder, prefix, max_rows_per_file)
+        run = FolderRun(delivery, _logged(_report_on(star, rows_in, ids)), export)
     for name, rows, _, size_mb, *_ in run.output_sizes():
         logger.info("Wrote %s: %d rows, %.2f MB", name, rows, size_mb)
     return run
@@ -152,7 +159,7 @@ def run_summary(spark: SparkSession, runs: dict[str, FolderRun]) -> DataFrame:
 
     def summarize(folder: str, run: FolderRun) -> tuple:
         report = run.report
-        stations = (report.table_rows["stations"], report.unknown_station_pct) if run.export else (None, None)
+        stations = (report.table_rows.get("stations"), report.unknown_station_pct)
         rows = (report.rows_in, report.rows_dropped, report.rows_out, report.drop_pct)
         return (folder, report.status, len(run.delivery.valid), *rows, *stations)
 
@@ -187,7 +194,8 @@ def build_star_schema(
         tables = clean_trips(raw_trips, coordinates).tables()
         publish_tables(staging, tables)
     staged = StarSchema(**{name: staging.read(name) for name in tables})
-    report = _check_star(staged, raw_trips.count())
+    _warn_of_shared_names(staged.stations)
+    report = _logged(_report_on(staged, raw_trips.count(), check_ride_ids(staged.trips)))
     if report.status == WRITTEN:
         published = staged.tables() | {"trips": staged.trips.drop("row_seq")}
         publish_tables(TableStore(spark, f"{target}/published"), published, database)

@@ -37,9 +37,13 @@ def latest_trip_versions(raw_trips: DataFrame, members: DataFrame, rideable: Dat
     )
 
 
+def _marked(trips: DataFrame, change_type: str) -> DataFrame:
+    return trips.select(*FACT_COLUMNS, F.lit(change_type).alias("change_type"))
+
+
 def seed_trip_facts(trips: DataFrame, store: TableStore) -> None:
     """Make a loaded fact the table ``trips`` that ``upsert_trip_facts`` maintains."""
-    store.replace("trips", trips.select(*FACT_COLUMNS, F.lit("kept").alias("change_type")))
+    store.replace("trips", _marked(trips, "kept"))
 
 
 def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFrame, store: TableStore) -> DataFrame:
@@ -50,16 +54,8 @@ def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFr
     corrected ride are rewritten.
     """
     with scratch_scope(), store.transaction() as change:
-        latest = stage(latest_trip_versions(raw_trips, members, rideable).withColumn("change_type", F.lit("inserted")))
-
-        def combine(stored: DataFrame) -> DataFrame:
-            stored_ids = stored.select("ride_id", F.lit("updated").alias("if_stored")).distinct()
-            delivered = latest.join(stored_ids, "ride_id", "left").withColumn(
-                "change_type", F.coalesce("if_stored", "change_type")
-            )
-            return stored.join(latest, "ride_id", "left_anti").unionByName(delivered.drop("if_stored"))
-
-        change.upsert("trips", latest, ["ride_id"], combine)
+        latest = _marked(stage(latest_trip_versions(raw_trips, members, rideable)), "inserted")
+        change.reconcile("trips", latest, ["ride_id"], when_matched=lambda _, delivered: _marked(delivered, "updated"))
     return store.read("trips")
 
 

@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
 from spokehouse.sources.catalog import publish_tables
@@ -34,15 +36,15 @@ def _report_refusals(verdicts: Sequence[FileVerdict]) -> None:
 
 
 def _reload(export: CsvExport, store: TableStore, tables: Sequence[str], database: str | None) -> list[FileVerdict]:
-    loaded, verdicts = {}, []
+    for table in tables:
+        if not export.files(table):
+            logger.warning("%s has no file for the table %s", export.folder, table)
+    readers = [partial(read_whole_files, export.spark, export.files(table), WAREHOUSE_TABLES[table]) for table in tables]
     with scratch_scope():
-        for table in tables:
-            rows, table_verdicts = read_whole_files(export.spark, export.files(table), WAREHOUSE_TABLES[table])
-            if not table_verdicts:
-                logger.warning("%s has no file for the table %s", export.folder, table)
-            loaded[table] = rows.drop("file_path")
-            verdicts += table_verdicts
+        results = dict(zip(tables, side_by_side(export.spark, readers), strict=True))
+        loaded = {table: rows.drop("file_path") for table, (rows, _) in results.items()}
         publish_tables(store, loaded, database, declared_types=WAREHOUSE_TABLES)
+    verdicts = [verdict for _, table_verdicts in results.values() for verdict in table_verdicts]
     _report_refusals(verdicts)
     return verdicts
 

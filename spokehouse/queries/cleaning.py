@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import categories, delivery_quality, geography, station_history, station_repair
+from spokehouse.operators import categories, delivery_quality, geography, sides, station_history, station_repair
 from spokehouse.operators.station_repair import StationRepair
 from spokehouse.plans import cleaning
 from spokehouse.queries.targets import new_store
@@ -21,6 +21,23 @@ def category_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.number_labels(categories.observed_labels(read_table(spark, data_dir, "raw_trips")))
 
 
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that every delivered trip's labels get, before any trip is dropped."""
+    raw_trips = read_table(spark, data_dir, "raw_trips")
+    encoded = categories.encode_labels(raw_trips, *categories.derive_dimensions(raw_trips))
+    return encoded.select("row_seq", "ride_id", "rideable_type_id", "member_type_id")
+
+
+def drop_stationless_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered trips that cleaning keeps."""
+    return sides.drop_stationless_trips(read_table(spark, data_dir, "raw_trips"))
+
+
+def row_drop_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered trips cleaning drops."""
+    return delivery_quality.row_drop_metrics(read_table(spark, data_dir, "raw_trips"))
+
+
 def stationless_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trips with a side that says nothing about its station, and list them."""
     raw_trips = read_table(spark, data_dir, "raw_trips")
@@ -43,11 +60,31 @@ def normalize_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_repair.station_id_spellings(read_table(spark, data_dir, "raw_trips"))
 
 
+def station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct start and end of the kept trips, as reported, with its first row and its uses."""
+    return station_repair.distinct_sightings(sides.drop_stationless_trips(read_table(spark, data_dir, "raw_trips")))
+
+
+def stations_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station id's first sighting, twins included."""
+    return StationRepair(read_table(spark, data_dir, "raw_trips")).stations_by_id()
+
+
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that the trips themselves show, one per id and per name and position."""
     return StationRepair(read_table(spark, data_dir, "raw_trips")).stations()
 
 
+def station_id_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each station name gives a side without one."""
+    return StationRepair(read_table(spark, data_dir, "raw_trips")).index.names
+
+
+def station_id_by_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that each station position gives a side that lies exactly there."""
+    return StationRepair(read_table(spark, data_dir, "raw_trips")).index.positions
+
+
 def merged_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the station dimension drops as twins of another."""
     return StationRepair(read_table(spark, data_dir, "raw_trips")).merged_ids()

@@ -28,6 +28,21 @@ FROM (
 WHERE label IS NOT NULL GROUP BY dimension, label
 """
 
+ENCODE_CATEGORIES = f"""{_CLEANED}
+SELECT row_seq, ride_id, rideable_type_id, member_type_id
+FROM delivered LEFT JOIN rider_ids USING (member_casual) LEFT JOIN vehicle_ids USING (rideable_type)
+"""
+
+DROP_STATIONLESS_TRIPS = f"WITH {DELIVERED}, {KEPT} SELECT * FROM kept"
+
+ROW_DROP_METRICS = f"""
+WITH {DELIVERED}, {KEPT}
+SELECT (SELECT count(*) FROM raw_trips) AS rows_in, count(*) AS rows_out,
+       (SELECT count(*) FROM raw_trips) - count(*) AS rows_dropped,
+       coalesce(100 - 100 * count(*) / nullif((SELECT count(*) FROM raw_trips), 0), 0) AS drop_pct
+FROM kept
+"""
+
 STATIONLESS_TRIPS = f"""
 WITH {DELIVERED}
 SELECT row_seq, source_file, ride_id,
@@ -55,6 +70,18 @@ SELECT raw_id, station_id, {normalized("station_id")} AS second_pass_id, count(*
 FROM sides WHERE raw_id IS NOT NULL GROUP BY raw_id, station_id
 """
 
+STATION_OBSERVATIONS = f"""
+WITH {SIDES}, {KEPT}
+SELECT side, station_name, raw_id AS station_id, lat, lng, min(row_seq) AS row_seq, count(*) AS uses
+FROM sides SEMI JOIN kept USING (row_seq) GROUP BY side, station_name, raw_id, lat, lng
+"""
+
+STATIONS_BY_ID = f"{_CLEANED} SELECT * EXCLUDE (side_no) FROM first_per_id"
+
+STATION_ID_BY_NAME = f"{_CLEANED} SELECT station_name, station_id FROM last_with_name"
+
+STATION_ID_BY_COORDS = f"{_CLEANED} SELECT lat, lng, station_id FROM last_at_position WHERE lat + lng IS NOT NULL"
+
 STATION_DIMENSION = f"{_CLEANED} SELECT * EXCLUDE (side_no) FROM station_rows"
 
 MERGED_STATION_IDS = f"""{_CLEANED}

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import findings, rankings, usage, warehouse_audits
+from spokehouse.operators import findings, rankings, trip_model, usage, warehouse_audits
 from spokehouse.plans import dashboards
 from spokehouse.queries.targets import new_store, warehouse_tables
-from spokehouse.sources.tables import read_tables
+from spokehouse.sources.tables import read_table, read_tables
 
 _DATABASE = "spokehouse_dashboards"
 
@@ -51,6 +51,11 @@ def weekday_minutes_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.weekday_minutes_share(*read_tables(spark, data_dir, "trips", "members"))
 
 
+def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard measures for each start hour."""
+    return usage.measures_by(*read_tables(spark, data_dir, "trips", "members"), trip_model.start_hour())
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day ranked by rides, per rider type, on workdays and weekends."""
     return usage.peak_hours(*read_tables(spark, data_dir, "trips", "members"))
@@ -66,6 +71,16 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.duration_percentiles(*read_tables(spark, data_dir, "trips", "members", "rideable"))
 
 
+def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station names in the ten highest ranks by starts."""
+    return rankings.station_view(*read_tables(spark, data_dir, "trips", "stations"), rankings.TOP_VIEW)
+
+
+def bottom_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station names in the ten lowest ranks by starts, unused ones included."""
+    return rankings.station_view(*read_tables(spark, data_dir, "trips", "stations"), rankings.BOTTOM_VIEW)
+
+
 def station_ride_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's share of all starts, and how concentrated demand is."""
     return rankings.station_ride_share(*read_tables(spark, data_dir, "trips", "stations"))
@@ -97,6 +112,11 @@ def duplicate_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_audits.duplicate_station_names(*read_tables(spark, data_dir, "stations", "trips"))
 
 
+def unknown_station_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the fact's starts and ends have no known station."""
+    return warehouse_audits.unknown_station_rate(read_table(spark, data_dir, "trips"))
+
+
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, unknown, matched and orphaned keys in each of the fact's references."""
     return warehouse_audits.integrity_audit(*read_tables(spark, data_dir, "trips", "stations", "members", "rideable"))

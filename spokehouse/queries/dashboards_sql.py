@@ -46,6 +46,20 @@ SELECT * FROM (SELECT unnest(['All Stations', 'Top 10 Busy', 'Bottom 10 Busy'])
 WHERE {_IS_SHOWN}
 """
 
+_START_VIEW = f"SELECT * EXCLUDE (view_type, side) FROM ({OPERATIONS_DASHBOARD}) WHERE side = 'start' AND view_type"
+
+TOP_STATIONS = f"{_START_VIEW} = 'Top 10 Busy'"
+
+BOTTOM_STATIONS = f"{_START_VIEW} = 'Bottom 10 Busy'"
+
+RIDES_BY_HOUR = f"WITH {MODEL} SELECT start_hour, {MEASURES} FROM model GROUP BY start_hour"
+
+UNKNOWN_STATION_RATE = """
+SELECT count(*) FILTER (station_id = '-1') AS unknown_sides,
+       100 * unknown_sides / greatest(count(*), 1) AS unknown_station_pct
+FROM (SELECT unnest([start_station_id, end_station_id]) AS station_id FROM trips)
+"""
+
 WEEKDAY_DURATION_GAP = f"""
 WITH {MODEL},
 gaps AS (

@@ -1,8 +1,11 @@
 """Queries that restore an archived folder as real files and run a file-based job on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.operators.categories import as_labels
 from spokehouse.plans import cleaning, end_to_end, loading
 from spokehouse.queries.targets import LANDING_FOLDER, new_store, unpack_inbox, warehouse_tables
@@ -46,11 +49,11 @@ def cleaning_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current, the resent and the old deliveries separately and report each run's outcome."""
     with scratch_scope():
         inbox = unpack_inbox(spark, data_dir)
-        runs = {
-            folder: cleaning.clean_folder(spark, f"{inbox}/{folder}", scratch_folder(spark, "cleaned"))
+        jobs = [
+            partial(cleaning.clean_folder, spark, f"{inbox}/{folder}", scratch_folder(spark, "cleaned"))
             for folder in _SUMMARIZED_FOLDERS
-        }
-        return cleaning.run_summary(spark, runs)
+        ]
+        return cleaning.run_summary(spark, dict(zip(_SUMMARIZED_FOLDERS, side_by_side(spark, jobs), strict=True)))
 
 
 def output_size_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The star schema as CSV files: the hand-over format between cleaning and the warehouse load."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.csv_fields import field_text, split_fields
+from spokehouse.concurrency import side_by_side
+from spokehouse.functions.csv_fields import split_fields
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
 from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
 from spokehouse.sources.filesystem import FileSystem, ListedFile
@@ -67,24 +69,31 @@ def write_export(
     if "/" in prefix or max_rows_per_file < 1:
         raise ValueError("the prefix must not name a folder, and a file must be allowed at least one row")
     spark = tables["trips"].sparkSession
-    files = FileSystem(spark)
     log = CommitLog(spark, folder)
     version = new_version_name()
-    for table, schema in WAREHOUSE_TABLES.items():
-        rows = tables[table].select(*schema.names)
+
+    def write_table(table: str) -> None:
+        rows = tables[table].select(*WAREHOUSE_TABLES[table].names)
         path = f"{log.folder}/{version}/{prefix}{FILE_STEMS[table]}"
         if table in DIMENSION_TABLES:
-            draft = files.temporary_folder(log.folder, "draft")
-            rows.repartition(1).write.options(maxRecordsPerFile=0, **_LOSSLESS_CSV).csv(f"{draft.location}/rows")
-            (part,) = (file for file in files.list_files(f"{draft.location}/rows") if file.file_path.endswith(".csv"))
-            files.rename(part.location, f"{path}.csv")
-            draft.remove()
+            _write_one_file(rows, f"{path}.csv")
         else:
             rows.write.options(maxRecordsPerFile=max_rows_per_file, **_LOSSLESS_CSV).csv(path)
+
+    side_by_side(spark, [partial(write_table, table) for table in WAREHOUSE_TABLES])
     log.commit({"export": version, "prefix": prefix})
     return CsvExport(spark, f"{log.folder}/{version}", prefix)
 
 
+def _write_one_file(rows: DataFrame, path: str) -> None:
+    files = FileSystem(rows.sparkSession)
+    draft = files.temporary_folder(path.rpartition("/")[0], "draft")
+    rows.repartition(1).write.options(maxRecordsPerFile=0, **_LOSSLESS_CSV).csv(f"{draft.location}/rows")
+    (part,) = (file for file in files.list_files(f"{draft.location}/rows") if file.file_path.endswith(".csv"))
+    files.rename(part.location, path)
+    draft.remove()
+
+
 def stale_exports(spark: SparkSession, folder: str) -> list[str]:
     """CSV files of replaced and stopped exports, for a retention job to remove."""
     current = CommitLog(spark, folder).current().get("export")
@@ -138,5 +147,5 @@ def read_as_text(export: CsvExport, table: str) -> DataFrame:
     return (
         read_records(export, [table])
         .select(split_fields(F.col("record_text")).alias("fields"))
-        .select(*(field_text(F.get("fields", index)).alias(name) for index, name in enumerate(names)))
+        .select(*(F.get("fields", index).alias(name) for index, name in enumerate(names)))
     )

@@ -1,8 +1,9 @@
 """Listing, naming and small text files on whatever file system a path's scheme selects."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -45,10 +46,15 @@ class FileSystem:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
-    def size(self, uri: str) -> int:
-        """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-        system, resolved = self._resolve(unquote(uri))
-        return system.getFileStatus(resolved).getLen()
+    def are_within(self, uris: Iterable[str], max_bytes: int) -> bool:
+        """Whether files, named as by ``DataFrame.inputFiles``, together fit a size. Stops at the first excess."""
+        resolved = (self._resolve(unquote(uri)) for uri in uris)
+        sizes = (system.getFileStatus(path).getLen() for system, path in resolved)
+        return all(total <= max_bytes for total in accumulate(sizes))
+
+    def folder_size(self, path: str) -> int:
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength()
 
     def qualified(self, path: str) -> str:
         """The absolute path, with its scheme."""

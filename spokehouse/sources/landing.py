@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_fields import (
-    field_text,
     split_fields,
     to_double,
     to_time,
@@ -106,22 +105,17 @@ class Delivery:
         are unreadable times unless ``parse_times`` is off, which leaves times as delivered.
         """
         files = [self._files[check.file_path] for check in self.valid]
-        layouts = metadata_table(
-            self._spark,
-            [(check.file_path, check.positions) for check in self.valid],
-            "file_path STRING, positions ARRAY<INT>",
-        )
+        layouts = [(check.file_path, check.positions) for check in self.valid]
         lines = read_lines(self._spark, files, keep=_has_content())
         fields = [F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(TRIP_COLUMNS)]
         typed = {name: to_double(F.col(name)) for name in COORDINATE_COLUMNS}
         if parse_times:
             typed |= {name: to_time(F.col(name)) for name in TIME_COLUMNS}
         trips = (
-            join_file_facts(lines, layouts, ["file_path"], len(files))
-            .withColumn("fields", _fields_of("line"))
+            join_file_facts(lines, layouts, "file_path STRING, positions ARRAY<INT>", ["file_path"])
+            .withColumn("line", _bare("line"))
+            .withColumn("fields", split_fields(F.col("line"), MISSING_VALUE_WORDS))
             .select(*POSITION_COLUMNS, *fields)
-            .withColumns({name: field_text(F.col(name)) for name in TRIP_COLUMNS})
-            .withColumns(_without_missing_value_words())
             .withColumns(typed)
         )
         return (
@@ -149,16 +143,8 @@ def _has_content() -> Column:
     return F.col("line").rlike(r"(?U)[^\s\uFEFF]")
 
 
-def _fields_of(line: str) -> Column:
-    return split_fields(without_carriage_return(without_byte_order_mark(F.col(line))))
-
-
-def _without_missing_value_words() -> dict[str, Column]:
-    words = [F.lit(word) for word in MISSING_VALUE_WORDS]
-    longest = max(map(len, MISSING_VALUE_WORDS))
-    return {
-        name: F.when((F.octet_length(name) > longest) | ~F.col(name).isin(words), F.col(name)) for name in TRIP_COLUMNS
-    }
+def _bare(line: str) -> Column:
+    return without_carriage_return(without_byte_order_mark(F.col(line)))
 
 
 def _check_files(spark: SparkSession, files: Sequence[ListedFile]) -> list[FileCheck]:
@@ -184,7 +170,7 @@ def _summarize_files(spark: SparkSession, files: Sequence[ListedFile]) -> DataFr
             F.sum(F.octet_length("line") + 1).alias("bytes_read"),
             F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
         )
-        .withColumn("header", F.transform(_fields_of("first_line"), lambda name: F.nvl(field_text(name), F.lit(""))))
+        .withColumn("header", F.transform(split_fields(_bare("first_line")), lambda name: F.nvl(name, F.lit(""))))
         .select(
             "file_path",
             "data_rows",

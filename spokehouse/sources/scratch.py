@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.sources.filesystem import FileSystem, TemporaryFolder, literal_path
 
+_TINY_TABLE_BYTES = 1024 * 1024
+
 _open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,4 +59,6 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
+    # Adaptive execution would shuffle a tiny table into one partition at every step; this spares the shuffles.
+    return stored.coalesce(1) if FileSystem(spark).folder_size(path) <= _TINY_TABLE_BYTES else stored

@@ -3,22 +3,28 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
 from spokehouse.sources.filesystem import FileSystem, literal_path
+from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class TableStore:
-    """The named tables of one job. Its commit log lists the Parquet files that make up each."""
+    """The named tables of one job. Its commit log lists the Parquet files that make up each.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A merge rewrites a table of up to ``small_table_bytes`` wholly, which is quicker than searching it
+    and keeps it from crumbling into tiny files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, small_table_bytes: int = 16 * 1024 * 1024):
         self.spark = spark
+        self.small_table_bytes = small_table_bytes
         self._log = CommitLog(spark, folder)
         self.folder = self._log.folder
 
@@ -90,38 +96,53 @@ class Transaction:
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, self._tables[name]["parts"] if name in self._tables else [])
 
+    def _read(self, name: str, like: DataFrame) -> DataFrame:
+        """The table as this transaction has left it; one that doesn't exist yet is empty, with given columns."""
+        table = self._tables.get(name)
+        return like.limit(0) if table is None else _read_parts(self._store, table["parts"], table["schema"])
+
     def merge(self, name: str, changes: DataFrame, affected: Transform, combine: Transform) -> None:
         """Rewrite only the files that hold affected rows; the rest of the table stays where it is.
 
         ``affected`` filters the stored rows down to those that the changes touch. ``combine`` gets
-        all rows of their files and returns what takes their place, changes included. A table that
-        doesn't exist yet starts empty, with the columns of ``changes``.
+        all rows of the rewritten files and returns what takes their place, changes included.
         """
-        table = self._tables.get(name)
-        if table is None:
-            self._write(name, combine(changes.limit(0)), [])
+        stored = self._read(name, like=changes)
+        uris = stored.inputFiles()
+        if FileSystem(self._store.spark).are_within(uris, self._store.small_table_bytes):
+            self._write(name, combine(stored), [])
             return
-        stored = _read_parts(self._store, table["parts"], table["schema"])
         holders = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
         touched = {_part_name(uri) for (uri,) in holders.collect()}
-        untouched = {_part_name(uri) for uri in stored.inputFiles()} - touched
-        rewritten = _read_parts(self._store, sorted(touched), table["schema"]) if touched else stored.limit(0)
-        self._write(name, combine(rewritten), sorted(untouched))
-
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], combine: Transform | None = None) -> None:
-        """Merge by key. Unless ``combine`` says otherwise, a change replaces the rows with its key."""
-        changed_keys = changes.select(*keys)
-
-        def replace_matches(stored: DataFrame) -> DataFrame:
-            return stored.join(changed_keys, list(keys), "left_anti").unionByName(changes).select(changes.columns)
+        rewritten = _read_parts(self._store, sorted(touched), stored.schema.jsonValue()) if touched else stored.limit(0)
+        self._write(name, combine(rewritten), sorted(set(map(_part_name, uris)) - touched))
 
+    def upsert(self, name: str, changes: DataFrame, keys: list[str], keep: Column | None = None) -> None:
+        """Let each change replace the stored rows with its key, or delete them if it fails ``keep``."""
+        kept = changes if keep is None else changes.where(keep)
         self.merge(
             name,
             changes,
-            affected=lambda stored: stored.join(changed_keys, list(keys), "left_semi"),
-            combine=combine or replace_matches,
+            affected=lambda stored: stored.join(changes, keys, "semi"),
+            combine=lambda stored: kept.unionByName(stored.join(changes, keys, "anti")),
         )
 
+    def reconcile(
+        self, name: str, changes: DataFrame, keys: list[str], when_matched: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Insert the changes with new keys; ``when_matched(stored, changes)`` makes the rows for the others.
+
+        The matches are found from the keys alone. They are usually few, and whole rows are then not shuffled.
+        """
+        matched = stage(self._read(name, like=changes).select(*keys).distinct().join(changes, keys, "semi"))
+
+        def combine(stored: DataFrame) -> DataFrame:
+            unmatched = stored.unionByName(changes).join(matched, keys, "anti")
+            merged = when_matched(stored.join(matched, keys, "semi"), changes.join(matched, keys, "semi"))
+            return unmatched.unionByName(merged).select(changes.columns)
+
+        self.merge(name, changes, affected=lambda stored: stored.join(matched, keys, "semi"), combine=combine)
+
 
 def _part_name(file_uri: str) -> str:
     """A data file's path within its store: the version folder and the file name."""

@@ -1,8 +1,9 @@
 """Lines of text files, read in parallel splits, with the order in which they were written."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.sources.filesystem import FileSystem, ListedFile, literal_path
@@ -15,9 +16,10 @@ POSITION_COLUMNS = ("file_path", "split_start", "line_key")
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_file_facts(lines: DataFrame, facts: DataFrame, keys: list[str], fact_rows: int) -> DataFrame:
+def join_file_facts(lines: DataFrame, facts: Sequence[tuple], schema: str, keys: list[str]) -> DataFrame:
     """Attach per-file or per-split facts to lines, without moving the lines if the facts are few."""
-    return lines.join(F.broadcast(facts) if fact_rows <= _MAX_BROADCAST_ROWS else facts, keys, "left")
+    table = metadata_table(lines.sparkSession, facts, schema)
+    return lines.join(F.broadcast(table) if len(facts) <= _MAX_BROADCAST_ROWS else table, keys, "left")
 
 
 def read_lines(
@@ -31,11 +33,7 @@ def read_lines(
         return empty_table(spark, "file_path STRING, split_start BIGINT, line_key BIGINT, line STRING")
     file_system = FileSystem(spark)
     locations = {file.file_path: _visible_location(spark, file) for file in files}
-    names = metadata_table(
-        spark,
-        [(file_system.uri(location), file_path) for file_path, location in locations.items()],
-        "uri STRING, file_path STRING",
-    )
+    names = [(file_system.uri(location), file_path) for file_path, location in locations.items()]
     lines = (
         spark.read.options(lineSep="\n", ignoreCorruptFiles=skip_read_errors, ignoreMissingFiles=skip_read_errors)
         .text([literal_path(location) for location in locations.values()])
@@ -49,7 +47,7 @@ def read_lines(
     )
     unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
     return (
-        join_file_facts(lines, names, ["uri"], len(files))
+        join_file_facts(lines, names, "uri STRING, file_path STRING", ["uri"])
         .withColumn("file_path", F.coalesce("file_path", unlisted))
         .select(*POSITION_COLUMNS, "line")
     )
@@ -72,23 +70,16 @@ def number_lines(rows: DataFrame) -> DataFrame:
     the same files need not be split alike.
     """
     rows = stage(rows)
-    earlier = Window.orderBy("file_path", "split_start").rowsBetween(Window.unboundedPreceding, -1)
-    in_file = earlier.partitionBy("file_path")
-    splits = (
-        rows.groupBy("file_path", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("line_key").alias("first_key"))
-        .select(
-            "file_path",
-            "split_start",
-            (F.zeroifnull(F.sum("lines").over(in_file)) - F.col("first_key") + 1).alias("to_line_no"),
-            (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_key") + 1).alias("to_row_seq"),
-        )
-        .checkpoint()
-    )
+    splits = sorted(rows.groupBy("file_path", "split_start").agg(F.count("*"), F.min("line_key")).collect())
+    offsets, lines_in_file, lines_in_all = [], Counter(), 0
+    for file_path, split_start, lines, first_key in splits:
+        offsets.append((file_path, split_start, first_key, lines_in_file[file_path], lines_in_all))
+        lines_in_file[file_path] += lines
+        lines_in_all += lines
+    schema = "file_path STRING, split_start BIGINT, first_key BIGINT, before_in_file BIGINT, before_in_all BIGINT"
+    place = F.col("line_key") - F.col("first_key") + 1
     return (
-        join_file_facts(rows, splits, ["file_path", "split_start"], splits.count())
-        .withColumns(
-            {"line_no": F.col("line_key") + F.col("to_line_no"), "row_seq": F.col("line_key") + F.col("to_row_seq")}
-        )
-        .drop("split_start", "line_key", "to_line_no", "to_row_seq")
+        join_file_facts(rows, offsets, schema, ["file_path", "split_start"])
+        .withColumns({"line_no": F.col("before_in_file") + place, "row_seq": F.col("before_in_all") + place})
+        .drop("split_start", "line_key", "first_key", "before_in_file", "before_in_all")
     )

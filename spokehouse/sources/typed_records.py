@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StructType, TimestampNTZType, VarcharType
 
 from spokehouse.functions.csv_fields import (
-    field_text,
     has_sound_quoting,
     split_fields,
     to_integer,
@@ -59,33 +58,26 @@ def convert_lines(lines: DataFrame, line_column: str, schema: StructType) -> Dat
     The reason is ``field_count`` unless the line has one well-formed field per column; otherwise the
     first field that doesn't fit decides. Both are null for a good line.
     """
-    record = without_carriage_return(F.col(line_column))
-    texts, values = {}, {}
-    faults = [
-        F.when(
-            ~F.array_size("_fields").eqNullSafe(len(schema)),
-            F.struct(F.lit("field_count").alias("reason"), F.lit(None).cast("string").alias("column_name")),
-        )
-    ]
+    record = F.col("_record")
+    values = {}
+    faults = [F.when(~F.array_size("_fields").eqNullSafe(len(schema)), _fault("field_count", None))]
     for index, field in enumerate(schema):
-        text = F.col(f"_text_{index}")
-        texts[f"_text_{index}"] = field_text(F.get("_fields", index))
+        text = F.get("_fields", index)
         values[field.name], reason = _conversion(text, field.dataType)
-        fault = F.struct(F.lit(reason).alias("reason"), F.lit(field.name).alias("column_name"))
-        faults.append(F.when(text.isNotNull() & F.col(field.name).isNull(), fault))
-
-    # Exploding a one-element array keeps a later filter on the fault from splitting the line anew for
-    # every field that it looks at.
-    fields = F.explode(F.array(F.when(has_sound_quoting(record), split_fields(record))))
+        faults.append(F.when(text.isNotNull() & F.col(field.name).isNull(), _fault(reason, field.name)))
     return (
-        lines.withColumn("_fields", fields)
-        .withColumns(texts)
+        lines.withColumn("_record", without_carriage_return(F.col(line_column)))
+        .withColumn("_fields", F.when(has_sound_quoting(record), split_fields(record)))
         .withColumns(values)
-        .withColumn("_fault", F.coalesce(*faults))
-        .select(*lines.columns, *schema.names, "_fault.reason", "_fault.column_name")
+        # A filter cannot be pushed through inline. If it were, it would split the line anew for each field.
+        .select(*lines.columns, *schema.names, F.inline(F.array(F.coalesce(*faults))))
     )
 
 
+def _fault(reason: str, column_name: str | None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+
+
 def read_whole_files(
     spark: SparkSession, files: Sequence[ListedFile], schema: StructType
 ) -> tuple[DataFrame, list[FileVerdict]]:

@@ -135,7 +135,7 @@ def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | No
     """
 
     def merge(changes: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("rides", changes, ["ride_id"], lambda stored: _latest_versions(stored.unionByName(changes)))
+        transaction.reconcile("rides", changes, ["ride_id"], lambda old, new: _latest_versions(old.unionByName(new)))
 
     identified = raw_trips.where(F.col("ride_id").isNotNull()).withColumn("copies", F.lit(1))
     return start_into_store(identified, store, merge, summarize=_latest_versions, every=every)

@@ -23,7 +23,6 @@ def keep_dock_out_alerts(
 
     An hour starts at every quarter. An alert is withdrawn when late arrivals cancel it.
     """
-    keys = ["station_id", "window_start"]
     windows = (
         dock_events(trips)
         .groupBy("station_id", F.window("seen_at", "60 minutes", "15 minutes"))
@@ -40,8 +39,7 @@ def keep_dock_out_alerts(
     )
 
     def update(changed: DataFrame, transaction: Transaction) -> None:
-        raised = changed.where(F.col("net_outflow") >= min_outflow)
-        transaction.upsert("alerts", changed, keys, lambda stored: stored.join(changed, keys, "anti").unionByName(raised))
+        transaction.upsert("alerts", changed, ["station_id", "window_start"], keep=F.col("net_outflow") >= min_outflow)
 
     return start_into_store(windows, store, update, every=every)
 

@@ -66,7 +66,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
+    return exact, [f"{value:z.6g}" for value in row if isinstance(value, float)]
 
 
 def _same(found, expected) -> bool:

@@ -22,7 +22,8 @@ NOON = datetime(2024, 5, 1, 12)
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "store"))
+    """A store that treats every table as large, and so merges file by file."""
+    return TableStore(spark, str(tmp_path / "store"), small_table_bytes=0)
 
 
 @pytest.fixture

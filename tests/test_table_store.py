@@ -12,7 +12,7 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "store [1]"))
+    return TableStore(spark, str(tmp_path / "store [1]"), small_table_bytes=0)
 
 
 def pairs(store, *rows):
