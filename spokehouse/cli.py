@@ -56,7 +56,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append an export's fact files that the target's ledger doesn't list yet."""
-    verdicts = loading.append_fact_files(CsvExport.open(spark, args.export, args.prefix), TableStore(spark, args.target))
+    export = CsvExport.open(spark, args.export, args.prefix)
+    verdicts = loading.append_fact_files(export, TableStore(spark, args.target))
     return all(verdict.status == LOADED for verdict in verdicts)
 
 
@@ -140,7 +141,7 @@ _ARGUMENTS = {
     "--database": {"help": "also enter the tables in this catalog database"},
     "--prefix": {"default": "", "help": "common start of the exported files' names"},
     "--max-rows-per-file": {"type": int, "default": MAX_ROWS_PER_FILE, "help": "length of a fact part"},
-    "--coordinates": {"choices": ("override", "fallback"), "default": "override", "help": "how positions rank against ids"},
+    "--coordinates": {"choices": ("override", "fallback"), "default": "override", "help": "whether positions beat ids"},
     "--tables": {"choices": tuple(_LOADERS), "default": "all", "help": "which tables to reload"},
     "--every": {"help": "keep running and look this often, as in '1 minute'; by default stop when caught up"},
 }

@@ -14,7 +14,7 @@ from spokehouse.operators.sides import is_end, stack_sides
 from spokehouse.schema import END, START
 from spokehouse.sources.scratch import stage
 
-_STEPS_PER_ROUND = 8
+_STEPS_PER_QUERY = 8
 
 
 def flow_centrality(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -47,14 +47,14 @@ def _solve(links: DataFrame, max_residual: float) -> DataFrame:
     """Iterate until no station's visits move by more than ``max_residual``, which bounds their relative error."""
     visits = links.where(F.col("station_id") == F.col("target")).select("station_id").distinct()
     visits = visits.withColumn("visits", F.lit(1.0))
-    moves = [f"(step_{step + 1} - step_{step})" for step in range(_STEPS_PER_ROUND)]
+    moves = [f"(step_{step + 1} - step_{step})" for step in range(_STEPS_PER_QUERY)]
     products = ", ".join(f"sum({a} * {b})" for a in moves for b in moves)
     # Moves within rounding error of a very busy station's visits are no sign that it hasn't settled.
-    residual = f"max(abs({moves[-1]}) - 1e-13 * step_{_STEPS_PER_ROUND})"
+    residual = f"max(abs({moves[-1]}) - 1e-13 * step_{_STEPS_PER_QUERY})"
     best_residual = float("inf")
     while True:
         steps = visits.toDF("station_id", "step_0")
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_QUERY):
             steps = _step(steps, links)
         steps = stage(steps)
         progress = steps.selectExpr(f"{residual} AS residual", f"array({products}) AS products").first()
@@ -64,7 +64,7 @@ def _solve(links: DataFrame, max_residual: float) -> DataFrame:
         # Plain steps always converge. Extrapolation is far quicker, and is used for as long as it pays.
         if progress.residual < best_residual / 2:
             best_residual = progress.residual
-            weights = _extrapolation_weights(np.reshape(progress.products, (_STEPS_PER_ROUND, -1)))
+            weights = _extrapolation_weights(np.reshape(progress.products, (_STEPS_PER_QUERY, -1)))
             blend = sum(float(weight) * F.col(f"step_{step + 1}") for step, weight in enumerate(weights))
             visits = steps.select("station_id", blend.alias("visits"))
 

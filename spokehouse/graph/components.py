@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds links, and chains shrink geometrically, so even very long ones take few rounds.
+adds links, and chains shrink geometrically, so even very long ones take few steps.
 """
 
 from pyspark.sql import DataFrame

@@ -9,7 +9,7 @@ from spokehouse.operators.sides import between_known_stations, is_end, stack_sid
 from spokehouse.schema import END, ROUTE_COLUMNS, START
 from spokehouse.sources.scratch import stage
 
-_LEGS_PER_ROUND = 6
+_STEPS_PER_QUERY = 6
 
 
 def typical_route_seconds(trips: DataFrame) -> DataFrame:
@@ -37,7 +37,9 @@ def travel_time_from_hub(trips: DataFrame) -> DataFrame:
     """
     routes = stage(typical_route_seconds(trips))
     stations = (
-        stack_sides(routes, ["station_id"], keep=["rides"]).groupBy("station_id").agg(total_rides(~is_end()).alias("starts"))
+        stack_sides(routes, ["station_id"], keep=["rides"])
+        .groupBy("station_id")
+        .agg(total_rides(~is_end()).alias("starts"))
     )
     hub = stations.orderBy(F.desc("starts"), "station_id").limit(1)
     # Staying put is a leg that costs nothing, which carries known paths into the next step.
@@ -54,14 +56,15 @@ def _shortest_paths(origin: DataFrame, legs: DataFrame) -> DataFrame:
     """Bellman-Ford. After n steps the best paths of up to n legs are known; if none needs n, they are final."""
     paths = origin.select("station_id", F.lit(0).cast("long").alias("travel_seconds"), F.lit(0).alias("legs"))
     extended = F.struct(
-        (F.col("travel_seconds") + F.col("seconds")).alias("travel_seconds"), (F.col("legs") + F.col("changes")).alias("legs")
+        (F.col("travel_seconds") + F.col("seconds")).alias("travel_seconds"),
+        (F.col("legs") + F.col("changes")).alias("legs"),
     )
     steps = 0
     while True:
-        for _ in range(_LEGS_PER_ROUND):
+        for _ in range(_STEPS_PER_QUERY):
             best = paths.join(legs, "station_id").groupBy("target").agg(F.min(extended).alias("path"))
             paths = best.select(F.col("target").alias("station_id"), "path.*")
         paths = stage(paths)
-        steps += _LEGS_PER_ROUND
+        steps += _STEPS_PER_QUERY
         if paths.where(F.col("legs") == steps).isEmpty():
             return paths

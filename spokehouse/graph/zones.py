@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # Small gains are pursued for as long as together they promise this much modularity.
 _WORTHWHILE_GAIN = 0.005
-_ROUNDS_BETWEEN_MERGERS = 3
+_SWEEPS_BETWEEN_MERGERS = 3
 
 # A node's pull towards a zone is the weight between them, less what chance would put there. A null
 # best_zone means a new zone of its own, towards which the pull is 0. Two lone nodes that choose each
@@ -34,7 +34,8 @@ _ROUNDS_BETWEEN_MERGERS = 3
 _BEST_MOVES = """
     WITH by_zone AS (
         SELECT node, degree, zone, zone_degree, other_zone, other_zone_degree,
-               zone_size + other_zone_size = 2 AND array(zone_degree, zone) > array(other_zone_degree, other_zone) AS waits,
+               zone_size + other_zone_size = 2
+                   AND array(zone_degree, zone) > array(other_zone_degree, other_zone) AS waits,
                sum(weight) AS weight,
                sum(if(node = neighbour, 0, weight)) AS weight_to_others
         FROM {ties}
@@ -137,18 +138,21 @@ class _ZoneSearch:
         ties = _with_zones(links, zones)
         moves = stage(links.sparkSession.sql(_BEST_MOVES, ties=ties, total=self._total_weight))
         totals = moves.selectExpr(
-            "zeroifnull(sum(modularity))", "zeroifnull(sum(gain))", "zeroifnull(max(gain))", "max(struct(gain, node)).node"
+            "zeroifnull(sum(modularity))",
+            "zeroifnull(sum(gain))",
+            "zeroifnull(max(gain))",
+            "max(struct(gain, node)).node",
         )
         return _Assessment(moves, *totals.first())
 
     def _move_nodes(self, links: DataFrame, current: _Assessment) -> _Assessment:
-        """Make a few rounds of moves.
+        """Make a few sweeps of moves.
 
-        Moves made together can spoil each other. A round that achieves too little is dropped and tried
+        Moves made together can spoil each other. A sweep that achieves too little is dropped and tried
         again with half as many, down to the single best move, which cannot fail.
         """
-        rounds, one_in = 0, 1
-        while rounds < _ROUNDS_BETWEEN_MERGERS and not self._is_settled(current):
+        sweeps, one_in = 0, 1
+        while sweeps < _SWEEPS_BETWEEN_MERGERS and not self._is_settled(current):
             draw = F.xxhash64("node", F.lit(next(self._attempts)))
             moves = (F.col("gain") > 0) & ((F.pmod(draw, F.lit(one_in)) == 0) | (F.col("node") == current.top_node))
             zone = F.when(moves, F.coalesce("best_zone", draw)).otherwise(F.col("zone"))
@@ -159,7 +163,7 @@ class _ZoneSearch:
             is_as_promised = achieved >= current.total_gain / one_in / 4
             one_in = max(one_in // 2, 1) if is_progress and is_as_promised else one_in * 2
             if is_progress:
-                current, rounds = attempt, rounds + 1
+                current, sweeps = attempt, sweeps + 1
         return current
 
     def _merge_zones(self, links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:

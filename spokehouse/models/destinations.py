@@ -73,7 +73,8 @@ def predict_destinations(trips: DataFrame, stations: DataFrame, cutoff: date, gu
     routes = Lookup(places, [START.station_id]).attach(routes)
 
     overall = routes.groupBy("system", END.station_id).agg(total_rides().alias("rides"))
-    overall = overall.withColumn("chance", F.col("rides") / F.sum("rides").over(Window.partitionBy("system"))).drop("rides")
+    chance = F.col("rides") / F.sum("rides").over(Window.partitionBy("system"))
+    overall = overall.withColumn("chance", chance).drop("rides")
     chances = overall
     for parent, level in pairwise(_LEVELS):
         chances = stage(_refine(routes, places, chances, parent, level, guesses))

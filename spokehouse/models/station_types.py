@@ -56,7 +56,7 @@ def cluster_stations(trips: DataFrame, clusters: int = 4, seed: int = 1) -> Data
         stations = stations.withColumn("cluster_no", F.lit(0))
     else:
         stations = stations.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, weightCol="departures", predictionCol="cluster_no", seed=seed, tol=0.0, maxIter=500)
+        k_means = KMeans(k=clusters, weightCol="departures", predictionCol="cluster_no", seed=seed, tol=0, maxIter=500)
         stations = _fill_empty_clusters(stage(k_means.fit(stations).transform(stations).drop("features")), clusters)
     return _with_centre_distance(stations).select(
         "station_id", "departures", "weekend_share", "cluster_no", "centre_distance"

@@ -167,7 +167,11 @@ def slot_spells(trips: DataFrame, max_pause: timedelta) -> DataFrame:
     return (
         side_events(trips, START)
         .groupBy("station_id", slot_number(F.col("seen_at"), max_pause).alias("slot"))
-        .agg(F.min("seen_at").alias("spell_start"), F.max("seen_at").alias("spell_end"), F.count("*").alias("departures"))
+        .agg(
+            F.min("seen_at").alias("spell_start"),
+            F.max("seen_at").alias("spell_end"),
+            F.count("*").alias("departures"),
+        )
         .drop("slot")
     )
 

@@ -10,7 +10,9 @@ from spokehouse.sources.scratch import stage
 
 def observed_labels(raw_trips: DataFrame) -> DataFrame:
     """Each dimension's non-null labels with their ``first_row_seq`` and ``trip_rows``, from one scan."""
-    labels = [F.struct(F.lit(kind.dimension).alias("dimension"), F.col(kind.label).alias("label")) for kind in CATEGORIES]
+    labels = [
+        F.struct(F.lit(kind.dimension).alias("dimension"), F.col(kind.label).alias("label")) for kind in CATEGORIES
+    ]
     return (
         raw_trips.groupBy(*(kind.label for kind in CATEGORIES))
         .agg(F.min("row_seq").alias("row_seq"), F.count("*").alias("trips"))

@@ -10,7 +10,7 @@ from spokehouse.graph.components import connected_components
 from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.medians import exact_medians
 from spokehouse.operators.sides import STACKED, stack_sides, with_normalized_ids
-from spokehouse.schema import END, RIDER, START, VEHICLE, Side
+from spokehouse.schema import AXES, END, RIDER, START, VEHICLE, Side
 from spokehouse.sources.scratch import stage
 
 _TIE_M = 1e-6
@@ -87,7 +87,7 @@ def snap_to_nearest_station(raw_trips: DataFrame, stations: DataFrame, radius_m:
     sides = sides.where(_is_off_dock(STACKED)).select("row_seq", "side", "lat", "lng")
     nearest = nearest_stations(sides.select("lat", "lng").distinct(), stations, radius_m)
     return (
-        Lookup(nearest, ["lat", "lng"])
+        Lookup(nearest, AXES)
         .attach(sides)
         .select("row_seq", "side", "station_id", "distance_m", F.zeroifnull("candidates").alias("candidates"))
     )
@@ -103,11 +103,11 @@ def coordinate_drift(raw_trips: DataFrame, stations: DataFrame, far_m: float = 1
             .agg(F.count("*").alias("weight"))
         )
     )
-    by_axis = positions.unpivot(["station_id", "weight"], ["lat", "lng"], "axis", "value")
+    by_axis = positions.unpivot(["station_id", "weight"], AXES, "axis", "value")
     medians = (
         exact_medians(by_axis, ["station_id", "axis"])
         .groupBy("station_id")
-        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}") for axis in ("lat", "lng")))
+        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}") for axis in AXES))
     )
     is_far = great_circle_m("lat", "lng", "median_lat", "median_lng") > far_m
     scatter = (

@@ -17,7 +17,7 @@ def exact_medians(histogram: DataFrame, keys: Sequence[str], max_sorted_rows: in
     For an even total weight it is the mean of the middle two. ``median`` and ``percentile`` would
     gather all of a group's values in one task. Here the range that holds a group's middle is narrowed
     by counting rows in bins, until at most ``max_sorted_rows`` are left to sort. The input is read
-    once per round, so it should be stored.
+    once per narrowing, so it should be stored.
     """
     keys = list(keys)
     ranges = histogram.groupBy(*keys).agg(

@@ -1,8 +1,12 @@
-"""Approximate answers from summaries whose size doesn't grow with the number of trips."""
+"""Approximate answers from sketches, whose size doesn't grow with the number of trips.
+
+Sketches are merged in two steps, first per group of scan tasks, so that no task receives one from every
+other, not even for a busy key or the grand total.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import has_valid_duration, trip_seconds
@@ -14,22 +18,29 @@ _PERCENTILES = (50, 90, 99)
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in 16 KB.
 _HLL_LOG_SIZE = 14
-_SKETCHES_PER_MERGE = 256
+_TASKS_PER_MERGE = 256
+
+
+def _task_group() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("task_group")
 
 
 def duration_quantiles(trips: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Median and tail durations per start station and, under a null id, for the whole system."""
-    # Merging summaries can double their error, so each is kept finer than the promised bound.
-    accuracy = math.ceil(5 / rank_error)
-    quantiles = F.percentile_approx(trip_seconds(), [percent / 100 for percent in _PERCENTILES], accuracy)
+    # The standard error of a KLL sketch's ranks is about 1 / size; the promised bound is ten of those.
+    size = math.ceil(10 / rank_error)
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in _PERCENTILES]))
     return (
         trips.where(has_valid_duration())
+        .select(START.station_id, trip_seconds().alias("seconds"), _task_group())
+        .groupBy(START.station_id, "task_group")
+        .agg(F.count("*").alias("rides"), F.kll_sketch_agg_bigint("seconds", size).alias("sketch"))
         .rollup(START.station_id)
-        .agg(F.count("*").alias("timed_rides"), quantiles.alias("seconds"))
+        .agg(F.sum("rides").alias("timed_rides"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
         .select(
             START.station_id,
             "timed_rides",
-            *((F.col("seconds")[index] / 60).alias(f"p{percent}_min") for index, percent in enumerate(_PERCENTILES)),
+            *((quantiles[index] / 60).alias(f"p{percent}_min") for index, percent in enumerate(_PERCENTILES)),
         )
     )
 
@@ -44,12 +55,15 @@ def daily_route_sketches(trips: DataFrame) -> DataFrame:
     return (
         between_known_stations(trips)
         .where(F.col("started_at").isNotNull())
-        .groupBy(start_date())
+        .select(start_date(), *ROUTE_COLUMNS, _task_group())
+        .groupBy("ride_date", "task_group")
         .agg(
             F.count("*").alias("rides"),
             sketch(*ROUTE_COLUMNS).alias("routes"),
             F.hll_union(sketch(START.station_id), sketch(END.station_id)).alias("stations"),
         )
+        .groupBy("ride_date")
+        .agg(F.sum("rides").alias("rides"), *(F.hll_union_agg(name).alias(name) for name in ("routes", "stations")))
     )
 
 
@@ -70,28 +84,24 @@ def distinct_routes_by_month(daily_sketches: DataFrame) -> DataFrame:
 def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every route with ``min_share`` of all rides, and none with less than half of that.
 
-    Each task keeps one frequent-items sketch, so the long tail of routes is never shuffled, and the
-    sketches are merged in two steps, so that no task receives them all. A sketch that tracks k items
-    is off by at most 3.5 N / k; k is chosen to make that a quarter of the threshold.
+    Each task keeps one frequent-items sketch, so the long tail of routes is never shuffled. A sketch
+    that tracks k items is off by at most 3.5 N / k; k is chosen to make that a quarter of the threshold.
     """
     tracked = math.ceil(14 / min_share)
     routes = between_known_stations(trips).select(
-        F.spark_partition_id().alias("task"),
+        _task_group(),
         # The length prefix keeps the two ids apart, whatever they contain.
         F.concat(F.length(START.station_id).cast("string"), F.lit(":"), *ROUTE_COLUMNS).alias("route"),
     )
-    merged = [F.sum("all_rides").alias("all_rides"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")]
     item = F.col("item")
     start_length = F.substring_index(item, ":", 1).cast("int")
     both_ids = F.substr(item, F.instr(item, ":") + 1)
     return (
-        routes.groupBy("task")
-        .agg(F.count("*").alias("all_rides"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
-        .groupBy(F.floor(F.col("task") / _SKETCHES_PER_MERGE))
-        .agg(*merged)
+        routes.groupBy("task_group")
+        .agg(F.count("*").alias("rides"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"))
         # An ungrouped merge would run even without any sketch, which Spark cannot do.
         .groupBy(F.lit("all"))
-        .agg(*merged)
+        .agg(F.sum("rides").alias("all_rides"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("all_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("all_rides"))
         .select(

@@ -24,7 +24,6 @@ def name_history(raw_trips: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("station_id").orderBy("day")
     return (
         with_normalized_ids(raw_counts)
-        .repartition("station_id")
         .groupBy("station_id", "day", "station_name")
         .agg(F.sum("sightings").alias("sightings"))
         .groupBy("station_id", "day")
@@ -51,7 +50,7 @@ def identity_groups(raw_trips: DataFrame) -> DataFrame:
     # Tying each holder of a name to one anchor connects them as well as all their pairs would.
     anchors = named.groupBy("station_name").agg(F.min("station_id").alias("anchor"))
     links = Lookup(anchors, ["station_name"]).attach(named)
-    components = connected_components(links.select(F.col("station_id").alias("node"), F.col("anchor").alias("neighbour")))
+    components = connected_components(links.withColumnsRenamed({"station_id": "node", "anchor": "neighbour"}))
 
     anchored_names = anchors.select(F.col("anchor").alias("station_id"), F.lit(1).alias("names"))
     ids = (

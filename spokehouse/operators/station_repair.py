@@ -16,7 +16,7 @@ from spokehouse.functions.measures import sum_where
 from spokehouse.functions.station_ids import is_known, normalize_station_id, or_unknown
 from spokehouse.operators.lookups import Lookup, first_per_key, last_per_key
 from spokehouse.operators.sides import STACKED, drop_stationless_trips, is_end, stack_sides, with_normalized_ids
-from spokehouse.schema import END, SIDES, START, Side
+from spokehouse.schema import AXES, END, SIDES, START, Side
 from spokehouse.sources.scratch import stage
 
 # Whether a station at a side's exact position overrides its reported id, or is only the last resort.
@@ -103,12 +103,10 @@ class StationIndex:
     """Finds station ids by exact position and by exact name. Of several, the last by ``order`` wins."""
 
     def __init__(self, stations: DataFrame, order: tuple[str, ...]):
-        placed = stations.withColumns({axis: F.col(axis).cast("double") for axis in ("lat", "lng")})
-        self.positions = last_per_key(placed.dropna(subset=["lat", "lng"]), ["lat", "lng"], order).select(
-            "lat", "lng", "station_id"
-        )
+        placed = stations.withColumns({axis: F.col(axis).cast("double") for axis in AXES})
+        self.positions = last_per_key(placed.dropna(subset=AXES), AXES, order).select(*AXES, "station_id")
         self.names = last_per_key(placed, ["station_name"], order).select("station_name", "station_id")
-        self._by_position = Lookup(self.positions, ["lat", "lng"])
+        self._by_position = Lookup(self.positions, AXES)
         self._by_name = Lookup(self.names, ["station_name"])
 
     def with_candidates(self, rows: DataFrame, side: Side) -> DataFrame:
@@ -143,7 +141,7 @@ def first_sighting_per_id(sightings: DataFrame, passes: int) -> DataFrame:
 def first_sighting_per_spelling(sides: DataFrame) -> DataFrame:
     """Per side, name and raw id, the first row and its position. A cheap way to shrink stacked sides."""
     return sides.groupBy("side", "station_name", "station_id").agg(
-        F.min("row_seq").alias("row_seq"), *(F.min_by(axis, "row_seq").alias(axis) for axis in ("lat", "lng"))
+        F.min("row_seq").alias("row_seq"), *(F.min_by(axis, "row_seq").alias(axis) for axis in AXES)
     )
 
 

@@ -23,6 +23,9 @@ from spokehouse.schema import RIDER, VEHICLE
 SLICERS = ("member_casual", "rideable_type", "weekday_num", "start_hour")
 PERCENTILES = (25, 50, 75, 90, 99)
 
+# Equal differences of unequal means can come out this far apart in floating point.
+_TIE_MIN = 1e-12
+
 
 def headline_measures(trips: DataFrame, members: DataFrame) -> DataFrame:
     """One row: total rides, mean duration, and the member share both by label and as rider id 0.
@@ -87,7 +90,7 @@ def duration_gaps(tallies: DataFrame) -> DataFrame:
             avg_duration_min(is_member()).alias("member_avg_min"),
         )
         .withColumn("gap_min", F.col("casual_avg_min") - F.col("member_avg_min"))
-        .withColumn("is_peak", gap.isNotNull() & (gap == F.max(gap).over(Window.partitionBy())))
+        .withColumn("is_peak", gap.isNotNull() & (gap >= F.max(gap).over(Window.partitionBy()) - _TIE_MIN))
     )
 
 
@@ -174,7 +177,8 @@ def _percentile_minutes(percent: int) -> Column:
     """Over a cumulative histogram: the value at a fractional position, interpolated linearly."""
     position = percent * (F.col("timed_rides") - 1) / 100
     below, above = (
-        F.min(F.when(F.col("rides_so_far") > index, F.col("seconds"))) for index in (F.floor(position), F.ceil(position))
+        F.min(F.when(F.col("rides_so_far") > index, F.col("seconds")))
+        for index in (F.floor(position), F.ceil(position))
     )
     return (below + (above - below) * (position - F.floor(position))) / 60
 

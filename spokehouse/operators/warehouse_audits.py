@@ -33,7 +33,8 @@ def duplicate_station_names(stations: DataFrame, trips: DataFrame) -> DataFrame:
 def unknown_station_rate(trips: DataFrame) -> DataFrame:
     """One row: the ``unknown_sides`` of a fact, and their percentage of all starts and ends."""
     unknown = F.count_if(~is_known(START.station_id)) + F.count_if(~is_known(END.station_id))
-    return trips.agg(unknown.alias("unknown_sides"), share(100 * unknown, 2 * F.count("*")).alias("unknown_station_pct"))
+    percentage = share(100 * unknown, 2 * F.count("*"))
+    return trips.agg(unknown.alias("unknown_sides"), percentage.alias("unknown_station_pct"))
 
 
 def integrity_audit(trips: DataFrame, stations: DataFrame, members: DataFrame, rideable: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
 from spokehouse.functions.measures import BYTES_PER_MB
@@ -13,8 +12,8 @@ from spokehouse.operators.sides import drop_stationless_trips, stationless_trips
 from spokehouse.operators.star_schema import StarSchema, clean_trips
 from spokehouse.operators.station_repair import CoordinateRule
 from spokehouse.operators.warehouse_audits import stations_sharing_a_name, unknown_station_rate
-from spokehouse.schema import DIMENSION_TABLES
-from spokehouse.sources.catalog import publish_tables
+from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
+from spokehouse.sources.catalog import enter_in_catalog, publish_tables
 from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, write_export
 from spokehouse.sources.landing import Delivery
 from spokehouse.sources.scratch import scratch_scope, stage
@@ -183,22 +182,23 @@ def size_report(spark: SparkSession, run: FolderRun) -> DataFrame:
 def build_star_schema(
     raw_trips: DataFrame, target: str, database: str | None = None, coordinates: CoordinateRule = "override"
 ) -> tuple[StarSchema, CleaningReport]:
-    """Clean a table of raw trips into ``<target>/staged``, check it, and publish it if it passes.
+    """Clean a table of raw trips into the target's tables ``staged_*``, check them, and publish them.
 
-    ``<target>/published`` and the catalog ``database`` change only if no cleaned ride id repeats. The
-    staged tables are returned either way, so that a refused run can be examined.
+    The target's four warehouse tables and the catalog ``database`` change only if no cleaned ride id
+    repeats. The staged tables are returned either way, so that a refused run can be examined.
     """
-    spark = raw_trips.sparkSession
-    staging = TableStore(spark, f"{target}/staged")
+    store = TableStore(raw_trips.sparkSession, target)
     with scratch_scope():
         tables = clean_trips(raw_trips, coordinates).tables()
-        publish_tables(staging, tables)
-    staged = StarSchema(**{name: staging.read(name) for name in tables})
+        publish_tables(store, {f"staged_{name}": rows for name, rows in tables.items()})
+    staged = StarSchema(**{name: store.read(f"staged_{name}") for name in tables})
     _warn_of_shared_names(staged.stations)
     report = _logged(_report_on(staged, raw_trips.count(), check_ride_ids(staged.trips)))
     if report.status == WRITTEN:
-        published = staged.tables() | {"trips": staged.trips.drop("row_seq")}
-        publish_tables(TableStore(spark, f"{target}/published"), published, database)
+        with store.transaction() as change:
+            for name, schema in WAREHOUSE_TABLES.items():
+                change.promote(f"staged_{name}", name, schema.names)
+        enter_in_catalog(store, {name: store.read(name).schema for name in tables}, database)
     return staged, report
 
 

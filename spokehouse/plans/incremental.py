@@ -13,7 +13,7 @@ from spokehouse.operators.lookups import last_per_key
 from spokehouse.operators.sides import STACKED, drop_stationless_trips, stack_sides, without_nan
 from spokehouse.operators.station_repair import first_sighting_per_id, first_sighting_per_spelling
 from spokehouse.operators.trip_model import start_date
-from spokehouse.schema import CATEGORIES, FACT_COLUMNS, RIDER, ROUTE_COLUMNS, VEHICLE
+from spokehouse.schema import AXES, CATEGORIES, FACT_COLUMNS, RIDER, ROUTE_COLUMNS, VEHICLE
 from spokehouse.sources.scratch import scratch_scope, stage
 from spokehouse.sources.table_store import TableStore
 
@@ -68,7 +68,7 @@ def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:
     sides = stack_sides(without_nan(raw_trips), STACKED.station_columns, keep=["row_seq"])
     sighted = first_sighting_per_id(first_sighting_per_spelling(sides), passes=1)
     stored = store.read("stations", "station_id STRING, station_name STRING, lat DOUBLE, lng DOUBLE").withColumns(
-        {axis: F.col(axis).cast("double") for axis in ("lat", "lng")}
+        {axis: F.col(axis).cast("double") for axis in AXES}
     )
     old, new = F.col("old"), F.col("new")
     change_type = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import side_by_side
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
-from spokehouse.sources.catalog import publish_tables
+from spokehouse.sources.catalog import enter_in_catalog, publish_tables
 from spokehouse.sources.csv_export import FILE_STEMS, CsvExport
 from spokehouse.sources.scratch import scratch_scope
 from spokehouse.sources.table_store import TableStore
@@ -39,11 +39,11 @@ def _reload(export: CsvExport, store: TableStore, tables: Sequence[str], databas
     for table in tables:
         if not export.files(table):
             logger.warning("%s has no file for the table %s", export.folder, table)
-    readers = [partial(read_whole_files, export.spark, export.files(table), WAREHOUSE_TABLES[table]) for table in tables]
+    readers = [partial(read_whole_files, export.spark, export.files(name), WAREHOUSE_TABLES[name]) for name in tables]
     with scratch_scope():
         results = dict(zip(tables, side_by_side(export.spark, readers), strict=True))
-        loaded = {table: rows.drop("file_path") for table, (rows, _) in results.items()}
-        publish_tables(store, loaded, database, declared_types=WAREHOUSE_TABLES)
+        publish_tables(store, {table: rows.drop("file_path") for table, (rows, _) in results.items()})
+    enter_in_catalog(store, {table: WAREHOUSE_TABLES[table] for table in tables}, database)
     verdicts = [verdict for _, table_verdicts in results.values() for verdict in table_verdicts]
     _report_refusals(verdicts)
     return verdicts

@@ -147,7 +147,8 @@ _TEXT_LIMITS = {
 def _column_profile(name: str) -> str:
     lengths = "NULL::INT, NULL::BIGINT"
     if name in _TEXT_LIMITS:
-        lengths = f"max(length({name}))::INT AS max_length, count(*) FILTER (length({name}) > {_TEXT_LIMITS[name]}) AS too_long"
+        too_long = f"count(*) FILTER (length({name}) > {_TEXT_LIMITS[name]})"
+        lengths = f"max(length({name}))::INT AS max_length, {too_long} AS too_long"
     return f"""
 SELECT '{name}' AS column_name, count(*) - count({name}) AS null_values, count(DISTINCT {name}) AS distinct_values,
        {lengths}
@@ -218,7 +219,8 @@ named AS (SELECT DISTINCT station_id, station_name FROM sides WHERE station_id I
 reached AS (
     SELECT station_id, station_id AS other FROM ids
     UNION
-    SELECT r.station_id, b.station_id FROM reached r JOIN named a ON r.other = a.station_id JOIN named b USING (station_name)
+    SELECT r.station_id, b.station_id
+    FROM reached r JOIN named a ON r.other = a.station_id JOIN named b USING (station_name)
 )
 SELECT i.station_id, i.sightings, first(o.station_id ORDER BY o.sightings DESC, o.station_id) AS group_id,
        count(DISTINCT other) AS group_ids, count(DISTINCT station_name) AS group_names

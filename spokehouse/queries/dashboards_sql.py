@@ -16,7 +16,8 @@ name_rides AS (
     ) GROUP BY ALL
 )"""
 
-_IS_SHOWN = "CASE view_type WHEN 'Top 10 Busy' THEN rank_desc <= 10 WHEN 'Bottom 10 Busy' THEN rank_asc <= 10 ELSE true END"
+_IS_SHOWN = """CASE view_type
+    WHEN 'Top 10 Busy' THEN rank_desc <= 10 WHEN 'Bottom 10 Busy' THEN rank_asc <= 10 ELSE true END"""
 
 
 def _ranks(within: str) -> str:
@@ -189,7 +190,8 @@ MONTHLY_STATION_RANK_MOVES = f"""
 WITH {MODEL},
 ranked AS (
     SELECT date_trunc('month', started_at)::DATE AS start_month, start_station_name AS station_name,
-           count(*) AS total_rides, (dense_rank() OVER (PARTITION BY start_month ORDER BY count(*) DESC))::INT AS rank_desc
+           count(*) AS total_rides,
+           (dense_rank() OVER (PARTITION BY start_month ORDER BY count(*) DESC))::INT AS rank_desc
     FROM model WHERE started_at IS NOT NULL AND start_station_name IS NOT NULL GROUP BY start_month, station_name
 )
 SELECT r.*, p.rank_desc AS previous_rank, p.rank_desc - r.rank_desc AS rank_gain,

@@ -100,7 +100,8 @@ def reload_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined lines of the archived fact files, each with the reason why it cannot load."""
-    return loading.quarantine_bad_fact_lines(read_table(spark, data_dir, "export_fact_lines"), new_store(spark, "rejects"))
+    archive = read_table(spark, data_dir, "export_fact_lines")
+    return loading.quarantine_bad_fact_lines(archive, new_store(spark, "rejects"))
 
 
 def resume_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _fields(record: str) -> str:
 
 def _time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    is_well_formed = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {is_well_formed} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def _integer(text: str) -> str:
@@ -35,7 +36,7 @@ def _is_delivered_to(folder: str) -> str:
 def landing_folder(folder: str) -> str:
     """Defines headers, valid_files, delivered (times as text) and scanned (times parsed)."""
     named = ", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in TRIP_COLUMNS)
-    present = ", ".join(f"CASE WHEN {name} NOT IN {MISSING_VALUE_WORDS} THEN {name} END AS {name}" for name in TRIP_COLUMNS)
+    present = ", ".join(f"if({name} IN {MISSING_VALUE_WORDS}, NULL, {name}) AS {name}" for name in TRIP_COLUMNS)
     coordinates = ", ".join(f"{_coordinate(name)} AS {name}" for name in COORDINATE_COLUMNS)
     return rf"""
 records AS (
@@ -44,7 +45,9 @@ records AS (
     FROM inbox_lines
     WHERE {_is_delivered_to(folder)} AND regexp_matches(line_text, '[^{WHITE_SPACE}\x{{feff}}]')
 ),
-headers AS (SELECT file_path, list_transform(fields, lambda f: coalesce(f, '')) AS header FROM records WHERE row_no = 0),
+headers AS (
+    SELECT file_path, list_transform(fields, lambda f: coalesce(f, '')) AS header FROM records WHERE row_no = 0
+),
 valid_files AS (SELECT * FROM headers WHERE list_has_all(header, {_REQUIRED})),
 by_name AS (
     SELECT row_number() OVER (ORDER BY file_path, row_no) AS row_seq, split_part(file_path, '/', -1) AS file_name,
@@ -90,7 +93,10 @@ FROM (SELECT DISTINCT file_path FROM inbox_lines) LEFT JOIN headers USING (file_
 
 SCAN_TRIP_FILES = f"WITH {landing_folder('data')} SELECT * FROM scanned"
 
-CLEAN_TRIP_FOLDER = f"WITH {landing_folder('data')}, {CLEANING} SELECT * EXCLUDE (row_seq) FROM fact WHERE {_IS_WRITTEN}"
+CLEAN_TRIP_FOLDER = f"""
+WITH {landing_folder("data")}, {CLEANING}
+SELECT * EXCLUDE (row_seq) FROM fact WHERE {_IS_WRITTEN}
+"""
 
 
 def _run_summary(folder: str) -> str:
@@ -103,7 +109,8 @@ counts AS (
     FROM fact
 )
 SELECT '{folder}' AS folder,
-       CASE WHEN is_written THEN 'written' WHEN valid_files = 0 THEN 'no_valid_files' ELSE 'repeated_ride_ids' END AS status,
+       CASE WHEN is_written THEN 'written' WHEN valid_files = 0 THEN 'no_valid_files'
+            ELSE 'repeated_ride_ids' END AS status,
        valid_files, rows_in, rows_in - rows_out AS rows_dropped, rows_out,
        100 * (rows_in - rows_out) / greatest(rows_in, 1) AS drop_pct,
        CASE WHEN is_written THEN (SELECT count(*) FROM station_rows) END AS station_rows,
@@ -195,7 +202,8 @@ FROM fact_lines QUALIFY count(fault) OVER (PARTITION BY file_path) = 0
 
 FACT_LOAD_REJECTS = f"""
 WITH {_FACT_LINES}
-SELECT file_path, line_no, line_text, fault[1] AS reason, fault[2] AS column_name FROM fact_lines WHERE fault IS NOT NULL
+SELECT file_path, line_no, line_text, fault[1] AS reason, fault[2] AS column_name
+FROM fact_lines WHERE fault IS NOT NULL
 """
 
 RESUME_FACT_LOAD = f"""
@@ -210,7 +218,8 @@ RELOAD_DIMENSIONS = f"""
 WITH lines AS {_data_lines("export_dim_lines")},
 entries AS (
     SELECT if(file_path = 'member_df.csv', 'members', 'rideable') AS table_name,
-           ({_integer("f[2]")})::VARCHAR AS entry_id, f[1] AS label, NULL::DECIMAL(9, 4) AS lat, NULL::DECIMAL(9, 4) AS lng,
+           ({_integer("f[2]")})::VARCHAR AS entry_id, f[1] AS label,
+           NULL::DECIMAL(9, 4) AS lat, NULL::DECIMAL(9, 4) AS lng,
            len(f) IS DISTINCT FROM 2 OR length(f[1]) > 20 OR (f[2] IS NOT NULL AND entry_id IS NULL) AS is_bad
     FROM lines WHERE file_path IN ('member_df.csv', 'rideable_df.csv')
     UNION ALL

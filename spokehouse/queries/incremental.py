@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.plans import incremental
 from spokehouse.queries.targets import LANDING_FOLDER, new_store
+from spokehouse.schema import END, RIDER, ROUTE_COLUMNS, START, TIME_COLUMNS
 from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.tables import read_table, read_tables
@@ -16,6 +17,9 @@ from spokehouse.streaming.runner import replay_table
 
 _BATCHES = 3
 
+# A replay copies its rows, so each stream is given only the columns that it uses.
+_MOVEMENT = (*ROUTE_COLUMNS, *TIME_COLUMNS)
+
 
 def upsert_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after new and corrected trips were merged into it by ride id."""
@@ -75,6 +79,7 @@ def stream_hourly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard measures per clock hour, after the fact has streamed in."""
     store = new_store(spark, "hours")
     trips, members = read_tables(spark, data_dir, "trips", "members")
+    trips = trips.select(RIDER.fact_key, *TIME_COLUMNS)
     replay_table(trips, lambda stream: measures.keep_hourly_measures(stream, members, store))
     return measures.read_hourly_measures(store)
 
@@ -83,14 +88,15 @@ def stream_station_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest ranks of stations, after the fact has streamed in."""
     store = new_store(spark, "leaderboard")
     trips, dimension = read_tables(spark, data_dir, "trips", "stations")
-    replay_table(trips, lambda stream: measures.keep_leaderboard(stream, dimension, store))
+    replay_table(trips.select(*_MOVEMENT), lambda stream: measures.keep_leaderboard(stream, dimension, store))
     return measures.read_leaderboard(store)
 
 
 def stream_dock_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a station lost bikes on balance, after the fact has streamed in."""
     store = new_store(spark, "alerts")
-    replay_table(read_table(spark, data_dir, "trips"), lambda stream: stations.keep_dock_out_alerts(stream, store))
+    trips = read_table(spark, data_dir, "trips").select(*_MOVEMENT)
+    replay_table(trips, lambda stream: stations.keep_dock_out_alerts(stream, store))
     return stations.read_dock_out_alerts(store)
 
 
@@ -98,6 +104,7 @@ def stream_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations discovered while the delivered trips streamed in."""
     store = new_store(spark, "registry")
     raw_trips, dimension = read_tables(spark, data_dir, "raw_trips", "stations")
+    raw_trips = raw_trips.select("row_seq", START.station_name, END.station_name, *_MOVEMENT)
     replay_table(raw_trips, lambda stream: stations.keep_station_registry(stream, dimension, store))
     return stations.read_station_registry(store)
 
@@ -105,5 +112,6 @@ def stream_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken runs of departures, after the fact has streamed in."""
     store = new_store(spark, "spells")
-    replay_table(read_table(spark, data_dir, "trips"), lambda stream: stations.keep_busy_spells(stream, store))
+    trips = read_table(spark, data_dir, "trips").select(*_MOVEMENT)
+    replay_table(trips, lambda stream: stations.keep_busy_spells(stream, store))
     return stations.read_busy_spells(store)

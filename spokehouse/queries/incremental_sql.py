@@ -105,7 +105,8 @@ SELECT date_trunc('hour', started_at) AS hour_start, {MEASURES} FROM model WHERE
 STREAM_STATION_LEADERBOARD = f"""
 WITH {MODEL}
 SELECT start_station_name AS station_name, count(*) AS total_rides,
-       count(*) / (SELECT count(*) FROM trips) AS ride_share, (dense_rank() OVER (ORDER BY count(*) DESC))::INT AS rank_desc
+       count(*) / (SELECT count(*) FROM trips) AS ride_share,
+       (dense_rank() OVER (ORDER BY count(*) DESC))::INT AS rank_desc
 FROM model GROUP BY start_station_name QUALIFY rank_desc <= 10
 """
 
@@ -133,7 +134,8 @@ pauses AS (
     FROM dock_events WHERE change < 0
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause_us > 900000000) OVER (PARTITION BY station_id ORDER BY seen_at) AS spell_no FROM pauses
+    SELECT *, count(*) FILTER (pause_us > 900000000) OVER (PARTITION BY station_id ORDER BY seen_at) AS spell_no
+    FROM pauses
 )
 SELECT station_id, min(seen_at) AS spell_start, max(seen_at) AS spell_end, count(*) AS departures
 FROM numbered GROUP BY station_id, spell_no HAVING count(*) >= 2

@@ -50,7 +50,8 @@ FROM balances GROUP BY station_id, ride_date
 PEAK_BIKES_IN_USE = f"""
 WITH {MODEL},
 changes AS (
-    SELECT rideable_type, unnest([started_at, ended_at, ended_at::DATE::TIMESTAMP]) AS instant, unnest([1, -1, 0]) AS change
+    SELECT rideable_type, unnest([started_at, ended_at, ended_at::DATE::TIMESTAMP]) AS instant,
+           unnest([1, -1, 0]) AS change
     FROM model WHERE valid_seconds IS NOT NULL
 ),
 levels AS (
@@ -65,7 +66,8 @@ QUALIFY row_number() OVER (PARTITION BY rideable_type, ride_date ORDER BY peak_r
 STATION_IDLE_GAPS = f"""
 WITH {DOCK_EVENTS},
 gaps AS (
-    SELECT station_id, seen_at AS idle_from, lead(seen_at) OVER (PARTITION BY station_id ORDER BY seen_at) AS idle_until,
+    SELECT station_id, seen_at AS idle_from,
+           lead(seen_at) OVER (PARTITION BY station_id ORDER BY seen_at) AS idle_until,
            (epoch_us(idle_until) - epoch_us(idle_from)) / 3.6e9 AS idle_hours
     FROM dock_events WHERE change < 0 QUALIFY idle_hours >= 24
 )
@@ -78,7 +80,8 @@ GROUP BY ALL
 STATION_DEMAND_SURGES = f"""
 WITH {DOCK_EVENTS},
 counts AS (
-    SELECT station_id, seen_at::DATE AS ride_date, count(*) AS total_rides FROM dock_events WHERE change < 0 GROUP BY ALL
+    SELECT station_id, seen_at::DATE AS ride_date, count(*) AS total_rides
+    FROM dock_events WHERE change < 0 GROUP BY ALL
 ),
 comparisons AS (SELECT *, ride_date - unnest([7, 14, 21, 28]) AS earlier FROM counts)
 SELECT c.station_id, c.ride_date, c.total_rides, avg(coalesce(e.total_rides, 0)) AS expected_rides,
@@ -112,7 +115,9 @@ touching AS (
     SELECT a.cell AS other, b.cell AS neighbour FROM dense a JOIN dense b
         ON b.cell[1] BETWEEN a.cell[1] - 1 AND a.cell[1] + 1 AND abs(a.cell[2] - b.cell[2]) <= 1
 ),
-reached AS (SELECT cell, cell AS other FROM dense UNION SELECT cell, neighbour FROM reached JOIN touching USING (other)),
+reached AS (
+    SELECT cell, cell AS other FROM dense UNION SELECT cell, neighbour FROM reached JOIN touching USING (other)
+),
 hotspots AS (SELECT cell, min(other) AS hotspot FROM reached GROUP BY cell)
 SELECT hotspot[1] AS cell_lat, hotspot[2] AS cell_lng, count(DISTINCT cell) AS cells, count(*) AS trip_ends,
        avg(end_lat) AS centre_lat, avg(end_lng) AS centre_lng

@@ -28,7 +28,8 @@ def metres(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
     )
-    return f"(CASE WHEN {usable(lat_a, lng_a)} AND {usable(lat_b, lng_b)} THEN 12742000 * asin(sqrt(least({haversine}, 1))) END)"
+    are_usable = f"{usable(lat_a, lng_a)} AND {usable(lat_b, lng_b)}"
+    return f"(CASE WHEN {are_usable} THEN 2 * 6371000 * asin(sqrt(least({haversine}, 1))) END)"
 
 
 def day_type(time: str) -> str:
@@ -96,7 +97,8 @@ cleaned_sides AS (
     SELECT *, {normalized('id_once')} AS id_twice FROM (SELECT *, {normalized('raw_id')} AS id_once FROM recovered)
 ),
 first_per_id AS (
-    SELECT id_twice AS station_id, station_name, {rounded('lat')} AS lat, {rounded('lng')} AS lng, side, side_no, row_seq
+    SELECT id_twice AS station_id, station_name, {rounded('lat')} AS lat, {rounded('lng')} AS lng,
+           side, side_no, row_seq
     FROM cleaned_sides WHERE id_twice IS NOT NULL AND station_name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id_twice ORDER BY side_no, row_seq) = 1
 ),

@@ -32,6 +32,7 @@ DELIVERED_TRIP = (
 TRIP_COLUMNS = tuple(DELIVERED_TRIP.names)
 TIME_COLUMNS = ("started_at", "ended_at")
 COORDINATE_COLUMNS = ("start_lat", "start_lng", "end_lat", "end_lng")
+AXES = ("lat", "lng")
 
 RIDE_ID_TYPE = VarcharType(50)
 LABEL_TYPE = VarcharType(20)

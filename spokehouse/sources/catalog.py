@@ -8,25 +8,25 @@ from pyspark.sql.types import StructType
 from spokehouse.sources.table_store import TableStore
 
 
-def publish_tables(
-    store: TableStore,
-    tables: Mapping[str, DataFrame],
-    database: str | None = None,
-    declared_types: Mapping[str, StructType] | None = None,
-) -> None:
+def publish_tables(store: TableStore, tables: Mapping[str, DataFrame], database: str | None = None) -> None:
     """Replace the tables in one commit, in the given order, and enter them in a catalog database.
 
     The catalog changes only after all rows are written, so a failed job leaves SQL users the last
-    complete tables. ``declared_types`` may narrow a table's columns, as to ``VARCHAR(n)``.
+    complete tables.
     """
     with store.transaction() as change:
-        locations = {name: change.replace(name, rows) for name, rows in tables.items()}
+        for name, rows in tables.items():
+            change.replace(name, rows)
+    enter_in_catalog(store, {name: rows.schema for name, rows in tables.items()}, database)
+
+
+def enter_in_catalog(store: TableStore, schemas: Mapping[str, StructType], database: str | None) -> None:
+    """Drop and recreate a database's tables over the stored ones, with the given types, if there is a database."""
     if database is None:
         return
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(store.folder)}")
-    for name, location in locations.items():
-        schema = (declared_types or {}).get(name, tables[name].schema)
-        _recreate_table(store.spark, f"{_identifier(database)}.{_identifier(name)}", schema, location)
+    for name, schema in schemas.items():
+        _recreate_table(store.spark, f"{_identifier(database)}.{_identifier(name)}", schema, store.location(name))
 
 
 def _recreate_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:

@@ -1,12 +1,13 @@
 """Listing, naming and small text files on whatever file system a path's scheme selects."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
@@ -95,6 +97,32 @@ class FileSystem:
         if not system.rename(self._path(source), resolved):
             raise OSError(f"could not rename {source} to {target}")
 
+    def _without_checksums(self, path: str):
+        system, resolved = self._resolve(path)
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            system = system.getRawFileSystem()
+        return system, resolved
+
+    def can_concat(self, path: str) -> bool:
+        system, resolved = self._without_checksums(path)
+        return system.hasPathCapability(resolved, "fs.capability.paths.concat")
+
+    def concat(self, pieces: Sequence[str], target: str) -> None:
+        """Turn files into one, under a free name. On HDFS this moves no data."""
+        if len(pieces) == 1:
+            self.rename(pieces[0], target)
+            return
+        # HDFS joins only files that share a folder.
+        draft = f"{pieces[0]}-joined"
+        sources = self._gateway.new_array(self._path, len(pieces))
+        for index, piece in enumerate(pieces):
+            self.rename(piece, f"{draft}-{index}")
+            sources[index] = self._path(f"{draft}-{index}")
+        system, joined = self._without_checksums(draft)
+        system.createNewFile(joined)
+        system.concat(joined, sources)
+        self.rename(draft, target)
+
     def copy(self, source: str, target: str) -> None:
         file_util = self._jvm.org.apache.hadoop.fs.FileUtil
         file_util.copy(*self._resolve(source), *self._resolve(target), False, self._conf)

@@ -1,57 +1,77 @@
 """Folders of text files that are archived as a table with one row per line."""
 
-from concurrent.futures import ThreadPoolExecutor
+import math
+import re
+from collections import defaultdict
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import side_by_side
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.text_lines import join_file_facts
 
-_RENAME_THREADS = 8
 
-
-def unpack_lines(archive: DataFrame) -> str:
+def unpack_lines(archive: DataFrame, lines_per_piece: int = 250_000) -> str:
     """Restore ``(file_path, line_no, line_text)`` rows as files in a new scratch folder; return it.
 
-    A null ``line_text`` adds no line, which is how a file of zero bytes is archived. Executors write
-    the files side by side. A file is one stream of bytes and so has one writer, whose sort spills to
-    disk; only the names of the files are collected.
+    A null ``line_text`` adds no line, which is how a file of zero bytes is archived. A long file is
+    sorted and written in pieces by many tasks, and the file system joins the pieces. Where it can't,
+    as on object stores, each file has one writer. Only the files' names and extents are collected.
     """
     spark = archive.sparkSession
-    # Paths may be longer than a folder name can be, so each file is written under its digest.
-    lines = archive.withColumn("digest", F.md5("file_path"))
-    digests = dict(archive.select("file_path").distinct().select("file_path", F.md5("file_path")).collect())
-    for file_path in digests:
-        if {"", ".", ".."} & set(file_path.split("/")):
-            raise ValueError(f"{file_path!r} is not a plain relative path")
-
-    work = scratch_folder(spark, "unpacked")
-    (
-        lines.where(F.col("line_text").isNotNull())
-        .repartition("digest")
-        .sortWithinPartitions("digest", "line_no")
-        .select("digest", "line_text")
-        .write.options(lineSep="\n", compression="none", maxRecordsPerFile=0)
-        .partitionBy("digest")
-        .text(f"{work}/written")
+    files = FileSystem(spark)
+    extents = (
+        archive.groupBy("file_path")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
+        .collect()
     )
+    for extent in extents:
+        if {"", ".", ".."} & set(extent.file_path.split("/")):
+            raise ValueError(f"{extent.file_path!r} is not a plain relative path")
 
-    files = FileSystem(spark)
-    written = {
-        part.file_path.partition("/")[0]: part.location
-        for part in files.list_files(f"{work}/written", recursive=True)
-    }
+    work = scratch_folder(spark, "unpacked")
+    pieces = _write_pieces(archive, extents, lines_per_piece if files.can_concat(work) else None, f"{work}/pieces")
     folder = f"{work}/files"
     files.make_folder(folder)
 
-    def put_in_place(file_path: str) -> None:
-        part = written.get(f"digest={digests[file_path]}")
-        if part is None:
-            files.create_text(f"{folder}/{file_path}", "")
+    def assemble(file_no: int) -> None:
+        path = f"{folder}/{extents[file_no].file_path}"
+        if file_no in pieces:
+            files.concat(pieces[file_no], path)
         else:
-            files.rename(part, f"{folder}/{file_path}")
+            files.create_text(path, "")
 
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(put_in_place, digests))
+    side_by_side(spark, [partial(assemble, file_no) for file_no in range(len(extents))])
     return folder
+
+
+def _write_pieces(archive: DataFrame, extents: list[Row], max_lines: int | None, folder: str) -> dict[int, list[str]]:
+    """Write each file as ranges of its line numbers; returns their locations by the file's index, in order."""
+    ranges = []
+    for file_no, extent in enumerate(extents):
+        piece_count = math.ceil(extent.lines / max_lines) if max_lines else 1
+        piece_span = (extent.last_no - extent.first_no) // piece_count + 1
+        ranges.append((extent.file_path, file_no, extent.first_no, piece_span))
+    schema = "file_path STRING, file_no INT, first_no BIGINT, piece_span BIGINT"
+    (
+        join_file_facts(archive.where(F.col("line_text").isNotNull()), ranges, schema, ["file_path"])
+        .selectExpr("file_no", "(line_no - first_no) div piece_span AS piece_no", "line_no", "line_text")
+        .repartition("file_no", "piece_no")
+        .sortWithinPartitions("file_no", "piece_no", "line_no")
+        .drop("line_no")
+        .write.options(lineSep="\n", compression="none", maxRecordsPerFile=0)
+        .partitionBy("file_no", "piece_no")
+        .text(folder)
+    )
+    written = [
+        (int(numbers[1]), int(numbers[2]), file.location)
+        for file in FileSystem(archive.sparkSession).list_files(folder, recursive=True)
+        if (numbers := re.match(r"file_no=(\d+)/piece_no=(\d+)/", file.file_path))
+    ]
+    pieces = defaultdict(list)
+    for file_no, _, location in sorted(written):
+        pieces[file_no].append(location)
+    return pieces

@@ -43,6 +43,11 @@ class TableStore:
             raise LookupError(f"{self.folder} has no table {name}")
         return empty_table(self.spark, schema_if_absent)
 
+    def location(self, name: str) -> str:
+        """The plain Parquet folder of a table that was last written whole."""
+        (part,) = self._tables()[name]["parts"]
+        return f"{self.folder}/{part}"
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed, which it may be though the stream offers it again."""
         return batch_id <= self._log.current().get("batch_id", -1)
@@ -82,16 +87,19 @@ class Transaction:
         self._store = store
         self._tables = tables
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: Sequence[str]) -> str:
+    def _write(self, name: str, rows: DataFrame, kept_parts: Sequence[str]) -> None:
         part = f"{new_version_name()}-{name}"
-        location = f"{self._store.folder}/{part}"
-        rows.write.parquet(location)
+        rows.write.parquet(f"{self._store.folder}/{part}")
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
-        return location
 
-    def replace(self, name: str, rows: DataFrame) -> str:
-        """Make the rows the whole table; returns the plain Parquet folder that holds them."""
-        return self._write(name, rows, [])
+    def replace(self, name: str, rows: DataFrame) -> None:
+        self._write(name, rows, [])
+
+    def promote(self, source: str, name: str, columns: Sequence[str]) -> None:
+        """Replace a table by some columns of another, sharing its files instead of copying them."""
+        table = self._tables[source]
+        fields = StructType.fromJson(table["schema"])
+        self._tables[name] = table | {"schema": StructType([fields[column] for column in columns]).jsonValue()}
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, self._tables[name]["parts"] if name in self._tables else [])

@@ -11,12 +11,12 @@ from spokehouse.operators.sides import drop_stationless_trips, is_stationless
 from spokehouse.operators.station_repair import StationIndex
 from spokehouse.schema import FACT_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
 from spokehouse.sources.filesystem import FileSystem, literal_path
-from spokehouse.sources.landing import VALID, Delivery, list_csv_files
+from spokehouse.sources.landing import Delivery, list_csv_files
 from spokehouse.sources.line_archive import unpack_lines
 from spokehouse.sources.scratch import scratch_folder, scratch_scope
 from spokehouse.sources.table_store import TableStore, Transaction
 from spokehouse.sources.tables import TABLE_SCHEMAS, TRIP_FIELDS
-from spokehouse.streaming.runner import start_into_store, with_trigger
+from spokehouse.streaming.runner import FILES_OF_ANY_AGE, start_into_store, with_trigger
 
 
 def watch_landing_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -29,8 +29,7 @@ def watch_landing_folder(folder: str, store: TableStore, every: str | None = Non
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        # A file keeps its modification time when it is moved in, and must not be passed over as too old.
-        .option("maxFileAge", "36500d")
+        .options(**FILES_OF_ANY_AGE)
         .load(f"{literal_path(folder)}/*.csv")
         .select("path")
     )
@@ -38,7 +37,7 @@ def watch_landing_folder(folder: str, store: TableStore, every: str | None = Non
     def append_files(batch: DataFrame, transaction: Transaction) -> None:
         announced = {path for (path,) in batch.collect()}
         listing = list_csv_files(spark, folder)
-        # Spark never announces empty or hidden files, so those are new if they aren't recorded yet.
+        # Spark never announces empty or hidden files, so unrecorded ones join the next batch.
         silent = {file.file_path for file in listing if file.size_bytes == 0 or file.is_hidden}
         if silent and store.has("files"):
             recorded = store.read("files").where(F.col("file_path").isin(*silent)).select("file_path")

@@ -38,7 +38,9 @@ def read_hourly_measures(store: TableStore) -> DataFrame:
     )
 
 
-def keep_leaderboard(trips: DataFrame, stations: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def keep_leaderboard(
+    trips: DataFrame, stations: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Publish the ten busiest ranks of start station names as ``leaderboard`` after each batch."""
 
     def publish(counts: DataFrame, transaction: Transaction) -> None:

@@ -12,6 +12,9 @@ from spokehouse.sources.filesystem import FileSystem, literal_path
 from spokehouse.sources.scratch import scratch_folder, scratch_scope, stage
 from spokehouse.sources.table_store import TableStore, Transaction
 
+# A file keeps its modification time when it is moved in, and Spark passes over week-old ones by default.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -19,8 +22,8 @@ def read_parquet_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of Parquet files as they arrive anywhere below a folder."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-    return reader.parquet(literal_path(folder))
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch} | FILES_OF_ANY_AGE
+    return spark.readStream.schema(schema).options(**options).parquet(literal_path(folder))
 
 
 def with_trigger(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:

@@ -46,7 +46,8 @@ def keep_dock_out_alerts(
 
 def read_dock_out_alerts(store: TableStore) -> DataFrame:
     return store.read(
-        "alerts", "station_id STRING, window_start TIMESTAMP_NTZ, departures BIGINT, arrivals BIGINT, net_outflow BIGINT"
+        "alerts",
+        "station_id STRING, window_start TIMESTAMP_NTZ, departures BIGINT, arrivals BIGINT, net_outflow BIGINT",
     )
 
 

@@ -26,7 +26,8 @@ COLUMNS = {
     "export_dim_lines": _LINE_COLUMNS,
 }
 _TYPES = {
-    **dict.fromkeys(("row_seq", "line_no", "choice_id", "rideable_type_id", "member_type_id", "ride_type_id"), pa.int64()),
+    **dict.fromkeys(("row_seq", "line_no", "choice_id"), pa.int64()),
+    **dict.fromkeys(("rideable_type_id", "member_type_id", "ride_type_id"), pa.int64()),
     **dict.fromkeys(("weekday_num", "start_hour"), pa.int32()),
     **dict.fromkeys(TIME_COLUMNS, pa.timestamp("us")),
     **dict.fromkeys(COORDINATE_COLUMNS, pa.float64()),
@@ -78,13 +79,13 @@ _DURATIONS_S = [-30, 0, 59, 59.2, 60, 60, 120, 120, 300.5, 900, 1800, 86_400, 86
 _ID_DIRT = ["{}", "{}", "{}", "{}.0", "{}.00__", " {}\t", "\u00a0{}_", "{}_.0", "{}.0.0", "{}.0.0.0", "{} _", "{}0"]
 _NO_IDS = [None, None, None, "", "nan", "None", "___", "nan.0", "nan_.0", "NaN", "-1"]
 _NAMES = ["Alder", "alder", "Alder ", 'Birch "Old" Yard', "Cedar, North", "Élm", "E\u0301lm", "\uff21", "\U0001f6b2"]
-_ODD_POSITIONS = [(None, None), (math.nan, math.nan), (None, 7.0), (0.0, 0.0), (-0.0, 0.0), (91.0, 7.0), (-45.0, -173.0)]
+_ODD_POSITIONS = [(None, None), (math.nan, math.nan), (None, 7), (0.0, 0.0), (-0.0, 0.0), (91, 7), (-45, -173)]
 
 
 def _docks(rng: random.Random) -> list[tuple]:
     docks = [
-        (f"{50 + number}.{number % 12:02d}", f"Dock {number % 26}", 45 + rng.randrange(40) / 1e4, 7 + rng.randrange(6) / 1e3)
-        for number in range(30)
+        (f"{50 + no}.{no % 12:02d}", f"Dock {no % 26}", 45 + rng.randrange(40) / 1e4, 7 + rng.randrange(6) / 1e3)
+        for no in range(30)
     ]
     docks += [(f"N{number}", name, 45.01, 7.01 + number // 2 / 1e3) for number, name in enumerate(_NAMES)]
     docks += [("0813", "East", 10.0, 179.9998), ("813", "West", 10.0, -179.9998), ("P", "Pole", 89.9999, 20.0)]
@@ -173,7 +174,8 @@ def _fact_files() -> dict[str, list]:
     line = ",".join(good)
     bad_lines = [",".join([*good[:index], text, *good[index + 1 :]]) for index in misfits for text in misfits[index]]
     return {
-        "cleaned_df.csv": [None, FACT_HEADER, line, None, line, line + "\r", ",,,,,,", '"",+007,-2147483648,,," a ",""'],
+        "cleaned_df.csv": [None, FACT_HEADER, line, None, line, line + "\r"],
+        "cleaned_df_sparse.csv": [FACT_HEADER, ",,,,,,", '"",+007,-2147483648,,," a ",""'],
         "cleaned_df [quoted].csv": ["", csv_line(['a "b", c', *good[1:6], "\U0001f6b2" * 20], csv.QUOTE_ALL)],
         "cleaned_df_headless.csv": [line, line],
         "cleaned_df_parts/1.csv": [FACT_HEADER, line],
@@ -190,7 +192,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     """Few distinct values and a hub with a third of the trips, so that ties and repeats abound."""
     rng = random.Random(seed)
     docks = _docks(rng)
-    raw_trips = [_raw_trip(rng, docks, _sometimes(rng, 0.1, f"r{number}", None, "", "r1", "t2", "x" * 51)) for number in range(700)]
+    odd_ride_ids = (None, "", "r1", "t2", "x" * 51)
+    raw_trips = [_raw_trip(rng, docks, _sometimes(rng, 0.1, f"r{number}", *odd_ride_ids)) for number in range(700)]
     raw_trips += rng.sample(raw_trips, 40)
     raw_trips = [
         trip | {"row_seq": 3 * number - 50, "source_file": f"{int(math.sqrt(number) / 5)}.csv"}
@@ -198,7 +201,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     ]
     trips = [
         {
-            "ride_id": _sometimes(rng, 0.1, f"t{number}", None, "", "r1", "r2", "#a", ' a,"b"', f"a\n{FACT_HEADER}\n\r"),
+            "ride_id": _sometimes(rng, 0.1, f"t{number}", *odd_ride_ids, "#a", ' a,"b"', f"a\n{FACT_HEADER}\n\r"),
             "rideable_type_id": rng.choice([0, 0, 1, 1, 9, None]),
             "member_type_id": rng.choice([0, 0, 1, 1, 1, 2, 9, None]),
             "start_station_id": _sometimes(rng, 0.08, _pick_dock(rng, docks)[0], "-1", "-1", "orphan", ""),
@@ -208,7 +211,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         for number in range(900)
     ]
     trips += rng.sample(trips, 60)
-    stations = [(dock_id, name, Decimal(str(lat)), Decimal(str(lng))) for dock_id, name, lat, lng in docks[:3] + docks[5:]]
+    stations = [(*dock[:2], Decimal(str(dock[2])), Decimal(str(dock[3]))) for dock in docks[:3] + docks[5:]]
     stations += [("U1", "Unused", None, None), ("U2", "Dock 1", Decimal(0), Decimal(0)), ("U3", "", None, Decimal(7))]
     views = [None, [], ["Top 10 Busy"], ["Top 10 Busy", None, "Top 10 Busy"], ["Bottom 10 Busy"], ["top 10 busy"]]
     views += [["Top 10 Busy", "Bottom 10 Busy"], [None]]

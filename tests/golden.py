@@ -4,13 +4,15 @@ from tests.datasets import TRIP_HEADER
 
 LINES = [
     TRIP_HEADER,
-    "r01,electric_bike,2024-01-01 08:00:00,2024-01-01 08:10:00,Alder,A1,Birch,200.0,40.71,-74.01,40.72003,-74.02003,member",
+    "r01,electric_bike,2024-01-01 08:00:00,2024-01-01 08:10:00,Alder,A1,Birch,200.0,"
+    "40.71,-74.01,40.72003,-74.02003,member",
     "r02,classic_bike,2024-01-01 08:30:00,2024-01-01 08:30:59,,,,200.0,40.71,-74.01,40.72003,-74.02003,casual",
     "r03,cargo_bike,2024-01-02 09:00:00,2024-01-02 09:05:00,Alder,A1,,,40.71,-74.01,,,member",
     "r04,classic_bike,2024-01-02 17:00:00.900,2024-01-02 17:01:00.100,Cedar,C3__,Alder,,"
     "40.73004,-74.03004,40.71002,-74.01002,member",
     "r05,electric_bike,2024-01-06 12:00:00,2024-01-07 12:00:00,Birch,B2,,,40.72001,-74.02001,40.9,-73.9,casual",
-    "r06,electric_bike,2024-01-07 10:00:00,2024-01-08 10:00:01,Alder,A9,Dogwood,D4,40.75001,-74.05001,40.73,-74.03,casual",
+    "r06,electric_bike,2024-01-07 10:00:00,2024-01-08 10:00:01,Alder,A9,Dogwood,D4,"
+    "40.75001,-74.05001,40.73,-74.03,casual",
     "r07,classic_bike,2024-01-07 11:00:00,2024-01-07 11:20:00,Cedar,C3,Alder,A1,40.73,-74.03,40.71,-74.01,casual",
     "r08,,2024-01-07 23:55:00,2024-01-08 00:00:00,,,,,40.8,-73.8,40.72,-74.02,member",
 ]

@@ -25,7 +25,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def known_trips(data_dir: str) -> list[dict]:
-    return [trip for trip in read_rows(data_dir, "trips") if "-1" not in (trip["start_station_id"], trip["end_station_id"])]
+    trips = read_rows(data_dir, "trips")
+    return [trip for trip in trips if "-1" not in (trip["start_station_id"], trip["end_station_id"])]
 
 
 def valid_seconds(trip: dict) -> int | None:
@@ -80,7 +81,8 @@ def assert_rows(found: DataFrame, expected: list[tuple]) -> None:
     found_rows = sorted(map(tuple, found.collect()), key=_sort_key)
     expected_rows = sorted(map(tuple, expected), key=_sort_key)
     for found_row, expected_row in zip(found_rows, expected_rows, strict=False):
-        assert len(found_row) == len(expected_row) and all(map(_same, found_row, expected_row)), (found_row, expected_row)
+        is_same = len(found_row) == len(expected_row) and all(map(_same, found_row, expected_row))
+        assert is_same, f"{found_row} instead of {expected_row}"
     assert len(found_rows) == len(expected_rows), f"{len(found_rows)} rows instead of {len(expected_rows)}"
 
 

@@ -18,7 +18,8 @@ from tests.support import assert_rows, write_files
 
 @pytest.fixture(scope="module")
 def golden_trips(spark, tmp_path_factory):
-    return Delivery.in_folder(spark, write_files(tmp_path_factory.mktemp("golden"), {"a.csv": golden.LINES})).read_trips()
+    folder = write_files(tmp_path_factory.mktemp("golden"), {"a.csv": golden.LINES})
+    return Delivery.in_folder(spark, folder).read_trips()
 
 
 def test_a_star_that_passes_its_check_is_published(spark, golden_trips, tmp_path, caplog):
@@ -37,7 +38,7 @@ def test_a_repeated_ride_id_is_staged_but_not_published(spark, golden_trips, tmp
     nameless = golden_trips.withColumn("ride_id", F.when(F.col("ride_id") > "r02", F.col("ride_id")))
     staged, report = cleaning.build_star_schema(nameless, str(tmp_path))
     assert (report.status, staged.trips.count()) == (cleaning.REPEATED_RIDE_IDS, 7)
-    assert not TableStore(spark, f"{tmp_path}/published").has("trips")
+    assert not TableStore(spark, str(tmp_path)).has("trips")
     assert not has_unique_ride_ids(nameless)
 
 
@@ -74,7 +75,8 @@ def test_the_size_report_adds_up_the_files_on_disk(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", {"inbox_lines": archived({"data/a.csv": lines})})
     rows = {row.output_name: row for row in output_size_report(spark, data_dir).collect()}
     total = rows.pop("TOTAL")
-    assert {name: row.data_rows for name, row in rows.items()} == {"trips": 2800, "members": 2, "rideable": 3, "stations": 5}
+    data_rows = {name: row.data_rows for name, row in rows.items()}
+    assert data_rows == {"trips": 2800, "members": 2, "rideable": 3, "stations": 5}
     assert rows["members"].size_bytes == len("member_casual,member_type_id\nmember,0\ncasual,1\n")
     assert all(row.size_mb == round(row.size_bytes / 2**20, 2) and row.saved_pct is None for row in rows.values())
     assert (total.data_rows, total.size_bytes) == (2810, sum(row.size_bytes for row in rows.values()))

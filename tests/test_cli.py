@@ -12,7 +12,8 @@ def test_the_jobs_hand_over_to_each_other(spark, tmp_path):
     assert main(["refresh", warehouse, dashboards, "--database", "from_cli"]) == 0
     totals = "SELECT total_rides, avg_duration_min, member_share FROM from_cli.usage_measures WHERE rolled_up = 15"
     assert_rows(spark.sql(totals), [(7, 295.2, 3 / 7)])
-    assert_rows(spark.table("from_cli.station_view_options"), [("All Stations",), ("Top 10 Busy",), ("Bottom 10 Busy",)])
+    views = [("All Stations",), ("Top 10 Busy",), ("Bottom 10 Busy",)]
+    assert_rows(spark.table("from_cli.station_view_options"), views)
 
 
 def test_refused_input_gives_exit_status_one(spark, sample_data, tmp_path):

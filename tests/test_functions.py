@@ -78,7 +78,7 @@ def test_distances_cross_the_date_line_and_reach_the_antipode(spark):
 
 
 def test_fields_keep_space_and_tell_empty_text_from_null(spark):
-    fields = F.transform(csv_fields.split_fields(F.col("line")), csv_fields.field_text)
+    fields = csv_fields.split_fields(F.col("line"))
     long_note = 'a, "b" ' * 20_000
     cases = {
         " a,,b ": [" a", None, "b "],

@@ -34,7 +34,7 @@ def components_of(edges) -> dict:
 
 def trip_matrix(data_dir: str) -> tuple[list[str], np.ndarray]:
     routes = Counter((trip["start_station_id"], trip["end_station_id"]) for trip in known_trips(data_dir))
-    index = {station: number for number, station in enumerate(sorted({station for route in routes for station in route}))}
+    index = {station: number for number, station in enumerate(sorted(set().union(*routes)))}
     rides = np.zeros((len(index), len(index)))
     for (start, end), count in routes.items():
         rides[index[start], index[end]] = count
@@ -89,7 +89,9 @@ def test_a_long_way_wins_if_it_is_quicker_and_a_short_one_if_they_tie(spark):
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "min_modularity"), [("sample_data", 0.6), ("awkward_data", 0), ("empty_data", 0)], indirect=["data_dir"]
+    ("data_dir", "min_modularity"),
+    [("sample_data", 0.6), ("awkward_data", 0), ("empty_data", 0)],
+    indirect=["data_dir"],
 )
 def test_zones_are_connected_and_no_merger_or_move_improves_them(spark, data_dir, min_modularity):
     stations, rides = trip_matrix(data_dir)

@@ -9,11 +9,12 @@ from tests.support import settings, table, write_files
 
 
 def test_rows_keep_file_and_line_order_across_many_splits(spark, tmp_path):
-    files = {name: [*[""] * 700, TRIP_HEADER, *(f"{name}{row}" for row in range(1, 801))] for name in ("b.csv", "B.csv")}
+    names = ("B.csv", "b.csv")
+    files = {name: [*[""] * 700, TRIP_HEADER, *(f"{name}{row}" for row in range(1, 801))] for name in names}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 1}):
         trips = Delivery.in_folder(spark, write_files(tmp_path, files)).read_trips()
     rows = trips.orderBy("row_seq").select("file_name", "row_no", "ride_id").collect()
-    assert rows == [(name, row, f"{name}{row}") for name in ("B.csv", "b.csv") for row in range(1, 801)]
+    assert rows == [(name, row, f"{name}{row}") for name in names for row in range(1, 801)]
 
 
 def test_unreadable_files_are_skipped(spark, tmp_path):
@@ -43,6 +44,13 @@ def test_archived_lines_are_restored_byte_for_byte(spark):
     assert (folder / "empty.csv").read_bytes() == b""
 
 
+def test_a_long_file_is_restored_from_pieces_in_order(spark):
+    rows = [("a.csv", number**2, str(number)) for number in range(200, 0, -1)]
+    folder = Path(unpack_lines(table(spark, "inbox_lines", rows), lines_per_piece=15).removeprefix("file:"))
+    assert [file.name for file in folder.iterdir()] == ["a.csv"]
+    assert (folder / "a.csv").read_text() == "".join(f"{number}\n" for number in range(1, 201))
+
+
 @pytest.mark.parametrize("file_path", ["../outside.csv", "/absolute.csv"])
 def test_an_archive_cannot_write_outside_its_folder(spark, file_path):
     with pytest.raises(ValueError, match="relative path"):

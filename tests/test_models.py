@@ -53,7 +53,9 @@ def test_the_demand_forecast_ignores_what_follows_the_cutoff(spark, awkward_data
     trips = read_table(spark, awkward_data, "trips")
     boundary = midnight(WAREHOUSE_CUTOFF)
     past = trips.withColumns({name: F.when(F.col(name) < boundary, F.col(name)) for name in ("started_at", "ended_at")})
-    full, blind = (demand.backtest_forecast(rows, WAREHOUSE_CUTOFF).drop("departures", "arrivals") for rows in (trips, past))
+    full, blind = (
+        demand.backtest_forecast(rows, WAREHOUSE_CUTOFF).drop("departures", "arrivals") for rows in (trips, past)
+    )
     assert_rows(full, blind.collect())
 
 
@@ -100,7 +102,9 @@ def test_member_scores_tell_members_from_casual_riders(spark, data_dir):
 def test_member_scores_ignore_a_rides_own_label(spark, awkward_data):
     trips = read_table(spark, awkward_data, "raw_trips")
     members, casual = (
-        sorted(membership.score_leads(altered_from(DELIVERY_CUTOFF, trips, "member_casual", label), DELIVERY_CUTOFF).collect())
+        membership.score_leads(altered_from(DELIVERY_CUTOFF, trips, "member_casual", label), DELIVERY_CUTOFF)
+        .orderBy("row_seq")
+        .collect()
         for label in ("member", "casual")
     )
     assert members and [row.member_score for row in members] == pytest.approx([row.member_score for row in casual])
@@ -114,10 +118,11 @@ def test_rides_are_scored_with_next_to_no_training(spark, training_rides):
         | {"start_station_id": f"S{number}", "end_station_id": "E"}
         for number, start in enumerate(starts)
     ]
-    raw_trips, trips, stations = table(spark, "raw_trips", rides), table(spark, "trips", rides), table(spark, "stations", [])
+    raw_trips, trips = table(spark, "raw_trips", rides), table(spark, "trips", rides)
     assert 1 <= durations.predict_durations(raw_trips, DELIVERY_CUTOFF).first().predicted_min <= 1440
     assert 0 <= membership.score_leads(raw_trips, DELIVERY_CUTOFF).first().member_score <= 1
-    assert destinations.predict_destinations(trips, stations, DELIVERY_CUTOFF).first().predicted_ids == ["E"] * training_rides
+    predicted = destinations.predict_destinations(trips, table(spark, "stations", []), DELIVERY_CUTOFF)
+    assert predicted.first().predicted_ids == ["E"] * training_rides
 
 
 @on_all_data
@@ -176,4 +181,5 @@ def test_equal_profiles_share_a_cluster_and_few_profiles_get_one_each(spark, pro
         for _ in range(station % 3 + 1)
     ]
     found = station_types.cluster_stations(table(spark, "trips", rides)).collect()
-    assert len({(row.station_id[0], row.cluster_no) for row in found}) == len({row.cluster_no for row in found}) == profiles
+    assert len({row.cluster_no for row in found}) == profiles
+    assert len({(row.station_id[0], row.cluster_no) for row in found}) == profiles

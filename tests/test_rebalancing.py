@@ -61,5 +61,5 @@ def test_tours_fit_the_truck_and_keep_every_station_within_its_docks(spark, data
 def test_stations_with_room_to_spare_are_not_visited(spark, sample_data):
     (trips,) = read_tables(spark, sample_data, "trips")
     visited = plan_stock(trips, CUTOFF).where("bikes_delivered <> 0").select("station_id").distinct().collect()
-    capacities = metadata_table(spark, [(station_id, 500) for (station_id,) in visited], "station_id STRING, docks BIGINT")
+    capacities = metadata_table(spark, [(row.station_id, 500) for row in visited], "station_id STRING, docks BIGINT")
     assert visited and plan_stock(trips, CUTOFF, capacities=capacities).where("bikes_delivered <> 0").isEmpty()

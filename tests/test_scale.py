@@ -77,7 +77,8 @@ def test_plans_have_no_cross_join_and_no_python(spark, sample_data, query, capsy
 
 
 def test_scans_read_only_the_columns_they_need(spark, sample_data, capsys):
-    assert "ReadSchema: struct<start_station_id:string>" in plan_of(dashboards.station_ride_share(spark, sample_data), capsys)
+    plan = plan_of(dashboards.station_ride_share(spark, sample_data), capsys)
+    assert "ReadSchema: struct<start_station_id:string>" in plan
 
 
 def test_top_routes_are_cut_before_the_shuffle(spark, sample_data, capsys):
