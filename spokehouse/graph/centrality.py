@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total_rides
+from spokehouse.graph.links import Links
 from spokehouse.operators.routes import route_counts
 from spokehouse.operators.sides import is_end, stack_sides
-from spokehouse.schema import END, START
+from spokehouse.schema import ROUTE_COLUMNS, START
 from spokehouse.sources.scratch import stage
 
 _STEPS_PER_QUERY = 8
@@ -26,27 +27,23 @@ def flow_centrality(trips: DataFrame, damping: float = 0.85, tolerance: float =
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     routes = stage(route_counts(trips))
-    stations = (
+    stations = stage(
         stack_sides(routes, ["station_id"], keep=["rides"])
         .groupBy("station_id")
         .agg(total_rides(~is_end()).alias("departures"), total_rides(is_end()).alias("arrivals"))
     )
     chance = damping * F.col("rides") / F.sum("rides").over(Window.partitionBy(START.station_id))
     # A link of no weight from each station to itself keeps the stations that nothing arrives at.
-    links = stage(
-        routes.select(F.col(START.station_id).alias("station_id"), F.col(END.station_id).alias("target"), chance)
-        .toDF("station_id", "target", "chance")
-        .union(stations.select("station_id", "station_id", F.lit(0.0)))
-    )
-    visits = _solve(links, max_residual=tolerance / 2)
+    stays = stations.select("station_id", F.col("station_id").alias("target"), F.lit(0.0).alias("chance"))
+    links = Links(stays.union(routes.select(*ROUTE_COLUMNS, chance)), stations)
+    visits = _solve(stations, links, max_residual=tolerance / 2)
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return stations.join(visits, "station_id").select("station_id", "departures", "arrivals", score.alias("score"))
 
 
-def _solve(links: DataFrame, max_residual: float) -> DataFrame:
+def _solve(stations: DataFrame, links: Links, max_residual: float) -> DataFrame:
     """Iterate until no station's visits move by more than ``max_residual``, which bounds their relative error."""
-    visits = links.where(F.col("station_id") == F.col("target")).select("station_id").distinct()
-    visits = visits.withColumn("visits", F.lit(1.0))
+    visits = stations.select("station_id", F.lit(1.0).alias("visits"))
     moves = [f"(step_{step + 1} - step_{step})" for step in range(_STEPS_PER_QUERY)]
     products = ", ".join(f"sum({a} * {b})" for a in moves for b in moves)
     # Moves within rounding error of a very busy station's visits are no sign that it hasn't settled.
@@ -69,11 +66,11 @@ def _solve(links: DataFrame, max_residual: float) -> DataFrame:
             visits = steps.select("station_id", blend.alias("visits"))
 
 
-def _step(steps: DataFrame, links: DataFrame) -> DataFrame:
+def _step(steps: DataFrame, links: Links) -> DataFrame:
     """Add a column with the visits after one more step. Earlier columns travel over the self-links."""
     earlier = steps.columns[1:]
     return (
-        steps.join(links, "station_id")
+        links.leaving(steps)
         .groupBy("target")
         .agg(
             *(F.expr(f"max(if(station_id = target, {name}, null)) AS {name}") for name in earlier),

@@ -1,16 +1,20 @@
 """Shortest riding times over the routes that riders really take."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total_rides
 from spokehouse.functions.times import has_valid_duration, trip_seconds
+from spokehouse.graph.links import Links
 from spokehouse.operators.sides import between_known_stations, is_end, stack_sides
-from spokehouse.schema import END, ROUTE_COLUMNS, START
+from spokehouse.schema import ROUTE_COLUMNS
 from spokehouse.sources.scratch import stage
 
 _STEPS_PER_QUERY = 6
 
+# A leg costs 1 plus this much per second, so one integer orders paths by time, then by number of legs.
+_COST_PER_SECOND = 10_000_000
+
 
 def typical_route_seconds(trips: DataFrame) -> DataFrame:
     """Each route's valid ``rides`` and their lower median ``seconds``.
@@ -36,35 +40,37 @@ def travel_time_from_hub(trips: DataFrame) -> DataFrame:
     ``legs`` is the fewest routes that achieve it; both are null for a station that can't be reached.
     """
     routes = stage(typical_route_seconds(trips))
-    stations = (
+    stations = stage(
         stack_sides(routes, ["station_id"], keep=["rides"])
         .groupBy("station_id")
         .agg(total_rides(~is_end()).alias("starts"))
     )
     hub = stations.orderBy(F.desc("starts"), "station_id").limit(1)
     # Staying put is a leg that costs nothing, which carries known paths into the next step.
-    legs = stage(
-        routes.where(F.col(START.station_id) != F.col(END.station_id))
-        .select(*ROUTE_COLUMNS, "seconds", F.lit(1))
-        .toDF("station_id", "target", "seconds", "changes")
-        .union(stations.select("station_id", "station_id", F.lit(0), F.lit(0)))
+    stays = stations.select("station_id", F.col("station_id").alias("target"), F.lit(0).alias("cost"))
+    legs = Links(stays.union(routes.select(*ROUTE_COLUMNS, F.col("seconds") * _COST_PER_SECOND + 1)), stations)
+    paths = _cheapest_paths(hub, legs).select(
+        "station_id", F.expr(f"cost div {_COST_PER_SECOND}").alias("travel_seconds"), _leg_count().alias("legs")
     )
-    return stations.select("station_id").join(_shortest_paths(hub, legs), "station_id", "left")
+    return stations.select("station_id").join(paths, "station_id", "left")
+
 
+def _leg_count() -> Column:
+    return (F.col("cost") % _COST_PER_SECOND).cast("int")
 
-def _shortest_paths(origin: DataFrame, legs: DataFrame) -> DataFrame:
+
+def _cheapest_paths(origin: DataFrame, legs: Links) -> DataFrame:
     """Bellman-Ford. After n steps the best paths of up to n legs are known; if none needs n, they are final."""
-    paths = origin.select("station_id", F.lit(0).cast("long").alias("travel_seconds"), F.lit(0).alias("legs"))
-    extended = F.struct(
-        (F.col("travel_seconds") + F.col("seconds")).alias("travel_seconds"),
-        (F.col("legs") + F.col("changes")).alias("legs"),
-    )
+    paths = origin.select("station_id", F.lit(0).cast("long").alias("cost"))
     steps = 0
     while True:
         for _ in range(_STEPS_PER_QUERY):
-            best = paths.join(legs, "station_id").groupBy("target").agg(F.min(extended).alias("path"))
-            paths = best.select(F.col("target").alias("station_id"), "path.*")
+            paths = (
+                legs.leaving(paths.withColumnRenamed("cost", "cost_so_far"))
+                .groupBy(F.col("target").alias("station_id"))
+                .agg(F.min(F.col("cost_so_far") + F.col("cost")).alias("cost"))
+            )
         paths = stage(paths)
         steps += _STEPS_PER_QUERY
-        if paths.where(F.col("legs") == steps).isEmpty():
+        if paths.where(_leg_count() == steps).isEmpty():
             return paths

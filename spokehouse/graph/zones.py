@@ -32,20 +32,17 @@ _SWEEPS_BETWEEN_MERGERS = 3
 # best_zone means a new zone of its own, towards which the pull is 0. Two lone nodes that choose each
 # other would only swap places, so the heavier one waits.
 _BEST_MOVES = """
-    WITH by_zone AS (
-        SELECT node, degree, zone, zone_degree, other_zone, other_zone_degree,
+    WITH pulls AS (
+        SELECT *, weight - degree / {total} * other_zone_degree AS pull,
                zone_size + other_zone_size = 2
-                   AND array(zone_degree, zone) > array(other_zone_degree, other_zone) AS waits,
-               sum(weight) AS weight,
-               sum(if(node = neighbour, 0, weight)) AS weight_to_others
+                   AND array(zone_degree, zone) > array(other_zone_degree, other_zone) AS waits
         FROM {ties}
-        GROUP BY ALL
     ), by_node AS (
         SELECT node, degree, zone,
                sum(if(other_zone = zone, weight, 0)) - degree / {total} * zone_degree AS excess_inside,
                sum(if(other_zone = zone, weight_to_others, 0)) - degree / {total} * (zone_degree - degree) AS own_pull,
                max(struct(pull, other_zone, waits)) FILTER (WHERE other_zone <> zone AND pull > 0) AS best
-        FROM (SELECT *, weight - degree / {total} * other_zone_degree AS pull FROM by_zone)
+        FROM pulls
         GROUP BY node, degree, zone, zone_degree
     )
     SELECT node, degree, zone, best.other_zone AS best_zone,
@@ -91,6 +88,21 @@ def _with_zones(links: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup.attach(lookup.attach(links, ["neighbour"], "other_"))
 
 
+def _ties(links: DataFrame, zones: DataFrame) -> DataFrame:
+    """The weight between each node and each zone that it touches, with the size and degree of both zones."""
+    lookup = Lookup(
+        zones.selectExpr(
+            "*", "sum(degree) OVER (PARTITION BY zone) AS zone_degree", "count(*) OVER (PARTITION BY zone) AS zone_size"
+        ),
+        ["node"],
+    )
+    return lookup.attach(
+        lookup.attach(links, ["neighbour"], "other_")
+        .groupBy("node", "other_zone", "other_zone_degree", "other_zone_size")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(if(node = neighbour, 0, weight)) AS weight_to_others"))
+    )
+
+
 @dataclass(frozen=True)
 class _Assessment:
     """Each node's best move, were it to move alone, and what the zones and those moves are worth."""
@@ -132,11 +144,7 @@ class _ZoneSearch:
         return assessment.top_gain <= self._tolerance and assessment.total_gain <= _WORTHWHILE_GAIN
 
     def _assess(self, links: DataFrame, zones: DataFrame) -> _Assessment:
-        zones = zones.selectExpr(
-            "*", "sum(degree) OVER (PARTITION BY zone) AS zone_degree", "count(*) OVER (PARTITION BY zone) AS zone_size"
-        )
-        ties = _with_zones(links, zones)
-        moves = stage(links.sparkSession.sql(_BEST_MOVES, ties=ties, total=self._total_weight))
+        moves = stage(links.sparkSession.sql(_BEST_MOVES, ties=_ties(links, zones), total=self._total_weight))
         totals = moves.selectExpr(
             "zeroifnull(sum(modularity))",
             "zeroifnull(sum(gain))",

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.measures import total_rides
 from spokehouse.functions.times import (
     MAX_VALID_SECONDS,
     MIN_VALID_SECONDS,
@@ -14,13 +15,22 @@ from spokehouse.functions.times import (
     midnight,
     valid_minutes,
 )
-from spokehouse.models.features import bends, daily_waves, to_nearest, with_distance, with_features
+from spokehouse.models.features import (
+    bends,
+    daily_waves,
+    kind_weight,
+    linear_score,
+    to_nearest,
+    with_distance,
+    with_features,
+)
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import RIDER, VEHICLE
 from spokehouse.sources.scratch import stage
 
 _KIND = (RIDER.label, VEHICLE.label, "log_km", "is_loop", "is_weekend", "hour")
-_LOG_KM_KNOTS = (-1.5, -0.5, 0.5, 2.3)
+_LOG_KM_KNOTS = (-1.55, -0.55, 0.55)
+_ORDINARY_LOG_MISS = 0.3
 _UNTRAINED_GUESS_MIN = 10.0
 
 
@@ -48,6 +58,13 @@ def _featurize(kinds: DataFrame) -> DataFrame:
     return with_features(kinds, numbers, [RIDER.label, VEHICLE.label])
 
 
+def _fit_robustly(kinds: DataFrame) -> LinearRegressionModel:
+    """Fit by least squares, then again with Huber's weights, so that detours and long stops pull less."""
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
+    miss = F.abs(F.col("label") - linear_score(regression.fit(kinds)))
+    return regression.fit(kinds.withColumn("weight", F.col("weight") / F.greatest(miss, F.lit(_ORDINARY_LOG_MISS))))
+
+
 def predict_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     """True and predicted minutes of the valid rides from the cutoff on, learnt from those before it.
 
@@ -58,12 +75,15 @@ def predict_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     kinds = stage(
         rides.groupBy("is_past", *_KIND).agg(F.count("*").alias("rides"), F.avg(F.log("duration_min")).alias("label"))
     )
-    if kinds.where("is_past").isEmpty():
+    training = kinds.where("is_past")
+    (all_rides,) = training.agg(total_rides()).first()
+    if all_rides == 0:
         return later.select("row_seq", "duration_min", F.lit(_UNTRAINED_GUESS_MIN).alias("predicted_min"))
 
-    kinds = _featurize(kinds)
-    regression = LinearRegression(weightCol="rides", solver="normal", regParam=1e-3, standardization=False)
-    predicted = regression.fit(kinds.where("is_past")).transform(kinds.where(~F.col("is_past")))
-    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_VALID_SECONDS / 60)), F.lit(MAX_VALID_SECONDS / 60))
-    by_kind = Lookup(predicted.select(*_KIND, minutes.alias("predicted_min")), _KIND, nulls_match=True)
+    model = _fit_robustly(_featurize(training).withColumn("weight", kind_weight(all_rides)))
+    minutes = F.greatest(F.exp(linear_score(model)), F.lit(MIN_VALID_SECONDS / 60))
+    predicted = _featurize(kinds.where(~F.col("is_past"))).select(
+        *_KIND, F.least(minutes, F.lit(MAX_VALID_SECONDS / 60)).alias("predicted_min")
+    )
+    by_kind = Lookup(predicted, _KIND, nulls_match=True)
     return by_kind.attach(later).select("row_seq", "duration_min", "predicted_min")

@@ -8,8 +8,10 @@ however many there are.
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ _LOOP_M = 50
 _IMPLAUSIBLE_M = 30_000
 
 _LABEL_SLOTS = 128
+_MAX_KIND_SHARE = 0.02
 
 
 def with_distance(raw_trips: DataFrame) -> DataFrame:
@@ -39,6 +42,11 @@ def to_nearest(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
+def kind_weight(all_rides: int) -> Column:
+    """A kind's weight in a fit: its ``rides``, levelling off so that no single kind can bend the model."""
+    return F.col("rides") / (1 + F.col("rides") / (_MAX_KIND_SHARE * all_rides))
+
+
 def bends(value: Column, knots: Sequence[float]) -> list[Column]:
     """Terms that let a linear model change its slope in the value at each knot."""
     return [value, *(F.greatest(value - knot, F.lit(0.0)) for knot in knots)]
@@ -55,7 +63,14 @@ def with_features(rows: DataFrame, numbers: Sequence[Column], labels: Sequence[s
     Labels are hashed into a fixed number of slots, so no vocabulary is collected, and labels that
     training never saw need no special care.
     """
-    vector = array_to_vector(F.array(*(F.zeroifnull(number.cast("double")) for number in numbers)))
+    # The solvers scale each feature by its spread, which would blow up rounding dust such as sin(pi).
+    vector = array_to_vector(F.array(*(to_nearest(F.zeroifnull(number.cast("double")), 1e-6) for number in numbers)))
     hasher = FeatureHasher(inputCols=list(labels), outputCol="hashed_labels", numFeatures=_LABEL_SLOTS)
     assembler = VectorAssembler(inputCols=["numbers", "hashed_labels"], outputCol="features")
     return assembler.transform(hasher.transform(rows.withColumn("numbers", vector))).drop("numbers", "hashed_labels")
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's weighted sum of ``features``, as an expression that needn't carry the model along."""
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray()), lambda x, weight: x * weight)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)

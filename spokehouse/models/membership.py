@@ -2,13 +2,21 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.measures import is_casual, is_member, total_rides
+from spokehouse.functions.measures import is_casual, is_member, sum_where, total_rides
 from spokehouse.functions.times import is_weekend, midnight, valid_minutes
-from spokehouse.models.features import bends, daily_waves, to_nearest, with_distance, with_features
+from spokehouse.models.features import (
+    bends,
+    daily_waves,
+    kind_weight,
+    linear_score,
+    to_nearest,
+    with_distance,
+    with_features,
+)
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import RIDER, VEHICLE
 from spokehouse.sources.scratch import stage
@@ -20,7 +28,7 @@ _UNTRAINED_SHARE = 0.5
 _TYPICAL_LOG_PACE = 1.8
 
 # The ridge penalty in rides: a label needs a few of its own before it moves a score.
-_PRIOR_RIDES = 20.0
+_PRIOR_RIDES = 2.0
 
 
 def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
@@ -42,7 +50,7 @@ def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
 def _featurize(kinds: DataFrame) -> DataFrame:
     log_km, slowness = F.col("log_km"), F.col("slowness")
     numbers = [
-        *bends(F.when(log_km.isNotNull(), slowness), (-0.5, 0.5)),
+        *bends(F.when(log_km.isNotNull(), slowness), (-0.55, 0.55)),
         *bends(log_km, (0.0,)),
         F.when(log_km.isNull(), slowness),
         log_km.isNull(),
@@ -67,17 +75,24 @@ def score_leads(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     """
     rides = _describe(raw_trips, cutoff)
     later = rides.where(~F.col("is_past"))
-    kinds = stage(rides.groupBy("is_past", RIDER.label, *_KIND).agg(F.count("*").alias("rides")))
+    kinds = stage(
+        rides.groupBy("is_past", *_KIND).agg(F.count("*").alias("rides"), F.count_if(is_member()).alias("by_members"))
+    )
     training = kinds.where("is_past")
-    all_rides, member_rides = training.agg(total_rides(), total_rides(is_member())).first()
+    all_rides, member_rides = training.agg(total_rides(), sum_where("by_members")).first()
     member_share = member_rides / all_rides if all_rides else _UNTRAINED_SHARE
     if member_rides in (0, all_rides):
         return _with_leads(later.withColumn("member_score", F.lit(member_share)), member_share)
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="rides", regParam=_PRIOR_RIDES / all_rides, tol=1e-3
+    examples = (
+        _featurize(training)
+        .selectExpr("*", "stack(2, 1D, by_members, 0D, rides - by_members) AS (label, with_label)")
+        .where(F.col("with_label") > 0)
+        .withColumn("weight", kind_weight(all_rides) * F.col("with_label") / F.col("rides"))
+    )
+    regression = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_RIDES / all_rides, standardization=False, maxIter=40, tol=1e-4
     )
-    model = regression.fit(_featurize(training).withColumn("label", is_member().cast("double")))
-    scored = model.transform(_featurize(kinds.where(~F.col("is_past")).select(*_KIND).distinct()))
-    scores = scored.select(*_KIND, F.col("prediction").alias("member_score"))
+    chance = 1 / (1 + F.exp(-linear_score(regression.fit(examples))))
+    scores = _featurize(kinds.where(~F.col("is_past"))).select(*_KIND, chance.alias("member_score"))
     return _with_leads(Lookup(scores, _KIND, nulls_match=True).attach(later), member_share)

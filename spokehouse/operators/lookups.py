@@ -21,10 +21,10 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool = False):
-        self.is_broadcast = _has_small_input(rows)
+        self.is_broadcast = fits_broadcast(rows)
         if not self.is_broadcast:
             rows = stage(rows)
-            self.is_broadcast = _has_small_input(rows)
+            self.is_broadcast = fits_broadcast(rows)
         self._rows = rows
         self._keys = list(keys)
         self._nulls_match = nulls_match
@@ -58,7 +58,8 @@ class Lookup:
         return looked_up.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
-def _has_small_input(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows come from files, and from no more bytes than the session allows to broadcast."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     uris = rows.inputFiles()

@@ -6,6 +6,7 @@ from datetime import datetime, time, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import midnight
@@ -29,6 +30,12 @@ def altered_from(cutoff, trips, column: str, value):
     return trips.withColumn(column, F.when(F.col("started_at") >= midnight(cutoff), value).otherwise(F.col(column)))
 
 
+def area_under_curve(scored: list) -> float:
+    is_member = np.array([row.member_casual == "member" for row in scored])
+    member_ranks = pd.Series([row.member_score for row in scored]).rank()[is_member]
+    return (member_ranks.mean() - (is_member.sum() + 1) / 2) / (~is_member).sum()
+
+
 @on_all_data
 def test_the_demand_forecast_beats_each_stations_recent_mean(spark, data_dir):
     found = predictions.forecast_station_demand(spark, data_dir).collect()
@@ -94,9 +101,7 @@ def test_member_scores_tell_members_from_casual_riders(spark, data_dir):
         assert 0 <= row.member_score <= 1
         assert row.is_lead == (row.member_casual == "casual" and row.member_score >= member_rides / len(training))
     if len(training) >= ENOUGH_TO_LEARN:
-        is_member = np.array([row.member_casual == "member" for row in found])
-        member_ranks = pd.Series([row.member_score for row in found]).rank()[is_member]
-        assert (member_ranks.mean() - (is_member.sum() + 1) / 2) / (~is_member).sum() >= 0.7
+        assert area_under_curve(found) >= 0.7
 
 
 def test_member_scores_ignore_a_rides_own_label(spark, awkward_data):
@@ -110,6 +115,20 @@ def test_member_scores_ignore_a_rides_own_label(spark, awkward_data):
     assert members and [row.member_score for row in members] == pytest.approx([row.member_score for row in casual])
 
 
+def test_copies_of_one_odd_ride_do_not_bend_the_ride_models(spark, sample_data):
+    trips = read_table(spark, sample_data, "raw_trips")
+    crawl = {"started_at": datetime(2024, 6, 1, 14), "ended_at": datetime(2024, 6, 1, 15), "member_casual": "member"}
+    crawl |= {"rideable_type": "electric_bike", "start_lat": 40, "start_lng": 7, "end_lat": 40.01, "end_lng": 7}
+    copies = table(spark, "raw_trips", [crawl | {"row_seq": -copy} for copy in range(trips.count() // 2)])
+    error = F.avg(F.abs(F.log(F.col("predicted_min") / F.col("duration_min"))))
+    plain, flooded = (
+        durations.predict_durations(rows, DELIVERY_CUTOFF).agg(error).first()[0]
+        for rows in (trips, trips.union(copies))
+    )
+    assert flooded <= 1.15 * plain
+    assert area_under_curve(membership.score_leads(trips.union(copies), DELIVERY_CUTOFF).collect()) >= 0.7
+
+
 @pytest.mark.parametrize("training_rides", [0, 1])
 def test_rides_are_scored_with_next_to_no_training(spark, training_rides):
     starts = [datetime(2024, 9, 1), *[datetime(2024, 1, 1)] * training_rides]
@@ -183,3 +202,9 @@ def test_equal_profiles_share_a_cluster_and_few_profiles_get_one_each(spark, pro
     found = station_types.cluster_stations(table(spark, "trips", rides)).collect()
     assert len({row.cluster_no for row in found}) == profiles
     assert len({(row.station_id[0], row.cluster_no) for row in found}) == profiles
+
+
+def test_a_cluster_that_k_means_loses_is_refilled(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "transform", lambda _, stations: stations.withColumn("cluster_no", F.lit(0)))
+    found = predictions.cluster_station_profiles(spark, awkward_data)
+    assert_rows(found.select("cluster_no").distinct(), [(0,), (1,), (2,), (3,)])

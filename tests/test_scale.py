@@ -12,7 +12,7 @@ from spokehouse.operators.medians import exact_medians
 from spokehouse.queries import cleaning, cleaning_sql, dashboards, dashboards_sql, network, network_sql
 from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import metadata_table, read_tables
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, assert_rows, settings
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -38,6 +38,13 @@ def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, query,
         assert_matches_sql(query(spark, awkward_data), sql, awkward_data)
 
 
+@pytest.mark.parametrize("query", [network.station_flow_centrality, network.travel_time_from_hub])
+def test_graph_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, query):
+    expected = query(spark, awkward_data).collect()
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(query(spark, awkward_data), expected)
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, sample_data, capsys):
     trips, stations = read_tables(spark, sample_data, "trips", "stations")
     assert "BroadcastHashJoin" in plan_of(Lookup(stations, ["station_id"]).attach(trips, ["end_station_id"]), capsys)
