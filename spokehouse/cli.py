@@ -12,6 +12,7 @@ from spokehouse.queries.registry import named_queries
 from spokehouse.session import build_session
 from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, stale_exports, write_export
 from spokehouse.sources.filesystem import literal_path
+from spokehouse.sources.jdbc import copy_to_database
 from spokehouse.sources.landing import Delivery
 from spokehouse.sources.table_store import TableStore
 from spokehouse.sources.tables import TABLE_SCHEMAS
@@ -68,6 +69,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _to_jdbc(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Copy the warehouse tables to a relational database."""
+    copy_to_database(dashboards.read_warehouse(TableStore(spark, args.warehouse)).tables(), args.url, args.replace)
+    return True
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Refresh the trip model and the tables of both dashboards."""
     warehouse, store = dashboards.read_warehouse(TableStore(spark, args.warehouse)), TableStore(spark, args.target)
@@ -137,6 +144,8 @@ _ARGUMENTS = {
     "raw_trips": {"help": "Parquet table with row_seq, source_file and the trip columns"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of Parquet tables"},
+    "url": {"help": "JDBC URL of the database"},
+    "--replace": {"action": "store_true", "help": "drop the database's tables if they exist"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--database": {"help": "also enter the tables in this catalog database"},
     "--prefix": {"default": "", "help": "common start of the exported files' names"},
@@ -151,6 +160,7 @@ _COMMANDS = {
     "load": (_load, ["export", "warehouse", "--prefix", "--database", "--tables"]),
     "append": (_append, ["export", "target", "--prefix"]),
     "export": (_export, ["warehouse", "export", "--prefix", "--max-rows-per-file"]),
+    "to-jdbc": (_to_jdbc, ["warehouse", "url", "--replace"]),
     "refresh": (_refresh, ["warehouse", "target", "--database"]),
     "run": (_run, ["landing", "target", "--database"]),
     "check-ids": (_check_ids, ["raw_trips"]),

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and telling what it runs on."""
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,8 @@ _SETTINGS = {
 def build_session(app_name: str = "spokehouse", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` come from the cluster."""
     return SparkSession.builder.appName(app_name).config(map=_SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.session import is_local
 from spokehouse.sources.filesystem import FileSystem, TemporaryFolder, literal_path
 
 _TINY_TABLE_BYTES = 1024 * 1024
@@ -23,7 +24,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
     return context.getCheckpointDir()

@@ -1,13 +1,14 @@
 """Starting streams, and replaying a stored table through one."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from spokehouse.session import is_local
 from spokehouse.sources.filesystem import FileSystem, literal_path
 from spokehouse.sources.scratch import scratch_folder, scratch_scope, stage
 from spokehouse.sources.table_store import TableStore, Transaction
@@ -55,13 +56,13 @@ def start_into_store(
                     apply(changes, transaction)
 
     writer = with_trigger(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), store.folder, every)
-    with _one_state_partition_per_core(stream.sparkSession):
+    with _one_state_partition_per_core(store.spark) if is_local(store.spark) else nullcontext():
         return writer.start()
 
 
 @contextmanager
 def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Every state partition writes files in every batch, so more of them than cores only add latency."""
+    """Every state partition writes files in every batch; on one machine, Spark's 200 only add latency."""
     configured = spark.conf.get(_SHUFFLE_PARTITIONS)
     spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
     try:

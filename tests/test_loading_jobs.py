@@ -1,9 +1,11 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from spokehouse.plans import loading
 from spokehouse.queries.targets import warehouse_tables
 from spokehouse.sources.csv_export import CsvExport, write_export
+from spokehouse.sources.jdbc import copy_to_database
 from spokehouse.sources.table_store import TableStore, Transaction
 from spokehouse.sources.typed_records import REJECTED, FileVerdict
 from tests.datasets import FACT_HEADER
@@ -64,3 +66,11 @@ def test_a_stop_between_rows_and_ledger_doubles_nothing(spark, export, tmp_path,
     assert [verdict.file_path for verdict in resumed] == ["cleaned_df_2.csv", "cleaned_df_3.csv"]
     assert loading.append_fact_files(export, store) == []
     assert_rows(store.read("trips").select("ride_id"), [("r1",), ("r1",), ("r5",)])
+
+
+def test_a_database_copy_declares_lengths_and_spares_existing_tables(spark, empty_data, monkeypatch):
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, *call: writes.append(call))
+    copy_to_database(warehouse_tables(spark, empty_data).tables(), "jdbc:made-up")
+    assert [call[:2] for call in writes] == [(name, "error") for name in ("members", "rideable", "stations", "trips")]
+    assert writes[2][2]["createTableColumnTypes"] == "station_id varchar(20), station_name varchar(100)"

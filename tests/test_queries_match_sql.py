@@ -1,37 +1,39 @@
 """Every query whose result SQL can state is compared with that SQL, on three kinds of data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from spokehouse.queries import (
-    cleaning,
-    cleaning_sql,
-    dashboards,
-    dashboards_sql,
-    files,
-    files_sql,
-    incremental,
-    incremental_sql,
-    network,
-    network_sql,
-)
+from spokehouse.queries import cleaning_sql, dashboards_sql, files_sql, incremental_sql, network_sql
+from spokehouse.queries.registry import named_queries
 from tests.support import ALL_DATA, assert_matches_sql
 
-_MODULES = (
-    (files, files_sql),
-    (cleaning, cleaning_sql),
-    (incremental, incremental_sql),
-    (dashboards, dashboards_sql),
-    (network, network_sql),
-)
-QUERIES_WITH_SQL = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for queries, statements in _MODULES
-    for name, query in vars(queries).items()
-    if callable(query) and hasattr(statements, name.upper())
-]
-
-
-@pytest.mark.parametrize("data_dir", ALL_DATA, indirect=True)
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_query_matches_sql(spark, query, sql, data_dir):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+QUERIES = named_queries()
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (files_sql, cleaning_sql, incremental_sql, dashboards_sql, network_sql)
+    for name in QUERIES
+    if hasattr(module, name.upper())
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons a few at a time, as no small query can keep all cores busy."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("data", ALL_DATA)
+def test_query_matches_sql(comparisons, name, data):
+    comparisons[name, data].result()
