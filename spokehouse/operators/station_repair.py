@@ -1,8 +1,9 @@
 """Repairing station names and ids from what other trips say about the same station.
 
-One scan reduces the trips to their distinct *sightings*: side, name, id and position, with the first
-row and the number of rows that show each. Donors, the station dimension and the reports about them
-all come from that table, so even a hub with a third of all trips is shuffled only as its spellings.
+One scan reduces the trips to their *spellings*: the distinct combinations of side, name and id, each with
+its first row and position. Donors and the station dimension are small tables derived from those, and are
+then joined to the trips. While they can be broadcast the trips aren't shuffled at all, and a hub with a
+third of the trips costs no more than any other station.
 """
 
 from functools import cached_property
@@ -44,26 +45,41 @@ def lacks_name_or_id(side: Side) -> Column:
     return F.col(side.station_name).isNull() | F.col(side.station_id).isNull()
 
 
-class StartDonors:
-    """Per exact position, null included, the first start that has both a name and an id."""
+def distinct_spellings(sides: DataFrame) -> DataFrame:
+    """Per side, name and raw id: the first ``row_seq``, its position, and the number of ``uses``.
 
-    def __init__(self, starts: DataFrame, side: Side = START):
-        # The first grouping needs no sort and leaves the second only a few spellings per position.
-        spellings = starts.groupBy(*side.station_columns).agg(F.min("row_seq").alias("row_seq"))
-        donor = F.struct(
-            "row_seq", F.col(side.station_name).alias("station_name"), F.col(side.station_id).alias("station_id")
-        )
-        # Most positions are one-off GPS fixes. Keeping only those that a start asks for keeps it small.
-        donors = (
-            spellings.groupBy(side.lat, side.lng)
-            .agg(
-                F.min(F.when(~lacks_name_or_id(side), donor)).alias("donor"),
-                F.bool_or(lacks_name_or_id(side)).alias("is_asked_for"),
-            )
-            .where(F.col("is_asked_for") & F.col("donor").isNotNull())
-            .select(side.lat, side.lng, "donor.*")
+    Starts that lack a name or an id are also kept apart by position, which decides their repair.
+    """
+    is_incomplete_start = ~is_end() & lacks_name_or_id(STACKED)
+    position = [F.when(is_incomplete_start, F.col(axis)) for axis in AXES]
+    return (
+        sides.groupBy("side", "station_name", "station_id", *position)
+        .agg(
+            *(F.min_by(axis, "row_seq").alias(axis) for axis in AXES),
+            F.min("row_seq").alias("row_seq"),
+            F.count("*").alias("uses"),
         )
-        self._lookup = Lookup(stage(donors), [side.lat, side.lng], nulls_match=True)
+        .select("side", *STACKED.station_columns, "row_seq", "uses")
+    )
+
+
+class StartDonors:
+    """Per exact position, null included, the first start that has both a name and an id.
+
+    Most positions are one-off GPS fixes, so donors are sought only at the ``asked`` ones.
+    """
+
+    def __init__(self, trips: DataFrame, asked: DataFrame):
+        position = [START.lat, START.lng]
+        wanted = Lookup(asked.distinct().withColumn("is_asked", F.lit(True)), asked.columns, nulls_match=True)
+
+        def first_rows(starts: DataFrame) -> DataFrame:
+            return starts.groupBy(*START.station_columns).agg(F.min("row_seq").alias("row_seq"))
+
+        complete = trips.where(~lacks_name_or_id(START))
+        offers = wanted.attach(complete if wanted.is_broadcast else first_rows(complete), position)
+        donors = first_per_key(first_rows(offers.where("is_asked")), position, ["row_seq"])
+        self._lookup = Lookup(stage(donors.toDF(*STACKED.station_columns, "row_seq")), AXES, nulls_match=True)
 
     def fill(self, rows: DataFrame, side: Side = START) -> DataFrame:
         """Fill null names and ids, each on its own, and add ``donor_row_seq``."""
@@ -138,13 +154,6 @@ def first_sighting_per_id(sightings: DataFrame, passes: int) -> DataFrame:
     return first_per_key(named, ["station_id"], SIGHTING_ORDER)
 
 
-def first_sighting_per_spelling(sides: DataFrame) -> DataFrame:
-    """Per side, name and raw id, the first row and its position. A cheap way to shrink stacked sides."""
-    return sides.groupBy("side", "station_name", "station_id").agg(
-        F.min("row_seq").alias("row_seq"), *(F.min_by(axis, "row_seq").alias(axis) for axis in AXES)
-    )
-
-
 def _final_id(candidate: Column) -> Column:
     return or_unknown(normalize_station_id(candidate))
 
@@ -156,16 +165,16 @@ class StationRepair:
         self._trips = drop_stationless_trips(raw_trips)
 
     @cached_property
-    def _sightings(self) -> DataFrame:
-        return stage(distinct_sightings(self._trips))
+    def _spellings(self) -> DataFrame:
+        return stage(distinct_spellings(stack_sides(self._trips, STACKED.station_columns, keep=["row_seq"])))
 
     @cached_property
     def _start_donors(self) -> StartDonors:
-        return StartDonors(self._sightings.where(~is_end()), STACKED)
+        return StartDonors(self._trips, self._spellings.where(~is_end() & lacks_name_or_id(STACKED)).select(*AXES))
 
     @cached_property
     def _end_donors(self) -> EndDonors:
-        return EndDonors(self._sightings.where(is_end()), STACKED)
+        return EndDonors(self._spellings.where(is_end()), STACKED)
 
     @cached_property
     def _stations(self) -> DataFrame:
@@ -176,24 +185,29 @@ class StationRepair:
         """The derived stations by position and by name."""
         return StationIndex(self._stations, SIGHTING_ORDER)
 
+    def _recovered_spellings(self) -> DataFrame:
+        """The spellings with donors' names and ids filled in. Ids are still raw."""
+        starts = self._start_donors.fill(self._spellings.where(~is_end()), STACKED)
+        ends = self._end_donors.fill(self._spellings.where(is_end()), STACKED)
+        return starts.unionByName(ends).drop("donor_row_seq")
+
+    def _recovered_trips(self) -> DataFrame:
+        trips = self._start_donors.fill(self._trips).drop("donor_row_seq")
+        return self._end_donors.fill(trips).drop("donor_row_seq")
+
     def _first_sightings(self) -> DataFrame:
         # Ids are normalized once after recovery and once more as they enter the dimension.
-        return first_sighting_per_id(first_sighting_per_spelling(self.recovered_sightings()), passes=2)
+        return first_sighting_per_id(self._recovered_spellings(), passes=2)
 
     def _candidates(self) -> DataFrame:
         """The sides' distinct combinations of candidate ids."""
+        sides = stack_sides(self._recovered_trips(), STACKED.station_columns, keep=["row_seq"])
         return (
-            self.index.with_candidates(self.recovered_sightings(), STACKED)
+            self.index.with_candidates(sides, STACKED)
             .groupBy("side", *_ID_SOURCES["override"])
-            .agg(F.min("row_seq").alias("row_seq"), F.sum("uses").alias("uses"))
+            .agg(F.min("row_seq").alias("row_seq"), F.count("*").alias("uses"))
         )
 
-    def recovered_sightings(self) -> DataFrame:
-        """The distinct sightings with donors' names and ids filled in. Ids are still raw."""
-        starts = self._start_donors.fill(self._sightings.where(~is_end()), STACKED)
-        ends = self._end_donors.fill(self._sightings.where(is_end()), STACKED)
-        return starts.unionByName(ends).drop("donor_row_seq")
-
     def stations_by_id(self) -> DataFrame:
         """Every id's first sighting, before ids with the same name and position are merged."""
         return self._first_sightings().drop("is_end")
@@ -204,17 +218,15 @@ class StationRepair:
 
     def repaired_trips(self, coordinates: CoordinateRule = "override") -> DataFrame:
         """The kept trips with recovered names and final station ids, which are never null."""
-        trips = self._start_donors.fill(self._trips).drop("donor_row_seq")
-        trips = self._end_donors.fill(trips).drop("donor_row_seq")
-        return self.index.resolve(trips, coordinates).withColumns(
+        return self.index.resolve(self._recovered_trips(), coordinates).withColumns(
             {side.station_id: _final_id(F.col(side.station_id)) for side in SIDES}
         )
 
     def merged_ids(self) -> DataFrame:
         """The ids that the dimension drops as twins of another, with the number of sides that use them."""
         twins = Window.partitionBy("station_name", "lat", "lng").orderBy(*SIGHTING_ORDER)
-        raw_uses = self.recovered_sightings().groupBy("station_id").agg(F.sum("uses").alias("uses"))
-        uses = with_normalized_ids(raw_uses, passes=2).groupBy("station_id").agg(F.sum("uses").alias("uses"))
+        normalized = with_normalized_ids(self._recovered_spellings(), passes=2)
+        uses = normalized.groupBy("station_id").agg(F.sum("uses").alias("uses"))
         return (
             self._first_sightings()
             .withColumn("kept_station_id", F.first("station_id").over(twins))
@@ -265,7 +277,8 @@ class StationRepair:
 def recover_start_stations(raw_trips: DataFrame) -> DataFrame:
     """The kept trips that lack a start name or id, with what their donor supplies."""
     trips = drop_stationless_trips(raw_trips)
-    recovered = StartDonors(trips).fill(trips.where(lacks_name_or_id(START)))
+    incomplete = trips.where(lacks_name_or_id(START))
+    recovered = StartDonors(trips, asked=incomplete.select(START.lat, START.lng)).fill(incomplete)
     return recovered.select("row_seq", START.station_name, START.station_id, "donor_row_seq")
 
 

@@ -11,7 +11,7 @@ from spokehouse.functions.station_ids import normalize_station_id, or_unknown
 from spokehouse.operators.categories import as_dimension, as_labels, encode_labels, new_labels
 from spokehouse.operators.lookups import last_per_key
 from spokehouse.operators.sides import STACKED, drop_stationless_trips, stack_sides, without_nan
-from spokehouse.operators.station_repair import first_sighting_per_id, first_sighting_per_spelling
+from spokehouse.operators.station_repair import distinct_spellings, first_sighting_per_id, lacks_name_or_id
 from spokehouse.operators.trip_model import start_date
 from spokehouse.schema import AXES, CATEGORIES, FACT_COLUMNS, RIDER, ROUTE_COLUMNS, VEHICLE
 from spokehouse.sources.scratch import scratch_scope, stage
@@ -41,22 +41,17 @@ def _marked(trips: DataFrame, change_type: str) -> DataFrame:
     return trips.select(*FACT_COLUMNS, F.lit(change_type).alias("change_type"))
 
 
-def seed_trip_facts(trips: DataFrame, store: TableStore) -> None:
-    """Make a loaded fact the table ``trips`` that ``upsert_trip_facts`` maintains."""
-    store.replace("trips", _marked(trips, "kept"))
-
-
 def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFrame, store: TableStore) -> DataFrame:
     """Merge new and corrected trips into the stored ``trips`` by ride id, and return that table.
 
     A delivered ride replaces all stored rows with its id. ``change_type`` tells whether a row was last
-    ``inserted`` or ``updated``, or has been ``kept`` since the table was seeded. Only files that hold a
+    ``inserted`` or ``updated``, or has been ``kept`` since the table was loaded. Only files that hold a
     corrected ride are rewritten.
     """
     with scratch_scope(), store.transaction() as change:
         latest = _marked(stage(latest_trip_versions(raw_trips, members, rideable)), "inserted")
         change.reconcile("trips", latest, ["ride_id"], when_matched=lambda _, delivered: _marked(delivered, "updated"))
-    return store.read("trips")
+    return store.read("trips").fillna("kept", ["change_type"])
 
 
 def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:
@@ -66,7 +61,7 @@ def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:
     ``updated``, ``unchanged`` or, if the delivery doesn't show it, ``unseen``.
     """
     sides = stack_sides(without_nan(raw_trips), STACKED.station_columns, keep=["row_seq"])
-    sighted = first_sighting_per_id(first_sighting_per_spelling(sides), passes=1)
+    sighted = first_sighting_per_id(distinct_spellings(sides.where(~lacks_name_or_id(STACKED))), passes=1)
     stored = store.read("stations", "station_id STRING, station_name STRING, lat DOUBLE, lng DOUBLE").withColumns(
         {axis: F.col(axis).cast("double") for axis in AXES}
     )
@@ -145,9 +140,6 @@ def read_daily_measures(store: TableStore) -> DataFrame:
 
 def merge_delivery(raw_trips: DataFrame, warehouse: TableStore) -> None:
     """Bring a loaded warehouse up to date: its dimensions first, then the fact and the daily summary."""
-    trips = warehouse.read("trips")
-    if "change_type" not in trips.columns:
-        seed_trip_facts(trips, warehouse)
     extend_category_dimensions(raw_trips, warehouse)
     upsert_stations(raw_trips, warehouse)
     upsert_trip_facts(raw_trips, warehouse.read("members"), warehouse.read("rideable"), warehouse)

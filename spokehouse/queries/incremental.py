@@ -24,7 +24,7 @@ _MOVEMENT = (*ROUTE_COLUMNS, *TIME_COLUMNS)
 def upsert_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after new and corrected trips were merged into it by ride id."""
     store = new_store(spark, "facts")
-    incremental.seed_trip_facts(read_table(spark, data_dir, "trips"), store)
+    store.replace("trips", read_table(spark, data_dir, "trips"))
     return incremental.upsert_trip_facts(*read_tables(spark, data_dir, "raw_trips", "members", "rideable"), store)
 
 

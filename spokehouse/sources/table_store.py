@@ -145,7 +145,7 @@ class Transaction:
         matched = stage(self._read(name, like=changes).select(*keys).distinct().join(changes, keys, "semi"))
 
         def combine(stored: DataFrame) -> DataFrame:
-            unmatched = stored.unionByName(changes).join(matched, keys, "anti")
+            unmatched = stored.unionByName(changes, allowMissingColumns=True).join(matched, keys, "anti")
             merged = when_matched(stored.join(matched, keys, "semi"), changes.join(matched, keys, "semi"))
             return unmatched.unionByName(merged).select(changes.columns)
 

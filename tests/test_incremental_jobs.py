@@ -15,7 +15,7 @@ from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
 from spokehouse.streaming.runner import read_parquet_stream
 from tests.datasets import TRIP_HEADER, arrow_table
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, table, write_files
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -32,9 +32,9 @@ def deliver(spark, tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()
 
-    def add_file(table: str, rows: list[dict]):
-        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-        return read_parquet_stream(spark, str(folder), TABLE_SCHEMAS[table])
+    def add_file(name: str, rows: list[dict]):
+        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        return read_parquet_stream(spark, str(folder), TABLE_SCHEMAS[name])
 
     return add_file
 
@@ -58,6 +58,19 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_data, store):
         assert_rows(store.read(name).drop("change_type"), rows)
 
 
+def test_an_upsert_leaves_files_without_corrections_alone(spark, store):
+    with store.transaction() as change:
+        for ride_ids in (["r1", "r1", None], ["r2"]):
+            change.append("trips", table(spark, "trips", [{"ride_id": ride_id} for ride_id in ride_ids]).coalesce(1))
+    files_before = set(store.read("trips").inputFiles())
+    sides = {"start_station_id": "A", "end_station_id": "B"}
+    delivery = table(spark, "raw_trips", [sides | {"row_seq": number, "ride_id": f"r{number}"} for number in (1, 3)])
+    merged = incremental.upsert_trip_facts(delivery, table(spark, "members", []), table(spark, "rideable", []), store)
+    expected = [("r1", "updated"), (None, "kept"), ("r2", "kept"), ("r3", "inserted")]
+    assert_rows(merged.select("ride_id", "change_type"), expected)
+    assert len(files_before & set(merged.inputFiles())) == 1
+
+
 @pytest.mark.parametrize("is_committed", [False, True])
 def test_a_batch_that_stops_around_its_commit_counts_once(store, deliver, monkeypatch, is_committed):
     commit = CommitLog.commit
