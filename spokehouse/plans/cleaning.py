@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,15 @@ class CleaningReport:
         )
 
 
+class OutputSize(NamedTuple):
+    output_name: str
+    data_rows: int
+    size_bytes: int
+    size_mb: float
+    input_mb: float | None = None
+    saved_pct: float | None = None
+
+
 @dataclass(frozen=True)
 class FolderRun:
     """A run over delivered files: what came in, how it went, and the export if one was written."""
@@ -76,7 +86,7 @@ class FolderRun:
     report: CleaningReport
     export: CsvExport | None = None
 
-    def output_sizes(self) -> list[tuple]:
+    def output_sizes(self) -> list[OutputSize]:
         """Rows and size on disk of each output, then their ``TOTAL`` with the disk saved on the input."""
         if self.export is None:
             return []
@@ -86,8 +96,8 @@ class FolderRun:
         output_mb = _megabytes(*sizes.values())
         saved_pct = _percent(input_mb - output_mb, input_mb)
         return [
-            *((table, rows[table], size, _megabytes(size), None, None) for table, size in sizes.items()),
-            ("TOTAL", sum(rows.values()), sum(sizes.values()), output_mb, input_mb, saved_pct),
+            *(OutputSize(table, rows[table], size, _megabytes(size)) for table, size in sizes.items()),
+            OutputSize("TOTAL", sum(rows.values()), sum(sizes.values()), output_mb, input_mb, saved_pct),
         ]
 
 
@@ -148,8 +158,10 @@ def clean_delivery(
         _warn_of_shared_names(star.stations)
         export = write_export(star.tables(), output_folder, prefix, max_rows_per_file)
         run = FolderRun(delivery, _logged(_report_on(star, rows_in, ids)), export)
-    for name, rows, _, size_mb, *_ in run.output_sizes():
-        logger.info("Wrote %s: %d rows, %.2f MB", name, rows, size_mb)
+    *outputs, total = run.output_sizes()
+    for output in outputs:
+        logger.info("Wrote %s: %d rows, %.2f MB", output.output_name, output.data_rows, output.size_mb)
+    logger.info("%.2f MB in, %.2f MB out: %.2f%% of the disk saved", total.input_mb, total.size_mb, total.saved_pct)
     return run
 
 

@@ -4,7 +4,9 @@ With ``database``, the tables are also entered in the catalog, where BI tools an
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spokehouse.functions.times import month_start
 from spokehouse.operators.rankings import all_station_views, station_view_options
 from spokehouse.operators.star_schema import StarSchema
 from spokehouse.operators.trip_model import trip_model
@@ -20,10 +22,14 @@ def read_warehouse(store: TableStore) -> StarSchema:
 
 
 def refresh_trip_model(warehouse: StarSchema, store: TableStore, database: str | None = None) -> DataFrame:
-    """Write and return ``trip_model``: one row per trip, ready to be sliced."""
+    """Write and return ``trip_model``: one row per trip, ready to be sliced.
+
+    The table is partitioned by ``start_month``, so a query on some months reads only their files.
+    """
     model = trip_model(warehouse.trips, warehouse.stations, warehouse.members, warehouse.rideable)
-    publish_tables(store, {"trip_model": model}, database)
-    return store.read("trip_model")
+    by_month = model.withColumn("start_month", month_start(F.col("started_at")))
+    publish_tables(store, {"trip_model": by_month}, database, partition_by="start_month")
+    return store.read("trip_model").drop("start_month")
 
 
 def refresh_usage_dashboard(warehouse: StarSchema, store: TableStore, database: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 from spokehouse.sources.table_store import TableStore
 
 
-def publish_tables(store: TableStore, tables: Mapping[str, DataFrame], database: str | None = None) -> None:
+def publish_tables(
+    store: TableStore, tables: Mapping[str, DataFrame], database: str | None = None, partition_by: str | None = None
+) -> None:
     """Replace the tables in one commit, in the given order, and enter them in a catalog database.
 
     The catalog changes only after all rows are written, so a failed job leaves SQL users the last
@@ -16,26 +18,32 @@ def publish_tables(store: TableStore, tables: Mapping[str, DataFrame], database:
     """
     with store.transaction() as change:
         for name, rows in tables.items():
-            change.replace(name, rows)
-    enter_in_catalog(store, {name: rows.schema for name, rows in tables.items()}, database)
+            change.replace(name, rows, partition_by)
+    enter_in_catalog(store, {name: rows.schema for name, rows in tables.items()}, database, partition_by)
 
 
-def enter_in_catalog(store: TableStore, schemas: Mapping[str, StructType], database: str | None) -> None:
+def enter_in_catalog(
+    store: TableStore, schemas: Mapping[str, StructType], database: str | None, partition_by: str | None = None
+) -> None:
     """Drop and recreate a database's tables over the stored ones, with the given types, if there is a database."""
     if database is None:
         return
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(store.folder)}")
     for name, schema in schemas.items():
-        _recreate_table(store.spark, f"{_identifier(database)}.{_identifier(name)}", schema, store.location(name))
+        table = f"{_identifier(database)}.{_identifier(name)}"
+        _recreate_table(store.spark, table, schema, store.location(name), partition_by)
 
 
-def _recreate_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
+def _recreate_table(spark: SparkSession, table: str, schema: StructType, folder: str, partition_by: str | None) -> None:
     # Dropping a managed table would delete its files, and none of ours is managed.
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} belongs to someone else; choose another database")
     columns = ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
+    partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_text(location)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_text(folder)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
 
 
 def _identifier(name: str) -> str:

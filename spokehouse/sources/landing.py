@@ -152,7 +152,7 @@ def _check_files(spark: SparkSession, files: Sequence[ListedFile]) -> list[FileC
     checks = [_judge(file, summaries.get(file.file_path)) for file in files]
     for check in checks:
         if check.status != VALID:
-            logger.info("Skipping %s: %s %s", check.file_path, check.status, check.missing_columns or "")
+            logger.warning("Skipping %s: %s %s", check.file_path, check.status, check.missing_columns or "")
     return checks
 
 

@@ -50,7 +50,11 @@ class TableStore:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed, which it may be though the stream offers it again."""
-        return batch_id <= self._log.current().get("batch_id", -1)
+        last_id = self._log.current().get("batch_id", -1)
+        # Spark repeats only its last batch; anything older would be skipped or doubled unnoticed.
+        if batch_id < last_id:
+            raise RuntimeError(f"{self.folder} holds batch {last_id}, but its stream's checkpoint is at {batch_id}")
+        return batch_id == last_id
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator["Transaction"]:
@@ -87,13 +91,14 @@ class Transaction:
         self._store = store
         self._tables = tables
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: Sequence[str]) -> None:
+    def _write(self, name: str, rows: DataFrame, kept_parts: Sequence[str], partition_by: str | None = None) -> None:
         part = f"{new_version_name()}-{name}"
-        rows.write.parquet(f"{self._store.folder}/{part}")
+        rows.write.parquet(f"{self._store.folder}/{part}", partitionBy=partition_by)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, [])
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make the rows the whole table. One partitioned by its last column can only be replaced again."""
+        self._write(name, rows, [], partition_by)
 
     def promote(self, source: str, name: str, columns: Sequence[str]) -> None:
         """Replace a table by some columns of another, sharing its files instead of copying them."""

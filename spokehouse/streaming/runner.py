@@ -41,7 +41,7 @@ def start_into_store(
     output_mode: str = "update",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that applies each batch, or its summary, to a store exactly once.
+    """Start a stream that applies each batch, or its summary, exactly once to a store of its own.
 
     The batch's number is committed with its changes, so a batch that Spark offers again after a stop
     is recognised. It is computed even then, because a stream's state advances only if its batch runs.

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from spokehouse.models.truck_tours import plan_stock, plan_tours
 from spokehouse.queries import network
 from spokehouse.sources.tables import metadata_table, read_tables
-from tests.support import ALL_DATA, assert_rows, metres_between, read_rows
+from tests.support import ALL_DATA, assert_rows, metres_between, read_rows, table
 
 CUTOFF = date(2024, 4, 17)
 
@@ -63,3 +64,34 @@ def test_stations_with_room_to_spare_are_not_visited(spark, sample_data):
     visited = plan_stock(trips, CUTOFF).where("bikes_delivered <> 0").select("station_id").distinct().collect()
     capacities = metadata_table(spark, [(row.station_id, 500) for row in visited], "station_id STRING, docks BIGINT")
     assert visited and plan_stock(trips, CUTOFF, capacities=capacities).where("bikes_delivered <> 0").isEmpty()
+
+
+def test_tours_prevent_the_dock_outs_of_a_held_out_week(spark):
+    # Every morning ten riders go from A to B, and only six come back in the evening.
+    rides = [
+        {"start_station_id": start, "end_station_id": end, "started_at": at, "ended_at": at + timedelta(minutes=9)}
+        for day in range(-56, 7)
+        for start, end, hour, riders in (("A", "B", 8, 10), ("B", "A", 17, 6))
+        for at in [datetime.combine(CUTOFF, time(hour)) + timedelta(day)] * riders
+    ]
+    trips = table(spark, "trips", [*rides, {"start_station_id": "A", "end_station_id": "-1"}])
+    stations = table(spark, "stations", [("A", "Alder", 45, 7), ("B", "Birch", 45, Decimal("7.01"))])
+    capacities = metadata_table(spark, [("A", 16), ("B", 16)], "station_id STRING, docks BIGINT")
+    stops = plan_tours(trips, stations, CUTOFF, capacities=capacities).collect()
+
+    held_out = [ride for ride in rides if ride["started_at"].date() >= CUTOFF]
+    by_riders = [(ride["started_at"], ride["start_station_id"], -1) for ride in held_out]
+    by_riders += [(ride["ended_at"], ride["end_station_id"], 1) for ride in held_out]
+    by_trucks = [(stop.shift_start, stop.station_id, stop.runs * stop.bikes_delivered) for stop in stops]
+
+    def dock_outs(changes: list[tuple]) -> int:
+        stock, failures = {"A": 8, "B": 8}, 0
+        for _, station, change in sorted(changes):
+            if 0 <= stock[station] + change <= 16:
+                stock[station] += change
+            else:
+                failures += 1
+        return failures
+
+    assert dock_outs(by_riders) > 40
+    assert dock_outs(by_riders + by_trucks) == 0

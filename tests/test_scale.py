@@ -9,8 +9,11 @@ import pytest
 
 from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup
 from spokehouse.operators.medians import exact_medians
+from spokehouse.plans.dashboards import refresh_trip_model
 from spokehouse.queries import cleaning, cleaning_sql, dashboards, dashboards_sql, network, network_sql
+from spokehouse.queries.targets import warehouse_tables
 from spokehouse.sources.scratch import stage
+from spokehouse.sources.table_store import TableStore
 from spokehouse.sources.tables import metadata_table, read_tables
 from tests.support import assert_matches_sql, assert_rows, settings
 
@@ -88,6 +91,13 @@ def test_scans_read_only_the_columns_they_need(spark, sample_data, capsys):
     assert "ReadSchema: struct<start_station_id:string>" in plan
 
 
+def test_a_query_on_one_month_of_the_trip_model_reads_only_that_month(spark, awkward_data, tmp_path, capsys):
+    model = refresh_trip_model(warehouse_tables(spark, awkward_data), TableStore(spark, str(tmp_path)), "by_month")
+    march = spark.sql("SELECT * EXCEPT (start_month) FROM by_month.trip_model WHERE start_month = '2024-03-01'")
+    assert re.search(r"PartitionFilters: .*start_month#\d+ = 2024-03-01", plan_of(march, capsys))
+    assert_rows(march, model.where("month(started_at) = 3").collect())
+
+
 def test_top_routes_are_cut_before_the_shuffle(spark, sample_data, capsys):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(network.top_routes(spark, sample_data), capsys))
 

@@ -78,3 +78,11 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
         inside = Path(scratch_folder(spark, "inside").removeprefix("file:"))
         assert inside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_stream_that_lost_its_checkpoint_is_stopped(store):
+    with store.transaction(batch_id=2):
+        pass
+    assert store.has_batch(2) and not store.has_batch(3)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        store.has_batch(0)
