@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.lookups import Lookup
-from spokehouse.sources.scratch import stage
+from spokehouse.sources.scratch import advance, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_forest_of_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = advance(links, lambda current: _small_star(_large_star(current)))
     return links.toDF("node", "component")
 
 

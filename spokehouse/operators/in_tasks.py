@@ -1,4 +1,4 @@
-"""Support for the two greedy matchings that no join or window can express, run per group in tasks."""
+"""Support for work that no join or window can express and that therefore runs as Python in tasks."""
 
 from collections.abc import Callable, Sequence
 
@@ -11,12 +11,16 @@ import spokehouse
 from spokehouse.functions.geo import EARTH_RADIUS_M
 
 
+def ship_code_with_tasks() -> None:
+    """Let this package's functions travel with the tasks that call them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(spokehouse)
+
+
 def apply_per_group(
     rows: DataFrame, keys: Sequence[str], solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Run ``solve`` on each group, which must be bounded, as by having one row per station."""
-    # The function travels with the task, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(spokehouse)
+    ship_code_with_tasks()
     # The groups are few bytes but much work, and adaptive execution would fold them into one task.
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInPandas(solve, schema)

@@ -9,7 +9,9 @@ from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import stage
 
 BROADCAST_LIMIT_SETTING = "spark.spokehouse.broadcastLimitBytes"
+BROADCAST_ROWS_SETTING = "spark.spokehouse.broadcastLimitRows"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+_DEFAULT_BROADCAST_ROWS = 500_000
 
 
 class Lookup:
@@ -59,11 +61,15 @@ class Lookup:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows come from files, and from no more bytes than the session allows to broadcast."""
+    """Whether the rows come from Parquet files with no more bytes and rows than the session may broadcast."""
     spark = rows.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    max_bytes = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     uris = rows.inputFiles()
-    return bool(uris) and FileSystem(spark).are_within(uris, limit)
+    if not uris or not all(uri.endswith(".parquet") for uri in uris):
+        return False
+    files = FileSystem(spark)
+    return files.are_within(uris, max_bytes) and files.parquet_rows(uris) <= max_rows
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

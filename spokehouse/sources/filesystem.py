@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
@@ -54,9 +55,15 @@ class FileSystem:
         sizes = (system.getFileStatus(path).getLen() for system, path in resolved)
         return all(total <= max_bytes for total in accumulate(sizes))
 
-    def folder_size(self, path: str) -> int:
-        system, resolved = self._resolve(path)
-        return system.getContentSummary(resolved).getLength()
+    def parquet_rows(self, uris: Iterable[str]) -> int:
+        """The rows in Parquet files, named as by ``DataFrame.inputFiles``, according to their footers."""
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+        open_reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+        rows = 0
+        for uri in uris:
+            with closing(open_reader(input_file(self._path(unquote(uri)), self._conf))) as reader:
+                rows += reader.getRecordCount()
+        return rows
 
     def qualified(self, path: str) -> str:
         """The absolute path, with its scheme."""

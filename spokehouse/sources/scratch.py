@@ -5,38 +5,40 @@ of iterative jobs, let later steps read only the columns they need, and have a m
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.session import is_local
 from spokehouse.sources.filesystem import FileSystem, TemporaryFolder, literal_path
 
-_TINY_TABLE_BYTES = 1024 * 1024
-
 _open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_staged_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = FileSystem(spark).temporary_folder(_scratch_root(spark), f"spokehouse-{label}")
     scope = _open_scope.get()
     if scope is not None:
         scope.append(folder)
-    return folder.location
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    return _new_folder(spark, label).location
 
 
 @contextmanager
@@ -55,11 +57,34 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+    path = f"{folder.location}/rows"
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
+    _staged_folders[stored] = folder
+    return stored
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now, store them, and return the stored copy, in another session if one is given."""
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
-    # Adaptive execution would shuffle a tiny table into one partition at every step; this spares the shuffles.
-    return stored.coalesce(1) if FileSystem(spark).folder_size(path) <= _TINY_TABLE_BYTES else stored
+    return _store(rows, _new_folder(spark, "stage"), spark)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove whatever it staged on the way."""
+    folder = _new_folder(spark, "stage")
+    with scratch_scope():
+        return _store(compute(), folder, spark)
+
+
+def release(staged: DataFrame) -> None:
+    """Remove the files of a table that ``stage`` returned, such as a loop's previous state."""
+    _staged_folders.pop(staged).remove()
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a loop's staged state by the next, so that the loop's disk use doesn't grow with its length."""
+    following = stage_result(state.sparkSession, lambda: step(state))
+    release(state)
+    return following
