@@ -1,10 +1,16 @@
-"""Multiple-instance logistic regression: a bag is positive if any of its instances is."""
+"""Multiple-instance logistic regression: a bag is positive if any of its instances is.
+
+An instance without evidence has probability 0, so that harmless instances don't add up in a large bag.
+What no instance explains is left to a leak, one small probability per bag.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_START_BIAS = -7.0
+# The evidence at which an instance is as likely positive as not.
+_MIDPOINT = 4.0
+_LEAST_LEAK, _MOST_LEAK = 1e-4, 0.2
 
 
 @dataclass(frozen=True)
@@ -19,33 +25,35 @@ class Bags:
     entry_features: np.ndarray
 
 
-def bag_probabilities(logits: np.ndarray, bags: np.ndarray, size: int, counts: np.ndarray | int = 1) -> np.ndarray:
-    """One minus the product of the instances' probabilities of being negative."""
-    return -np.expm1(-np.bincount(bags, counts * np.logaddexp(0, logits), size).astype(float))
+def hazards(evidence: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of an instance's probability of being negative. Under noisy-or these add up."""
+    return np.logaddexp(0, evidence - _MIDPOINT) - np.logaddexp(0, -_MIDPOINT)
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+def probabilities(summed_hazards: np.ndarray) -> np.ndarray:
+    return -np.expm1(-summed_hazards)
 
 
 def fit(bags: Bags, features: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and a bias that maximise the bags' likelihood, by projected Adam.
+    """The features' weights and the leak's hazard that maximise the bags' likelihood, by projected Adam.
 
     Weights are not negative, so harmless features cannot outweigh others, and carry an L1 penalty, so a
     feature keeps its weight only if it explains bags that no other does.
     """
-    parameters = np.append(np.zeros(features), _START_BIAS)
+    parameters = np.append(np.full(features, _MIDPOINT / 3), np.log(0.02))
     mean, square = np.zeros(features + 1), np.zeros(features + 1)
-    instances = len(bags.instance_bags)
     for step in range(1, steps + 1):
-        logits = np.bincount(bags.entry_instances, parameters[bags.entry_features], instances) + parameters[-1]
-        positive = bag_probabilities(logits, bags.instance_bags, len(bags.labels), bags.instance_counts)
-        slopes = bags.bag_weights * (1 - bags.labels / np.maximum(positive, 1e-300))
-        slopes = slopes[bags.instance_bags] * bags.instance_counts * sigmoid(logits)
-        gradient = np.append(np.bincount(bags.entry_features, slopes[bags.entry_instances], features) + penalty, slopes.sum())
+        evidence = np.bincount(bags.entry_instances, parameters[bags.entry_features], len(bags.instance_bags))
+        leak = np.exp(parameters[-1])
+        totals = np.bincount(bags.instance_bags, bags.instance_counts * hazards(evidence), len(bags.labels)) + leak
+        bag_slopes = bags.bag_weights * (1 - bags.labels / probabilities(totals))
+        slopes = bag_slopes[bags.instance_bags] * bags.instance_counts / (1 + np.exp(_MIDPOINT - evidence))
+        weight_slopes = np.bincount(bags.entry_features, slopes[bags.entry_instances], features) + penalty
+        gradient = np.append(weight_slopes, leak * bag_slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         rate = 0.3 * (1 - step / (steps + 1))
-        parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-2)
+        parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+        parameters[-1] = np.clip(parameters[-1], np.log(_LEAST_LEAK), np.log(_MOST_LEAK))
+    return parameters[:-1], float(np.exp(parameters[-1]))

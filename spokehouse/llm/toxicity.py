@@ -57,9 +57,9 @@ def _known_features(sentences: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarr
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a sentence without known features, and what each word or stem adds to them."""
+    """The hazard that a text is toxic without a known sign of it, and the evidence that each word or stem gives."""
 
-    bias: float
+    leak: float
     weights: dict[str, float]
 
     def assess(self, text: Column | str = "text", sentence_threshold: float = 0.25) -> Column:
@@ -68,22 +68,22 @@ class ToxicityModel:
         These are the sentences that score ``sentence_threshold`` or more, in order, each with its ``start``
         and ``stop`` in code points. A null or empty text scores 0; a long one is read whole.
         """
-        kernel = partial(_assess, weights=self.weights, bias=self.bias, threshold=sentence_threshold)
+        kernel = partial(_assess, weights=self.weights, leak=self.leak, threshold=sentence_threshold)
         return per_row(whole_text(text), lambda: kernel, _RESULT)
 
 
-def _assess(texts: pa.Array, weights: dict[str, float], bias: float, threshold: float) -> pa.StructArray:
+def _assess(texts: pa.Array, weights: dict[str, float], leak: float, threshold: float) -> pa.StructArray:
     sentences = Segments.cut(texts, _sentence_starts)
     numbers, features = _known_features(sentences.distinct, pa.array(list(weights), pa.string()))
     evidence = np.array(list(weights.values()))[features]
-    logits = sentences.spread(np.bincount(numbers, evidence, len(sentences.distinct)) + bias)
-    scores, owners = noisy_or.sigmoid(logits), sentences.owners
+    hazards = sentences.spread(noisy_or.hazards(np.bincount(numbers, evidence, len(sentences.distinct))))
+    scores, owners = noisy_or.probabilities(hazards), sentences.owners
     positions = bounds_of(sentences.spread(pc.utf8_length(sentences.distinct)))
     found = np.flatnonzero(scores >= threshold)
     origins = positions[sentences.bounds[owners[found]]]
     spans = struct_array(start=positions[found] - origins, stop=positions[found + 1] - origins, score=scores[found])
     return struct_array(
-        score=noisy_or.bag_probabilities(logits, owners, len(texts)),
+        score=noisy_or.probabilities(np.bincount(owners, hazards, len(texts)) + leak * (sentences.lengths > 0)),
         sentences=list_array(spans, np.searchsorted(found, sentences.bounds)),
     )
 
@@ -101,8 +101,8 @@ class ToxicityTrainer:
     max_bytes: int = 64 * 1024 * 1024
     max_features: int = 4096
     min_lift: float = 3.0
-    penalty: float = 0.3
-    steps: int = 400
+    penalty: float = 0.4
+    steps: int = 300
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from ``labels`` of ``doc_id`` and ``toxic``, 0 or 1.
@@ -121,8 +121,8 @@ class ToxicityTrainer:
             schema = "toxic BIGINT, sentences ARRAY<ARRAY<INT>>, counts ARRAY<BIGINT>"
             reduced = map_texts(sample, partial(_reduce, vocabulary=vocabulary), schema, key="toxic")
             bags = _bags(reduced.groupBy(reduced.columns).count().toArrow(), shares)
-        weights, bias = noisy_or.fit(bags, len(vocabulary), self.penalty, self.steps)
-        return ToxicityModel(bias, {name: float(weight) for name, weight in zip(vocabulary, weights) if weight > 0})
+        weights, leak = noisy_or.fit(bags, len(vocabulary), self.penalty, self.steps)
+        return ToxicityModel(leak, {name: float(weight) for name, weight in zip(vocabulary, weights) if weight > 0})
 
     def _sample(self, documents: DataFrame, labels: DataFrame) -> tuple[list[tuple[int, int]], np.ndarray]:
         """The chosen ids with their labels, and how many documents of each label a chosen one stands for."""

@@ -42,8 +42,9 @@ def test_odd_texts_are_harmless_and_empty_ones_score_zero(spark, model):
 
 
 def test_sentences_combine_by_noisy_or(spark):
-    (found,) = assess(spark, ToxicityModel(bias=-50, weights={"zwerp": 50}), ["Zwerp. Ka lo. Zwerp. Zwerp zwerp?"])
-    assert found.score == pytest.approx(1 - 0.5**3)
+    (found,) = assess(spark, ToxicityModel(leak=0, weights={"zwerp": 4}), ["Zwerp. Ka lo. Zwerp. Zwerp zwerp?"])
+    (each,) = {sentence.score for sentence in found.sentences}
+    assert 0.4 < each < 0.6 and found.score == pytest.approx(1 - (1 - each) ** 3)
 
 
 def test_without_labels_nothing_is_toxic(spark):
