@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from spokehouse.llm.corpus import per_row, whole_text
-from spokehouse.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
+from spokehouse.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Element, parse_page
 
 # The element names, ARIA roles, and words in classes and ids by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav aside header footer form menu dialog".split())
@@ -62,6 +62,10 @@ class _Measures:
     is_furniture: bool = False
     furniture_chars: int = 0
 
+    @property
+    def plain(self) -> int:
+        return self.chars - self.link_chars
+
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
     """Characters per tag, times a logarithm that is large for plain text and 0 for pure links."""
@@ -94,9 +98,11 @@ class _Page:
             own.has_headline |= element.tag in ("h1", "main")
             outer.has_headline |= own.has_headline
             outer.has_paragraph |= own.has_paragraph or element.tag == "p"
+        headed = {element.parent for element in self._elements if element.tag == "h1"}
+        headed = {element for element in headed if self._measures[element].has_paragraph and element.tag != "header"}
         for element in self._elements[1:]:
             own, outer = self._measures[element], self._measures[element.parent]
-            own.in_article = outer.in_article or element.tag in ("article", "main")
+            own.in_article = outer.in_article or element.tag in ("article", "main") or element in headed
             own.is_furniture = outer.is_furniture or self._is_declared_furniture(element)
 
     def _is_declared_furniture(self, element: Element) -> bool:
@@ -140,50 +146,59 @@ class _Page:
                 bare = sum(_visible_length(child) for child in element.children if isinstance(child, str))
                 own.density_sum += composite_density(bare, 0, 0, 0, link_share)
 
-    def _content(self) -> list[Element | str]:
-        """The container with the largest density sum, and around it the parts that continue it."""
+    def _heart(self) -> Element:
+        """The container with the largest density sum, or the part of it that it merely wraps."""
 
         def merit(element: Element) -> float:
             own = self._measures[element]
-            is_marked = own.in_article or (own.has_headline and own.has_paragraph)
-            return own.density_sum * (_MARKED_ARTICLE_WEIGHT if is_marked else 1)
+            return own.density_sum * (_MARKED_ARTICLE_WEIGHT if own.in_article else 1)
+
+        heart = max((element for element in reversed(self._elements) if element.tag in CONTAINERS), key=merit)
+        while inner := self._wrapped_by(heart):
+            heart = inner
+        return heart
+
+    def _wrapped_by(self, element: Element) -> Element | None:
+        """The child with most of the text, if its siblings are only strays that added to the parent's sum."""
+        children = [child for child in element.children if not isinstance(child, str) and self._measures[child].density]
+        articles = [child for child in children if child.tag in ("article", "main")]
+        if element.tag == "article" or len(articles) > 1 or not articles and any(c.tag == "p" for c in children):
+            return None
+        for child in articles or children:
+            own = self._measures[child]
+            is_story = own.has_paragraph and (own.has_headline or 2 * own.plain > self._measures[element].plain)
+            if is_story and child.tag in CONTAINERS:
+                return child
+        return None
 
-        path = [max((element for element in reversed(self._elements) if element.tag in CONTAINERS), key=merit)]
-        # A wrapper's sum also holds the strays beside the article, so an article that makes up most of it wins.
-        while inner := self._dominant_article(path[0]):
-            path = [inner]
+    def _content(self) -> list[Element | str]:
+        """The heart with the rest of its article element, or else with the parts around it that continue it."""
+        path = [self._heart()]
         while path[-1].parent is not None:
             path.append(path[-1].parent)
+        if article := next((element for element in path if element.tag == "article"), None):
+            return [article]
         threshold = min(self._measures[element].density for element in path)
-        article = next((place for place, element in enumerate(path) if element.tag == "article"), None)
         before, after = [], []
-        for inner in path[: -1 if article is None else article]:
-            siblings = inner.parent.children
+        for inner in path[:-1]:
+            siblings = [child for child in inner.parent.children if not isinstance(child, str)]
             place = siblings.index(inner)
             for found, side in ((before, reversed(siblings[:place])), (after, siblings[place + 1 :])):
-                found += [part for part in side if article is not None or self._continues(inner, part, threshold, path[0])]
+                found += [part for part in side if self._continues(inner, part, threshold, inner is path[0])]
         return [*reversed(before), path[0], *after]
 
-    def _dominant_article(self, element: Element) -> Element | None:
-        articles = [child for child in element.children if not isinstance(child, str) and child.tag in ("article", "main")]
-        if len(articles) == 1 and element.tag != "article":
-            inner, outer = self._measures[articles[0]], self._measures[element]
-            if 2 * (inner.chars - inner.link_chars) > outer.chars - outer.link_chars or inner.has_headline:
-                return articles[0]
-        return None
-
-    def _continues(self, inner: Element, part: Element | str, threshold: float, heart: Element) -> bool:
-        """Whether a sibling is the headline, or is dense enough and either a text block or a twin of ``inner``."""
-        if isinstance(part, str):
-            return False
-        is_twin = part.tag == inner.tag and part.attributes == inner.attributes and (part.attributes or part.tag == "section")
-        is_adjacent_text = inner is heart and part.tag in BLOCKS - CONTAINERS
-        return part.tag == "h1" or (bool(is_twin or is_adjacent_text) and self._measures[part].density >= threshold)
+    def _continues(self, inner: Element, part: Element, threshold: float, is_heart: bool) -> bool:
+        """Whether a sibling is the headline, or is dense enough and a twin of ``inner`` or a text block by the heart."""
+        own = self._measures[part]
+        is_alike = (part.tag, part.attributes) == (inner.tag, inner.attributes)
+        is_twin = is_alike and (bool(part.attributes) or part.tag == "section")
+        is_text = is_heart and part.tag in TEXT_BLOCKS
+        return part.tag == "h1" or ((is_twin or is_text) and own.density >= threshold)
 
     def _is_link_list(self, element: Element) -> bool:
         own = self._measures[element]
-        may_be = element.tag in ("ul", "ol", "div", "section")
-        return may_be and own.link_chars - own.furniture_chars > 0.8 * (own.chars - own.furniture_chars) and not own.has_headline
+        is_mostly_links = own.plain < 0.2 * (own.chars - own.furniture_chars)
+        return is_mostly_links and element.tag in ("ul", "ol", "div", "section") and not own.has_headline
 
     def _blocks(self, parts: list[Element | str]) -> Iterator[str]:
         """The raw text between block boundaries. One line break is a space; two in a row end a block."""
