@@ -1,37 +1,37 @@
 """The forward-backward algorithm of a linear-chain conditional random field, for many chains at once."""
 
+from functools import reduce
+from itertools import pairwise
+
 import numpy as np
 
-from spokehouse.llm.segments import bounds_of, owners_of, places_of
+from spokehouse.llm.segments import bounds_of, places_of
 
 
-def forward_backward(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each position's label probabilities, and the expected count of each transition over all chains.
 
     ``emissions`` has a row of log-potentials for each position of the chains, which follow each other and
     have the given lengths. The chains advance in step, longest first, so each step is one matrix product.
     """
     places = places_of(lengths)
-    steps = bounds_of(np.bincount(places))
-    packed = steps[places] + np.argsort(np.argsort(-lengths, kind="stable"))[owners_of(lengths)]
-    potentials = np.empty_like(emissions)
-    potentials[packed] = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max())
-
-    def neighbours(step: int) -> tuple[slice, slice]:
-        earlier, start, stop = steps[step - 1 : step + 2].tolist()
-        return slice(earlier, earlier + stop - start), slice(start, stop)
+    steps = bounds_of(np.bincount(places, minlength=1))
+    packed = steps[places] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
+    potentials = np.empty(emissions.shape)
+    potentials[packed] = np.exp(emissions - reduce(np.maximum, emissions.T)[:, None])
+    moves, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
+    spans = list(pairwise(steps.tolist()))
+    links = [(slice(earlier, earlier + stop - start), slice(start, stop)) for (earlier, _), (start, stop) in pairwise(spans)]
 
-    forward, scales = potentials.copy(), potentials.sum(axis=1, keepdims=True)
-    forward /= scales
-    for before, here in map(neighbours, range(1, len(steps) - 1)):
-        reached = forward[before] @ moves * potentials[here]
-        scales[here] = total = reached.sum(axis=1, keepdims=True)
-        forward[here] = reached / total
-    potentials /= scales
-    backward, expected = np.ones_like(forward), np.zeros_like(moves)
-    for before, here in map(neighbours, range(len(steps) - 2, 0, -1)):
-        ahead = backward[here] * potentials[here]
-        backward[before] = ahead @ moves.T
-        expected += forward[before].T @ ahead
-    return (forward * backward)[packed], expected * moves
+    forward = potentials / potentials.dot(ones)
+    for before, here in links:
+        reached, own = forward[before].dot(moves), potentials[here]
+        # Scaling each position's potentials keeps both passes within the range of doubles.
+        own /= (reached * own).dot(ones)
+        forward[here] = reached * own
+    backward, ahead = np.ones_like(forward), np.zeros_like(forward)
+    for before, here in reversed(links):
+        np.multiply(backward[here], potentials[here], out=ahead[before]).dot(moves.T, out=backward[before])
+    return (forward * backward).take(packed, axis=0), forward.T.dot(ahead) * moves

@@ -63,15 +63,25 @@ def _slices(values: pa.Array) -> Iterator[slice]:
     return slices_by_weight(sizes.to_numpy(), _SLICE_BYTES)
 
 
-def per_row(column: Column, start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """A column computed from non-null texts or arrays by the kernel that ``start_task`` builds in each task."""
+def per_worker[Value](build: Callable[[], Value]) -> Callable[[], Value]:
+    """Share one built value, such as a tokenizer with its memo, among the tasks that a Python worker runs in turn."""
+    # A worker keeps its copy of a broadcast until it gets a task that doesn't use it.
+    holder = SparkSession.active().sparkContext.broadcast([])
+
+    def get():
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return get
+
+
+def per_row(column: Column, build_kernel: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
+    """A column computed from non-null texts or arrays by a kernel that each worker builds for itself."""
+    kernel = per_worker(build_kernel)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = None
-        for values in batches:
-            kernel = kernel or start_task()
-            for part in _slices(values):
-                yield kernel(values[part])
+        return (kernel()(values[part]) for values in batches for part in _slices(values))
 
     ship_code_with_tasks()
     return F.arrow_udf(evaluate, result_type)(column)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.chain_crf import forward_backward
 from spokehouse.llm.corpus import per_row, whole_text
 from spokehouse.llm.segments import (
+    Memo,
     Segments,
     bounds_of,
     list_array,
@@ -100,17 +101,18 @@ class _Tagger:
     def __init__(self, languages: tuple[str, ...], features: np.ndarray, weights: np.ndarray, transitions: np.ndarray):
         self._names = pa.array([*languages, UNDETERMINED])
         self._features, self._weights, self._transitions = pd.Index(features), weights, transitions
+        self._emissions = Memo(self._score_words)
 
-    def _emissions(self, words: pa.Array) -> np.ndarray:
-        emissions = np.zeros((len(words), len(self._transitions)))
+    def _score_words(self, words: pa.Array) -> pa.FixedSizeListArray:
+        emissions = np.zeros((len(words), len(self._transitions)), np.float32)
         for part in slices_by_weight(pc.binary_length(words).to_numpy(), _FEATURE_BYTES_AT_ONCE):
             owners, keys = _feature_keys(words[part])
             rows = self._features.get_indexer(keys)
             emissions[part] = _sum_rows(owners[rows >= 0], self._weights, rows[rows >= 0], len(words[part]))
-        return emissions
+        return pa.FixedSizeListArray.from_arrays(emissions.ravel(), len(self._transitions))
 
     def _posteriors(self, words: Segments) -> np.ndarray:
-        emissions = self._emissions(words.distinct)
+        emissions = self._emissions(words.distinct).flatten().to_numpy().reshape(-1, len(self._transitions))
         posteriors, _ = forward_backward(words.spread(emissions), words.lengths, self._transitions)
         return posteriors * words.spread(emissions.any(axis=1, keepdims=True))
 

@@ -6,14 +6,13 @@ one path on which every two neighbours, encoded alone, give those two pieces aga
 Merwe, "Formalizing BPE Tokenization", 2023). Such steps weigh 0 and all others minus infinity.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from spokehouse.llm.segments import Memo, Segments, binary_array, bounds_of, byte_pairs, places_of, slices_by_weight
+from spokehouse.llm.segments import Memo, Segments, binary_array, byte_pairs, flat_bytes, places_of, slices_by_weight
 
 # Neither byte occurs in UTF-8, so no piece reaches across one.
 _SEPARATOR, _ELLIPSIS = b"\xfe", b"\xff"
@@ -108,7 +107,7 @@ class Lattice:
             scores = np.array([piece.score for piece in model.pieces])
             scores[self._unknown] = scores.min() - _UNKNOWN_PENALTY
             self._weigh = lambda previous, following: scores[following]
-        self._paths = Memo(self._backtrace)
+        self._paths = Memo(self._best_paths)
 
     def encode(self, spans: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans in a row, and the spans' bounds in them. Repeated stretches are solved once."""
@@ -129,7 +128,7 @@ class Lattice:
         rows = []
         for part in slices_by_weight(np.full(len(entries), len(core)), _SOLVED_BYTES):
             pieces, overhangs = np.array(entries[part]).T
-            _, ends, scores, last = self._forward([core[overhang:] for overhang in overhangs], pieces)
+            _, ends, scores, last = self._forward(pa.array([core[overhang:] for overhang in overhangs]), pieces)
             at = (ends[:, None] + exit_overhangs - self._lengths[exit_pieces]).ravel()
             rows.append((scores[at] + self._weigh(last[at], np.tile(exit_pieces, len(ends)))).reshape(len(ends), -1))
         return np.concatenate(rows), exit_overhangs.tolist() if after else [0]
@@ -160,31 +159,34 @@ class Lattice:
         unknown = np.flatnonzero(~is_known[characters] & (data != _SEPARATOR[0]))
         return np.append(starts, unknown), np.append(pieces, np.full(len(unknown), self._unknown))
 
-    def _forward(self, spans: list[bytes], previous: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    def _forward(self, spans: pa.Array, previous: np.ndarray | int) -> tuple[np.ndarray, ...]:
         """Advance through all spans in step. Returns their bytes and ends, and each position's score and last piece."""
-        data = np.frombuffer(_SEPARATOR.join(spans) + _SEPARATOR, np.uint8)
-        sizes = np.array([len(span) + 1 for span in spans])
-        bounds = bounds_of(sizes)
+        data, bounds = flat_bytes(spans)
+        data, bounds = np.insert(data, bounds[1:], _SEPARATOR[0]), bounds + np.arange(len(bounds))
         scores, last = np.full(len(data), -np.inf), np.full(len(data), self._unknown)
         scores[bounds[:-1]], last[bounds[:-1]] = 0, previous
         starts, pieces = self._edges(data)
-        places = places_of(sizes)[starts]
-        for edges in np.split(np.argsort(places), np.cumsum(np.unique_counts(places).counts)[:-1]):
+        places = places_of(np.diff(bounds))[starts]
+        order = np.argsort(places.astype(np.min_scalar_type(places.max(initial=0))), kind="stable")
+        for edges in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
             origins, following = starts[edges], pieces[edges]
-            targets, offered = origins + self._lengths[following], scores[origins] + self._weigh(last[origins], following)
-            better = offered > scores[targets]
+            targets = origins + self._lengths[following]
+            offered = scores[origins] + self._weigh(last[origins], following)
+            better = np.flatnonzero(offered > scores[targets])
             scores[targets[better]], last[targets[better]] = offered[better], following[better]
         return data, bounds[1:] - 1, scores, last
 
-    def _backtrace(self, spans: list[bytes]) -> Iterator[bytes]:
-        sizes = np.array([len(span) for span in spans], np.int64)
-        for part in slices_by_weight(sizes, _SOLVED_BYTES):
-            data, ends, _, last = self._forward(spans[part], self._unknown)
-            on_path, at, begins = np.zeros(len(data), bool), ends, ends - sizes[part]
-            while len(at):
-                on_path[at] = True
-                at = at - self._lengths[last[at]]
-                at, begins = at[at > begins], begins[at > begins]
-            steps = np.flatnonzero(on_path)
-            ids = np.where(last[steps] == self._unknown, self._fallback[data[steps - 1]], last[steps])
-            yield from binary_array(ids.astype("<i4"), np.append(0, np.searchsorted(steps, ends, "right"))).to_pylist()
+    def _best_paths(self, spans: pa.Array) -> pa.BinaryArray:
+        parts = slices_by_weight(pc.binary_length(spans).to_numpy(), _SOLVED_BYTES)
+        return pa.chunked_array([self._backtrace(spans[part]) for part in parts], pa.binary()).combine_chunks()
+
+    def _backtrace(self, spans: pa.Array) -> pa.BinaryArray:
+        data, ends, _, last = self._forward(spans, self._unknown)
+        on_path, at, begins = np.zeros(len(data), bool), ends, np.append(0, ends[:-1] + 1)
+        while len(at):
+            on_path[at] = True
+            at = at - self._lengths[last[at]]
+            at, begins = at[at > begins], begins[at > begins]
+        steps = np.flatnonzero(on_path)
+        ids = np.where(last[steps] == self._unknown, self._fallback[data[steps - 1]], last[steps])
+        return binary_array(ids.astype("<i4"), np.append(0, np.searchsorted(steps, ends, "right")))

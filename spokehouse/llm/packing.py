@@ -6,9 +6,8 @@ capacity. Each piece then looks up its place by its length and its rank among it
 that of one best-fit decreasing pass over the whole corpus, however it is partitioned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.best_fit import Placement, plan_best_fit
 from spokehouse.llm.corpus import TextSlices, map_texts, one_row_per_id, shuffle_partitions
 from spokehouse.llm.segments import binary_array, owners_of, places_of
-from spokehouse.llm.subwords import SubwordTokenizer
+from spokehouse.llm.subwords import SubwordTokenizer, tokenizer_for_tasks
 from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import metadata_table
 
@@ -29,16 +28,14 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id`` alone, and a long
     text loses no token. Null and repeated ids are resolved by ``one_row_per_id``; other columns are ignored.
     """
-    specification = Path(tokenizer_path).read_text(encoding="utf-8")
-    kernel = partial(_pieces, specification=specification, capacity=capacity, end_id=end_id)
+    kernel = partial(_pieces, tokenizer=tokenizer_for_tasks(tokenizer_path), capacity=capacity, end_id=end_id)
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
     return map_texts(one_row_per_id(documents.select("doc_id", "text")), kernel, schema)
 
 
-def _pieces(slices: TextSlices, specification: str, capacity: int, end_id: int) -> Iterator[dict]:
-    tokenizer = SubwordTokenizer(specification)
+def _pieces(slices: TextSlices, tokenizer: Callable[[], SubwordTokenizer], capacity: int, end_id: int) -> Iterator[dict]:
     for doc_ids, texts in slices:
-        ids, bounds = tokenizer.encode(texts)
+        ids, bounds = tokenizer().encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         piece_counts = -(-np.diff(bounds) // capacity)
         owners, numbers = owners_of(piece_counts), places_of(piece_counts)

@@ -7,7 +7,7 @@ only its two known outer states, so it is backtraced where it lies, without a sh
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from spokehouse.llm.corpus import TextSlices, map_batches, map_texts, one_row_per_id, per_row, whole_text
+from spokehouse.llm.corpus import TextSlices, map_batches, map_texts, one_row_per_id, per_row, per_worker, whole_text
 from spokehouse.llm.lattice import Lattice, read_model
 from spokehouse.llm.segments import binary_array, bounds_of, flat_bytes, list_array
 from spokehouse.sources.scratch import stage
@@ -65,7 +65,8 @@ def _encode_in_chunks(texts: DataFrame, content: bytes, chunk_chars: int, margin
     fields = "doc_id BIGINT, chunk BIGINT, before BINARY, body BINARY, after BINARY"
     chunks = map_texts(texts, partial(_chunks, content=content, size=chunk_chars, margin=margin), fields)
     schema = f"{fields}, matrix ARRAY<ARRAY<DOUBLE>>, overhangs ARRAY<BIGINT>"
-    chunks = stage(map_batches(chunks.repartition(*key), partial(_add_matrices, content=content), schema))
+    add_matrices = partial(_add_matrices, lattice=per_worker(partial(Lattice, content)))
+    chunks = stage(map_batches(chunks.repartition(*key), add_matrices, schema))
     matrices = chunks.select(*key, "matrix", "overhangs").groupBy("doc_id")
     cuts = matrices.applyInArrow(_scan, "doc_id BIGINT, chunk BIGINT, skipped BIGINT, overhang BIGINT")
     size = F.octet_length("body") + F.col("overhang") - F.col("skipped")
@@ -89,11 +90,10 @@ def _chunks(slices: TextSlices, content: bytes, size: int, margin: int) -> Itera
             }
 
 
-def _add_matrices(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
-    lattice = Lattice(content)
+def _add_matrices(batches: Iterator[pa.RecordBatch], lattice: Callable[[], Lattice]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = (batch[name].to_pylist() for name in ("before", "body", "after"))
-        matrices, overhangs = zip(*map(lattice.transfer, *texts), strict=True)
+        matrices, overhangs = zip(*map(lattice().transfer, *texts), strict=True)
         with_matrices = batch.append_column("matrix", pa.array([matrix.tolist() for matrix in matrices]))
         yield with_matrices.append_column("overhangs", pa.array(overhangs))
 

@@ -1,7 +1,7 @@
 """Texts cut into segments, held as flat arrays so that costly work happens once per distinct segment."""
 
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,7 +96,7 @@ class Segments:
 
     def spread(self, per_distinct: pa.Array | np.ndarray) -> np.ndarray:
         """Give each segment the value of its distinct form."""
-        return np.asarray(per_distinct)[self.codes]
+        return np.asarray(per_distinct).take(self.codes, axis=0)
 
     def totals(self, per_segment: np.ndarray) -> np.ndarray:
         """Each text's sum of its segments' integers or flags."""
@@ -111,18 +111,16 @@ class Segments:
 
     def refine(self, parts: "Segments") -> "Segments":
         """Replace each segment by its parts, given for each distinct segment."""
-        expanded = list_array(parts.codes, parts.bounds).take(self.codes)
-        bounds = bounds_of(expanded.value_lengths().to_numpy())[self.bounds]
-        return Segments(parts.distinct, expanded.flatten().to_numpy(), bounds)
+        return Segments(parts.distinct, *self.concatenate(binary_array(parts.codes.astype("i4"), parts.bounds), "i4"))
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, code and count for each distinct segment of each text."""
         pairs, counts = np.unique(self.owners << 32 | self.codes, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
-    def concatenate(self, per_distinct: list[bytes], dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    def concatenate(self, per_distinct: pa.BinaryArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
         """String together the packed numbers of all segments. Returns them and the texts' bounds in them."""
-        data, bounds = flat_bytes(pa.array(per_distinct, pa.large_binary()).take(self.codes))
+        data, bounds = flat_bytes(per_distinct.cast(pa.large_binary()).take(self.codes))
         return data.view(dtype), bounds[self.bounds] // np.dtype(dtype).itemsize
 
 
@@ -155,22 +153,22 @@ def split_runs(texts: pa.Array) -> Segments:
 
 
 class Memo:
-    """A batch function that remembers its results, and starts afresh when they outgrow a memory budget."""
+    """A function of Arrow arrays that remembers its results, and starts afresh when they outgrow a budget."""
 
-    _BUDGET_BYTES = 96 * 1024 * 1024
-    _ENTRY_BYTES = 160
-    _BYTES_PER_KEY_UNIT = 4
+    _BUDGET_BYTES = 48 * 1024 * 1024
 
-    def __init__(self, compute: Callable[[list], Iterable]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._known: dict = {}
-        self._bytes = 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        if self._bytes > self._BUDGET_BYTES:
-            self._known, self._bytes = {}, 0
-        keys, known = distinct.to_pylist(), self._known
-        new = [key for key in keys if key not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        self._bytes += len(new) * self._ENTRY_BYTES + sum(map(len, new)) * self._BYTES_PER_KEY_UNIT
-        return [known[key] for key in keys]
+        self._known: pa.RecordBatch | None = None
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        if self._known is None or self._known.nbytes > self._BUDGET_BYTES:
+            self._known = pa.record_batch({"key": distinct, "value": self._compute(distinct)})
+            return self._known["value"]
+        asked = pc.index_in(self._known["key"], distinct)
+        rows = np.full(len(distinct), -1)
+        rows[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, pa.record_batch({"key": new, "value": self._compute(new)})])
+        return self._known["value"].take(rows)

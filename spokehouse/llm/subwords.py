@@ -2,17 +2,20 @@
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from spokehouse.llm.segments import Memo, Segments, split_runs
+from spokehouse.llm.corpus import per_worker
+from spokehouse.llm.segments import Memo, Segments, binary_array, split_runs
 
 ID_TYPE = "<u4"
 
+_RUNS_AT_ONCE = 256
 _PROBE = "It's  one,\ttwo.\n\n\n 3.5 naïve!? a.b   (end) \n"
 
 
@@ -25,6 +28,7 @@ class SubwordTokenizer:
         self._tokenizer = Tokenizer.from_str(specification)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
             raise ValueError("only added tokens that match literally are supported")
@@ -33,7 +37,7 @@ class SubwordTokenizer:
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._runs_are_independent = self._encodes_by_run(_PROBE + " ".join(longest_first))
         self._ids = Memo(self._encode_runs)
-        self._pre_tokens = Memo(lambda runs: map(self._pre_tokenize, runs))
+        self._pre_tokens = Memo(lambda runs: pa.array(map(self._pre_tokenize, runs.to_pylist()), pa.list_(pa.string())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' bounds in them."""
@@ -43,7 +47,7 @@ class SubwordTokenizer:
     def pre_tokens(self, texts: pa.Array) -> Segments:
         """The units that the model splits further, each on its own. A special string is one of them."""
         runs = self._split(texts)
-        return runs.refine(Segments.of_lists(pa.array(self._pre_tokens(runs.distinct), pa.list_(pa.string()))))
+        return runs.refine(Segments.of_lists(self._pre_tokens(runs.distinct)))
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         split = self._tokenizer.model.tokenize
@@ -59,13 +63,17 @@ class SubwordTokenizer:
         alone = [unit for run in runs.distinct.take(runs.codes).to_pylist() for unit in self._pre_tokenize(run)]
         return tuple(alone) == self._pre_tokenize(text)
 
-    def _encode_runs(self, runs: list[str]) -> Iterator[bytes]:
-        for group in batched(runs, 1024):
-            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def _encode_runs(self, runs: pa.Array) -> pa.BinaryArray:
+        ids, owners = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for first in range(0, len(runs), _RUNS_AT_ONCE):
+            group = runs[first : first + _RUNS_AT_ONCE].to_pylist()
+            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            owners.append(first + np.array(encoding.word_ids, np.int64))
+        return binary_array(np.concatenate(ids), np.searchsorted(np.concatenate(owners), np.arange(len(runs) + 1)))
 
     def _pre_tokenize(self, run: str) -> tuple[str, ...]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalizer, splitter = self._normalizer, self._splitter
         units = []
         for part in self._special_pattern.split(run):
             if part in self._special:
@@ -74,3 +82,8 @@ class SubwordTokenizer:
                 normal = normalizer.normalize_str(part) if normalizer is not None else part
                 units += [unit for unit, _ in splitter.pre_tokenize_str(normal)] if splitter is not None else [normal]
         return tuple(units)
+
+
+def tokenizer_for_tasks(path: str) -> Callable[[], SubwordTokenizer]:
+    """Read a tokenizer file here, so that executors need not have it, and give tasks a way to get the tokenizer."""
+    return per_worker(partial(SubwordTokenizer, Path(path).read_text(encoding="utf-8")))

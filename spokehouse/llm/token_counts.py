@@ -4,16 +4,15 @@ A subword model splits each pre-token on its own. So the pieces of every distinc
 corpus are counted once, and a document's count is the sum of its pre-tokens' frequencies times these.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.corpus import TextSlices, map_texts, one_row_per_id, per_row, whole_text
-from spokehouse.llm.subwords import SubwordTokenizer
+from spokehouse.llm.subwords import SubwordTokenizer, tokenizer_for_tasks
 from spokehouse.sources.scratch import stage, stage_result
 
 _COMMON_PRE_TOKEN_BYTES = 64
@@ -29,16 +28,16 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast_pre_tokens
     are counted whole. Null and repeated ids are resolved by ``one_row_per_id``, other columns are
     ignored, and no documents give no rows.
     """
-    specification = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = tokenizer_for_tasks(tokenizer_path)
     documents = one_row_per_id(documents.select("doc_id", "text"))
 
     def compute() -> DataFrame:
-        vocabulary = stage(_vocabulary(documents, specification))
+        vocabulary = stage(_vocabulary(documents, tokenizer))
         short = vocabulary.where(F.octet_length("pre_token") <= _COMMON_PRE_TOKEN_BYTES)
         common = _commonest(short, broadcast_pre_tokens).select("pre_token", "pieces")
         schema = "doc_id BIGINT, pre_token STRING, uses BIGINT"
-        frequencies = map_texts(documents, partial(_document_frequencies, specification=specification), schema)
-        # One row per document: the tokens known so far, and the rare pre-tokens that are still open.
+        frequencies = map_texts(documents, partial(_document_frequencies, tokenizer=tokenizer), schema)
+        # Per document, one row with the tokens known so far and one with the uses of each rare pre-token.
         is_rare = F.col("pieces").isNull()
         partly_counted = stage(
             frequencies.join(F.broadcast(common), "pre_token", "left")
@@ -54,10 +53,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast_pre_tokens
     return stage_result(documents.sparkSession, compute)
 
 
-def _vocabulary(documents: DataFrame, specification: str) -> DataFrame:
+def _vocabulary(documents: DataFrame, tokenizer: Callable[[], SubwordTokenizer]) -> DataFrame:
     """Every distinct pre-token with its uses in the corpus and its number of pieces."""
-    tallies = map_texts(documents, partial(_tallies, specification=specification), "pre_token STRING, uses BIGINT")
-    pieces = per_row(F.col("pre_token"), lambda: SubwordTokenizer(specification).count_pieces, "BIGINT")
+    tallies = map_texts(documents, partial(_tallies, tokenizer=tokenizer), "pre_token STRING, uses BIGINT")
+    pieces = per_row(F.col("pre_token"), lambda: tokenizer().count_pieces, "BIGINT")
     return tallies.groupBy("pre_token").agg(F.sum("uses").alias("uses")).withColumn("pieces", pieces)
 
 
@@ -72,16 +71,14 @@ def _commonest(vocabulary: DataFrame, limit: int) -> DataFrame:
     return vocabulary
 
 
-def _tallies(slices: TextSlices, specification: str) -> Iterator[dict]:
-    tokenizer = SubwordTokenizer(specification)
+def _tallies(slices: TextSlices, tokenizer: Callable[[], SubwordTokenizer]) -> Iterator[dict]:
     for _, texts in slices:
-        pre_tokens = tokenizer.pre_tokens(texts)
+        pre_tokens = tokenizer().pre_tokens(texts)
         yield {"pre_token": pre_tokens.distinct, "uses": np.bincount(pre_tokens.codes)}
 
 
-def _document_frequencies(slices: TextSlices, specification: str) -> Iterator[dict]:
-    tokenizer = SubwordTokenizer(specification)
+def _document_frequencies(slices: TextSlices, tokenizer: Callable[[], SubwordTokenizer]) -> Iterator[dict]:
     for ids, texts in slices:
-        pre_tokens = tokenizer.pre_tokens(texts)
+        pre_tokens = tokenizer().pre_tokens(texts)
         owners, codes, uses = pre_tokens.frequencies()
         yield {"doc_id": ids[owners], "pre_token": pre_tokens.distinct.take(codes), "uses": uses}
