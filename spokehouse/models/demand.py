@@ -3,11 +3,15 @@
 Most stations see too few rides to show a trend of their own. So the whole system's volume is forecast,
 from its trend and weekly rhythm, and each station gets its share. That share is adjusted for weekends
 and for recent weeks as far as the station's own rides bear it out.
+
+Every day before the cutoff takes part. Older days weigh less, days of outage weigh little, and a station's
+spikes count only logarithmically.
 """
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import sum_where, total_rides
@@ -16,7 +20,7 @@ from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.sides import dock_events, is_end
 from spokehouse.sources.scratch import stage
 
-_HISTORY_DAYS = 112
+HALF_LIFE_DAYS = 60.0
 _RECENT_DAYS = 21
 
 # How many rides it takes for a station's own pattern to count as much as the system's.
@@ -24,6 +28,8 @@ _DAY_TYPE_PRIOR_RIDES = 15
 _RECENCY_PRIOR_RIDES = 100
 # How many days of history it takes for half of the fitted trend to be believed.
 _TREND_PRIOR_DAYS = 14
+# A day on which the system saw this many times more or fewer rides than usual has half its weight.
+_UNUSUAL_DAY_RATIO = 3
 
 
 def daily_counts(trips: DataFrame) -> DataFrame:
@@ -37,48 +43,63 @@ def horizon(cutoff: date, days: int) -> Column:
     return F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))).alias("ride_date")
 
 
-def _typical_history(counts: DataFrame, cutoff: date) -> DataFrame:
-    """The last weeks before the cutoff, with one-off spikes capped and days of outage left out."""
-    ceiling = 2 * F.percentile("rides", 0.75).over(Window.partitionBy("station_id", "side")) + 5
+def _weighted_mean(value: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+    total, weights = F.sum(value * weight), F.sum(weight)
+    return total / weights if window is None else total.over(window) / weights.over(window)
+
+
+def _weighted_history(counts: DataFrame, cutoff: date, half_life_days: float) -> DataFrame:
+    """All counts before the cutoff, with their spikes damped and the ``weight`` of their day."""
+    rides, recency, usual = F.col("rides"), F.col("recency"), F.col("usual")
+    spread = usual + 3
     history = (
-        counts.withColumn("day", F.datediff("ride_date", F.lit(cutoff)))
-        .where(F.col("day").between(-_HISTORY_DAYS, -1))
-        .withColumn("rides", F.least("rides", ceiling))
+        counts.withColumn("day", F.datediff("ride_date", F.lit(cutoff)).cast("double"))
+        .where(F.col("day") < 0)
+        # The small constant keeps the weights of a very old history from all rounding to 0.
+        .withColumn("recency", F.pow(2.0, F.col("day") / half_life_days) + 1e-100)
+        .withColumn("usual", F.exp(_weighted_mean(F.log(rides), recency, Window.partitionBy("station_id", "side"))))
+        .withColumn("rides", usual + spread * F.asinh((rides - usual) / spread))
     )
-    open_days = (
-        history.groupBy("side", "ride_date")
-        .agg(total_rides().alias("rides"))
-        .withColumn("usual_rides", F.median("rides").over(Window.partitionBy("side")))
-        .where(F.col("rides") >= F.col("usual_rides") / 10)
-    )
-    return history.join(open_days, ["side", "ride_date"], "semi")
+    usual_log = _weighted_mean(F.log(rides), recency * rides, Window.partitionBy("side"))
+    surprise = (F.log(rides) - usual_log) / math.log(_UNUSUAL_DAY_RATIO)
+    days = history.groupBy("side", "ride_date", "recency").agg(F.sum(rides).alias("rides"))
+    weights = days.select("side", "ride_date", (recency / (1 + F.pow(surprise, 4))).alias("weight"))
+    return Lookup(weights, ["side", "ride_date"]).attach(history.drop("recency", "usual"))
 
 
 def _system_forecast(history: DataFrame, cutoff: date, days: int) -> DataFrame:
     """``system_rides`` per side and coming date: a damped linear trend times a weekday factor."""
+    weight, day = F.col("weight"), F.col("day")
 
     def mean_over(*keys: Column) -> Column:
-        return F.avg("rides").over(Window.partitionBy("side", *keys))
+        return _weighted_mean(F.col("rides"), weight, Window.partitionBy("side", *keys))
+
+    def covariance(a: Column, b: Column) -> Column:
+        return _weighted_mean(a * b, weight) - _weighted_mean(a, weight) * _weighted_mean(b, weight)
 
     weekday = F.weekday("ride_date")
     # A weekday is seen only a few times, so its factor leans on that of its type of day.
     factor = (mean_over(weekday) + mean_over(is_weekend(F.col("ride_date")))) / 2 / mean_over()
     level = F.col("rides") / F.col("factor")
-    belief = F.count("*") / (F.count("*") + _TREND_PRIOR_DAYS)
+    effective_days = F.sum(weight) / _weighted_mean(weight, weight)
+    belief = effective_days / (effective_days + _TREND_PRIOR_DAYS)
     fitted = (
-        history.groupBy("side", "ride_date", "day")
+        history.groupBy("side", "ride_date", "day", "weight")
         .agg(total_rides().alias("rides"))
         .repartition("side")
         .withColumn("factor", factor)
         .groupBy("side")
         .agg(
-            F.avg(level).alias("level"),
-            F.avg("day").alias("mid_day"),
-            (F.zeroifnull(F.regr_slope(level, "day")) * belief).alias("slope"),
+            _weighted_mean(level, weight).alias("level"),
+            _weighted_mean(day, weight).alias("mid_day"),
+            (covariance(level, day) / (covariance(day, day) + 1) * belief).alias("slope"),
+            (4 * F.sqrt(covariance(day, day) + 1)).alias("reach"),
             F.map_from_entries(F.collect_set(F.struct(weekday, "factor"))).alias("factors"),
         )
     )
-    trend = F.col("level") + F.col("slope") * (F.datediff("ride_date", F.lit(cutoff)) - F.col("mid_day"))
+    # A trend fades out over about as many days as it was seen for.
+    days_on = F.col("reach") * F.tanh((F.datediff("ride_date", F.lit(cutoff)) - F.col("mid_day")) / F.col("reach"))
+    trend = F.col("level") + F.col("slope") * days_on
     rides = F.greatest(trend, F.lit(0.0)) * F.coalesce(F.try_element_at("factors", weekday), F.lit(1.0))
     return fitted.select("*", horizon(cutoff, days)).select("side", "ride_date", rides.alias("system_rides"))
 
@@ -91,6 +112,7 @@ def _station_shares(history: DataFrame) -> DataFrame:
         "weekend": is_weekend(F.col("ride_date")),
         "recent": F.col("day") >= -_RECENT_DAYS,
     }
+    history = history.withColumn("rides", F.col("rides") * F.col("weight"))
     sums = [total_rides(within).alias(period) for period, within in periods.items()]
     share = F.col("all") / F.col("system_all")
 
@@ -110,12 +132,12 @@ def _station_shares(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(counts: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """The ``forecast`` rides per recently used station, side and coming date, from ``daily_counts``.
+def forecast_demand(counts: DataFrame, cutoff: date, days: int, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """The ``forecast`` rides per station, side and coming date, from ``daily_counts``.
 
-    Nothing from the cutoff on is looked at.
+    A day's weight halves with every ``half_life_days`` of age. Nothing from the cutoff on is looked at.
     """
-    history = stage(_typical_history(counts, cutoff))
+    history = stage(_weighted_history(counts, cutoff, half_life_days))
     share = F.when(is_weekend(F.col("ride_date")), F.col("weekend_share")).otherwise(F.col("workday_share"))
     return (
         Lookup(_system_forecast(history, cutoff, days), ["side", "ride_date"])
@@ -124,7 +146,9 @@ def forecast_demand(counts: DataFrame, cutoff: date, days: int) -> DataFrame:
     )
 
 
-def backtest_forecast(trips: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
+def backtest_forecast(
+    trips: DataFrame, cutoff: date, days: int = 14, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecast and true counts side by side, for every station seen before the cutoff and each coming date."""
     counts = stage(daily_counts(trips))
     known_stations = counts.where(F.col("ride_date") < cutoff).select("station_id").distinct()
@@ -132,7 +156,7 @@ def backtest_forecast(trips: DataFrame, cutoff: date, days: int = 14) -> DataFra
     return (
         known_stations.select("station_id", horizon(cutoff, days), F.lit(True).alias("is_known"))
         .unionByName(outcomes, allowMissingColumns=True)
-        .unionByName(forecast_demand(counts, cutoff, days), allowMissingColumns=True)
+        .unionByName(forecast_demand(counts, cutoff, days, half_life_days), allowMissingColumns=True)
         .groupBy("station_id", "ride_date")
         .agg(
             F.bool_or("is_known").alias("is_known"),

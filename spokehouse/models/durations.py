@@ -16,6 +16,7 @@ from spokehouse.functions.times import (
     valid_minutes,
 )
 from spokehouse.models.features import (
+    FitLimits,
     bends,
     daily_waves,
     kind_weight,
@@ -34,9 +35,9 @@ _ORDINARY_LOG_MISS = 0.3
 _UNTRAINED_GUESS_MIN = 10.0
 
 
-def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+def _describe(raw_trips: DataFrame, cutoff: date, limits: FitLimits) -> DataFrame:
     started_at = F.col("started_at")
-    return with_distance(raw_trips.where(has_valid_duration())).withColumns(
+    return with_distance(raw_trips.where(has_valid_duration()), limits).withColumns(
         {
             "duration_min": valid_minutes(),
             "is_past": started_at < midnight(cutoff),
@@ -65,12 +66,12 @@ def _fit_robustly(kinds: DataFrame) -> LinearRegressionModel:
     return regression.fit(kinds.withColumn("weight", F.col("weight") / F.greatest(miss, F.lit(_ORDINARY_LOG_MISS))))
 
 
-def predict_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+def predict_durations(raw_trips: DataFrame, cutoff: date, limits: FitLimits = FitLimits()) -> DataFrame:
     """True and predicted minutes of the valid rides from the cutoff on, learnt from those before it.
 
     Speeds differ by factors, so the model is linear in the logarithm of the duration.
     """
-    rides = _describe(raw_trips, cutoff)
+    rides = _describe(raw_trips, cutoff, limits)
     later = rides.where(~F.col("is_past"))
     kinds = stage(
         rides.groupBy("is_past", *_KIND).agg(F.count("*").alias("rides"), F.avg(F.log("duration_min")).alias("label"))
@@ -80,7 +81,7 @@ def predict_durations(raw_trips: DataFrame, cutoff: date) -> DataFrame:
     if all_rides == 0:
         return later.select("row_seq", "duration_min", F.lit(_UNTRAINED_GUESS_MIN).alias("predicted_min"))
 
-    model = _fit_robustly(_featurize(training).withColumn("weight", kind_weight(all_rides)))
+    model = _fit_robustly(_featurize(training).withColumn("weight", kind_weight(all_rides, limits)))
     minutes = F.greatest(F.exp(linear_score(model)), F.lit(MIN_VALID_SECONDS / 60))
     predicted = _featurize(kinds.where(~F.col("is_past"))).select(
         *_KIND, F.least(minutes, F.lit(MAX_VALID_SECONDS / 60)).alias("predicted_min")

@@ -5,8 +5,10 @@ the kinds, weighted by rides, and predict per kind. Every ride counts, but itera
 however many there are.
 """
 
+import logging
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -18,15 +20,30 @@ from pyspark.sql import functions as F
 from spokehouse.functions.geo import great_circle_m, is_usable_position
 from spokehouse.schema import END, START
 
-# A bike that ends this near its start went on a loop; a fix this far away is a receiver's error.
+logger = logging.getLogger(__name__)
+
+# A bike that ends this near its start went on a loop.
 _LOOP_M = 50
-_IMPLAUSIBLE_M = 30_000
 
 _LABEL_SLOTS = 128
-_MAX_KIND_SHARE = 0.02
 
 
-def with_distance(raw_trips: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class FitLimits:
+    """Limits that shape a fit without dropping any ride."""
+
+    # A kind's weight levels off at this share of all rides, so that no single kind can bend the model.
+    max_kind_share: float = 0.02
+    # A fix this far from the start is a receiver's error, and the ride is treated as having no distance.
+    max_distance_m: float = 30_000.0
+
+
+def report_unfinished_fit(model: str, iterations: int, max_iterations: int) -> None:
+    if iterations >= max_iterations:
+        logger.warning("The fit of %s stopped at its limit of %d iterations and may not have settled", model, iterations)
+
+
+def with_distance(raw_trips: DataFrame, limits: FitLimits) -> DataFrame:
     """Add ``is_loop`` and, for other trips with believable coordinates, ``log_km``."""
     is_placed = is_usable_position(START.lat, START.lng) & is_usable_position(END.lat, END.lng)
     metres = F.col("metres")
@@ -34,7 +51,7 @@ def with_distance(raw_trips: DataFrame) -> DataFrame:
     return (
         raw_trips.withColumn("metres", F.when(is_placed, great_circle_m(START.lat, START.lng, END.lat, END.lng)))
         .withColumn("is_loop", (same_station | (metres < _LOOP_M)).eqNullSafe(True))
-        .withColumn("log_km", F.when(~F.col("is_loop") & (metres < _IMPLAUSIBLE_M), F.log(metres / 1000)))
+        .withColumn("log_km", F.when(~F.col("is_loop") & (metres < limits.max_distance_m), F.log(metres / 1000)))
     )
 
 
@@ -42,9 +59,9 @@ def to_nearest(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
-def kind_weight(all_rides: int) -> Column:
-    """A kind's weight in a fit: its ``rides``, levelling off so that no single kind can bend the model."""
-    return F.col("rides") / (1 + F.col("rides") / (_MAX_KIND_SHARE * all_rides))
+def kind_weight(all_rides: int, limits: FitLimits) -> Column:
+    """A kind's weight in a fit: its ``rides``, levelling off at the limit."""
+    return F.col("rides") / (1 + F.col("rides") / (limits.max_kind_share * all_rides))
 
 
 def bends(value: Column, knots: Sequence[float]) -> list[Column]:

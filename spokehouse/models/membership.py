@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import is_casual, is_member, sum_where, total_rides
 from spokehouse.functions.times import is_weekend, midnight, valid_minutes
 from spokehouse.models.features import (
+    FitLimits,
     bends,
     daily_waves,
     kind_weight,
     linear_score,
+    report_unfinished_fit,
     to_nearest,
     with_distance,
     with_features,
@@ -31,12 +33,12 @@ _TYPICAL_LOG_PACE = 1.8
 _PRIOR_RIDES = 2.0
 
 
-def _describe(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+def _describe(raw_trips: DataFrame, cutoff: date, limits: FitLimits) -> DataFrame:
     started_at = F.col("started_at")
     labelled = raw_trips.where((is_member() | is_casual()) & started_at.isNotNull())
     # A ride without a distance is judged by its duration alone.
     slowness = F.log(valid_minutes()) - F.zeroifnull("log_km") - _TYPICAL_LOG_PACE
-    return with_distance(labelled).withColumns(
+    return with_distance(labelled, limits).withColumns(
         {
             "is_past": started_at < midnight(cutoff),
             "slowness": to_nearest(slowness, 0.1),
@@ -67,13 +69,16 @@ def _with_leads(rides: DataFrame, member_share: float) -> DataFrame:
     return rides.select("row_seq", RIDER.label, "member_score", is_lead.alias("is_lead"))
 
 
-def score_leads(raw_trips: DataFrame, cutoff: date) -> DataFrame:
+def score_leads(
+    raw_trips: DataFrame, cutoff: date, limits: FitLimits = FitLimits(), max_iterations: int = 100
+) -> DataFrame:
     """The chance that each ride from the cutoff on is a member's, by logistic regression on earlier rides.
 
     It goes by pace, distance, time of week and vehicle. A casual ride is a lead if it scores at least
     the members' share of the training rides, that is, if it speaks for a member rather than against.
+    A fit that is cut short by ``max_iterations`` is logged.
     """
-    rides = _describe(raw_trips, cutoff)
+    rides = _describe(raw_trips, cutoff, limits)
     later = rides.where(~F.col("is_past"))
     kinds = stage(
         rides.groupBy("is_past", *_KIND).agg(F.count("*").alias("rides"), F.count_if(is_member()).alias("by_members"))
@@ -88,11 +93,13 @@ def score_leads(raw_trips: DataFrame, cutoff: date) -> DataFrame:
         _featurize(training)
         .selectExpr("*", "stack(2, 1D, by_members, 0D, rides - by_members) AS (label, with_label)")
         .where(F.col("with_label") > 0)
-        .withColumn("weight", kind_weight(all_rides) * F.col("with_label") / F.col("rides"))
+        .withColumn("weight", kind_weight(all_rides, limits) * F.col("with_label") / F.col("rides"))
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_RIDES / all_rides, standardization=False, maxIter=40, tol=1e-4
+        weightCol="weight", regParam=_PRIOR_RIDES / all_rides, standardization=False, maxIter=max_iterations, tol=1e-4
     )
-    chance = 1 / (1 + F.exp(-linear_score(regression.fit(examples))))
+    model = regression.fit(examples)
+    report_unfinished_fit("member scores", model.summary.totalIterations, max_iterations)
+    chance = 1 / (1 + F.exp(-linear_score(model)))
     scores = _featurize(kinds.where(~F.col("is_past"))).select(*_KIND, chance.alias("member_score"))
     return _with_leads(Lookup(scores, _KIND, nulls_match=True).attach(later), member_share)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total_rides
 from spokehouse.functions.times import is_weekend
+from spokehouse.models.features import report_unfinished_fit
 from spokehouse.operators.availability import side_events
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import START
@@ -49,15 +50,20 @@ def _with_centre_distance(stations: DataFrame) -> DataFrame:
     return Lookup(centres, ["cluster_no"]).attach(stations).withColumn("centre_distance", distance).drop("centre")
 
 
-def cluster_stations(trips: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Cluster the profiles by k-means, each station weighing as much as it has departures."""
+def cluster_stations(trips: DataFrame, clusters: int = 4, seed: int = 1, max_iterations: int = 500) -> DataFrame:
+    """Cluster the profiles by k-means, each station weighing as much as it has departures.
+
+    A fit that is cut short by ``max_iterations`` is logged.
+    """
     stations = stage(station_profiles(trips))
     if stations.isEmpty():
         stations = stations.withColumn("cluster_no", F.lit(0))
     else:
         stations = stations.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, weightCol="departures", predictionCol="cluster_no", seed=seed, tol=0, maxIter=500)
-        stations = _fill_empty_clusters(stage(k_means.fit(stations).transform(stations).drop("features")), clusters)
+        k_means = KMeans(k=clusters, weightCol="departures", predictionCol="cluster_no", seed=seed, tol=0)
+        model = k_means.setMaxIter(max_iterations).fit(stations)
+        report_unfinished_fit("station types", model.summary.numIter, max_iterations)
+        stations = _fill_empty_clusters(stage(model.transform(stations).drop("features")), clusters)
     return _with_centre_distance(stations).select(
         "station_id", "departures", "weekend_share", "cluster_no", "centre_distance"
     )

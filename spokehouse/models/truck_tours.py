@@ -1,8 +1,10 @@
 """Truck tours that act on forecast demand before stations run out of bikes or docks.
 
-The daily forecast is spread over three-hour shifts by each station's habits. A station is visited at
-the start of any shift that would otherwise eat into its reserve of bikes or free docks. The visits of
-one shift and district are then strung into tours that a truck can carry.
+The daily forecast is spread over three-hour shifts by each station's habits. Real demand strays from it,
+and the longer a station is left alone, the less is known of its stock. So its reserve of bikes and free
+docks grows with the forecast error that has built up since the last visit, and it is visited at the start
+of any shift that could eat through that reserve. The crew leaves a target stock, whatever it finds, which
+clears the error. The visits of one shift and district are strung into tours that a truck can carry.
 """
 
 from datetime import date
@@ -16,24 +18,28 @@ from spokehouse.functions.geo import grid_cell
 from spokehouse.functions.measures import total_rides
 from spokehouse.functions.times import is_weekend, midnight
 from spokehouse.models.demand import forecast_demand
+from spokehouse.operators.availability import daily_balance_extremes
 from spokehouse.operators.geography import placed_stations
-from spokehouse.operators.in_tasks import Positions, apply_per_group
+from spokehouse.operators.in_tasks import Positions, apply_per_group, ship_code_with_tasks
 from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.sides import dock_events, is_end
 from spokehouse.sources.scratch import stage
 
 _SHIFT_HOURS = 3
 _SHIFTS = 24 // _SHIFT_HOURS
-_RESERVE_SHARE = 0.2
-_MIN_DOCKS = 4
+_MIN_DOCKS = 8
 _DISTRICT_DEGREES = 0.05
 
 # How many rides it takes for a station's own daily rhythm to count as much as the system's.
 _PRIOR_RIDES = 10
 
+_SHIFT_SCHEMA = (
+    "station_id STRING, docks BIGINT, shift_start TIMESTAMP_NTZ, net_inflow DOUBLE, expected_stock DOUBLE, "
+    "bikes_delivered BIGINT, target_stock BIGINT"
+)
 _STOP_SCHEMA = (
     "shift_start TIMESTAMP_NTZ, district STRING, tour_no INT, runs BIGINT, stop_no INT, station_id STRING, "
-    "bikes_delivered BIGINT, load_after BIGINT, leg_m BIGINT, docks BIGINT, expected_stock DOUBLE"
+    "bikes_delivered BIGINT, load_after BIGINT, leg_m BIGINT, docks BIGINT, expected_stock DOUBLE, target_stock BIGINT"
 )
 
 
@@ -42,7 +48,7 @@ def _signed(rides: Column) -> Column:
 
 
 def _expected_net_inflow(counts: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """Forecast arrivals less departures per station and coming shift."""
+    """Per station and coming shift: forecast arrivals less departures, and the two together as ``moves``."""
     daily = counts.groupBy("station_id", "side", "ride_date").agg(total_rides().alias("rides"))
     weekend = is_weekend(F.col("ride_date")).alias("is_weekend")
     habit = [
@@ -60,67 +66,82 @@ def _expected_net_inflow(counts: DataFrame, cutoff: date, days: int) -> DataFram
         system.attach(own.attach(forecast_demand(daily, cutoff, days).select("*", weekend)), prefix="system_")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_SHIFTS - 1))))
         .groupBy("station_id", shift_start.alias("shift_start"))
-        .agg(F.sum(_signed(F.col("forecast") * share)).alias("net_inflow"))
+        .agg(F.sum(_signed(F.col("forecast") * share)).alias("net_inflow"), F.sum(F.col("forecast") * share).alias("moves"))
     )
 
 
-def _observed_swings(counts: DataFrame) -> DataFrame:
+def _observed_swings(events: DataFrame) -> DataFrame:
     """The widest ``swing`` of each station's stock within one day: it must have at least that many docks."""
-    balance = F.sum(_signed(F.col("rides"))).over(Window.partitionBy("station_id", "ride_date").orderBy("shift"))
-    return (
-        counts.withColumn("balance", balance)
-        .groupBy("station_id", "ride_date")
-        .agg((F.greatest(F.max("balance"), F.lit(0)) - F.least(F.min("balance"), F.lit(0))).alias("swing"))
-        .groupBy("station_id")
-        .agg(F.max("swing").alias("swing"))
-    )
+    days = daily_balance_extremes(events.withColumn("change", _signed(F.lit(1))), ["station_id"])
+    return days.groupBy("station_id").agg(F.expr("max(greatest(highest, 0) - least(lowest, 0)) AS swing"))
+
 
+def _error_rates(counts: DataFrame) -> DataFrame:
+    """How far each station's net inflow per shift has strayed from its habit, as variance ``per_move``.
 
-def _plan_next_shift(earlier: Column, shift: Column) -> Column:
-    """Extend a station's plan. A visit sets the stock so that the shift's drift is centred on half full."""
-    docks, net_inflow, last = F.col("docks"), shift["net_inflow"], F.try_element_at(earlier, F.lit(-1))
-    stock = F.coalesce(last["expected_stock"] + last["bikes_delivered"] + last["net_inflow"], docks / 2)
-    is_safe = (stock + net_inflow).between(_RESERVE_SHARE * docks, (1 - _RESERVE_SHARE) * docks)
-    delivered = F.when(is_safe, 0).otherwise(F.round((docks - net_inflow) / 2 - stock).cast("long"))
-    return F.array_append(earlier, shift.withField("expected_stock", stock).withField("bikes_delivered", delivered))
+    Riders who come and go independently give 1, which is assumed until a station's own rides say otherwise.
+    """
+    weekend = is_weekend(F.col("ride_date")).alias("is_weekend")
+    calendar = Lookup(counts.groupBy(weekend).agg(F.count_distinct("ride_date").alias("days")), ["is_weekend"])
+    habits = (
+        counts.groupBy("station_id", "ride_date", "shift")
+        .agg(F.sum(_signed(F.col("rides"))).cast("double").alias("net"), total_rides().alias("rides"))
+        .groupBy("station_id", weekend, "shift")
+        .agg(F.sum("net").alias("net"), F.expr("sum(net * net) AS squares"), total_rides().alias("rides"))
+    )
+    per_move = (F.expr("sum(squares - net * net / days)") + _PRIOR_RIDES) / (total_rides() + _PRIOR_RIDES)
+    return calendar.attach(habits).groupBy("station_id").agg(per_move.alias("per_move"))
+
+
+def _plan_shifts(stations: pd.DataFrame) -> pd.DataFrame:
+    """Walk many stations through their shifts together. A visit centres the shift's drift on half full."""
+    net_inflow, moves = (np.stack(stations[name], axis=1) for name in ("net_inflow", "moves"))
+    # The busier a station is in a week, the more standard errors its reserve covers.
+    squared_errors = 2 * np.log1p(moves.mean(axis=0) * 7 * _SHIFTS) * stations["per_move"].to_numpy()
+    widest_shift = np.ceil(np.abs(net_inflow) + 2 * np.sqrt(squared_errors * moves)).max(axis=0) + 1
+    needed = np.maximum(stations["swing"], widest_shift).clip(lower=_MIN_DOCKS)
+    docks = stations["docks"].fillna(needed).to_numpy(np.int64)
+    stock, unseen_moves, shifts = docks / 2, np.zeros(len(stations)), []
+    for start, inflow, moved in zip(np.stack(stations["shift_start"], axis=1), net_inflow, moves, strict=True):
+        target = np.clip((docks - inflow) / 2, 0, docks)
+        wanted = np.rint(target - stock).astype(np.int64)
+        reserve = np.sqrt(squared_errors * (unseen_moves + moved))
+        is_visited = (np.abs(stock + inflow - docks / 2) + reserve > docks / 2) & ((wanted != 0) | (unseen_moves >= 1))
+        delivered = wanted * is_visited
+        target_stock = pd.arrays.IntegerArray(np.rint(target).astype(np.int64), ~is_visited)
+        planned = {"expected_stock": stock, "bikes_delivered": delivered, "target_stock": target_stock}
+        shifts.append(stations[["station_id"]].assign(docks=docks, shift_start=start, net_inflow=inflow, **planned))
+        stock, unseen_moves = stock + delivered + inflow, unseen_moves * ~is_visited + moved
+    return pd.concat(shifts)
 
 
 def plan_stock(trips: DataFrame, cutoff: date, days: int = 7, capacities: DataFrame | None = None) -> DataFrame:
     """Per station and coming shift: ``expected_stock`` at its start, ``bikes_delivered`` then, and ``net_inflow``.
 
-    Stations start half full; a negative delivery is a pickup. ``capacities`` may give ``docks`` per
-    ``station_id``. Other stations are taken to be just large enough for what they have coped with
-    before and for any one coming shift. Nothing from the cutoff on is looked at.
+    ``target_stock`` is what the crew leaves, and null without a visit; the delivery is what that is expected
+    to take, a negative one being a pickup. Stations start half full. ``capacities`` may give ``docks`` per
+    ``station_id``. Other stations are taken to be just large enough for what they have coped with before
+    and for any one coming shift with its reserves. Nothing from the cutoff on is looked at.
     """
     seen_at = F.col("seen_at")
-    counts = stage(
-        dock_events(trips)
-        .where(seen_at < midnight(cutoff))
-        .groupBy(
-            "station_id",
-            "side",
-            seen_at.cast("date").alias("ride_date"),
-            F.floor(F.hour(seen_at) / _SHIFT_HOURS).alias("shift"),
-        )
-        .agg(F.count("*").alias("rides"))
-    )
+    events = dock_events(trips).where(seen_at < midnight(cutoff))
+    shift = F.floor(F.hour(seen_at) / _SHIFT_HOURS).alias("shift")
+    shifts = events.groupBy("station_id", "side", seen_at.cast("date").alias("ride_date"), shift)
+    counts = stage(shifts.agg(F.count("*").alias("rides")))
     stations = (
         _expected_net_inflow(counts, cutoff, days)
         .groupBy("station_id")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("shift_start", "net_inflow"))).alias("shifts"),
-            (F.ceil(F.max(F.abs("net_inflow"))) + 1).alias("widest_shift"),
-        )
-        .join(_observed_swings(counts), "station_id")
-        .withColumn("docks", F.greatest("swing", "widest_shift", F.lit(_MIN_DOCKS)))
-    )
-    if capacities is not None:
-        stations = Lookup(capacities.select("station_id", "docks"), ["station_id"]).attach(stations, prefix="given_")
-        stations = stations.withColumn("docks", F.coalesce("given_docks", "docks"))
-    no_shifts = F.array().cast(
-        "ARRAY<STRUCT<shift_start: TIMESTAMP_NTZ, net_inflow: DOUBLE, expected_stock: DOUBLE, bikes_delivered: BIGINT>>"
+        .agg(F.sort_array(F.collect_list(F.struct("shift_start", "net_inflow", "moves"))).alias("shifts"))
+        .select("station_id", "shifts.shift_start", "shifts.net_inflow", "shifts.moves")
+        .join(_observed_swings(events), "station_id")
+        .join(_error_rates(counts), "station_id")
     )
-    return stations.select("station_id", "docks", F.inline(F.aggregate("shifts", no_shifts, _plan_next_shift)))
+    if capacities is None:
+        stations = stations.withColumn("docks", F.lit(None).cast("long"))
+    else:
+        stations = Lookup(capacities.select("station_id", "docks"), ["station_id"]).attach(stations)
+    ship_code_with_tasks()
+    return stations.mapInPandas(lambda batches: map(_plan_shifts, batches), _SHIFT_SCHEMA)
 
 
 def plan_tours(
@@ -131,18 +152,23 @@ def plan_tours(
     truck_bikes: int = 20,
     capacities: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per stop of the tours that carry out ``plan_stock`` at the stations with a position.
+    """One row per stop of the tours that carry out ``plan_stock``.
 
-    A truck leaves the depot with what its tour needs and never holds more than ``truck_bikes``. Whole
-    truckloads are shuttles with a single stop, driven ``runs`` times.
+    A truck leaves the depot with what its tour is expected to need and never holds more than ``truck_bikes``.
+    Whole truckloads are shuttles with a single stop, driven ``runs`` times. A visit to a station without a
+    position belongs to no tour: it has ``is_routed`` false and is left to the dispatcher.
     """
-    visits = plan_stock(trips, cutoff, days, capacities).where(F.col("bikes_delivered") != 0)
-    visits = visits.join(placed_stations(stations), "station_id").withColumn("district", grid_cell(_DISTRICT_DEGREES))
+    visits = stage(plan_stock(trips, cutoff, days, capacities).where(F.col("target_stock").isNotNull()))
+    visits = Lookup(placed_stations(stations), ["station_id"]).attach(visits)
+    placed = visits.where(F.col("lat").isNotNull()).withColumn("district", grid_cell(_DISTRICT_DEGREES))
+    unplaced = visits.where(F.col("lat").isNull()).withColumn("runs", F.lit(1).cast("long"))
 
     def string_tours(district: pd.DataFrame) -> pd.DataFrame:
         return _string_tours(district, truck_bikes)
 
-    return apply_per_group(visits, ["shift_start", "district"], string_tours, _STOP_SCHEMA)
+    stops = apply_per_group(placed, ["shift_start", "district"], string_tours, _STOP_SCHEMA)
+    everything = stops.unionByName(unplaced, allowMissingColumns=True)
+    return everything.select(*stops.columns, F.col("tour_no").isNotNull().alias("is_routed"))
 
 
 def _string_tours(visits: pd.DataFrame, truck_bikes: int) -> pd.DataFrame:
@@ -151,9 +177,9 @@ def _string_tours(visits: pd.DataFrame, truck_bikes: int) -> pd.DataFrame:
     direction = np.sign(visits["bikes_delivered"].to_numpy())
     truckloads, rest = np.divmod(visits["bikes_delivered"].abs().to_numpy(), truck_bikes)
     tours = [(truckloads[visit], [(visit, direction[visit] * truck_bikes, 0)]) for visit in np.flatnonzero(truckloads)]
-    wanted = direction * rest
-    while wanted.any():
-        tours.append((1, _next_tour(wanted, positions, truck_bikes)))
+    is_open = (rest > 0) | (truckloads == 0)
+    while is_open.any():
+        tours.append((1, _next_tour(direction * rest, is_open, positions, truck_bikes)))
 
     rows = []
     for tour_no, (runs, stops) in enumerate(tours, start=1):
@@ -162,12 +188,14 @@ def _string_tours(visits: pd.DataFrame, truck_bikes: int) -> pd.DataFrame:
             load -= bikes
             rows.append((visit, tour_no, runs, stop_no, bikes, load, leg_m))
     plan = pd.DataFrame(rows, columns=["visit", "tour_no", "runs", "stop_no", "bikes_delivered", "load_after", "leg_m"])
-    details = visits[["shift_start", "district", "station_id", "docks", "expected_stock"]]
+    details = visits[["shift_start", "district", "station_id", "docks", "expected_stock", "target_stock"]]
     return plan.join(details, on="visit").drop(columns="visit")
 
 
-def _next_tour(wanted: np.ndarray, positions: Positions, truck_bikes: int) -> list[tuple[int, int, int]]:
-    """From the largest open visit, keep driving to the nearest that still fits; tick them off in ``wanted``."""
+def _next_tour(
+    wanted: np.ndarray, is_open: np.ndarray, positions: Positions, truck_bikes: int
+) -> list[tuple[int, int, int]]:
+    """From the largest open visit, keep driving to the nearest that still fits; tick them off in ``is_open``."""
     stops = []
     visit, leg_m = int(np.abs(wanted).argmax()), 0.0
     delivered = lowest = highest = 0
@@ -175,10 +203,10 @@ def _next_tour(wanted: np.ndarray, positions: Positions, truck_bikes: int) -> li
         stops.append((visit, int(wanted[visit]), int(leg_m)))
         delivered += wanted[visit]
         lowest, highest = min(lowest, delivered), max(highest, delivered)
-        wanted[visit] = 0
+        is_open[visit] = False
         # The load at the depot is free to choose, so a tour fits if its running total spans one truck.
         fits = np.maximum(highest, delivered + wanted) - np.minimum(lowest, delivered + wanted) <= truck_bikes
-        metres = np.where(fits & (wanted != 0), positions.metres_from(positions, visit), np.inf)
+        metres = np.where(fits & is_open, positions.metres_from(positions, visit), np.inf)
         visit = int(metres.argmin())
         leg_m = metres[visit]
     return stops

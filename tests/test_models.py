@@ -66,6 +66,23 @@ def test_the_demand_forecast_ignores_what_follows_the_cutoff(spark, awkward_data
     assert_rows(full, blind.collect())
 
 
+def test_year_old_history_changes_the_forecast_and_suffices_for_one(spark):
+    def forecast(*stretches: tuple[range, int]) -> float:
+        days = [day for span, rides in stretches for day in span for _ in range(rides)]
+        starts = [datetime.combine(WAREHOUSE_CUTOFF, time(9)) + timedelta(day) for day in days]
+        trips = table(spark, "trips", [{"start_station_id": "A", "started_at": at} for at in starts])
+        return demand.backtest_forecast(trips, WAREHOUSE_CUTOFF).agg(F.avg("forecast_departures")).first()[0]
+
+    recent, year_old = (range(-56, 0), 10), (range(-420, -364), 14)
+    assert forecast(year_old) == pytest.approx(14)
+    assert forecast(recent, year_old) != pytest.approx(10, abs=0.01)
+
+
+def test_a_fit_that_hits_its_limit_is_reported(spark, awkward_data, caplog):
+    station_types.cluster_stations(read_table(spark, awkward_data, "trips"), max_iterations=1)
+    assert "limit of 1 iterations" in caplog.text
+
+
 @on_all_data
 def test_predicted_durations_beat_the_median(spark, data_dir):
     training, later = split_at(DELIVERY_CUTOFF, list(filter(valid_seconds, read_rows(data_dir, "raw_trips"))))
