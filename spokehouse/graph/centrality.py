@@ -13,7 +13,7 @@ from spokehouse.graph.links import Links
 from spokehouse.operators.routes import route_counts
 from spokehouse.operators.sides import is_end, stack_sides
 from spokehouse.schema import ROUTE_COLUMNS, START
-from spokehouse.sources.scratch import stage
+from spokehouse.sources.scratch import release, stage
 
 _STEPS_PER_QUERY = 8
 
@@ -48,12 +48,15 @@ def _solve(stations: DataFrame, links: Links, max_residual: float) -> DataFrame:
     products = ", ".join(f"sum({a} * {b})" for a in moves for b in moves)
     # Moves within rounding error of a very busy station's visits are no sign that it hasn't settled.
     residual = f"max(abs({moves[-1]}) - 1e-13 * step_{_STEPS_PER_QUERY})"
-    best_residual = float("inf")
+    best_residual, stored = float("inf"), None
     while True:
         steps = visits.toDF("station_id", "step_0")
         for _ in range(_STEPS_PER_QUERY):
             steps = _step(steps, links)
         steps = stage(steps)
+        if stored is not None:
+            release(stored)
+        stored = steps
         progress = steps.selectExpr(f"{residual} AS residual", f"array({products}) AS products").first()
         visits = steps.select("station_id", F.col(steps.columns[-1]).alias("visits"))
         if progress.residual is None or progress.residual <= max_residual:

@@ -8,7 +8,7 @@ from spokehouse.functions.times import has_valid_duration, trip_seconds
 from spokehouse.graph.links import Links
 from spokehouse.operators.sides import between_known_stations, is_end, stack_sides
 from spokehouse.schema import ROUTE_COLUMNS
-from spokehouse.sources.scratch import stage
+from spokehouse.sources.scratch import advance, stage
 
 _STEPS_PER_QUERY = 6
 
@@ -61,16 +61,17 @@ def _leg_count() -> Column:
 
 def _cheapest_paths(origin: DataFrame, legs: Links) -> DataFrame:
     """Bellman-Ford. After n steps the best paths of up to n legs are known; if none needs n, they are final."""
-    paths = origin.select("station_id", F.lit(0).cast("long").alias("cost"))
-    steps = 0
-    while True:
+
+    def extend(paths: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_QUERY):
             paths = (
                 legs.leaving(paths.withColumnRenamed("cost", "cost_so_far"))
                 .groupBy(F.col("target").alias("station_id"))
                 .agg(F.min(F.col("cost_so_far") + F.col("cost")).alias("cost"))
             )
-        paths = stage(paths)
-        steps += _STEPS_PER_QUERY
-        if paths.where(_leg_count() == steps).isEmpty():
-            return paths
+        return paths
+
+    best, steps = stage(extend(origin.select("station_id", F.lit(0).cast("long").alias("cost")))), _STEPS_PER_QUERY
+    while not best.where(_leg_count() == steps).isEmpty():
+        best, steps = advance(best, extend), steps + _STEPS_PER_QUERY
+    return best

@@ -20,7 +20,7 @@ from spokehouse.graph.components import connected_components
 from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.routes import route_counts
 from spokehouse.schema import END, START
-from spokehouse.sources.scratch import stage
+from spokehouse.sources.scratch import advance, stage
 
 logger = logging.getLogger(__name__)
 
@@ -123,22 +123,24 @@ class _ZoneSearch:
         self._total_weight = float(total_weight)
         self._tolerance = tolerance
         self._attempts = count()
+        self._are_connected, self._is_finished = True, False
 
     def divide(self, links: DataFrame) -> DataFrame:
-        zones, are_connected = _each_alone(links), True
-        while True:
-            before = self._assess(links, zones)
-            after = self._move_nodes(links, before)
-            zones, has_merged = self._merge_zones(links, after.zones)
-            are_connected = are_connected and after is before and not has_merged
-            if has_merged or not self._is_settled(after):
-                continue
-            if are_connected:
-                return zones
-            zones, has_split = _split_zones(links, zones)
-            if not has_split:
-                return zones
-            are_connected = True
+        zones = stage(_each_alone(links))
+        while not self._is_finished:
+            zones = advance(zones, lambda current: self._improve(links, current))
+        return zones
+
+    def _improve(self, links: DataFrame, zones: DataFrame) -> DataFrame:
+        before = self._assess(links, zones)
+        after = self._move_nodes(links, before)
+        zones, has_merged = self._merge_zones(links, after.zones)
+        self._are_connected &= after is before and not has_merged
+        if has_merged or not self._is_settled(after):
+            return zones
+        zones, has_split = (zones, False) if self._are_connected else _split_zones(links, zones)
+        self._are_connected, self._is_finished = True, not has_split
+        return zones
 
     def _is_settled(self, assessment: _Assessment) -> bool:
         return assessment.top_gain <= self._tolerance and assessment.total_gain <= _WORTHWHILE_GAIN
