@@ -5,12 +5,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.operators.delivery_quality import has_unique_ride_ids, repeated_ride_ids
-from spokehouse.plans import cleaning, dashboards, end_to_end, incremental, loading
+from spokehouse.plans import backfill, cleaning, dashboards, end_to_end, incremental, loading
 from spokehouse.queries.registry import named_queries
 from spokehouse.session import build_session
-from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, stale_exports, write_export
+from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, write_export
 from spokehouse.sources.filesystem import literal_path
 from spokehouse.sources.jdbc import copy_to_database
 from spokehouse.sources.landing import Delivery
@@ -23,8 +24,13 @@ _ROWS_SHOWN = 50
 _LOADERS = {"all": loading.reload_warehouse, "dimensions": loading.reload_dimensions}
 
 
-def _show(rows: DataFrame) -> None:
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Print the start of a report and its length, and save all of it if there is an ``output`` folder."""
+    if output:
+        rows.write.parquet(output)
+        rows = rows.sparkSession.read.parquet(literal_path(output))
     rows.show(_ROWS_SHOWN, truncate=False)
+    print(f"{rows.count():,} rows in all" + (f", saved in {output}" if output else ""))
 
 
 def _read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -33,39 +39,53 @@ def _read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check the CSV files in a landing folder and list the valid ones."""
-    delivery = Delivery.in_folder(spark, args.landing)
-    _show(delivery.report())
-    _show(delivery.inventory())
+    delivery = Delivery.in_folder(spark, args.landing, args.multiline)
+    inventory, is_total = delivery.inventory(), F.col("file_name") == "TOTAL"
+    sizes = inventory.select(F.col("file_name").alias("file_path"), "size_mb")
+    _show(delivery.report().join(sizes, "file_path", "left").orderBy("file_path"), args.output)
+    inventory.where(is_total).show(truncate=False)
     return bool(delivery.valid)
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> bool:
+def _clean(spark: SparkSession, args: argparse.Namespace, job=cleaning.clean_folder) -> bool:
     """Clean a landing folder into a CSV export of the star schema."""
     options = {"prefix": args.prefix, "max_rows_per_file": args.max_rows_per_file, "coordinates": args.coordinates}
-    run = cleaning.clean_folder(spark, args.landing, args.export, **options)
+    run = job(spark, args.landing, args.export, multiline=args.multiline, **options)
     _show(cleaning.run_summary(spark, {args.landing: run}))
     _show(cleaning.size_report(spark, run))
     return run.export is not None
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Clean a landing folder into full, ordered CSV parts for an outside loader."""
+    return _clean(spark, args, cleaning.publish_loader_files)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Recreate the warehouse tables from a CSV export."""
-    export = CsvExport.open(spark, args.export, args.prefix)
+    export = CsvExport.open(spark, args.export, args.prefix, args.multiline)
     verdicts = _LOADERS[args.tables](export, TableStore(spark, args.warehouse), args.database)
     return bool(verdicts) and all(verdict.status == LOADED for verdict in verdicts)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append an export's fact files that the target's ledger doesn't list yet."""
-    export = CsvExport.open(spark, args.export, args.prefix)
+    export = CsvExport.open(spark, args.export, args.prefix, args.multiline)
     verdicts = loading.append_fact_files(export, TableStore(spark, args.target))
     return all(verdict.status == LOADED for verdict in verdicts)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Add the new rides, stations and labels of another run's export to the warehouse."""
+    export = CsvExport.open(spark, args.export, args.prefix, args.multiline)
+    verdicts = backfill.backfill_warehouse(export, TableStore(spark, args.warehouse))
+    return all(verdict.status == LOADED for verdict in verdicts)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the warehouse tables as CSV."""
     tables = dashboards.read_warehouse(TableStore(spark, args.warehouse)).tables()
-    print(write_export(tables, args.export, args.prefix, args.max_rows_per_file).folder)
+    print(write_export(tables, args.export, args.prefix or "", args.max_rows_per_file).folder)
     return True
 
 
@@ -87,7 +107,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Validate, clean, load and report in one go, resuming after a stop."""
     outcome = end_to_end.folder_to_dashboard(spark, args.landing, args.target, args.database)
-    _show(outcome.report.orderBy("rank_desc", "station_name"))
+    _show(outcome.report.orderBy("rank_desc", "station_name"), args.output)
     return outcome.failed_stage is None
 
 
@@ -96,7 +116,7 @@ def _check_ids(spark: SparkSession, args: argparse.Namespace) -> bool:
     raw_trips = _read_raw_trips(spark, args.raw_trips)
     passes = has_unique_ride_ids(raw_trips)
     if not passes:
-        _show(repeated_ride_ids(raw_trips))
+        _show(repeated_ride_ids(raw_trips), args.output)
     return passes
 
 
@@ -121,17 +141,13 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a named query over a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(named_queries()[args.name](spark, args.data_dir), args.output)
     return True
 
 
 def _stale(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """List what earlier and stopped runs left in a target, for a retention job to remove."""
-    for location in TableStore(spark, args.target).stale_files() + stale_exports(spark, args.target):
+    """List the table files that earlier and stopped runs left in a target, for a retention job to remove."""
+    for location in TableStore(spark, args.target).stale_files():
         print(location)
     return True
 
@@ -148,22 +164,26 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "drop the database's tables if they exist"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--database": {"help": "also enter the tables in this catalog database"},
-    "--prefix": {"default": "", "help": "common start of the exported files' names"},
+    "--prefix": {"help": "common start of the files' names; by default that of the first input or the last export"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields span lines"},
     "--max-rows-per-file": {"type": int, "default": MAX_ROWS_PER_FILE, "help": "length of a fact part"},
     "--coordinates": {"choices": ("override", "fallback"), "default": "override", "help": "whether positions beat ids"},
     "--tables": {"choices": tuple(_LOADERS), "default": "all", "help": "which tables to reload"},
     "--every": {"help": "keep running and look this often, as in '1 minute'; by default stop when caught up"},
 }
+_CLEANING = ["landing", "export", "--prefix", "--max-rows-per-file", "--coordinates", "--multiline"]
 _COMMANDS = {
-    "validate": (_validate, ["landing"]),
-    "clean": (_clean, ["landing", "export", "--prefix", "--max-rows-per-file", "--coordinates"]),
-    "load": (_load, ["export", "warehouse", "--prefix", "--database", "--tables"]),
-    "append": (_append, ["export", "target", "--prefix"]),
+    "validate": (_validate, ["landing", "--multiline", "--output"]),
+    "clean": (_clean, _CLEANING),
+    "publish": (_publish, _CLEANING),
+    "load": (_load, ["export", "warehouse", "--prefix", "--multiline", "--database", "--tables"]),
+    "append": (_append, ["export", "target", "--prefix", "--multiline"]),
+    "backfill": (_backfill, ["export", "warehouse", "--prefix", "--multiline"]),
     "export": (_export, ["warehouse", "export", "--prefix", "--max-rows-per-file"]),
     "to-jdbc": (_to_jdbc, ["warehouse", "url", "--replace"]),
     "refresh": (_refresh, ["warehouse", "target", "--database"]),
-    "run": (_run, ["landing", "target", "--database"]),
-    "check-ids": (_check_ids, ["raw_trips"]),
+    "run": (_run, ["landing", "target", "--database", "--output"]),
+    "check-ids": (_check_ids, ["raw_trips", "--output"]),
     "build-star": (_build_star, ["raw_trips", "target", "--database", "--coordinates"]),
     "merge": (_merge, ["raw_trips", "warehouse"]),
     "watch": (_watch, ["landing", "target", "--every"]),

@@ -1,4 +1,4 @@
-"""Fields and typed values of one-line CSV records.
+"""Fields and typed values of CSV records.
 
 Spark's CSV source applies one column order to all files, drops blank lines and cannot say why a line
 is bad. Deliveries differ in layout and loads must explain their rejects, so both read plain lines
@@ -45,6 +45,21 @@ def split_fields(record: Column, null_words: Sequence[str] = ()) -> Column:
     return F.transform(F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ",")), text)
 
 
+def _occurrences(record: Column, character: str) -> Column:
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(character)))
+
+
+def count_fields(record: Column) -> Column:
+    """How many fields ``split_fields`` would find."""
+    around_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), around_quotes).otherwise(_occurrences(record, ",") + 1)
+
+
+def has_open_quote(line: Column) -> Column:
+    """Whether a line opens a quoted field that goes on in the next, or closes one from the line before."""
+    return _occurrences(line, '"') % 2 == 1
+
+
 def has_sound_quoting(record: Column) -> Column:
     """Whether every quote in the record encloses a field or is doubled inside one."""
     return ~record.contains('"') | record.rlike(_WELL_FORMED_RECORD)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import valid_seconds
-from spokehouse.schema import CASUAL, MEMBER
+from spokehouse.schema import CASUAL, MEMBER, RIDER
 
 BYTES_PER_MB = 1_048_576
 
@@ -60,12 +60,16 @@ def ride_share(where: Column) -> Column:
     return share(total_rides(where), total_rides())
 
 
-def dashboard_measures() -> list[Column]:
-    """``total_rides``, ``avg_duration_min`` and ``member_share`` over tallies with rider labels."""
+def dashboard_measures(member_id: int | None = None) -> list[Column]:
+    """``total_rides``, ``avg_duration_min`` and ``member_share`` over tallies with rider labels.
+
+    Members are the riders labelled so or, given a ``member_id``, those with that id whatever its label.
+    """
+    counts_as_member = is_member() if member_id is None else F.col(RIDER.fact_key) == member_id
     return [
         total_rides().alias("total_rides"),
         avg_duration_min().alias("avg_duration_min"),
-        ride_share(is_member()).alias("member_share"),
+        ride_share(counts_as_member).alias("member_share"),
     ]
 
 

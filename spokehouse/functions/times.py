@@ -53,6 +53,15 @@ def hour_start(time: Column) -> Column:
     return midnight(time) + F.make_dt_interval(hours=F.hour(time))
 
 
+def quarter_hour_start(time: Column) -> Column:
+    return hour_start(time) + F.make_dt_interval(mins=F.minute(time) - F.minute(time) % 15)
+
+
+def week_start(time: Column) -> Column:
+    """The Monday of the time's week, as a date."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the time's month, as a date."""
     return F.trunc(time.cast("date"), "month")

@@ -72,6 +72,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return files.are_within(uris, max_bytes) and files.parquet_rows(uris) <= max_rows
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes first by ``order``. Tasks keep one row per key before the shuffle."""
     return _pick_per_key(rows, keys, order, F.min)

@@ -12,7 +12,7 @@ from spokehouse.functions.measures import dashboard_measures, is_casual, sum_whe
 from spokehouse.functions.times import is_weekend, month_start
 from spokehouse.operators.sides import stack_sides
 from spokehouse.operators.trip_model import start_hour, start_weekday, station_names, with_labels, with_rider_label
-from spokehouse.operators.usage import SLICERS
+from spokehouse.operators.usage import under_each_choice
 from spokehouse.schema import END, RIDER, SIDES, START, VEHICLE
 from spokehouse.sources.tables import metadata_table
 
@@ -153,21 +153,11 @@ def network_size_and_spread(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def sliced_station_views(
     choices: DataFrame, trips: DataFrame, stations: DataFrame, members: DataFrame, rideable: DataFrame
 ) -> DataFrame:
-    """Rerank the stations under each choice's filters and show the view that it selects.
-
-    All choices share one scan of the fact. Its counts are rolled up over every subset of the slicers,
-    and a choice then finds its rides by equality, with null standing for a filter that isn't set.
-    """
+    """Rerank the stations under each choice's filters and show the view that it selects, from one scan."""
     counts = trips.groupBy(start_id(), RIDER.fact_key, VEHICLE.fact_key, start_weekday(), start_hour()).agg(
         F.count("*").alias("rides")
     )
-    slices = station_names(stations).attach(with_labels(counts, members, rideable))
-    for slicer in SLICERS:
-        unset = F.lit(None)
-        settings = F.when(F.col(slicer).isNull(), F.array(unset)).otherwise(F.array(unset, slicer))
-        slices = slices.withColumn(slicer, F.explode(settings))
-    filters = choices.select("choice_id", *(F.col(slicer).alias(f"chosen_{slicer}") for slicer in SLICERS))
-    chosen = slices.join(filters, [F.col(slicer).eqNullSafe(F.col(f"chosen_{slicer}")) for slicer in SLICERS])
+    chosen = under_each_choice(station_names(stations).attach(with_labels(counts, members, rideable)), choices)
 
     # Unused names rank too, so each choice lists the names of the dimension.
     names = stations.agg(F.collect_set("station_name")).scalar()

@@ -26,8 +26,9 @@ def clean_trips(raw_trips: DataFrame, coordinates: CoordinateRule = "override")
     """Encode labels, drop stationless trips, repair stations and resolve station ids.
 
     ``raw_trips`` has the thirteen trip columns and a unique ``row_seq`` that decides what comes first;
-    the fact keeps it. Labels are numbered before any trip is dropped, so a label that only dropped
-    trips carry still gets an id. Times pass through untouched, whatever their type.
+    the fact keeps it, and stations keep the ``side`` and ``row_seq`` of their sighting. Labels are numbered
+    before any trip is dropped, so a label that only dropped trips carry still gets an id. Times pass
+    through untouched, whatever their type.
     """
     repair = StationRepair(raw_trips)
     (members, rideable), trips = side_by_side(
@@ -36,6 +37,6 @@ def clean_trips(raw_trips: DataFrame, coordinates: CoordinateRule = "override")
     return StarSchema(
         members=members,
         rideable=rideable,
-        stations=repair.stations().select(*WAREHOUSE_TABLES["stations"].names),
+        stations=repair.stations().select(*WAREHOUSE_TABLES["stations"].names, "side", "row_seq"),
         trips=encode_labels(trips, members, rideable).select("row_seq", *FACT_COLUMNS),
     )

@@ -41,20 +41,52 @@ def headline_measures(trips: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def usage_cube(trips: DataFrame, members: DataFrame, rideable: DataFrame) -> DataFrame:
+def usage_cube(trips: DataFrame, members: DataFrame, rideable: DataFrame, member_id: int | None = None) -> DataFrame:
     """The dashboard measures under every subset of the four slicers.
 
-    ``rolled_up`` has one bit per slicer that is not applied, which tells it from a null value.
+    ``rolled_up`` has one bit per slicer that is not applied, which tells it from a null value. For
+    ``member_id``, see ``dashboard_measures``.
     """
     tallies = tally(trips, RIDER.fact_key, VEHICLE.fact_key, start_weekday(), start_hour())
     return (
         with_labels(tallies, members, rideable)
         .cube(*SLICERS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *dashboard_measures())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *dashboard_measures(member_id))
         .select("rolled_up", *SLICERS, "total_rides", "avg_duration_min", "member_share")
     )
 
 
+def under_each_choice(counts: DataFrame, choices: DataFrame) -> DataFrame:
+    """Repeat rows that have the four slicer columns for each ``choice_id`` whose filters they pass.
+
+    The rows are spelled out under every subset of the slicers, and a choice then finds its own by equality,
+    with null standing for a filter that isn't set.
+    """
+    for slicer in SLICERS:
+        unset = F.lit(None)
+        settings = F.when(F.col(slicer).isNull(), F.array(unset)).otherwise(F.array(unset, slicer))
+        counts = counts.withColumn(slicer, F.explode(settings))
+    filters = choices.select("choice_id", *(F.col(slicer).alias(f"chosen_{slicer}") for slicer in SLICERS))
+    return counts.join(filters, [F.col(slicer).eqNullSafe(F.col(f"chosen_{slicer}")) for slicer in SLICERS])
+
+
+def slicer_cards(choices: DataFrame, trips: DataFrame, members: DataFrame, rideable: DataFrame) -> DataFrame:
+    """The three headline cards under each choice, from one scan. The member card counts rider id 0."""
+    tallies = with_labels(tally(trips, RIDER.fact_key, VEHICLE.fact_key, start_weekday(), start_hour()), members, rideable)
+    has_id_zero = F.col(RIDER.fact_key) == 0
+    return (
+        under_each_choice(tallies, choices)
+        .unionByName(choices.select("choice_id"), allowMissingColumns=True)
+        .groupBy("choice_id")
+        .agg(
+            total_rides().alias("total_rides"),
+            avg_duration_min().alias("avg_duration_min"),
+            total_rides(has_id_zero).alias("id_zero_rides"),
+            ride_share(has_id_zero).alias("id_zero_share"),
+        )
+    )
+
+
 def rides_by_rider_type(trips: DataFrame, members: DataFrame) -> DataFrame:
     """Each rider type's volume and mean duration, and how much longer than members it rides."""
     all_types = Window.partitionBy()
@@ -117,10 +149,10 @@ def weekday_minutes_share(trips: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def measures_by(trips: DataFrame, members: DataFrame, *keys: Column) -> DataFrame:
+def measures_by(trips: DataFrame, members: DataFrame, *keys: Column, member_id: int | None = None) -> DataFrame:
     """The dashboard measures under any grouping of the fact. Filter the trips first to slice them."""
     tallies = tally(trips, *keys, F.col(RIDER.fact_key))
-    return with_rider_label(tallies, members).groupBy(tallies.columns[: len(keys)]).agg(*dashboard_measures())
+    return with_rider_label(tallies, members).groupBy(tallies.columns[: len(keys)]).agg(*dashboard_measures(member_id))
 
 
 def peak_hours(trips: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The cleaning jobs: raw trips in, a checked star schema out."""
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.concurrency import side_by_side
 from spokehouse.functions.measures import BYTES_PER_MB
 from spokehouse.operators.delivery_quality import RideIdCheck, check_ride_ids
-from spokehouse.operators.sides import drop_stationless_trips, stationless_trips
+from spokehouse.operators.sides import drop_stationless_trips, is_end, stationless_trips
 from spokehouse.operators.star_schema import StarSchema, clean_trips
 from spokehouse.operators.station_repair import CoordinateRule
 from spokehouse.operators.warehouse_audits import stations_sharing_a_name, unknown_station_rate
-from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
-from spokehouse.sources.catalog import enter_in_catalog, publish_tables
+from spokehouse.schema import CATEGORIES, DIMENSION_TABLES, WAREHOUSE_TABLES
 from spokehouse.sources.csv_export import MAX_ROWS_PER_FILE, CsvExport, write_export
 from spokehouse.sources.landing import Delivery
 from spokehouse.sources.scratch import scratch_scope, stage
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import metadata_table
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ WRITTEN = "written"
 NO_VALID_FILES = "no_valid_files"
 REPEATED_RIDE_IDS = "repeated_ride_ids"
 
-_WARNING_EXAMPLES = 10
+SHARED_NAMES_TABLE = "stations_sharing_a_name"
 
 
 def _percent(part: float, whole: float) -> float:
@@ -102,7 +102,7 @@ class FolderRun:
 
 
 def _report_on(star: StarSchema, rows_in: int, ids: RideIdCheck) -> CleaningReport:
-    """Count a stored star's rows and unknown stations."""
+    """Count a star's rows and unknown stations."""
     counts = [unknown_station_rate(star.trips).first, *(star.tables()[table].count for table in DIMENSION_TABLES)]
     unknown, *dimension_rows = side_by_side(star.trips.sparkSession, counts)
     return CleaningReport(
@@ -114,11 +114,11 @@ def _report_on(star: StarSchema, rows_in: int, ids: RideIdCheck) -> CleaningRepo
     )
 
 
-def _warn_of_shared_names(stations: DataFrame) -> None:
-    shared = stations_sharing_a_name(stations).orderBy("station_name", "station_id")
-    examples = [tuple(row) for row in shared.select("station_name", "station_id").take(_WARNING_EXAMPLES)]
-    if examples:
-        logger.warning("Some stations share a name, and rankings will pool them. The first are %s", examples)
+def _warn_of_shared_names(stations: DataFrame, store: TableStore) -> None:
+    shared = store.replace(SHARED_NAMES_TABLE, stations_sharing_a_name(stations.drop("side", "row_seq"))).count()
+    if shared:
+        message = "%d stations share a name, and rankings will pool them. All are in the table %s of %s"
+        logger.warning(message, shared, SHARED_NAMES_TABLE, store.folder)
 
 
 def _logged(report: CleaningReport) -> CleaningReport:
@@ -126,38 +126,64 @@ def _logged(report: CleaningReport) -> CleaningReport:
     return report
 
 
-def clean_folder(spark: SparkSession, input_folder: str, output_folder: str, **options) -> FolderRun:
-    """Clean the CSV files directly in a folder; see ``clean_delivery`` for the options."""
-    return clean_delivery(Delivery.in_folder(spark, input_folder), output_folder, **options)
+def clean_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = False, **options
+) -> FolderRun:
+    """Clean the CSV files directly in a folder; see ``Delivery`` and ``clean_delivery`` for the options."""
+    return clean_delivery(Delivery.in_folder(spark, input_folder, multiline), output_folder, **options)
+
+
+def publish_loader_files(
+    spark: SparkSession, input_folder: str, output_folder: str, prefix: str | None = None, **options
+) -> FolderRun:
+    """Clean a folder for an outside loader: records in input order, in full parts, under the delivery's own prefix."""
+    return clean_folder(spark, input_folder, output_folder, prefix=prefix, for_loader=True, **options)
+
+
+def _input_order() -> dict[str, list]:
+    by_id = {kind.dimension: [kind.dimension_key] for kind in CATEGORIES}
+    return by_id | {"stations": [is_end(), "row_seq"], "trips": ["row_seq"]}
 
 
 def clean_delivery(
     delivery: Delivery,
     output_folder: str,
-    prefix: str = "",
+    prefix: str | None = "",
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
     coordinates: CoordinateRule = "override",
+    for_loader: bool = False,
 ) -> FolderRun:
     """Turn a delivery's valid files into a CSV export of the fact and its three dimensions.
 
     Nothing is written without a valid file or while a cleaned ride id repeats, and the last export
-    then stays current. Times are exported as delivered: judging them is the loader's task.
+    then stays current. Times are exported as delivered: judging them is the loader's task. A ``prefix`` of
+    None is taken from the first valid file, so that ``202409-trips_1.csv`` gives ``202409-trips_``.
+    ``for_loader`` keeps the input's order and leaves exports under other prefixes in place.
     """
     if not delivery.valid:
         logger.error("None of the %d delivered files is valid", len(delivery.checks))
         return FolderRun(delivery, CleaningReport(NO_VALID_FILES))
+    if prefix is None:
+        prefix = min(check.file_path for check in delivery.valid)[: -len("1.csv")]
     rows_in = sum(check.data_rows for check in delivery.valid)
     with scratch_scope():
-        raw_trips = delivery.read_trips(parse_times=False)
+        raw_trips = stage(delivery.read_trips(parse_times=False).drop("file_name"))
+        spark = raw_trips.sparkSession
         ids = check_ride_ids(drop_stationless_trips(raw_trips))
         if not ids.passes:
             report = CleaningReport(REPEATED_RIDE_IDS, rows_in, {"trips": ids.trips}, repeated_ids=ids.repeated_ids)
             return FolderRun(delivery, _logged(report))
         star = clean_trips(raw_trips, coordinates)
-        star = replace(star, trips=stage(star.trips.drop("row_seq")))
-        _warn_of_shared_names(star.stations)
-        export = write_export(star.tables(), output_folder, prefix, max_rows_per_file)
-        run = FolderRun(delivery, _logged(_report_on(star, rows_in, ids)), export)
+        layout = {"order": _input_order(), "keep_other_prefixes": True} if for_loader else {}
+        export, report, _ = side_by_side(
+            spark,
+            [
+                partial(write_export, star.tables(), output_folder, prefix, max_rows_per_file, **layout),
+                partial(_report_on, star, rows_in, ids),
+                partial(_warn_of_shared_names, star.stations, TableStore(spark, f"{output_folder}/_reports")),
+            ],
+        )
+        run = FolderRun(delivery, _logged(report), export)
     *outputs, total = run.output_sizes()
     for output in outputs:
         logger.info("Wrote %s: %d rows, %.2f MB", output.output_name, output.data_rows, output.size_mb)
@@ -202,15 +228,17 @@ def build_star_schema(
     store = TableStore(raw_trips.sparkSession, target)
     with scratch_scope():
         tables = clean_trips(raw_trips, coordinates).tables()
+        tables["stations"] = tables["stations"].drop("side", "row_seq")
         publish_tables(store, {f"staged_{name}": rows for name, rows in tables.items()})
     staged = StarSchema(**{name: store.read(f"staged_{name}") for name in tables})
-    _warn_of_shared_names(staged.stations)
-    report = _logged(_report_on(staged, raw_trips.count(), check_ride_ids(staged.trips)))
+    checks = [raw_trips.count, partial(check_ride_ids, staged.trips), partial(_warn_of_shared_names, staged.stations, store)]
+    rows_in, ids, _ = side_by_side(store.spark, checks)
+    report = _logged(_report_on(staged, rows_in, ids))
     if report.status == WRITTEN:
         with store.transaction() as change:
             for name, schema in WAREHOUSE_TABLES.items():
                 change.promote(f"staged_{name}", name, schema.names)
-        enter_in_catalog(store, {name: store.read(name).schema for name in tables}, database)
+                change.list_in_catalog(name, database, change.read(name).schema)
     return staged, report
 
 

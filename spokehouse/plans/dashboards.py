@@ -12,8 +12,7 @@ from spokehouse.operators.star_schema import StarSchema
 from spokehouse.operators.trip_model import trip_model
 from spokehouse.operators.usage import usage_cube
 from spokehouse.schema import WAREHOUSE_TABLES
-from spokehouse.sources.catalog import publish_tables
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.table_store import TableStore, publish_tables
 
 
 def read_warehouse(store: TableStore) -> StarSchema:

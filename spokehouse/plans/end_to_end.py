@@ -11,11 +11,10 @@ from spokehouse.operators.rankings import station_measures
 from spokehouse.plans.cleaning import NO_VALID_FILES, clean_delivery
 from spokehouse.plans.dashboards import read_warehouse
 from spokehouse.plans.loading import reload_warehouse
-from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.commit_log import CommitLog
 from spokehouse.sources.csv_export import CsvExport
 from spokehouse.sources.landing import Delivery, FileCheck, list_csv_files
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import empty_table
 from spokehouse.sources.typed_records import REJECTED
 
@@ -97,10 +96,14 @@ def folder_to_dashboard(spark: SparkSession, input_folder: str, target: str, dat
             stages_run.append(name)
             try:
                 finished[name] = run_stage(note)
-            except StageRefused as refusal:
-                logger.error("Stage %s failed: %s", name, refusal)
-                progress.commit({"delivery": delivery, "finished": finished, "failed": name, "reason": str(refusal)})
-                return Outcome(empty_table(spark, _REPORT_SCHEMA), stages_run, name, str(refusal))
+            except Exception as failure:
+                is_refusal = isinstance(failure, StageRefused)
+                reason = str(failure) if is_refusal else f"{type(failure).__name__}: {failure}"
+                logger.error("Stage %s failed: %s", name, reason)
+                progress.commit({"delivery": delivery, "finished": finished, "failed": name, "reason": reason})
+                if not is_refusal:
+                    raise
+                return Outcome(empty_table(spark, _REPORT_SCHEMA), stages_run, name, reason)
             progress.commit({"delivery": delivery, "finished": finished})
         note = finished[name]
     return Outcome(stages.reports.read("station_measures"), stages_run)

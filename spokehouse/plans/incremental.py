@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import tally
 from spokehouse.functions.station_ids import normalize_station_id, or_unknown
+from spokehouse.functions.times import month_start
 from spokehouse.operators.categories import as_dimension, as_labels, encode_labels, new_labels
-from spokehouse.operators.lookups import last_per_key
+from spokehouse.operators.lookups import Lookup, broadcast_if_small, last_per_key
 from spokehouse.operators.sides import STACKED, drop_stationless_trips, stack_sides, without_nan
 from spokehouse.operators.station_repair import distinct_spellings, first_sighting_per_id, lacks_name_or_id
 from spokehouse.operators.trip_model import start_date
-from spokehouse.schema import AXES, CATEGORIES, FACT_COLUMNS, RIDER, ROUTE_COLUMNS, VEHICLE
+from spokehouse.schema import AXES, CATEGORIES, COORDINATE_TYPE, FACT_COLUMNS, RIDER, ROUTE_COLUMNS, VEHICLE
 from spokehouse.sources.scratch import scratch_scope, stage
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.table_store import TableStore, files_of
+from spokehouse.sources.tables import cast_like
 
 _STATION_VALUES = ("station_name", "lat", "lng")
 _SUMMARY_KEYS = ("ride_date", RIDER.label, VEHICLE.label)
@@ -37,21 +39,37 @@ def latest_trip_versions(raw_trips: DataFrame, members: DataFrame, rideable: Dat
     )
 
 
-def _marked(trips: DataFrame, change_type: str) -> DataFrame:
-    return trips.select(*FACT_COLUMNS, F.lit(change_type).alias("change_type"))
+def _without_rides(trips: DataFrame, ride_ids: DataFrame) -> DataFrame:
+    """The trips that have none of some stored ids. Those without an id bypass the join, where they would all meet."""
+    has_id = F.col("ride_id").isNotNull()
+    others = trips.where(has_id).join(broadcast_if_small(ride_ids), "ride_id", "anti")
+    return others.unionByName(trips.where(~has_id))
 
 
 def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFrame, store: TableStore) -> DataFrame:
     """Merge new and corrected trips into the stored ``trips`` by ride id, and return that table.
 
-    A delivered ride replaces all stored rows with its id. ``change_type`` tells whether a row was last
-    ``inserted`` or ``updated``, or has been ``kept`` since the table was loaded. Only files that hold a
-    corrected ride are rewritten.
+    A delivered ride replaces all stored rows with its id. Only the stored ids are scanned, and only files
+    that hold a corrected ride are rewritten, partitioned by start month like the new rides. The fact keeps
+    its columns and types. The table ``trip_changes`` lists what this merge ``inserted`` and ``updated``,
+    and gives the returned rows their ``change_type``; all others were ``kept``.
     """
     with scratch_scope(), store.transaction() as change:
-        latest = _marked(stage(latest_trip_versions(raw_trips, members, rideable)), "inserted")
-        change.reconcile("trips", latest, ["ride_id"], when_matched=lambda _, delivered: _marked(delivered, "updated"))
-    return store.read("trips").fillna("kept", ["change_type"])
+        latest = latest_trip_versions(raw_trips, members, rideable)
+        latest = stage(cast_like(latest, change.read("trips", like=latest)))
+        delivered = latest.select("ride_id")
+        stored = change.with_files("trips", like=latest).select("ride_id", "file")
+        corrected = stage(stored.join(broadcast_if_small(delivered), "ride_id", "semi").distinct())
+        updated = corrected.select("ride_id").distinct()
+
+        def combine(rewritten: DataFrame) -> DataFrame:
+            return latest.unionByName(_without_rides(rewritten, updated))
+
+        change.rewrite("trips", latest, files_of(corrected), combine, by=month_start(F.col("started_at")))
+        marks = delivered.join(updated.withColumn("change_type", F.lit("updated")), "ride_id", "left")
+        change.replace("trip_changes", marks.fillna("inserted", ["change_type"]))
+    changes = Lookup(store.read("trip_changes"), ["ride_id"])
+    return changes.attach(store.read("trips"), needed=F.col("ride_id").isNotNull()).fillna("kept", ["change_type"])
 
 
 def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:
@@ -77,7 +95,8 @@ def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:
     )
     with scratch_scope(), store.transaction() as change:
         merged = stage(merged)
-        change.replace("stations", merged.drop("change_type"))
+        as_decimals = {axis: F.col(axis).try_cast(COORDINATE_TYPE) for axis in AXES}
+        change.replace("stations", merged.drop("change_type").withColumns(as_decimals))
         change.replace("station_changes", merged)
     return store.read("station_changes")
 
@@ -114,19 +133,15 @@ def merge_daily_measures(delivery: DataFrame, store: TableStore) -> None:
         )
         if per_file.isEmpty():
             return
-        additions = per_file.drop("source_file")
-        dates = additions.select(F.col("ride_date").alias("added_date")).distinct()
+        additions, month = per_file.drop("source_file"), month_start(F.col("ride_date"))
+
+        def add_up(stored: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in _SUMMARY_SUMS)
+            return stored.unionByName(additions).groupBy(*_SUMMARY_KEYS).agg(*sums)
+
         with store.transaction() as change:
-            change.merge(
-                "daily_measures",
-                additions,
-                affected=lambda stored: stored.join(dates, F.col("ride_date").eqNullSafe(F.col("added_date")), "semi"),
-                combine=lambda stored: (
-                    stored.unionByName(additions)
-                    .groupBy(*_SUMMARY_KEYS)
-                    .agg(*(F.sum(name).alias(name) for name in _SUMMARY_SUMS))
-                ),
-            )
+            touched = change.partitions("daily_measures", additions, month)
+            change.rewrite("daily_measures", additions, touched, add_up, month)
             change.append("merged_files", per_file.select("source_file").distinct())
 
 

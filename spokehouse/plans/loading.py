@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import side_by_side
 from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
-from spokehouse.sources.catalog import enter_in_catalog, publish_tables
 from spokehouse.sources.csv_export import FILE_STEMS, CsvExport
 from spokehouse.sources.scratch import scratch_scope
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import metadata_table
 from spokehouse.sources.typed_records import REJECTED, VERDICT_SCHEMA, FileVerdict, convert_lines, read_whole_files
 
@@ -35,17 +34,23 @@ def _report_refusals(verdicts: Sequence[FileVerdict]) -> None:
             )
 
 
-def _reload(export: CsvExport, store: TableStore, tables: Sequence[str], database: str | None) -> list[FileVerdict]:
+def read_export(export: CsvExport, tables: Sequence[str]) -> tuple[dict[str, DataFrame], list[FileVerdict]]:
+    """Each table's rows as ``read_whole_files`` gives them, and all verdicts. Refused files are logged."""
     for table in tables:
         if not export.files(table):
             logger.warning("%s has no file for the table %s", export.folder, table)
-    readers = [partial(read_whole_files, export.spark, export.files(name), WAREHOUSE_TABLES[name]) for name in tables]
-    with scratch_scope():
-        results = dict(zip(tables, side_by_side(export.spark, readers), strict=True))
-        publish_tables(store, {table: rows.drop("file_path") for table, (rows, _) in results.items()})
-    enter_in_catalog(store, {table: WAREHOUSE_TABLES[table] for table in tables}, database)
-    verdicts = [verdict for _, table_verdicts in results.values() for verdict in table_verdicts]
+    read = partial(read_whole_files, export.spark, multiline=export.multiline)
+    results = side_by_side(export.spark, [partial(read, export.files(name), WAREHOUSE_TABLES[name]) for name in tables])
+    verdicts = [verdict for _, table_verdicts in results for verdict in table_verdicts]
     _report_refusals(verdicts)
+    return {table: rows for table, (rows, _) in zip(tables, results, strict=True)}, verdicts
+
+
+def _reload(export: CsvExport, store: TableStore, tables: Sequence[str], database: str | None) -> list[FileVerdict]:
+    with scratch_scope():
+        found, verdicts = read_export(export, tables)
+        typed = {table: rows.drop("file_path", "row_seq") for table, rows in found.items()}
+        publish_tables(store, typed, database, schemas=WAREHOUSE_TABLES)
     return verdicts
 
 
@@ -77,8 +82,8 @@ def append_fact_files(
     all_verdicts = []
     for files in batched(pending[:max_files], files_per_commit):
         with scratch_scope(), store.transaction() as change:
-            rows, verdicts = read_whole_files(export.spark, files, WAREHOUSE_TABLES["trips"])
-            change.append("trips", rows)
+            rows, verdicts = read_whole_files(export.spark, files, WAREHOUSE_TABLES["trips"], export.multiline)
+            change.append("trips", rows.drop("row_seq"))
             change.append("ledger", metadata_table(export.spark, map(astuple, verdicts), VERDICT_SCHEMA))
         _report_refusals(verdicts)
         all_verdicts += verdicts

@@ -97,6 +97,11 @@ def sliced_station_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.sliced_station_views(*tables)
 
 
+def slicer_card_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total rides, mean duration and the share of rider id 0 under every recorded slicer selection."""
+    return usage.slicer_cards(*read_tables(spark, data_dir, "slicer_choices", "trips", "members", "rideable"))
+
+
 def monthly_station_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rank from month to month, with newcomers to the top ten flagged."""
     return rankings.monthly_rank_moves(*read_tables(spark, data_dir, "trips", "stations"))

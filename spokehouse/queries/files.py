@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
 from spokehouse.operators.categories import as_labels
-from spokehouse.plans import cleaning, end_to_end, loading
+from spokehouse.plans import backfill, cleaning, end_to_end, loading
 from spokehouse.queries.targets import LANDING_FOLDER, new_store, unpack_inbox, warehouse_tables
 from spokehouse.schema import CATEGORIES
-from spokehouse.sources.csv_export import CsvExport, read_as_text, read_records, write_export
+from spokehouse.sources.csv_export import CsvExport, describe_files, read_as_text, read_records, write_export
 from spokehouse.sources.landing import Delivery, header_report
 from spokehouse.sources.line_archive import unpack_lines
 from spokehouse.sources.scratch import scratch_folder, scratch_scope
+from spokehouse.sources.table_store import publish_tables
 from spokehouse.sources.tables import read_table, read_tables
 
 _SUMMARIZED_FOLDERS = (LANDING_FOLDER, f"{LANDING_FOLDER}/resent", "old")
@@ -33,7 +34,7 @@ def header_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trips of all valid files in the landing folder, with file name and row number."""
-    return Delivery.in_folder(spark, f"{unpack_inbox(spark, data_dir)}/{LANDING_FOLDER}").read_trips().drop("row_seq")
+    return Delivery.in_folder(spark, f"{unpack_inbox(spark, data_dir)}/{LANDING_FOLDER}").read_numbered_trips()
 
 
 def clean_trip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,14 @@ def clean_trip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.withColumns({kind.fact_key: F.col(kind.fact_key).cast("int") for kind in CATEGORIES})
 
 
+def publish_loader_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landing folder into ordered, predictably named files for an outside loader, and describe them."""
+    output = scratch_folder(spark, "published")
+    with scratch_scope():
+        cleaning.publish_loader_files(spark, f"{unpack_inbox(spark, data_dir)}/{LANDING_FOLDER}", output)
+    return describe_files(CsvExport.open(spark, output))
+
+
 def cleaning_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current, the resent and the old deliveries separately and report each run's outcome."""
     with scratch_scope():
@@ -72,19 +81,32 @@ def folder_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_star_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse as CSV and return the records in the written files."""
-    return read_records(write_export(warehouse_tables(spark, data_dir).tables(), scratch_folder(spark, "export")))
+    written = write_export(warehouse_tables(spark, data_dir).tables(), scratch_folder(spark, "export"))
+    return read_records(CsvExport.open(spark, written.folder, multiline=True))
+
+
+def _unpack_export(spark: SparkSession, data_dir: str) -> CsvExport:
+    fact_lines, dimension_lines = read_tables(spark, data_dir, "export_fact_lines", "export_dim_lines")
+    return CsvExport(spark, unpack_lines(fact_lines.union(dimension_lines)))
 
 
 def reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the four warehouse tables from the archived export and return the fact."""
     store = new_store(spark, "warehouse")
-    fact_lines, dimension_lines = read_tables(spark, data_dir, "export_fact_lines", "export_dim_lines")
     with scratch_scope():
-        export = CsvExport(spark, unpack_lines(fact_lines.union(dimension_lines)))
-        loading.reload_warehouse(export, store, database="spokehouse_warehouse")
+        loading.reload_warehouse(_unpack_export(spark, data_dir), store, database="spokehouse_warehouse")
     return store.read("trips")
 
 
+def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with its labels and station names, after the archived export was added to the warehouse."""
+    store = new_store(spark, "backfilled")
+    publish_tables(store, warehouse_tables(spark, data_dir).tables())
+    with scratch_scope():
+        backfill.backfill_warehouse(_unpack_export(spark, data_dir), store)
+    return backfill.backfilled_trips(store)
+
+
 def reload_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the three dimensions from the archived export and list their rows."""
     store = new_store(spark, "dimensions")

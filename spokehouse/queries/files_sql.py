@@ -2,8 +2,11 @@
 
 from spokehouse.queries.shared_sql import CLEANING, VALID_SECONDS, WHITE_SPACE
 from spokehouse.schema import COORDINATE_COLUMNS, TRIP_COLUMNS
-from spokehouse.sources.landing import MISSING_VALUE_WORDS
 
+# The words for a missing value, stated apart from the code that this checks.
+_MISSING_WORDS = tuple(
+    "|NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|NaN|-NaN|nan|-nan|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN".split("|")
+)
 _REQUIRED = str(list(TRIP_COLUMNS))
 _FIELD = '"(?:[^"]|"")*"|[^,"]*'
 
@@ -36,7 +39,7 @@ def _is_delivered_to(folder: str) -> str:
 def landing_folder(folder: str) -> str:
     """Defines headers, valid_files, delivered (times as text) and scanned (times parsed)."""
     named = ", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in TRIP_COLUMNS)
-    present = ", ".join(f"if({name} IN {MISSING_VALUE_WORDS}, NULL, {name}) AS {name}" for name in TRIP_COLUMNS)
+    present = ", ".join(f"if({name} IN {_MISSING_WORDS}, NULL, {name}) AS {name}" for name in TRIP_COLUMNS)
     coordinates = ", ".join(f"{_coordinate(name)} AS {name}" for name in COORDINATE_COLUMNS)
     return rf"""
 records AS (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from spokehouse.plans import incremental
 from spokehouse.queries.targets import LANDING_FOLDER, new_store
 from spokehouse.schema import END, RIDER, ROUTE_COLUMNS, START, TIME_COLUMNS
-from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.table_store import publish_tables
 from spokehouse.sources.tables import read_table, read_tables
 from spokehouse.streaming import ingest, measures, stations
 from spokehouse.streaming.runner import replay_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.graph import centrality, travel_times, zones
-from spokehouse.operators import availability, geography, rebalancing, routes, sketches
+from spokehouse.operators import availability, dock_replay, geography, rebalancing, routes, sketches
 from spokehouse.queries.targets import new_store
 from spokehouse.sources.tables import read_table, read_tables
 
@@ -28,6 +28,11 @@ def daily_dock_out_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.dock_out_exposure(read_table(spark, data_dir, "trips"))
 
 
+def replay_dock_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders would have met an empty or full station, given its counted docks and bikes."""
+    return dock_replay.replay_dock_outs(*read_tables(spark, data_dir, "trips", "dock_counts"))
+
+
 def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes of each type on the road at once on each day."""
     return availability.peak_bikes_in_use(*read_tables(spark, data_dir, "trips", "rideable"))

@@ -1,51 +1,59 @@
-"""Publishing stored tables to SQL users."""
+"""Showing stored tables to SQL users."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.filesystem import literal_path
 
-
-def publish_tables(
-    store: TableStore, tables: Mapping[str, DataFrame], database: str | None = None, partition_by: str | None = None
-) -> None:
-    """Replace the tables in one commit, in the given order, and enter them in a catalog database.
-
-    The catalog changes only after all rows are written, so a failed job leaves SQL users the last
-    complete tables.
-    """
-    with store.transaction() as change:
-        for name, rows in tables.items():
-            change.replace(name, rows, partition_by)
-    enter_in_catalog(store, {name: rows.schema for name, rows in tables.items()}, database, partition_by)
+_VIEW_COMMENT = "Kept current by Spokehouse"
 
 
 def enter_in_catalog(
-    store: TableStore, schemas: Mapping[str, StructType], database: str | None, partition_by: str | None = None
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: StructType,
+    folder: str,
+    parts: Sequence[str],
+    partition_by: str | None = None,
 ) -> None:
-    """Drop and recreate a database's tables over the stored ones, with the given types, if there is a database."""
-    if database is None:
+    """Recreate a catalog entry over parts of a folder: a typed table for one part, a view for more."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(folder)}")
+    table = f"{_identifier(database)}.{_identifier(name)}"
+    _drop_entry(spark, table)
+    if len(parts) > 1:
+        files = _identifier(f"{literal_path(folder)}/{{{','.join(parts)}}}")
+        columns = ", ".join(map(_identifier, schema.names))
+        spark.sql(f"CREATE VIEW {table} COMMENT {_text(_VIEW_COMMENT)} AS SELECT {columns} FROM parquet.{files}")
         return
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_text(store.folder)}")
-    for name, schema in schemas.items():
-        table = f"{_identifier(database)}.{_identifier(name)}"
-        _recreate_table(store.spark, table, schema, store.location(name), partition_by)
-
-
-def _recreate_table(spark: SparkSession, table: str, schema: StructType, folder: str, partition_by: str | None) -> None:
-    # Dropping a managed table would delete its files, and none of ours is managed.
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} belongs to someone else; choose another database")
     columns = ", ".join(f"{_identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_text(folder)}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} LOCATION {_text(f'{folder}/{parts[0]}')}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
+def files_in_use(spark: SparkSession, database: str, name: str) -> list[str]:
+    """The files that a catalog entry reads, if this session's catalog has it."""
+    table = f"{_identifier(database)}.{_identifier(name)}"
+    return spark.table(table).inputFiles() if spark.catalog.tableExists(table) else []
+
+
+def _drop_entry(spark: SparkSession, table: str) -> None:
+    if not spark.catalog.tableExists(table):
+        return
+    entry = spark.catalog.getTable(table)
+    # Dropping a managed table would delete its files, and none of ours is managed.
+    if entry.tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {table}")
+    elif entry.tableType == "VIEW" and entry.description == _VIEW_COMMENT:
+        spark.sql(f"DROP VIEW {table}")
+    else:
+        raise ValueError(f"{table} belongs to someone else; choose another database")
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

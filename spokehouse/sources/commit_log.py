@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from spokehouse.sources.filesystem import FileSystem
 
+_PARTS_PER_ENTRY = 64
+
 
 class CommitLog:
     """Numbered JSON entries under ``<folder>/_commits``, written by one job at a time."""
@@ -46,12 +48,29 @@ class CommitLog:
         number = self.last()[0] if after is None else after
         self._files.create_text(self._entry_path(number + 1), json.dumps(entry))
 
+    def extended(self, listing: dict, parts: list[str]) -> dict:
+        """Add to a list of parts. A long one goes to a file of its own, so that later entries needn't repeat it."""
+        longer = {"parts": listing.get("parts", []) + parts, "earlier": listing.get("earlier")}
+        if len(longer["parts"]) <= _PARTS_PER_ENTRY:
+            return longer
+        name = f"_commits/parts-{uuid4().hex}.json"
+        self._files.create_text(f"{self.folder}/{name}", json.dumps(longer))
+        return {"parts": [], "earlier": name}
+
+    def all_parts(self, listing: dict) -> list[str]:
+        parts = list(listing.get("parts", []))
+        while listing.get("earlier"):
+            listing = json.loads(self._files.read_text(f"{self.folder}/{listing['earlier']}"))
+            parts += listing["parts"]
+        return parts
+
 
 def new_version_name() -> str:
     """A folder name that sorts by time and that no other attempt uses."""
     return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
-def is_in_version_folder(file_path: str) -> bool:
-    """Whether a path, relative to a log's folder, lies in a folder that ``new_version_name`` named."""
-    return re.match(r"v\d{8}T\d{6}-[0-9a-f]{12}[^/]*/", file_path) is not None
+def version_path(path: str) -> str | None:
+    """A path from the last folder on that ``new_version_name`` named; None if it lies in none."""
+    found = re.fullmatch(r"(?:.*/)?(v\d{8}T\d{6}-[0-9a-f]{12}[^/]*/.*)", path)
+    return found and found[1]

@@ -1,28 +1,39 @@
-"""The star schema as CSV files: the hand-over format between cleaning and the warehouse load."""
+"""The star schema as CSV files: the hand-over format between cleaning and any loader.
 
+An export is plain files directly in its folder, which a loader finds by name alone. They are written out of
+sight and get their names only when all are complete. The export before is first moved to ``_history``,
+under names that no loader takes for CSV, and is kept there: nothing is overwritten or deleted.
+"""
+
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
-from spokehouse.functions.csv_fields import split_fields
+from spokehouse.functions.csv_fields import has_open_quote, split_fields
+from spokehouse.operators.lookups import Lookup
 from spokehouse.schema import DIMENSION_TABLES, WAREHOUSE_TABLES
-from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
+from spokehouse.sources.commit_log import CommitLog, new_version_name
 from spokehouse.sources.filesystem import FileSystem, ListedFile
+from spokehouse.sources.scratch import scratch_scope, stage
 from spokehouse.sources.text_lines import read_lines
 
 MAX_ROWS_PER_FILE = 1_000_000
 
-# File names of the tables. A dimension is ``<stem>.csv``; the fact is every ``<stem>*.csv``.
+# File names of the tables. A table is ``<stem>.csv``; a fact in parts is ``<stem>_part1.csv`` and so on.
 FILE_STEMS = {"members": "member_df", "rideable": "rideable_df", "stations": "stations_df", "trips": "cleaned_df"}
 
-_LOSSLESS_CSV = {
+_EXPORTED_NAME = rf"({'|'.join(FILE_STEMS.values())}|{FILE_STEMS['trips']}_part\d+)\.csv"
+_DRAFT_EXTENSION = "new"
+LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
     "compression": "none",
+    "extension": _DRAFT_EXTENSION,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -32,21 +43,22 @@ _LOSSLESS_CSV = {
 
 
 class CsvExport:
-    """A folder of exported files, whose names may share a prefix."""
+    """A folder of exported files, whose names may share a prefix and whose quoted fields may span lines."""
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", multiline: bool = False):
         self.spark = spark
         self.folder = folder
         self.prefix = prefix
+        self.multiline = multiline
         self._listing = FileSystem(spark).list_files(folder, recursive=True)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, prefix: str = "") -> "CsvExport":
-        """The last complete export that ``write_export`` put in a folder, else the folder's own files."""
+    def open(cls, spark: SparkSession, folder: str, prefix: str | None = None, multiline: bool = False) -> "CsvExport":
+        """A folder's export, by default under the prefix last written. One that stopped halfway is refused."""
         entry = CommitLog(spark, folder).current()
-        if "export" in entry:
-            return cls(spark, f"{folder}/{entry['export']}", entry["prefix"])
-        return cls(spark, folder, prefix)
+        if entry.get("replacing"):
+            raise RuntimeError(f"the export in {folder} stopped while its files were being named; run it again")
+        return cls(spark, folder, entry.get("prefix", "") if prefix is None else prefix, multiline)
 
     def files(self, table: str) -> list[ListedFile]:
         stem = self.prefix + FILE_STEMS[table]
@@ -59,86 +71,104 @@ class CsvExport:
 
 
 def write_export(
-    tables: Mapping[str, DataFrame], folder: str, prefix: str = "", max_rows_per_file: int = MAX_ROWS_PER_FILE
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    prefix: str = "",
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    order: Mapping[str, Sequence[Column | str]] | None = None,
+    keep_other_prefixes: bool = False,
 ) -> CsvExport:
     """Write the fact in parts of bounded length and each dimension as one file, all with headers.
 
-    Each export gets a subfolder of its own and becomes the current one when it is complete, so no
-    part of an earlier or stopped export can mix with it.
+    With an ``order`` per table, records are sorted within and across files and all parts but the last are
+    full, at the price of two shuffles. The files take the place of the folder's last export, whatever its
+    prefix was, or with ``keep_other_prefixes`` only of those under the same prefix. Other files are left alone.
     """
     if "/" in prefix or max_rows_per_file < 1:
         raise ValueError("the prefix must not name a folder, and a file must be allowed at least one row")
     spark = tables["trips"].sparkSession
-    log = CommitLog(spark, folder)
-    version = new_version_name()
-
-    def write_table(table: str) -> None:
-        rows = tables[table].select(*WAREHOUSE_TABLES[table].names)
-        path = f"{log.folder}/{version}/{prefix}{FILE_STEMS[table]}"
-        if table in DIMENSION_TABLES:
-            _write_one_file(rows, f"{path}.csv")
-        else:
-            rows.write.options(maxRecordsPerFile=max_rows_per_file, **_LOSSLESS_CSV).csv(path)
-
-    side_by_side(spark, [partial(write_table, table) for table in WAREHOUSE_TABLES])
-    log.commit({"export": version, "prefix": prefix})
-    return CsvExport(spark, f"{log.folder}/{version}", prefix)
-
-
-def _write_one_file(rows: DataFrame, path: str) -> None:
-    files = FileSystem(rows.sparkSession)
-    draft = files.temporary_folder(path.rpartition("/")[0], "draft")
-    rows.repartition(1).write.options(maxRecordsPerFile=0, **_LOSSLESS_CSV).csv(f"{draft.location}/rows")
-    (part,) = (file for file in files.list_files(f"{draft.location}/rows") if file.file_path.endswith(".csv"))
-    files.rename(part.location, path)
-    draft.remove()
-
-
-def stale_exports(spark: SparkSession, folder: str) -> list[str]:
-    """CSV files of replaced and stopped exports, for a retention job to remove."""
-    current = CommitLog(spark, folder).current().get("export")
-    return [
-        file.location
-        for file in FileSystem(spark).list_files(folder, recursive=True)
-        if is_in_version_folder(file.file_path)
-        and file.file_path.endswith(".csv")
-        and file.file_path.partition("/")[0] != current
-    ]
-
-
-def read_records(export: CsvExport, tables: Sequence[str] = tuple(WAREHOUSE_TABLES)) -> DataFrame:
-    """The data records of files that ``write_export`` wrote, as ``table_name`` and ``record_text``."""
+    files = FileSystem(spark)
+    draft = files.temporary_folder(folder, "_draft")
+
+    def write_table(table: str) -> dict[str, str]:
+        limit = 0 if table in DIMENSION_TABLES else max_rows_per_file
+        keys, columns = (order or {}).get(table), WAREHOUSE_TABLES[table].names
+        parts = _write_parts(tables[table], columns, keys, limit, f"{draft.location}/{table}")
+        endings = [f"_part{number}" for number in range(1, len(parts) + 1)] if len(parts) > 1 else [""]
+        return {f"{prefix}{FILE_STEMS[table]}{ending}.csv": part for ending, part in zip(endings, parts, strict=True)}
+
+    try:
+        with scratch_scope():
+            written = side_by_side(spark, [partial(write_table, table) for table in WAREHOUSE_TABLES])
+        drafts = {name: location for parts in written for name, location in parts.items()}
+        _publish(spark, drafts, folder, prefix, keep_other_prefixes)
+    finally:
+        draft.remove()
+    return CsvExport(spark, files.qualified(folder), prefix)
+
+
+def _write_parts(rows: DataFrame, columns: list[str], order: Sequence | None, limit: int, path: str) -> list[str]:
+    """Write files of up to ``limit`` records, or one if it is 0. Returns their locations in order."""
+    if not limit or (order and rows.isEmpty()):
+        single = rows.repartition(1)
+        writer = (single.sortWithinPartitions(*order) if order else single).select(columns).write
+    elif order:
+        numbered = _ranked(rows.orderBy(*order).select(columns)).withColumn("part", F.expr(f"rank div {limit}"))
+        writer = numbered.repartition("part").sortWithinPartitions("part", "rank").drop("rank").write.partitionBy("part")
+    else:
+        writer = rows.select(columns).write
+    writer.options(maxRecordsPerFile=limit, **LOSSLESS_CSV).csv(path)
+    written = FileSystem(rows.sparkSession).list_files(path, recursive=True)
+    in_order = sorted(written, key=lambda file: len(file.file_path.partition("/")[0]))
+    return [file.location for file in in_order if file.file_path.endswith(f".{_DRAFT_EXTENSION}")]
+
+
+def _ranked(sorted_rows: DataFrame) -> DataFrame:
+    """Add a ``rank`` from 0, each task counting on from the rows of the tasks before it."""
+    placed = stage(sorted_rows.withColumns({"task": F.spark_partition_id(), "key": F.monotonically_increasing_id()}))
+    tasks = placed.groupBy("task").agg(F.count("*").alias("rows"), F.max("key").alias("last_key"))
+    offset = F.sum("rows").over(Window.orderBy("task")) - 1 - F.col("last_key")
+    offsets = Lookup(stage(tasks.select("task", offset.alias("offset"))), ["task"])
+    return offsets.attach(placed).select(*sorted_rows.columns, (F.col("key") + F.col("offset")).alias("rank"))
+
+
+def _publish(spark: SparkSession, drafts: dict[str, str], folder: str, prefix: str, keep_other_prefixes: bool) -> None:
+    """Swap the drafts in. The log marks the swap as begun first, so that a rerun can finish a stopped one."""
+    files, log = FileSystem(spark), CommitLog(spark, folder)
+    number, entry = log.last()
+    earlier = [] if keep_other_prefixes else [entry.get("prefix", prefix), *entry.get("replacing", [])]
+    replacing = sorted({prefix, *earlier})
+    log.commit({"prefix": prefix, "replacing": replacing}, after=number)
+    is_exported = re.compile(f"({'|'.join(map(re.escape, replacing))}){_EXPORTED_NAME}").fullmatch
+    history = f"{log.folder}/_history/{new_version_name()}"
+    replaced = [file for file in files.list_files(folder) if is_exported(file.file_path)]
+    side_by_side(spark, [partial(files.rename, file.location, f"{history}/{file.file_path}.old") for file in replaced])
+    side_by_side(spark, [partial(files.rename, draft, f"{log.folder}/{name}") for name, draft in drafts.items()])
+    log.commit({"prefix": prefix}, after=number + 1)
+
+
+def _read_with_headers(export: CsvExport, tables: Sequence[str]) -> DataFrame:
+    """All records with their position, ``table_name`` and ``is_header``."""
     files = [file for table in tables for file in export.files(table)]
-    line = F.col("line")
-    lines = read_lines(export.spark, files).withColumn(
-        "quotes", F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    )
-    with_line_breaks = lines.where(F.col("quotes") % 2 == 1).select("file_path").distinct().collect()
-    records = lines.select("file_path", "line")
-    if with_line_breaks:
-        is_broken_up = F.col("file_path").isin([row.file_path for row in with_line_breaks])
-        records = records.where(~is_broken_up).union(_join_broken_records(lines.where(is_broken_up)))
-
+    broken_up = set()
+    if export.multiline:
+        open_lines = read_lines(export.spark, files, keep=has_open_quote(F.col("line")))
+        broken_up = {file_path for (file_path,) in open_lines.select("file_path").distinct().collect()}
+    records = read_lines(export.spark, [file for file in files if file.file_path not in broken_up])
+    if broken_up:
+        joined = read_lines(export.spark, [file for file in files if file.file_path in broken_up], multiline=True)
+        records = records.unionByName(joined, allowMissingColumns=True)
     table_name = F.coalesce(
         *(F.when(F.col("file_path").startswith(export.prefix + FILE_STEMS[table]), table) for table in tables)
     )
     # Every table has a numeric column, so no data record can spell a header.
     headers = [",".join(WAREHOUSE_TABLES[table].names) for table in tables]
-    return records.where(~line.isin(headers)).select(table_name.alias("table_name"), line.alias("record_text"))
+    return records.withColumns({"table_name": table_name, "is_header": F.col("line").isin(headers)})
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of records that have line feeds within quotes. Parts are bounded in length."""
-    earlier = (
-        Window.partitionBy("file_path").orderBy("split_start", "line_key").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        lines.withColumn("ends_record", (F.zeroifnull(F.sum("quotes").over(earlier)) + F.col("quotes")) % 2 == 0)
-        .withColumn("record_no", F.count_if("ends_record").over(earlier))
-        .groupBy("file_path", "record_no")
-        .agg(F.array_sort(F.collect_list(F.struct("split_start", "line_key", "line"))).alias("pieces"))
-        .select("file_path", F.array_join("pieces.line", "\n").alias("line"))
-    )
+def read_records(export: CsvExport, tables: Sequence[str] = tuple(WAREHOUSE_TABLES)) -> DataFrame:
+    """The data records of files that ``write_export`` wrote, as ``table_name`` and ``record_text``."""
+    return _read_with_headers(export, tables).where(~F.col("is_header")).selectExpr("table_name", "line AS record_text")
 
 
 def read_as_text(export: CsvExport, table: str) -> DataFrame:
@@ -149,3 +179,20 @@ def read_as_text(export: CsvExport, table: str) -> DataFrame:
         .select(split_fields(F.col("record_text")).alias("fields"))
         .select(*(F.get("fields", index).alias(name) for index, name in enumerate(names)))
     )
+
+
+def describe_files(export: CsvExport) -> DataFrame:
+    """Each file as it lies on disk: its header, its number of records, and the first field of the first and last."""
+    entry = F.get(split_fields(F.col("line")), 0).alias("entry")
+    record = F.when(~F.col("is_header"), F.struct("split_start", "line_key", entry))
+    part_no = F.regexp_extract("file_path", r"_part(\d+)\.csv\z", 1).try_cast("int")
+    return (
+        _read_with_headers(export, list(WAREHOUSE_TABLES))
+        .groupBy(F.col("file_path").alias("file_name"), "table_name", part_no.alias("part_no"))
+        .agg(
+            F.max(F.when(F.col("is_header"), F.col("line"))).alias("header_line"),
+            F.count_if(~F.col("is_header")).alias("data_rows"),
+            F.min(record).entry.alias("first_entry"),
+            F.max(record).entry.alias("last_entry"),
+        )
+    )

@@ -4,11 +4,12 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaGateway, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -20,11 +21,14 @@ class ListedFile:
     location: str
     size_bytes: int
     modified_ms: int
+    # The location as Spark spells it in ``_metadata.file_path``.
+    uri: str
 
     @property
-    def is_hidden(self) -> bool:
-        """Whether Spark's sources pass over the file because of its name."""
-        return self.file_path.rpartition("/")[2].startswith(("_", "."))
+    def needs_alias(self) -> bool:
+        """Whether Spark's sources pass over the file, or Hadoop cannot open it, because of its name."""
+        name = self.file_path.rpartition("/")[2]
+        return name.startswith(("_", ".")) or ":" in name
 
 
 def literal_path(path: str) -> str:
@@ -32,6 +36,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
+@cache
+def _getter(gateway: JavaGateway, method: str, interface: str = "UnaryOperator"):
+    """A Java function that calls a getter such as ``FileStatus.getLen``, so that one call can map a whole list."""
+    java, (owner, name) = gateway.jvm.java.lang, method.split(".")
+    reflected = java.Class.forName(f"org.apache.hadoop.fs.{owner}").getMethod(name, None)
+    handle = java.invoke.MethodHandles.publicLookup().unreflect(reflected)
+    return java.invoke.MethodHandleProxies.asInterfaceInstance(java.Class.forName(f"java.util.function.{interface}"), handle)
+
+
 class FileSystem:
     """The Hadoop file system calls that Spark's Python API lacks, under the session's credentials."""
 
@@ -70,26 +83,44 @@ class FileSystem:
         system, resolved = self._resolve(path)
         return system.makeQualified(resolved).toString()
 
-    def uri(self, location: str) -> str:
-        """A qualified path as Spark spells it in ``_metadata.file_path``."""
-        return self._path(location).toUri().toString()
-
     def list_files(self, folder: str, recursive: bool = False) -> list[ListedFile]:
-        """The files in a folder, sorted by path; none if the folder is absent."""
+        """The files in a folder, sorted by path; none if the folder is absent.
+
+        Each level of folders takes a fixed number of calls into the JVM, however many files it has.
+        """
         system, resolved = self._resolve(folder)
         if not system.isDirectory(resolved):
             return []
-
-        def walk(directory, prefix: str) -> Iterator[ListedFile]:
-            for status in system.listStatus(directory):
-                path = status.getPath()
-                if status.isFile():
-                    name = prefix + path.getName()
-                    yield ListedFile(name, path.toString(), status.getLen(), status.getModificationTime())
-                elif recursive:
-                    yield from walk(path, f"{prefix}{path.getName()}/")
-
-        return sorted(walk(resolved, ""))
+        iterators = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils")
+        found, depth = [], 1
+        while statuses := iterators.toList(iterators.arrayIterator(system.listStatus(resolved))):
+            files = self._files_among(statuses, depth)
+            found += files
+            if not recursive or len(files) == len(statuses):
+                break
+            statuses.removeIf(_getter(self._gateway, "FileStatus.isFile", "Predicate"))
+            folders = self._each(statuses, "FileStatus.getPath").toArray()
+            resolved, depth = self._gateway.new_array(self._path, len(folders)), depth + 1
+            getattr(self._jvm, "java.lang.System").arraycopy(folders, 0, resolved, 0, len(folders))
+        return sorted(found)
+
+    def _each(self, items, method: str):
+        values = items.clone()
+        values.replaceAll(_getter(self._gateway, method))
+        return values
+
+    def _files_among(self, statuses, depth: int) -> list[ListedFile]:
+        getters = ("isFile", "getPath", "getLen", "getModificationTime")
+        columns = [self._each(statuses, f"FileStatus.{name}") for name in getters]
+        join = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join
+        texts = (join(values, "\0") for values in (*columns, self._each(columns[1], "Path.toUri")))
+        # Spark leaves an empty authority out of a URI.
+        fields = (text.replace(":///", ":/").split("\0") for text in texts)
+        return [
+            ListedFile("/".join(location.split("/")[-depth:]), location, int(size), int(modified), uri)
+            for is_file, location, size, modified, uri in zip(*fields, strict=True)
+            if is_file == "true"
+        ]
 
     def make_folder(self, path: str) -> None:
         system, resolved = self._resolve(path)
@@ -97,7 +128,7 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        system, resolved = self._resolve(target)
+        system, resolved = self._without_checksums(target)
         if system.exists(resolved):
             raise FileExistsError(target)
         system.mkdirs(resolved.getParent())
@@ -111,14 +142,12 @@ class FileSystem:
         return system, resolved
 
     def can_concat(self, path: str) -> bool:
+        """Whether the file system offers to join files. HDFS does it without moving data."""
         system, resolved = self._without_checksums(path)
         return system.hasPathCapability(resolved, "fs.capability.paths.concat")
 
     def concat(self, pieces: Sequence[str], target: str) -> None:
-        """Turn files into one, under a free name. On HDFS this moves no data."""
-        if len(pieces) == 1:
-            self.rename(pieces[0], target)
-            return
+        """Turn files into one, under a free name."""
         # HDFS joins only files that share a folder.
         draft = f"{pieces[0]}-joined"
         sources = self._gateway.new_array(self._path, len(pieces))
@@ -130,10 +159,6 @@ class FileSystem:
         system.concat(joined, sources)
         self.rename(draft, target)
 
-    def copy(self, source: str, target: str) -> None:
-        file_util = self._jvm.org.apache.hadoop.fs.FileUtil
-        file_util.copy(*self._resolve(source), *self._resolve(target), False, self._conf)
-
     def read_text(self, path: str) -> str:
         system, resolved = self._resolve(path)
         stream = system.open(resolved)
@@ -145,7 +170,7 @@ class FileSystem:
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
-        system, resolved = self._resolve(draft)
+        system, resolved = self._without_checksums(draft)
         stream = system.create(resolved, False)
         try:
             stream.write(text.encode())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_fields import (
+    count_fields,
     split_fields,
     to_double,
     to_time,
@@ -18,7 +19,7 @@ from spokehouse.functions.measures import megabytes, sum_where
 from spokehouse.schema import COORDINATE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from spokehouse.sources.filesystem import FileSystem, ListedFile
 from spokehouse.sources.tables import metadata_table
-from spokehouse.sources.text_lines import POSITION_COLUMNS, join_file_facts, number_lines, read_lines
+from spokehouse.sources.text_lines import join_file_facts, number_lines, read_data_lines, read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +38,17 @@ IGNORED = "ignored"
 _BYTE_ORDER_MARK_BYTES = 3
 _CHECK_SCHEMA = (
     "file_path STRING, status STRING, size_bytes BIGINT, data_rows BIGINT, "
-    "missing_columns STRING, extra_columns INT, positions ARRAY<INT>"
+    "missing_columns STRING, extra_columns INT, positions ARRAY<INT>, sole_header STRING"
 )
 
 
 @dataclass(frozen=True)
 class FileCheck:
-    """The verdict on one file. ``positions`` tells where its header has each trip column."""
+    """The verdict on one file.
+
+    ``positions`` tells where its header has each trip column. ``sole_header`` is the header's text, unless
+    another line might be the same.
+    """
 
     file_path: str
     status: str
@@ -52,6 +57,7 @@ class FileCheck:
     missing_columns: str | None = None
     extra_columns: int | None = None
     positions: list[int] = field(default_factory=list)
+    sole_header: str | None = None
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[ListedFile]:
@@ -63,23 +69,30 @@ class Delivery:
     """A set of delivered files, checked against the header contract in one distributed scan.
 
     A file is valid if its first non-blank line names all trip columns exactly, in any order and among
-    any others. Other files are logged and skipped.
+    any others. Other files are logged and skipped. With ``multiline``, quoted fields may span lines.
     """
 
-    def __init__(self, spark: SparkSession, files: Sequence[ListedFile], checks: Sequence[FileCheck] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Sequence[ListedFile],
+        checks: Sequence[FileCheck] | None = None,
+        multiline: bool = False,
+    ):
         """Check the files, unless the ``checks`` of an earlier run are given."""
         self._spark = spark
         self._files = {file.file_path: file for file in files}
-        self.checks = list(checks) if checks is not None else _check_files(spark, files)
+        self._multiline = multiline
+        self.checks = list(checks) if checks is not None else _check_files(spark, files, multiline)
         self.valid = [check for check in self.checks if check.status == VALID]
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
-        return cls(spark, list_csv_files(spark, folder))
+    def in_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> "Delivery":
+        return cls(spark, list_csv_files(spark, folder), multiline=multiline)
 
     def report(self) -> DataFrame:
         """One row per file, with its status, size, data rows and what its header lacks."""
-        return metadata_table(self._spark, map(astuple, self.checks), _CHECK_SCHEMA).drop("positions")
+        return metadata_table(self._spark, map(astuple, self.checks), _CHECK_SCHEMA).drop("positions", "sole_header")
 
     def inventory(self) -> DataFrame:
         """Size and data rows of each valid file, and a ``TOTAL`` row that adds up the rounded sizes."""
@@ -100,31 +113,36 @@ class Delivery:
     def read_trips(self, parse_times: bool = True) -> DataFrame:
         """The trips of all valid files, whatever their column order, from a single scan.
 
-        ``row_no`` counts a file's data lines; ``row_seq`` orders all rows by file name, then line.
-        Station ids stay text, so ``5329.10`` keeps its zero. Unreadable coordinates are null, and so
-        are unreadable times unless ``parse_times`` is off, which leaves times as delivered.
+        ``row_seq`` orders them by ``file_name``, then line; it may differ from scan to scan, so stage the
+        result before using it twice. Station ids stay text, so ``5329.10`` keeps its zero. Unreadable
+        coordinates are null, and so are unreadable times unless ``parse_times`` is off.
         """
+        headers = {self._files[check.file_path]: check.sole_header for check in self.valid}
+        return self._parse(read_data_lines(self._spark, headers, _has_content(), self._multiline), parse_times)
+
+    def read_numbered_trips(self) -> DataFrame:
+        """The same trips with a ``row_no`` that counts each file's records, and their ``first_line`` if multiline."""
         files = [self._files[check.file_path] for check in self.valid]
+        lines = read_lines(self._spark, files, _has_content(), multiline=self._multiline)
+        if self._multiline:
+            lines = lines.selectExpr("file_path", "line", "line_key - 1 AS row_no", "first_line")
+        else:
+            lines = number_lines(lines).selectExpr("file_path", "line", "line_no - 1 AS row_no")
+        return self._parse(lines.where(F.col("row_no") > 0), parse_times=True)
+
+    def _parse(self, lines: DataFrame, parse_times: bool) -> DataFrame:
         layouts = [(check.file_path, check.positions) for check in self.valid]
-        lines = read_lines(self._spark, files, keep=_has_content())
-        fields = [F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(TRIP_COLUMNS)]
+        fields = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(TRIP_COLUMNS)]
         typed = {name: to_double(F.col(name)) for name in COORDINATE_COLUMNS}
         if parse_times:
             typed |= {name: to_time(F.col(name)) for name in TIME_COLUMNS}
-        trips = (
+        return (
             join_file_facts(lines, layouts, "file_path STRING, positions ARRAY<INT>", ["file_path"])
             .withColumn("line", _bare("line"))
             .withColumn("fields", split_fields(F.col("line"), MISSING_VALUE_WORDS))
-            .select(*POSITION_COLUMNS, *fields)
+            .selectExpr("file_path AS file_name", *lines.drop("file_path", "line").columns, *fields)
             .withColumns(typed)
         )
-        return (
-            number_lines(trips)
-            .where(F.col("line_no") > 1)
-            .select(
-                "row_seq", F.col("file_path").alias("file_name"), (F.col("line_no") - 1).alias("row_no"), *TRIP_COLUMNS
-            )
-        )
 
 
 def header_report(spark: SparkSession, root: str, landing: str) -> DataFrame:
@@ -147,8 +165,11 @@ def _bare(line: str) -> Column:
     return without_carriage_return(without_byte_order_mark(F.col(line)))
 
 
-def _check_files(spark: SparkSession, files: Sequence[ListedFile]) -> list[FileCheck]:
-    summaries = {row.file_path: row for row in _summarize_files(spark, files).collect()} if files else {}
+def _check_files(spark: SparkSession, files: Sequence[ListedFile], multiline: bool = False) -> list[FileCheck]:
+    if not files:
+        return []
+    lines = read_lines(spark, files, skip_read_errors=True, multiline=multiline)
+    summaries = {row.file_path: row for row in summarize_files(lines).collect()}
     checks = [_judge(file, summaries.get(file.file_path)) for file in files]
     for check in checks:
         if check.status != VALID:
@@ -156,29 +177,47 @@ def _check_files(spark: SparkSession, files: Sequence[ListedFile]) -> list[FileC
     return checks
 
 
-def _summarize_files(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
-    """One row per file that yields any line: how much of it was read, and what its header holds."""
-    required = F.lit(list(TRIP_COLUMNS))
-    header = F.col("header")
+def summarize_files(lines: DataFrame) -> DataFrame:
+    """One row per file that yields any line: how much of it was read, and what its header holds.
+
+    Splits are reduced to numbers by hashing. Only the rare lines that mention a trip column keep their text.
+    """
+    line, required, header = F.col("line"), F.lit(list(TRIP_COLUMNS)), F.col("header")
+    endings = sorted({name.rpartition("_")[2] for name in TRIP_COLUMNS})
+    mentions_column = line.rlike(f"_(?:{'|'.join(endings)})") & line.rlike("|".join(TRIP_COLUMNS))
+    content_key = F.when(_has_content(), F.col("line_key"))
+    groups = (
+        lines.withColumn("content_key", content_key)
+        .groupBy("file_path", "split_start", F.when(mentions_column, line).alias("mention"))
+        .agg(
+            F.min("content_key").alias("first_key"),
+            F.min_by(count_fields(without_byte_order_mark(line)), "content_key").alias("fields"),
+            F.count("content_key").alias("lines"),
+            F.sum(F.octet_length(line) + 1).alias("bytes_read"),
+            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+        )
+    )
+    first = F.when(F.col("lines") > 0, F.struct("split_start", "first_key", "fields", "mention"))
     return (
-        read_lines(spark, files, skip_read_errors=True)
-        .withColumn("has_content", _has_content())
-        .groupBy("file_path")
+        groups.groupBy("file_path")
         .agg(
-            F.min_by("line", F.when(F.col("has_content"), F.struct("split_start", "line_key"))).alias("first_line"),
-            (F.count_if("has_content") - 1).alias("data_rows"),
-            F.sum(F.octet_length("line") + 1).alias("bytes_read"),
-            F.bool_and(F.is_valid_utf8("line")).alias("is_utf8"),
+            F.min(first).alias("first"),
+            sum_where("lines", F.col("mention").isNotNull()).alias("mentions"),
+            (F.sum("lines") - 1).alias("data_rows"),
+            F.sum("bytes_read").alias("bytes_read"),
+            F.bool_and("is_utf8").alias("is_utf8"),
         )
-        .withColumn("header", F.transform(split_fields(_bare("first_line")), lambda name: F.nvl(name, F.lit(""))))
+        .withColumn("header", F.nvl(_bare("first.mention"), F.lit("")))
+        .withColumn("header", F.transform(split_fields(header), lambda name: F.nvl(name, F.lit(""))))
         .select(
             "file_path",
             "data_rows",
             "bytes_read",
             "is_utf8",
             F.array_join(F.array_sort(F.array_except(required, header)), ",").alias("missing_columns"),
-            F.array_size(F.filter(header, lambda name: ~F.array_contains(required, name))).alias("extra_columns"),
+            (F.col("first.fields") - F.size(F.filter(header, lambda name: name.isin(*TRIP_COLUMNS)))).alias("extra_columns"),
             F.transform(required, lambda name: F.array_position(header, name) - 1).alias("positions"),
+            F.when(F.col("mentions") == 1, F.col("first.mention")).alias("sole_header"),
         )
     )
 
@@ -198,4 +237,5 @@ def _judge(file: ListedFile, summary: Row | None) -> FileCheck:
         summary.missing_columns,
         summary.extra_columns,
         summary.positions,
+        summary.sole_header,
     )

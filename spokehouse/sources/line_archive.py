@@ -2,24 +2,32 @@
 
 import math
 import re
+import shutil
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import side_by_side
-from spokehouse.sources.filesystem import FileSystem
+from spokehouse.sources.filesystem import FileSystem, ListedFile
 from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.tables import metadata_table
 from spokehouse.sources.text_lines import join_file_facts
 
+_MOUNTED = "file:"
+
 
 def unpack_lines(archive: DataFrame, lines_per_piece: int = 250_000) -> str:
     """Restore ``(file_path, line_no, line_text)`` rows as files in a new scratch folder; return it.
 
     A null ``line_text`` adds no line, which is how a file of zero bytes is archived. A long file is
-    sorted and written in pieces by many tasks, and the file system joins the pieces. Where it can't,
-    as on object stores, each file has one writer. Only the files' names and extents are collected.
+    sorted and written in pieces by many tasks. HDFS joins the pieces itself, and on a mounted file system
+    tasks copy them into place. Object stores can do neither, so there each file has one writer. Only the
+    files' names and extents are collected.
     """
     spark = archive.sparkSession
     files = FileSystem(spark)
@@ -37,19 +45,44 @@ def unpack_lines(archive: DataFrame, lines_per_piece: int = 250_000) -> str:
     folder = f"{work}/files"
     files.make_folder(folder)
 
-    def assemble(file_no: int) -> None:
-        path = f"{folder}/{extents[file_no].file_path}"
-        if file_no in pieces:
-            files.concat(pieces[file_no], path)
+    def assemble(file_no: int) -> list[tuple[str, str, int]]:
+        """Create the file. Returns the pieces that are still to be copied into it, with their offsets."""
+        path, parts = f"{folder}/{extents[file_no].file_path}", pieces.get(file_no, [])
+        if len(parts) == 1:
+            files.rename(parts[0].location, path)
+        elif parts and not path.startswith(_MOUNTED):
+            files.concat([part.location for part in parts], path)
         else:
             files.create_text(path, "")
+            offsets = accumulate((part.size_bytes for part in parts), initial=0)
+            return [(part.location, path, offset) for part, offset in zip(parts, offsets, strict=False)]
+        return []
 
-    side_by_side(spark, [partial(assemble, file_no) for file_no in range(len(extents))])
+    assembled = side_by_side(spark, [partial(assemble, file_no) for file_no in range(len(extents))])
+    if copies := [copy for file_copies in assembled for copy in file_copies]:
+        _copy_in_tasks(spark, copies)
     return folder
 
 
-def _write_pieces(archive: DataFrame, extents: list[Row], max_lines: int | None, folder: str) -> dict[int, list[str]]:
-    """Write each file as ranges of its line numbers; returns their locations by the file's index, in order."""
+def _copy_in_tasks(spark: SparkSession, copies: list[tuple[str, str, int]]) -> None:
+    """Write each piece at its offset. A task that runs again writes the same bytes to the same place."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, file, offset in zip(*batch.to_pydict().values(), strict=True):
+                with open(piece.removeprefix(_MOUNTED), "rb") as source, open(file.removeprefix(_MOUNTED), "r+b") as target:
+                    target.seek(offset)
+                    shutil.copyfileobj(source, target)
+            yield batch
+
+    work = metadata_table(spark, copies, "piece STRING, file STRING, offset BIGINT").repartition(len(copies))
+    work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
+
+
+def _write_pieces(
+    archive: DataFrame, extents: list[Row], max_lines: int | None, folder: str
+) -> dict[int, list[ListedFile]]:
+    """Write each file as ranges of its line numbers; returns these pieces by the file's index, in order."""
     ranges = []
     for file_no, extent in enumerate(extents):
         piece_count = math.ceil(extent.lines / max_lines) if max_lines else 1
@@ -67,11 +100,11 @@ def _write_pieces(archive: DataFrame, extents: list[Row], max_lines: int | None,
         .text(folder)
     )
     written = [
-        (int(numbers[1]), int(numbers[2]), file.location)
+        (int(numbers[1]), int(numbers[2]), file)
         for file in FileSystem(archive.sparkSession).list_files(folder, recursive=True)
         if (numbers := re.match(r"file_no=(\d+)/piece_no=(\d+)/", file.file_path))
     ]
     pieces = defaultdict(list)
-    for file_no, _, location in sorted(written):
-        pieces[file_no].append(location)
+    for file_no, _, file in sorted(written):
+        pieces[file_no].append(file)
     return pieces

@@ -1,52 +1,37 @@
 """Parquet tables that are replaced, appended to and merged into without losing or doubling rows."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.commit_log import CommitLog, is_in_version_folder, new_version_name
+from spokehouse.concurrency import side_by_side
+from spokehouse.sources.catalog import enter_in_catalog, files_in_use
+from spokehouse.sources.commit_log import CommitLog, new_version_name, version_path
 from spokehouse.sources.filesystem import FileSystem, literal_path
-from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class TableStore:
-    """The named tables of one job. Its commit log lists the Parquet files that make up each.
+    """The named tables of one job. Its commit log lists the folders and files, or *parts*, that make up each."""
 
-    A merge rewrites a table of up to ``small_table_bytes`` wholly, which is quicker than searching it
-    and keeps it from crumbling into tiny files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, small_table_bytes: int = 16 * 1024 * 1024):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.small_table_bytes = small_table_bytes
         self._log = CommitLog(spark, folder)
         self.folder = self._log.folder
 
-    def _tables(self) -> dict:
-        return self._log.current().get("tables", {})
-
     def has(self, name: str) -> bool:
-        return name in self._tables()
+        return name in self._log.current().get("tables", {})
 
     def read(self, name: str, schema_if_absent: str | None = None) -> DataFrame:
         """The table as of now; later commits don't change the returned DataFrame."""
-        table = self._tables().get(name)
-        if table is not None:
-            return _read_parts(self, table["parts"], table["schema"])
-        if schema_if_absent is None:
-            raise LookupError(f"{self.folder} has no table {name}")
-        return empty_table(self.spark, schema_if_absent)
-
-    def location(self, name: str) -> str:
-        """The plain Parquet folder of a table that was last written whole."""
-        (part,) = self._tables()[name]["parts"]
-        return f"{self.folder}/{part}"
+        like = None if schema_if_absent is None else empty_table(self.spark, schema_if_absent)
+        return Transaction(self.spark, self._log).read(name, like)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed, which it may be though the stream offers it again."""
@@ -59,109 +44,141 @@ class TableStore:
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator["Transaction"]:
         """Change any number of tables. Readers see all changes once the block ends, none if it fails."""
-        number, entry = self._log.last()
-        transaction = Transaction(self, entry.setdefault("tables", {}))
+        transaction = Transaction(self.spark, self._log)
         yield transaction
-        if batch_id is not None:
-            entry["batch_id"] = batch_id
-        self._log.commit(entry, after=number)
+        transaction.commit(batch_id)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table wholly and return it as stored."""
-        with self.transaction() as change:
-            change.replace(name, rows)
+        publish_tables(self, {name: rows})
         return self.read(name)
 
     def stale_files(self) -> list[str]:
-        """Data files of replaced versions and stopped runs, for a retention job to remove."""
-        live = {part for table in self._tables().values() for part in table["parts"]}
+        """Data files that neither a table nor its catalog entry uses, for a retention job to remove."""
+        live = Transaction(self.spark, self._log).live_parts()
         return [
             file.location
             for file in FileSystem(self.spark).list_files(self.folder, recursive=True)
-            if is_in_version_folder(file.file_path)
+            if version_path(file.file_path) == file.file_path
             and file.file_path.endswith(".parquet")
-            and live.isdisjoint((file.file_path, file.file_path.partition("/")[0]))
+            and live.isdisjoint((file.file_path, file.file_path.partition("/")[0], file.file_path.rpartition("/")[0]))
         ]
 
 
+def publish_tables(
+    store: TableStore,
+    tables: Mapping[str, DataFrame],
+    database: str | None = None,
+    partition_by: str | None = None,
+    schemas: Mapping[str, StructType] | None = None,
+) -> None:
+    """Replace the tables in one commit, writing the last one last, and list them in a catalog database."""
+    with store.transaction() as change:
+        *earlier, last = (partial(change.replace, name, rows, partition_by) for name, rows in tables.items())
+        side_by_side(store.spark, earlier)
+        last()
+        for name, rows in tables.items():
+            change.list_in_catalog(name, database, schemas[name] if schemas else rows.schema, partition_by)
+
+
 class Transaction:
-    """Pending changes to a store's tables. Every write goes to a new folder."""
+    """Pending changes to a store's tables. Every write goes to a new folder.
 
-    def __init__(self, store: TableStore, tables: dict):
-        self._store = store
-        self._tables = tables
+    Where a method takes ``by``, rows are partitioned by that expression: a date or number with few values.
+    """
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: Sequence[str], partition_by: str | None = None) -> None:
-        part = f"{new_version_name()}-{name}"
-        rows.write.parquet(f"{self._store.folder}/{part}", partitionBy=partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
+    def __init__(self, spark: SparkSession, log: CommitLog):
+        self._spark, self._log, self._changed = spark, log, set()
+        self.commits_before, self._entry = log.last()
+        self._tables, self._catalog = self._entry.setdefault("tables", {}), self._entry.setdefault("catalog", {})
+
+    def read(self, name: str, like: DataFrame | None = None, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table, or some parts, as this transaction has left it. An absent one is empty, shaped ``like`` another."""
+        if name not in self._tables:
+            if like is None:
+                raise LookupError(f"{self._log.folder} has no table {name}")
+            return like.limit(0)
+        paths = [literal_path(f"{self._log.folder}/{part}") for part in (self._parts(name) if parts is None else parts)]
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema.toDDL())
+
+    def partitions(self, name: str, rows: DataFrame, by: Column) -> list[str]:
+        """The parts of a partitioned table in which such rows would lie."""
+        wanted = {f"partition={value}" for (value,) in rows.select(_partition(by)).distinct().collect()}
+        return [part for part in self._parts(name) if not wanted.isdisjoint(part.split("/"))]
+
+    def with_files(self, name: str, like: DataFrame) -> DataFrame:
+        """The table with the ``file`` that holds each row."""
+        file = F.col("_metadata.file_path") if self._parts(name) else F.lit("")
+        return self.read(name, like).withColumn("file", file)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make the rows the whole table. One partitioned by its last column can only be replaced again."""
-        self._write(name, rows, [], partition_by)
+        part = f"{new_version_name()}-{name}"
+        rows.write.parquet(f"{self._log.folder}/{part}", partitionBy=partition_by)
+        self._set(name, rows.schema, {"parts": [part]})
 
     def promote(self, source: str, name: str, columns: Sequence[str]) -> None:
         """Replace a table by some columns of another, sharing its files instead of copying them."""
-        table = self._tables[source]
-        fields = StructType.fromJson(table["schema"])
-        self._tables[name] = table | {"schema": StructType([fields[column] for column in columns]).jsonValue()}
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._write(name, rows, self._tables[name]["parts"] if name in self._tables else [])
-
-    def _read(self, name: str, like: DataFrame) -> DataFrame:
-        """The table as this transaction has left it; one that doesn't exist yet is empty, with given columns."""
-        table = self._tables.get(name)
-        return like.limit(0) if table is None else _read_parts(self._store, table["parts"], table["schema"])
-
-    def merge(self, name: str, changes: DataFrame, affected: Transform, combine: Transform) -> None:
-        """Rewrite only the files that hold affected rows; the rest of the table stays where it is.
-
-        ``affected`` filters the stored rows down to those that the changes touch. ``combine`` gets
-        all rows of the rewritten files and returns what takes their place, changes included.
-        """
-        stored = self._read(name, like=changes)
-        uris = stored.inputFiles()
-        if FileSystem(self._store.spark).are_within(uris, self._store.small_table_bytes):
-            self._write(name, combine(stored), [])
-            return
-        holders = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = {_part_name(uri) for (uri,) in holders.collect()}
-        rewritten = _read_parts(self._store, sorted(touched), stored.schema.jsonValue()) if touched else stored.limit(0)
-        self._write(name, combine(rewritten), sorted(set(map(_part_name, uris)) - touched))
-
-    def upsert(self, name: str, changes: DataFrame, keys: list[str], keep: Column | None = None) -> None:
-        """Let each change replace the stored rows with its key, or delete them if it fails ``keep``."""
-        kept = changes if keep is None else changes.where(keep)
-        self.merge(
-            name,
-            changes,
-            affected=lambda stored: stored.join(changes, keys, "semi"),
-            combine=lambda stored: kept.unionByName(stored.join(changes, keys, "anti")),
-        )
-
-    def reconcile(
-        self, name: str, changes: DataFrame, keys: list[str], when_matched: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Insert the changes with new keys; ``when_matched(stored, changes)`` makes the rows for the others.
-
-        The matches are found from the keys alone. They are usually few, and whole rows are then not shuffled.
-        """
-        matched = stage(self._read(name, like=changes).select(*keys).distinct().join(changes, keys, "semi"))
-
-        def combine(stored: DataFrame) -> DataFrame:
-            unmatched = stored.unionByName(changes, allowMissingColumns=True).join(matched, keys, "anti")
-            merged = when_matched(stored.join(matched, keys, "semi"), changes.join(matched, keys, "semi"))
-            return unmatched.unionByName(merged).select(changes.columns)
+        self._set(name, self.read(source).select(*columns).schema, {"parts": self._parts(source)})
 
-        self.merge(name, changes, affected=lambda stored: stored.join(matched, keys, "semi"), combine=combine)
+    def append(self, name: str, rows: DataFrame, by: Column | None = None) -> None:
+        self._set(name, rows.schema, self._log.extended(self._tables.get(name, {}), self._write(name, rows, by)))
 
+    def rewrite(self, name: str, like: DataFrame, parts: Sequence[str], combine: Transform, by: Column) -> None:
+        """Replace some parts or files by what ``combine`` makes of their rows. The rest stays where it is."""
+        written = self._write(name, combine(self.read(name, like, parts)), by)
+        kept = set(self._parts(name))
+        if broken_up := kept & {part.rpartition("/")[0] for part in parts}:
+            kept = kept - broken_up | set(map(version_path, self.read(name, like, sorted(broken_up)).inputFiles()))
+        self._set(name, like.schema, {"parts": sorted(kept - set(parts)) + written})
 
-def _part_name(file_uri: str) -> str:
-    """A data file's path within its store: the version folder and the file name."""
-    return "/".join(file_uri.split("/")[-2:])
-
-
-def _read_parts(store: TableStore, parts: Sequence[str], schema: dict) -> DataFrame:
-    paths = [literal_path(f"{store.folder}/{part}") for part in parts]
-    return store.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    def upsert(self, name: str, changes: DataFrame, keys: list[str], by: Column, keep: Column | None = None) -> None:
+        """Let each change replace the stored row with its key, or delete it if it fails ``keep``. Keys decide ``by``."""
+        kept = changes if keep is None else changes.where(keep)
+        touched = self.partitions(name, changes, by)
+        self.rewrite(name, changes, touched, lambda stored: kept.unionByName(stored.join(changes, keys, "anti")), by)
+
+    def list_in_catalog(self, name: str, database: str | None, schema: StructType, partition_by: str | None = None) -> None:
+        """Given a database, keep an entry there pointing at the table after this and every later commit."""
+        if database is not None:
+            self._catalog[name] = {"database": database, "schema": schema.jsonValue(), "partition_by": partition_by}
+
+    def commit(self, batch_id: int | None) -> None:
+        if self._changed:
+            self._log.commit(self._entry | ({} if batch_id is None else {"batch_id": batch_id}), self.commits_before)
+        for name, entry in self._catalog.items():
+            if name in self._changed:
+                schema, parts = StructType.fromJson(entry["schema"]), self._parts(name)
+                enter_in_catalog(self._spark, entry["database"], name, schema, self._log.folder, parts, entry["partition_by"])
+
+    def live_parts(self) -> set[str]:
+        # A job that stopped right after its commit has left the catalog on the version before.
+        listed = (uri for name, entry in self._catalog.items() for uri in files_in_use(self._spark, entry["database"], name))
+        return {part for name in self._tables for part in self._parts(name)} | set(map(version_path, listed))
+
+    def _parts(self, name: str) -> list[str]:
+        return self._log.all_parts(self._tables.get(name, {}))
+
+    def _set(self, name: str, schema: StructType, parts: dict) -> None:
+        self._tables[name] = parts | {"schema": schema.jsonValue()}
+        self._changed.add(name)
+
+    def _write(self, name: str, rows: DataFrame, by: Column | None) -> list[str]:
+        version = f"{new_version_name()}-{name}"
+        folder = f"{self._log.folder}/{version}"
+        if by is None:
+            rows.write.parquet(folder)
+            return [version]
+        rows.withColumn("partition", _partition(by)).hint("rebalance", "partition").write.parquet(folder, partitionBy="partition")
+        written = (file.file_path.rpartition("/")[0] for file in FileSystem(self._spark).list_files(folder, recursive=True))
+        return sorted({f"{version}/{partition}" for partition in written if partition})
+
+
+def _partition(by: Column) -> Column:
+    return F.coalesce(by.cast("string"), F.lit("none"))
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold some rows of ``Transaction.with_files``, as ``Transaction.rewrite`` takes them."""
+    return sorted(version_path(uri) for (uri,) in rows.select("file").distinct().collect())

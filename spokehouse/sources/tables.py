@@ -27,6 +27,7 @@ TABLE_SCHEMAS = {
         "choice_id BIGINT, view_types ARRAY<STRING>, member_casual STRING, rideable_type STRING, "
         "weekday_num INT, start_hour INT"
     ),
+    "dock_counts": "count_id BIGINT, station_id STRING, counted_at TIMESTAMP_NTZ, docks INT, bikes INT",
     "inbox_lines": _ARCHIVED_LINES,
     "export_fact_lines": _ARCHIVED_LINES,
     "export_dim_lines": _ARCHIVED_LINES,
@@ -42,6 +43,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def cast_like(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows with exactly the columns and types of a table that they are to join."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
     return spark.range(0).select(*columns).limit(0)

@@ -1,23 +1,28 @@
 """Lines of text files, read in parallel splits, with the order in which they were written."""
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import accumulate
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.sources.filesystem import FileSystem, ListedFile, literal_path
-from spokehouse.sources.scratch import scratch_folder, stage
+from spokehouse.operators.lookups import Lookup
+from spokehouse.sources.filesystem import ListedFile, literal_path
+from spokehouse.sources.quoted_records import join_quoted_lines
+from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import empty_table, metadata_table
 
-# Where a line was read: its file, the split's byte offset, and a counter that runs through the split.
-POSITION_COLUMNS = ("file_path", "split_start", "line_key")
-
 _MAX_BROADCAST_ROWS = 1_000_000
+# Spark numbers a task's rows below this.
+_TASK_ROWS = 2**33
+# The room that each byte of a file leaves in ``row_seq`` for rows that its task read before.
+_SEQUENCE_PER_BYTE = 4096
 
 
 def join_file_facts(lines: DataFrame, facts: Sequence[tuple], schema: str, keys: list[str]) -> DataFrame:
-    """Attach per-file or per-split facts to lines, without moving the lines if the facts are few."""
+    """Attach per-file facts to lines, without moving the lines if the facts are few."""
     table = metadata_table(lines.sparkSession, facts, schema)
     return lines.join(F.broadcast(table) if len(facts) <= _MAX_BROADCAST_ROWS else table, keys, "left")
 
@@ -27,59 +32,77 @@ def read_lines(
     files: Sequence[ListedFile],
     keep: Column | None = None,
     skip_read_errors: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
-    """One row per ``line`` that meets ``keep``, with its position. Only a line feed ends a line."""
+    """One row per ``line`` that meets ``keep``. Only a line feed ends a line.
+
+    A line's position is its ``file_path``, the byte offset ``split_start``, and a ``line_key`` that counts
+    up through the split. With ``multiline``, line breaks within double quotes end nothing, and
+    ``first_line`` tells where a row began.
+    """
     if not files:
-        return empty_table(spark, "file_path STRING, split_start BIGINT, line_key BIGINT, line STRING")
-    file_system = FileSystem(spark)
-    locations = {file.file_path: _visible_location(spark, file) for file in files}
-    names = [(file_system.uri(location), file_path) for file_path, location in locations.items()]
-    lines = (
-        spark.read.options(lineSep="\n", ignoreCorruptFiles=skip_read_errors, ignoreMissingFiles=skip_read_errors)
-        .text([literal_path(location) for location in locations.values()])
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-        )
-        .where(F.lit(True) if keep is None else keep)
-        .withColumn("line_key", F.monotonically_increasing_id())
-    )
+        return empty_table(spark, "file_path STRING, split_start BIGINT, line_key BIGINT, line STRING, first_line BIGINT")
+    options = {"lineSep": "\n", "ignoreCorruptFiles": skip_read_errors, "ignoreMissingFiles": skip_read_errors}
+    plain = {file.uri: file for file in files if not file.needs_alias}
+    aliased, mounts = _aliases([file for file in files if file.needs_alias])
+    scans = [spark.read.options(**options, **mounts).text(list(aliased))] if aliased else []
+    if plain:
+        scans.append(spark.read.options(**options).text([literal_path(file.location) for file in plain.values()]))
+    located = ("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line")
+    lines = reduce(lambda a, b: a.union(b), (scan.selectExpr(*located) for scan in scans))
+    keep = F.lit(True) if keep is None else keep
+    lines = (lines if multiline else lines.where(keep)).withColumn("line_key", F.monotonically_increasing_id())
+    names = [(uri, file.file_path) for uri, file in (plain | aliased).items()]
     unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
-    return (
-        join_file_facts(lines, names, "uri STRING, file_path STRING", ["uri"])
-        .withColumn("file_path", F.coalesce("file_path", unlisted))
-        .select(*POSITION_COLUMNS, "line")
+    lines = join_file_facts(lines, names, "uri STRING, file_path STRING", ["uri"]).select(
+        F.coalesce("file_path", unlisted).alias("file_path"), "split_start", "line_key", "line"
     )
+    return join_quoted_lines(lines, keep) if multiline else lines
 
 
-def _visible_location(spark: SparkSession, file: ListedFile) -> str:
-    """Where Spark can read the file: one with a hidden name is read from a copy."""
-    if not file.is_hidden:
-        return file.location
-    copy = f"{scratch_folder(spark, 'visible')}/copy"
-    FileSystem(spark).copy(file.location, copy)
-    return copy
+def _aliases(files: Sequence[ListedFile]) -> tuple[dict[str, ListedFile], dict[str, str]]:
+    """Harmless names for files, and the reader options that mount the files under them. No byte is copied."""
+    table = f"alias{uuid4().hex}"
+    mounts = {f"fs.viewfs.mounttable.{table}.link./{number}": file.uri for number, file in enumerate(files)}
+    # It is the name of the local checksum file that a colon spoils.
+    unchecked = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return {f"viewfs://{table}/{number}": file for number, file in enumerate(files)}, mounts | unchecked
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
-    """Turn positions into ``line_no`` within the file and ``row_seq`` over all files, both from 1.
+    """Turn positions into ``line_no`` within the file, from 1.
 
     No line is shuffled or sorted, however large its file: splits are counted, and each line adds its
     place in its split to the lines before that split. The rows are staged first, since two scans of
     the same files need not be split alike.
     """
-    rows = stage(rows)
-    splits = sorted(rows.groupBy("file_path", "split_start").agg(F.count("*"), F.min("line_key")).collect())
-    offsets, lines_in_file, lines_in_all = [], Counter(), 0
-    for file_path, split_start, lines, first_key in splits:
-        offsets.append((file_path, split_start, first_key, lines_in_file[file_path], lines_in_all))
-        lines_in_file[file_path] += lines
-        lines_in_all += lines
-    schema = "file_path STRING, split_start BIGINT, first_key BIGINT, before_in_file BIGINT, before_in_all BIGINT"
-    place = F.col("line_key") - F.col("first_key") + 1
+    rows, split = stage(rows), ["file_path", "split_start"]
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    splits = rows.groupBy(*split).agg(F.count("*").alias("lines"), F.max("line_key").alias("last_key"))
+    offsets = Lookup(stage(splits.select(*split, (through - F.col("last_key")).alias("offset"))), split)
+    numbered = offsets.attach(rows).withColumn("line_no", F.col("line_key") + F.col("offset"))
+    return numbered.drop("split_start", "line_key", "offset")
+
+
+def read_data_lines(
+    spark: SparkSession, headers: Mapping[ListedFile, str | None], keep: Column | None = None, multiline: bool = False
+) -> DataFrame:
+    """The ``file_path`` and ``line`` of all but each file's first line, in one scan.
+
+    ``row_seq`` orders them by file, then line, with gaps. ``headers`` gives the text of a file's first line
+    if no other line has it. Where it doesn't, the file's lines have to be numbered to find that one.
+    """
+    files = sorted(headers)
+    bases = accumulate((file.size_bytes * _SEQUENCE_PER_BYTE + _TASK_ROWS for file in files), initial=0)
+    facts = [(file.file_path, headers[file], base) for file, base in zip(files, bases, strict=False)]
+    place = F.col("split_start") * _SEQUENCE_PER_BYTE + F.col("line_key") % _TASK_ROWS
+    lines = read_lines(spark, [file for file in files if headers[file] is not None], keep, multiline=multiline)
+    lines = lines.select("file_path", "line", place.alias("place"))
+    if ambiguous := [file for file in files if headers[file] is None]:
+        numbered = number_lines(read_lines(spark, ambiguous, keep, multiline=multiline))
+        lines = lines.union(numbered.where(F.col("line_no") > 1).select("file_path", "line", "line_no"))
     return (
-        join_file_facts(rows, offsets, schema, ["file_path", "split_start"])
-        .withColumns({"line_no": F.col("before_in_file") + place, "row_seq": F.col("before_in_all") + place})
-        .drop("split_start", "line_key", "first_key", "before_in_file", "before_in_all")
+        join_file_facts(lines, facts, "file_path STRING, header STRING, base BIGINT", ["file_path"])
+        .where(~F.col("line").eqNullSafe(F.col("header")))
+        .select("file_path", "line", (F.col("base") + F.col("place")).alias("row_seq"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StructType, TimestampNTZType, VarcharType
 
@@ -15,7 +15,7 @@ from spokehouse.functions.csv_fields import (
     without_carriage_return,
 )
 from spokehouse.sources.filesystem import ListedFile
-from spokehouse.sources.text_lines import POSITION_COLUMNS, number_lines, read_lines
+from spokehouse.sources.text_lines import read_data_lines, read_lines
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -79,32 +79,52 @@ def _fault(reason: str, column_name: str | None) -> Column:
 
 
 def read_whole_files(
-    spark: SparkSession, files: Sequence[ListedFile], schema: StructType
+    spark: SparkSession, files: Sequence[ListedFile], schema: StructType, multiline: bool = False
 ) -> tuple[DataFrame, list[FileVerdict]]:
-    """The typed rows, with ``file_path``, of the files that have no bad line, and a verdict per file.
+    """The typed rows, with ``file_path`` and ``row_seq``, of the files without a bad line, and a verdict per file.
 
-    A file's first line is its header, whatever it holds.
+    A file's first line is its header, whatever it holds. The files are judged by one aggregate; the rows
+    then come straight from the accepted files, so whoever stores them writes them just once.
     """
-    converted = convert_lines(read_lines(spark, files), "line", schema)
-    rows = number_lines(converted.select(*POSITION_COLUMNS, *schema.names, "reason", "column_name"))
-    rows = rows.where(F.col("line_no") > 1)
-    found = {row.file_path: FileVerdict(*row) for row in _judge_files(rows).collect()}
-    verdicts = [found.get(file.file_path, FileVerdict(file.file_path)) for file in files]
-    rejected = [verdict.file_path for verdict in verdicts if verdict.status == REJECTED]
-    return rows.where(~F.col("file_path").isin(rejected)).select(*schema.names, "file_path"), verdicts
-
-
-def _judge_files(rows: DataFrame) -> DataFrame:
-    is_bad = F.col("reason").isNotNull()
+    judged = _judge_files(convert_lines(read_lines(spark, files, multiline=multiline), "line", schema)).collect()
+    found = {row.file_path: FileVerdict(*row[:-1]) for row in judged}
+    headers = {row.file_path: row.sole_header for row in judged if row.status == LOADED}
+    accepted = {file: headers[file.file_path] for file in files if file.file_path in headers}
+    types = ("string" if isinstance(field.dataType, VarcharType) else field.dataType.simpleString() for field in schema)
+    values = [f"try_cast(get(fields, {place}) AS {kind}) AS {schema.names[place]}" for place, kind in enumerate(types)]
+    rows = (
+        read_data_lines(spark, accepted, multiline=multiline)
+        .withColumn("line", without_carriage_return(F.col("line")))
+        .withColumn("fields", split_fields(F.col("line")))
+        .selectExpr(*values, "file_path", "row_seq")
+    )
+    return rows, [found.get(file.file_path, FileVerdict(file.file_path)) for file in files]
+
+
+def _judge_files(lines: DataFrame) -> DataFrame:
+    """Count each split's lines by fault. In a first split bad lines stay apart, as one of them may be the header."""
+    may_be_header = "reason IS NOT NULL AND split_start = 0"
+    groups = lines.groupBy(
+        "file_path",
+        "split_start",
+        "reason",
+        "column_name",
+        F.expr(f"if({may_be_header}, line_key, null) AS single"),
+        F.expr(f"if({may_be_header} AND line NOT RLIKE '[0-9]', line, null) AS text"),
+    ).agg(F.count("*").alias("lines"), F.min("line_key").alias("first_key"))
+    splits = Window.partitionBy("file_path").orderBy("split_start")
+    before = F.zeroifnull(F.sum("lines").over(splits.rangeBetween(Window.unboundedPreceding, -1)))
+    line_no = before + F.col("first_key") - F.min("first_key").over(splits.rangeBetween(0, 0)) + 1
+    is_bad = F.col("reason").isNotNull() & (F.col("line_no") > 1)
     return (
-        rows.groupBy("file_path", "reason", "column_name")
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+        groups.withColumn("line_no", line_no)
         .groupBy("file_path")
         .agg(
             F.when(F.bool_or(is_bad), REJECTED).otherwise(LOADED).alias("status"),
-            F.sum("lines").alias("data_lines"),
+            (F.sum("lines") - 1).alias("data_lines"),
             F.sum(F.when(is_bad, F.col("lines")).otherwise(0)).alias("bad_lines"),
             F.min(F.when(is_bad, F.struct("line_no", "reason", "column_name"))).alias("first_fault"),
+            F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("sole_header"),
         )
-        .select("file_path", "status", "data_lines", "bad_lines", "first_fault.*")
+        .select("file_path", "status", "data_lines", "bad_lines", "first_fault.*", "sole_header")
     )

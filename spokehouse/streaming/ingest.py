@@ -10,44 +10,38 @@ from spokehouse.operators.categories import encode_labels
 from spokehouse.operators.sides import drop_stationless_trips, is_stationless
 from spokehouse.operators.station_repair import StationIndex
 from spokehouse.schema import FACT_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
-from spokehouse.sources.filesystem import FileSystem, literal_path
+from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.landing import Delivery, list_csv_files
 from spokehouse.sources.line_archive import unpack_lines
 from spokehouse.sources.scratch import scratch_folder, scratch_scope
 from spokehouse.sources.table_store import TableStore, Transaction
-from spokehouse.sources.tables import TABLE_SCHEMAS, TRIP_FIELDS
-from spokehouse.streaming.runner import FILES_OF_ANY_AGE, start_into_store, with_trigger
+from spokehouse.sources.tables import TABLE_SCHEMAS, TRIP_FIELDS, metadata_table
+from spokehouse.streaming.runner import start_into_store, with_trigger
+
+_RIDE_BUCKETS = 8
 
 
 def watch_landing_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the trips of each valid CSV that arrives in a folder to the table ``raw_trips``, once.
 
-    The table ``files`` records the verdict on every CSV, rejected ones included. Files must arrive
-    whole. The stream reports only their names; each batch then reads them by their own headers.
+    The table ``files`` records the verdict on every CSV, rejected ones included, and is committed with
+    the trips. Files must arrive whole. Spark's file source never reports empty or hidden files, so a clock
+    drives the stream instead, and each batch takes the listed files that ``files`` doesn't have yet.
     """
     spark = store.spark
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .options(**FILES_OF_ANY_AGE)
-        .load(f"{literal_path(folder)}/*.csv")
-        .select("path")
-    )
 
-    def append_files(batch: DataFrame, transaction: Transaction) -> None:
-        announced = {path for (path,) in batch.collect()}
-        listing = list_csv_files(spark, folder)
-        # Spark never announces empty or hidden files, so unrecorded ones join the next batch.
-        silent = {file.file_path for file in listing if file.size_bytes == 0 or file.is_hidden}
-        if silent and store.has("files"):
-            recorded = store.read("files").where(F.col("file_path").isin(*silent)).select("file_path")
-            silent -= {file_path for (file_path,) in recorded.collect()}
-        delivery = Delivery(spark, [file for file in listing if file.location in announced or file.file_path in silent])
-        transaction.append("files", delivery.report())
+    def append_files(_: DataFrame, transaction: Transaction) -> None:
+        listing = {file.file_path: file for file in list_csv_files(spark, folder)}
+        names = metadata_table(spark, zip(listing), "file_path STRING")
+        unrecorded = names.join(transaction.read("files", like=names), "file_path", "anti")
+        delivery = Delivery(spark, sorted(listing[file_path] for (file_path,) in unrecorded.collect()))
+        if delivery.checks:
+            transaction.append("files", delivery.report().coalesce(1))
         if delivery.valid:
-            transaction.append("raw_trips", delivery.read_trips().drop("row_seq"))
+            transaction.append("raw_trips", delivery.read_numbered_trips())
 
-    return start_into_store(arrivals, store, append_files, output_mode="append", every=every)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return start_into_store(ticks, store, append_files, output_mode="append", every=every)
 
 
 def replay_archived_files(archive: DataFrame, landing: str, store: TableStore, waves: int = 3) -> None:
@@ -130,15 +124,23 @@ def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | No
     """Keep ``rides`` at one row per ride id: the one with the highest ``row_seq``, whenever it arrives.
 
     A ride may be resent at any time, so stream state would have to hold every ride for good. Instead
-    each batch is merged into the table, rewriting only the files in which it corrects a ride.
+    each batch's latest versions are appended to buckets by ride id, and ``read_distinct_rides`` folds
+    what is not folded yet. Whenever the number of batches has doubled, the next ones each fold a bucket
+    for good, so a batch costs what it delivers plus a constant share, not the whole table.
     """
+    bucket = F.pmod(F.xxhash64("ride_id"), F.lit(_RIDE_BUCKETS))
 
     def merge(changes: DataFrame, transaction: Transaction) -> None:
-        transaction.reconcile("rides", changes, ["ride_id"], lambda old, new: _latest_versions(old.unionByName(new)))
+        transaction.append("rides", changes, bucket)
+        batches = transaction.commits_before + 1
+        due = batches - 2 ** (batches.bit_length() - 1)
+        if batches > 1 and due < _RIDE_BUCKETS:
+            parts = transaction.partitions("rides", store.spark.range(1), F.lit(due))
+            transaction.rewrite("rides", changes, parts, _latest_versions, bucket)
 
     identified = raw_trips.where(F.col("ride_id").isNotNull()).withColumn("copies", F.lit(1))
     return start_into_store(identified, store, merge, summarize=_latest_versions, every=every)
 
 
 def read_distinct_rides(store: TableStore) -> DataFrame:
-    return store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT")
+    return _latest_versions(store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT"))

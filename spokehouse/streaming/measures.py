@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.measures import as_tallies, dashboard_measures
-from spokehouse.functions.times import hour_start
+from spokehouse.functions.times import hour_start, month_start
 from spokehouse.operators.rankings import RANKS_SHOWN, busiest_first, pool_by_name, start_id
 from spokehouse.operators.trip_model import with_rider_label
 from spokehouse.sources.table_store import TableStore, Transaction
@@ -27,7 +27,7 @@ def keep_hourly_measures(
     )
 
     def upsert(changed_hours: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("hourly_measures", changed_hours, ["hour_start"])
+        transaction.upsert("hourly_measures", changed_hours, ["hour_start"], by=month_start(F.col("hour_start")))
 
     return start_into_store(hours, store, upsert, every=every)
 

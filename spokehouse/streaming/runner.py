@@ -1,7 +1,6 @@
 """Starting streams, and replaying a stored table through one."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from spokehouse.sources.scratch import scratch_folder, scratch_scope, stage
 from spokehouse.sources.table_store import TableStore, Transaction
 
 # A file keeps its modification time when it is moved in, and Spark passes over week-old ones by default.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,8 +22,8 @@ def read_parquet_stream(
     spark: SparkSession, folder: str, schema: StructType | str, max_files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of Parquet files as they arrive anywhere below a folder."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch} | FILES_OF_ANY_AGE
-    return spark.readStream.schema(schema).options(**options).parquet(literal_path(folder))
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch} | _FILES_OF_ANY_AGE
+    return _stream_session(spark).readStream.schema(schema).options(**options).parquet(literal_path(folder))
 
 
 def with_trigger(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -55,20 +54,18 @@ def start_into_store(
                 with store.transaction(batch_id) as transaction:
                     apply(changes, transaction)
 
-    writer = with_trigger(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), store.folder, every)
-    with _one_state_partition_per_core(store.spark) if is_local(store.spark) else nullcontext():
-        return writer.start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+    return with_trigger(writer, store.folder, every).start()
 
 
-@contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Every state partition writes files in every batch; on one machine, Spark's 200 only add latency."""
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, so that settings for a stream never reach other jobs."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if is_local(spark):
+        # Every state partition writes files in every batch; on one machine, Spark's 200 only add latency.
+        cores = spark.sparkContext.defaultParallelism
+        own.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), cores))
+    return own
 
 
 def replay_table(table: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], waves: int = 3) -> None:

@@ -5,43 +5,59 @@ No row is too late for these jobs, so their results don't depend on batching or
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.functions.times import month_start, quarter_hour_start, week_start
 from spokehouse.operators.availability import join_spells, slot_spells
+from spokehouse.operators.lookups import broadcast_if_small
 from spokehouse.operators.sides import dock_events, event_counts, is_end, stack_sides, with_normalized_ids
 from spokehouse.operators.trip_model import station_names
-from spokehouse.sources.table_store import TableStore, Transaction
+from spokehouse.sources.scratch import stage
+from spokehouse.sources.table_store import TableStore, Transaction, files_of
 from spokehouse.streaming.runner import start_into_store
 
 
+def _quarters_around(first: int, last: int) -> Column:
+    """A row for each quarter of an hour from ``first`` to ``last``, counted from the row's own ``quarter``."""
+    return F.explode(F.array(*(F.col("quarter") + F.lit(timedelta(minutes=15 * step)) for step in range(first, last + 1))))
+
+
+def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")))
+
+
 def keep_dock_out_alerts(
     trips: DataFrame, store: TableStore, min_outflow: int = 2, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``alerts`` at the sliding hours in which a station loses at least ``min_outflow`` bikes.
 
-    An hour starts at every quarter. An alert is withdrawn when late arrivals cancel it.
+    An hour starts at every quarter. An alert is withdrawn when late arrivals cancel it. The stream has no
+    state: each batch's counts are added to the table ``quarters``, which like the alerts is partitioned by
+    week, and only the hours that they fall in are worked out anew.
     """
-    windows = (
-        dock_events(trips)
-        .groupBy("station_id", F.window("seen_at", "60 minutes", "15 minutes"))
-        .agg(*event_counts())
-        # Departures only grow, so an hour with too few of them has no alert to raise or withdraw.
-        .where(F.col("departures") >= min_outflow)
-        .select(
-            "station_id",
-            F.col("window.start").alias("window_start"),
-            "departures",
-            "arrivals",
-            (F.col("departures") - F.col("arrivals")).alias("net_outflow"),
-        )
-    )
+    hour = ["station_id", "window_start"]
+    week = week_start(F.col("quarter"))
 
-    def update(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.upsert("alerts", changed, ["station_id", "window_start"], keep=F.col("net_outflow") >= min_outflow)
+    def count_quarters(batch: DataFrame) -> DataFrame:
+        quarter = quarter_hour_start(F.col("seen_at")).alias("quarter")
+        return dock_events(batch).groupBy("station_id", quarter).agg(*event_counts())
 
-    return start_into_store(windows, store, update, every=every)
+    def in_hours(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("window_start", _quarters_around(-3, 0))
+
+    def update(counts: DataFrame, change: Transaction) -> None:
+        touched = change.partitions("quarters", counts, week)
+        change.rewrite("quarters", counts, touched, lambda old: _add_up(old.union(counts), "station_id", "quarter"), week)
+        nearby = change.partitions("quarters", counts.select(_quarters_around(-3, 3).alias("quarter")), week)
+        affected = in_hours(change.read("quarters", counts, nearby)).join(in_hours(counts), hour, "semi")
+        # Departures only grow, so an hour with too few of them has no alert to raise or withdraw.
+        hours = _add_up(affected, *hour).where(F.col("departures") >= min_outflow)
+        hours = stage(hours.withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
+        change.upsert("alerts", hours, hour, week_start(F.col("window_start")), F.col("net_outflow") >= min_outflow)
+
+    return start_into_store(trips, store, update, summarize=count_quarters, every=every)
 
 
 def read_dock_out_alerts(store: TableStore) -> DataFrame:
@@ -72,7 +88,7 @@ def keep_station_registry(
 
     def upsert(changed: DataFrame, transaction: Transaction) -> None:
         flagged = stored_names.attach(changed).withColumn("is_new", F.col("station_name").isNull())
-        transaction.upsert("registry", flagged.drop("station_name"), ["station_id"])
+        transaction.upsert("registry", flagged.drop("station_name"), ["station_id"], by=F.lit(0))
 
     return start_into_store(sighted, store, upsert, every=every)
 
@@ -96,21 +112,24 @@ def keep_busy_spells(
     """
 
     def merge(pieces: DataFrame, transaction: Transaction) -> None:
-        reach = pieces.groupBy(F.col("station_id").alias("reached_id")).agg(
+        # A reach per day keeps one late departure from drawing in all spells since.
+        reach = pieces.groupBy(F.col("station_id").alias("reached_id"), F.to_date("spell_start").alias("day")).agg(
             (F.min("spell_start") - F.lit(max_pause)).alias("reach_from"),
             (F.max("spell_end") + F.lit(max_pause)).alias("reach_until"),
         )
+        reach = broadcast_if_small(stage(reach))
         within_reach = (
             (F.col("station_id") == F.col("reached_id"))
             & (F.col("spell_end") >= F.col("reach_from"))
             & (F.col("spell_start") <= F.col("reach_until"))
         )
-        transaction.merge(
-            "spells",
-            pieces,
-            affected=lambda stored: stored.join(reach, within_reach, "semi"),
-            combine=lambda stored: join_spells(stored.unionByName(pieces), max_pause),
-        )
+
+        def combine(stored: DataFrame) -> DataFrame:
+            joined = join_spells(stored.join(reach, within_reach, "semi").unionByName(pieces), max_pause)
+            return joined.unionByName(stored.join(reach, within_reach, "anti"))
+
+        touched = files_of(transaction.with_files("spells", like=pieces).join(reach, within_reach, "semi"))
+        transaction.rewrite("spells", pieces, touched, combine, by=month_start(F.col("spell_start")))
 
     return start_into_store(trips, store, merge, summarize=lambda batch: slot_spells(batch, max_pause), every=every)
 

@@ -21,15 +21,16 @@ COLUMNS = {
     "members": ("member_casual", "member_type_id"),
     "rideable": ("rideable_type", "ride_type_id"),
     "slicer_choices": ("choice_id", "view_types", "member_casual", "rideable_type", "weekday_num", "start_hour"),
+    "dock_counts": ("count_id", "station_id", "counted_at", "docks", "bikes"),
     "inbox_lines": _LINE_COLUMNS,
     "export_fact_lines": _LINE_COLUMNS,
     "export_dim_lines": _LINE_COLUMNS,
 }
 _TYPES = {
-    **dict.fromkeys(("row_seq", "line_no", "choice_id"), pa.int64()),
+    **dict.fromkeys(("row_seq", "line_no", "choice_id", "count_id"), pa.int64()),
     **dict.fromkeys(("rideable_type_id", "member_type_id", "ride_type_id"), pa.int64()),
-    **dict.fromkeys(("weekday_num", "start_hour"), pa.int32()),
-    **dict.fromkeys(TIME_COLUMNS, pa.timestamp("us")),
+    **dict.fromkeys(("weekday_num", "start_hour", "docks", "bikes"), pa.int32()),
+    **dict.fromkeys((*TIME_COLUMNS, "counted_at"), pa.timestamp("us")),
     **dict.fromkeys(COORDINATE_COLUMNS, pa.float64()),
     **dict.fromkeys(("lat", "lng"), pa.decimal128(9, 4)),
     "view_types": pa.list_(pa.string()),
@@ -47,7 +48,7 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
-    """Write all nine tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     folder.mkdir(parents=True)
     for name in COLUMNS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
@@ -226,6 +227,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "stations_df.csv": ["h", "0813, Alder ,45.00005,-7.00005", "2,,,", "3,Cedar,0,99999.99994"],
         "other.csv": ["a", "b"],
     }
+    counts = [
+        (number, trip["start_station_id"], trip["started_at"], rng.choice([0, 1, 2, 3, None]), rng.randrange(-1, 3))
+        for number, trip in enumerate(rng.choices(trips[:150], k=200))
+    ]
     tables = {
         "raw_trips": raw_trips,
         "trips": trips,
@@ -236,6 +241,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "inbox_lines": archived(_inbox(rng, docks)),
         "export_fact_lines": archived(_fact_files()),
         "export_dim_lines": archived(dimension_files),
+        "dock_counts": counts,
     }
     for rows in tables.values():
         rng.shuffle(rows)

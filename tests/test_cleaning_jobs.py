@@ -1,4 +1,5 @@
 import logging
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,11 @@ from spokehouse.operators.delivery_quality import has_unique_ride_ids
 from spokehouse.operators.star_schema import clean_trips
 from spokehouse.plans import cleaning, end_to_end
 from spokehouse.queries.files import output_size_report
-from spokehouse.sources.csv_export import CsvExport, read_as_text, stale_exports
+from spokehouse.sources.commit_log import CommitLog
+from spokehouse.sources.csv_export import CsvExport, describe_files, read_as_text
+from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.landing import Delivery
+from spokehouse.sources.scratch import stage
 from spokehouse.sources.table_store import TableStore
 from tests import golden
 from tests.datasets import FACT_HEADER, archived, write_tables
@@ -19,7 +23,7 @@ from tests.support import assert_rows, write_files
 @pytest.fixture(scope="module")
 def golden_trips(spark, tmp_path_factory):
     folder = write_files(tmp_path_factory.mktemp("golden"), {"a.csv": golden.LINES})
-    return Delivery.in_folder(spark, folder).read_trips()
+    return stage(Delivery.in_folder(spark, folder).read_trips())
 
 
 def test_a_star_that_passes_its_check_is_published(spark, golden_trips, tmp_path, caplog):
@@ -31,7 +35,9 @@ def test_a_star_that_passes_its_check_is_published(spark, golden_trips, tmp_path
     assert_rows(spark.table("golden_star.trips").select(*golden.KEY_COLUMNS), golden.KEYS)
     assert (report.rows_in, report.rows_dropped, report.drop_pct) == (8, 1, 12.5)
     assert report.unknown_station_pct == pytest.approx(100 * 2 / 14)
-    assert "Alder" in caplog.text
+    assert "2 stations share a name" in caplog.text
+    shared = TableStore(spark, str(tmp_path)).read(cleaning.SHARED_NAMES_TABLE)
+    assert_rows(shared.select("station_id", "station_name"), [("A1", "Alder"), ("A9", "Alder")])
 
 
 def test_a_repeated_ride_id_is_staged_but_not_published(spark, golden_trips, tmp_path):
@@ -51,8 +57,8 @@ def test_coordinates_can_be_the_last_resort(golden_trips):
     assert_rows(trips, [("r07", 1, 1, "C3", "A1") if keys[0] == "r07" else keys for keys in golden.KEYS])
 
 
-def test_a_rerun_replaces_the_export_and_a_refused_run_leaves_it(spark, tmp_path):
-    output = str(tmp_path / "out")
+def test_a_rerun_replaces_the_export_and_a_refused_run_leaves_it(spark, tmp_path, monkeypatch):
+    output = write_files(tmp_path / "out", {"theirs.csv": ["foreign"]})
 
     def clean(lines: list[str], **options) -> cleaning.FolderRun:
         return cleaning.clean_folder(spark, write_files(tmp_path / "in", {"a.csv": lines}), output, **options)
@@ -63,11 +69,45 @@ def test_a_rerun_replaces_the_export_and_a_refused_run_leaves_it(spark, tmp_path
     assert {part[0] for part in parts} == {FACT_HEADER}
     assert [file.file_path for file in first.export.files("members")] == ["jan_member_df.csv"]
 
+    rename = FileSystem.rename
+
+    def stop_halfway(files, source, target):
+        if target.endswith("feb_cleaned_df_part2.csv"):
+            raise InterruptedError
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "rename", stop_halfway)
+        clean(golden.LINES, prefix="feb_", max_rows_per_file=2)
+    with pytest.raises(RuntimeError, match="stopped"):
+        CsvExport.open(spark, output)
+
     clean(golden.LINES[:2])
     assert clean(golden.LINES + golden.LINES[1:2]).report.status == cleaning.REPEATED_RIDE_IDS
     assert clean(["no,header"]).report.status == cleaning.NO_VALID_FILES
     assert_rows(read_as_text(CsvExport.open(spark, output), "trips").select("ride_id"), [("r01",)])
-    assert len(stale_exports(spark, output)) == len(parts) + 3
+    walked = {file.name for file in Path(output).rglob("*.csv")}
+    assert walked == {"cleaned_df.csv", "member_df.csv", "rideable_df.csv", "stations_df.csv", "theirs.csv"}
+    assert len(list(Path(output, "_history").rglob("jan_*.old"))) == len(parts) + 3
+
+
+def test_loader_files_are_full_ordered_and_named_after_the_first_input(spark, tmp_path):
+    lines = [golden.LINES[0], *(f"{copy}{line}" for copy in "zyx" for line in golden.LINES[1:])]
+    landing = write_files(tmp_path / "in", {"may_1.csv": lines[:1], "may_2.csv": lines, "a.csv": ["no,header"]})
+    output = write_files(tmp_path / "out", {"may_cleaned_df_part12.csv": ["left over"], "april_cleaned_df.csv": ["kept"]})
+    export = cleaning.publish_loader_files(spark, landing, output, max_rows_per_file=2).export
+    rides = [f"{copy}{keys[0]}" for copy in "zyx" for keys in golden.KEYS]
+    parts = [
+        (f"may_cleaned_df_part{number}.csv", "trips", number, FACT_HEADER, len(part), part[0], part[-1])
+        for number, part in enumerate(batched(rides, 2), 1)
+    ]
+    dimensions = [
+        ("may_member_df.csv", "members", None, "member_casual,member_type_id", 2, "member", "casual"),
+        ("may_rideable_df.csv", "rideable", None, "rideable_type,ride_type_id", 3, "electric_bike", "cargo_bike"),
+        ("may_stations_df.csv", "stations", None, "station_id,station_name,lat,lng", 5, "A1", "D4"),
+    ]
+    assert_rows(describe_files(export), parts + dimensions)
+    assert Path(output, "april_cleaned_df.csv").read_text() == "kept\n"
 
 
 def test_the_size_report_adds_up_the_files_on_disk(spark, tmp_path):
@@ -97,6 +137,7 @@ def test_the_whole_run_resumes_after_a_stop_and_starts_over_for_new_files(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "reload_warehouse", stop)
         end_to_end.folder_to_dashboard(spark, landing, target)
+    assert CommitLog(spark, f"{target}/progress").current()["failed"] == "load"
     resumed = end_to_end.folder_to_dashboard(spark, landing, target)
     assert resumed.stages_run == ["load", "report"]
     assert_rows(resumed.report, golden.STATION_MEASURES)

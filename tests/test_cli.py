@@ -1,4 +1,7 @@
+import re
+
 from spokehouse.cli import main
+from spokehouse.sources.table_store import TableStore
 from tests import golden
 from tests.support import assert_rows, write_files
 
@@ -24,3 +27,20 @@ def test_refused_input_gives_exit_status_one(spark, sample_data, tmp_path):
 def test_a_named_query_can_be_stored(spark, sample_data, tmp_path):
     assert main(["query", "headline_measures", sample_data, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).first().total_rides > 0
+
+
+def test_a_long_validation_shows_its_total_and_can_be_saved_whole(spark, tmp_path, capsys):
+    landing = write_files(tmp_path / "landing", {f"{number}.csv": golden.LINES for number in range(60)})
+    assert main(["validate", landing, "--output", str(tmp_path / "report")]) == 0
+    assert re.search(r"TOTAL *\|60 .*\|480 ", capsys.readouterr().out)
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 60
+
+
+def test_a_name_that_spans_lines_reaches_the_warehouse_under_a_derived_prefix(spark, tmp_path):
+    lines = [line.replace("Dogwood", '"Dog\r\nwood"') for line in golden.LINES]
+    landing, export = write_files(tmp_path / "landing", {"2024_1.csv": lines}), tmp_path / "export"
+    assert main(["clean", landing, str(export), "--multiline"]) == 0
+    assert (export / "2024_cleaned_df.csv").exists()
+    assert main(["load", str(export), str(tmp_path / "warehouse"), "--multiline"]) == 0
+    stations = TableStore(spark, str(tmp_path / "warehouse")).read("stations")
+    assert_rows(stations.where("station_id = 'D4'").select("station_name"), [("Dog\r\nwood",)])

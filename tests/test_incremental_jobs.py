@@ -1,20 +1,22 @@
 """Merges and streams must end the same after repeats and stops. What they end with is checked against SQL."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokehouse.plans import incremental
+from spokehouse.plans import incremental, loading
+from spokehouse.plans.dashboards import read_warehouse
 from spokehouse.queries.targets import warehouse_tables
-from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.commit_log import CommitLog
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.csv_export import CsvExport, write_export
+from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
 from spokehouse.streaming.runner import read_parquet_stream
-from tests.datasets import TRIP_HEADER, arrow_table
+from tests.datasets import FACT_HEADER, TRIP_HEADER, arrow_table
 from tests.support import assert_rows, table, write_files
 
 NOON = datetime(2024, 5, 1, 12)
@@ -22,8 +24,7 @@ NOON = datetime(2024, 5, 1, 12)
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """A store that treats every table as large, and so merges file by file."""
-    return TableStore(spark, str(tmp_path / "store"), small_table_bytes=0)
+    return TableStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
@@ -52,10 +53,10 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_data, store):
     raw_trips = read_table(spark, awkward_data, "raw_trips")
     names = ("members", "rideable", "stations", "trips", "daily_measures", "merged_files")
     incremental.merge_delivery(raw_trips, store)
-    merged_once = {name: store.read(name).drop("change_type").collect() for name in names}
+    merged_once = {name: store.read(name).collect() for name in names}
     incremental.merge_delivery(raw_trips, store)
     for name, rows in merged_once.items():
-        assert_rows(store.read(name).drop("change_type"), rows)
+        assert_rows(store.read(name), rows)
 
 
 def test_an_upsert_leaves_files_without_corrections_alone(spark, store):
@@ -71,6 +72,44 @@ def test_an_upsert_leaves_files_without_corrections_alone(spark, store):
     assert len(files_before & set(merged.inputFiles())) == 1
 
 
+def test_a_warehouse_survives_load_merges_sql_export_and_reload(spark, store, tmp_path):
+    files = {
+        "member_df.csv": ["label,id", "member,0"],
+        "rideable_df.csv": ["label,id"],
+        "stations_df.csv": ["id,name,lat,lng", "A,Alder,43.551,7"],
+        "cleaned_df.csv": [FACT_HEADER, "r1,,0,,,A,A", "r2,,0,,,A,A"],
+    }
+    loading.reload_warehouse(CsvExport.open(spark, write_files(tmp_path / "in", files)), store, database="merged")
+    types = {name: rows.dtypes for name, rows in read_warehouse(store).tables().items()}
+
+    def delivery(**months: int):
+        ride = {"start_station_id": "B", "start_station_name": "Birch", "start_lat": 43.5, "end_station_id": "A"}
+        ride |= {"source_file": "".join(months), "member_casual": "casual"}
+        dated = [{"ride_id": name, "row_seq": month, "started_at": datetime(2024, month, 1)} for name, month in months.items()]
+        return table(spark, "raw_trips", [ride | fields for fields in dated])
+
+    incremental.merge_delivery(delivery(r2=2, r3=3, r4=4), store)
+    untouched = {file for file in store.read("trips").inputFiles() if "2024-03" not in file}
+    merged = incremental.upsert_trip_facts(delivery(r3=3, r5=5), store.read("members"), store.read("rideable"), store)
+    marks = [("r1", "kept"), ("r2", "kept"), ("r3", "updated"), ("r4", "kept"), ("r5", "inserted")]
+    assert_rows(merged.select("ride_id", "change_type"), marks)
+    assert len(untouched) == 3 and untouched < set(store.read("trips").inputFiles())
+    assert {name: rows.dtypes for name, rows in read_warehouse(store).tables().items()} == types
+
+    by_label = "SELECT member_casual, count(*) FROM merged.trips JOIN merged.members USING (member_type_id) GROUP BY 1"
+    assert_rows(spark.sql(by_label), [("member", 1), ("casual", 4)])
+    in_use = {Path(file).parts[-2:] for name in types for file in spark.table(f"merged.{name}").inputFiles()}
+    stale = {Path(file).parts[-2:] for file in store.stale_files()}
+    assert stale and in_use and stale.isdisjoint(in_use)
+
+    before = store.read("trips").collect()
+    export = write_export(read_warehouse(store).tables(), str(tmp_path / "out"))
+    records = (tmp_path / "out/stations_df.csv").read_text().splitlines()[1:]
+    assert sorted(records) == ["A,Alder,43.5510,7.0000", "B,Birch,43.5000,"]
+    loading.reload_warehouse(export, store, database="merged")
+    assert_rows(spark.table("merged.trips"), before)
+
+
 @pytest.mark.parametrize("is_committed", [False, True])
 def test_a_batch_that_stops_around_its_commit_counts_once(store, deliver, monkeypatch, is_committed):
     commit = CommitLog.commit
@@ -92,8 +131,10 @@ def test_a_late_arrival_withdraws_alerts(store, deliver):
     stations.keep_dock_out_alerts(deliver("trips", [departure(0), departure(20)]), store).awaitTermination()
     assert_rows(stations.read_dock_out_alerts(store), [("A", at(start), 2, 0, 2) for start in (-30, -15, 0)])
     arrival = {"start_station_id": "-1", "end_station_id": "A", "ended_at": at(30)}
-    stations.keep_dock_out_alerts(deliver("trips", [arrival]), store).awaitTermination()
+    job = stations.keep_dock_out_alerts(deliver("trips", [arrival]), store)
+    job.awaitTermination()
     assert_rows(stations.read_dock_out_alerts(store), [("A", at(-30), 2, 0, 2)])
+    assert job.lastProgress["stateOperators"] == []
 
 
 def test_a_late_departure_joins_spells_of_different_batches(store, deliver):
@@ -107,10 +148,14 @@ def test_a_late_departure_joins_spells_of_different_batches(store, deliver):
 def test_a_watched_folder_records_every_csv_once(store, tmp_path):
     waves = (
         {"a.csv": [TRIP_HEADER, "r1"], "bad.csv": ["a,b"], "zero.csv": [], "notes.txt": ["x"]},
-        {"b.csv": [TRIP_HEADER, "r2"], "_c.csv": [TRIP_HEADER, "r3"], "sub/d.csv": [TRIP_HEADER, "r4"]},
+        {"b.csv": [TRIP_HEADER, "r2"], "sub/d.csv": [TRIP_HEADER, "r4"]},
+        {"_c.csv": [TRIP_HEADER, "r3"]},
+        {".e.csv": [TRIP_HEADER, "r5"]},
+        {"last.csv": []},
+        {},
     )
     for files in waves:
         ingest.watch_landing_folder(write_files(tmp_path / "landing", files), store).awaitTermination()
-    assert_rows(store.read("raw_trips").select("ride_id"), [("r1",), ("r2",), ("r3",)])
+    assert_rows(store.read("raw_trips").select("ride_id"), [("r1",), ("r2",), ("r3",), ("r5",)])
     rejected = store.read("files").where("status <> 'valid'").select("file_path", "status")
-    assert_rows(rejected, [("bad.csv", "missing_columns"), ("zero.csv", "empty")])
+    assert_rows(rejected, [("bad.csv", "missing_columns"), ("zero.csv", "empty"), ("last.csv", "empty")])

@@ -1,20 +1,80 @@
+import csv
+import random
 from pathlib import Path
 
 import pytest
 
-from spokehouse.sources.landing import UNREADABLE, VALID, Delivery, list_csv_files
+from spokehouse.sources.landing import UNREADABLE, VALID, Delivery, list_csv_files, summarize_files
 from spokehouse.sources.line_archive import unpack_lines
+from spokehouse.sources.text_lines import read_lines
 from tests.datasets import TRIP_HEADER, archived
 from tests.support import settings, table, write_files
 
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 1}
+
 
 def test_rows_keep_file_and_line_order_across_many_splits(spark, tmp_path):
-    names = ("B.csv", "b.csv")
-    files = {name: [*[""] * 700, TRIP_HEADER, *(f"{name}{row}" for row in range(1, 801))] for name in names}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 1}):
-        trips = Delivery.in_folder(spark, write_files(tmp_path, files)).read_trips()
-    rows = trips.orderBy("row_seq").select("file_name", "row_no", "ride_id").collect()
-    assert rows == [(name, row, f"{name}{row}") for name in names for row in range(1, 801)]
+    rides = {name: [f"{name}{row}" for row in range(1, 801)] for name in ("B.csv", "a.csv", "b.csv")}
+    files = {name: [*[""] * 700, TRIP_HEADER, *lines] for name, lines in rides.items()}
+    # A header that comes again is data.
+    files["a.csv"][750], rides["a.csv"][49] = TRIP_HEADER, "ride_id"
+    with settings(spark, TINY_SPLITS):
+        delivery = Delivery.in_folder(spark, write_files(tmp_path, files))
+        numbered = delivery.read_numbered_trips().select("file_name", "row_no", "ride_id").collect()
+        ordered = delivery.read_trips().select("row_seq", "ride_id").collect()
+    assert sorted(numbered) == [(name, row, ride) for name in rides for row, ride in enumerate(rides[name], 1)]
+    assert [ride for _, ride in sorted(ordered)] == [ride for name in rides for ride in rides[name]]
+
+
+def test_quoted_fields_span_lines_and_splits(spark, tmp_path):
+    rng = random.Random(4)
+    names = ["".join(rng.choices(["x", "\n", "\r\n", '"', ",", " "], k=rng.choice([1, 3, 9]))) for _ in range(200)]
+    names[70] = "over several splits\n\n" * 90
+    expected, line = [], 2
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        file.write(f"{TRIP_HEADER}\n")
+        for number, name in enumerate(names, 1):
+            csv.writer(file).writerow([number, "", "", "", name])
+            file.write("\n" * (number % 2))
+            expected.append((number, line, str(number), name))
+            line += name.count("\n") + 1 + number % 2
+    with settings(spark, TINY_SPLITS):
+        delivery = Delivery.in_folder(spark, str(tmp_path), multiline=True)
+        found = delivery.read_numbered_trips().select("row_no", "first_line", "ride_id", "start_station_name").collect()
+    assert sorted(found) == expected and delivery.valid[0].data_rows == 200
+
+
+def test_hidden_names_and_colons_are_read_where_they_lie(spark):
+    names = ["_a.csv", ".b [1] 100%.csv", "2024-09-01T10:00.csv"]
+    folder = unpack_lines(table(spark, "inbox_lines", archived({name: [TRIP_HEADER, name] for name in names} | {"0:0.csv": []})))
+    delivery = Delivery.in_folder(spark, folder)
+    assert sorted(delivery.read_trips().select("file_name", "ride_id").collect()) == sorted(zip(names, names, strict=True))
+    assert len(delivery.checks) == 4
+
+
+def test_headers_are_found_without_sorting_lines(spark, tmp_path, capsys):
+    files = list_csv_files(spark, write_files(tmp_path, {"a.csv": [TRIP_HEADER, "r1"]}))
+    summarize_files(read_lines(spark, files)).explain()
+    _, found, before_first_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning")
+    assert found and "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_thousands_of_files_are_listed_in_a_few_calls_and_all_checked(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"{number}.csv": [TRIP_HEADER, "r1"] for number in range(2000)})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def count_call(command, *args, **kwargs):
+        # Other commands only free objects, whenever Python collects garbage.
+        calls.append(command.startswith("c"))
+        return send(command, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", count_call)
+        files = list_csv_files(spark, folder)
+    assert 0 < sum(calls) < 200
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 8}):
+        assert sum(check.data_rows for check in Delivery(spark, files).valid) == 2000
 
 
 def test_unreadable_files_are_skipped(spark, tmp_path):

@@ -2,14 +2,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from spokehouse.plans import loading
+from spokehouse.plans import backfill, loading
 from spokehouse.queries.targets import warehouse_tables
 from spokehouse.sources.csv_export import CsvExport, write_export
 from spokehouse.sources.jdbc import copy_to_database
-from spokehouse.sources.table_store import TableStore, Transaction
+from spokehouse.sources.table_store import TableStore, Transaction, publish_tables
 from spokehouse.sources.typed_records import REJECTED, FileVerdict
 from tests.datasets import FACT_HEADER
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, table, write_files
 
 _FILES = {
     "member_df.csv": ["label,id", "member,0"],
@@ -74,3 +74,44 @@ def test_a_database_copy_declares_lengths_and_spares_existing_tables(spark, empt
     copy_to_database(warehouse_tables(spark, empty_data).tables(), "jdbc:made-up")
     assert [call[:2] for call in writes] == [(name, "error") for name in ("members", "rideable", "stations", "trips")]
     assert writes[2][2]["createTableColumnTypes"] == "station_id varchar(20), station_name varchar(100)"
+
+
+def test_a_first_line_is_a_header_even_if_it_looks_like_a_trip(spark, tmp_path):
+    export = CsvExport.open(spark, write_files(tmp_path / "export", {"cleaned_df.csv": ["r1,0,0,,,A1,A1"] * 3}))
+    store = TableStore(spark, str(tmp_path / "facts"))
+    assert loading.append_fact_files(export, store) == [FileVerdict("cleaned_df.csv", data_lines=2)]
+    assert_rows(store.read("trips").select("ride_id"), [("r1",), ("r1",)])
+
+
+def test_a_backfill_translates_ids_and_adds_each_new_ride_once(spark, tmp_path):
+    stored = {
+        "members": [("casual", 0), ("member", 4)],
+        "rideable": [],
+        "stations": [("A", "Alder", None, None)],
+        "trips": [("old", None, 4, None, None, "A", "B")] * 2 + [(None, None, None, None, None, "-1", "-1")],
+    }
+    files = {
+        "member_df.csv": ["label,id", "member,0", "staff,1", "guest,2", "casual,2", ",3"],
+        "rideable_df.csv": ["label,id", "tandem,7"],
+        "stations_df.csv": ["id,name,lat,lng", "A,Renamed,,", "B,,,", "B,Birch,,", "B,Later,,"],
+        "cleaned_df_1.csv": [FACT_HEADER, "old,7,1,,,B,B", "new,7,0,,,B,A", "new,7,1,,,A,A", ",7,1,,,A,A"],
+        "cleaned_df_2.csv": [FACT_HEADER, "new,7,1,,,A,A", "vague,8,2,,,C,A", "late,,1,,,A,A"],
+        "cleaned_df_3.csv": [FACT_HEADER, "refused,7,1.0,,,A,A"],
+    }
+    store = TableStore(spark, str(tmp_path / "warehouse"))
+    publish_tables(store, {name: table(spark, name, rows) for name, rows in stored.items()})
+    for _ in range(2):
+        verdicts = backfill.backfill_warehouse(CsvExport.open(spark, write_files(tmp_path / "export", files)), store)
+    assert [verdict.file_path for verdict in verdicts if verdict.status == REJECTED] == ["cleaned_df_3.csv"]
+    assert_rows(store.read("members"), [("casual", 0), ("member", 4), ("guest", 5), ("staff", 6)])
+    assert all(store.read(name).dtypes == table(spark, name, []).dtypes for name in stored)
+    assert_rows(
+        backfill.backfilled_trips(store).drop("started_at", "ended_at"),
+        [
+            *[("old", None, 4, "A", "B", "member", None, "Alder", "Birch", False)] * 2,
+            (None, None, None, "-1", "-1", None, None, None, None, False),
+            ("new", 0, 4, "B", "A", "member", "tandem", "Birch", "Alder", True),
+            ("vague", None, None, "C", "A", None, None, None, "Alder", True),
+            ("late", None, 6, "A", "A", "staff", None, "Alder", "Alder", True),
+        ],
+    )

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from spokehouse.models.truck_tours import plan_stock, plan_tours
-from spokehouse.queries import network
+from spokehouse.queries import network, predictions
 from spokehouse.sources.tables import metadata_table, read_tables
 from tests.support import ALL_DATA, assert_rows, metres_between, read_rows, table
 
@@ -47,23 +47,25 @@ def test_tours_fit_the_truck_and_keep_every_station_within_its_docks(spark, data
             stock[shift.station_id] += change
             assert -1e-9 <= stock[shift.station_id] <= shift.docks + 1e-9
 
-    delivered, loads = Counter(), {}
-    for stop in sorted(plan_tours(trips, stations, CUTOFF, truck_bikes=3).collect()):
+    delivered, loads, placed = Counter(), {}, positions(data_dir)
+    for stop in sorted(plan_tours(trips, stations, CUTOFF, truck_bikes=3).collect(), key=lambda stop: stop.stop_no or 0):
         delivered[stop.station_id, stop.shift_start] += stop.runs * stop.bikes_delivered
+        assert stop.is_routed == (stop.station_id in placed)
+        if not stop.is_routed:
+            continue
         tour, load_before = stop[:3], stop.load_after + stop.bikes_delivered
         assert loads.get(tour, load_before) == load_before and 0 <= load_before <= 3 and 0 <= stop.load_after <= 3
         loads[tour] = stop.load_after
-    placed = positions(data_dir)
-    visits = [shift for shift in shifts if shift.bikes_delivered and shift.station_id in placed]
+    visits = [shift for shift in shifts if shift.target_stock is not None]
     assert delivered == {(visit.station_id, visit.shift_start): visit.bikes_delivered for visit in visits}
     assert bool(visits) == bool(placed)
 
 
 def test_stations_with_room_to_spare_are_not_visited(spark, sample_data):
     (trips,) = read_tables(spark, sample_data, "trips")
-    visited = plan_stock(trips, CUTOFF).where("bikes_delivered <> 0").select("station_id").distinct().collect()
+    visited = plan_stock(trips, CUTOFF).where("target_stock IS NOT NULL").select("station_id").distinct().collect()
     capacities = metadata_table(spark, [(row.station_id, 500) for row in visited], "station_id STRING, docks BIGINT")
-    assert visited and plan_stock(trips, CUTOFF, capacities=capacities).where("bikes_delivered <> 0").isEmpty()
+    assert visited and plan_stock(trips, CUTOFF, capacities=capacities).where("target_stock IS NOT NULL").isEmpty()
 
 
 def test_tours_prevent_the_dock_outs_of_a_held_out_week(spark):
@@ -95,3 +97,51 @@ def test_tours_prevent_the_dock_outs_of_a_held_out_week(spark):
 
     assert dock_outs(by_riders) > 40
     assert dock_outs(by_riders + by_trucks) == 0
+
+
+def dock_events(data_dir: str) -> list[tuple[datetime, int, str]]:
+    """Time, change of stock and station of every departure and arrival."""
+    sides = (("started_at", -1, "start_station_id"), ("ended_at", 1, "end_station_id"))
+    events = [(trip[at], change, trip[station]) for trip in read_rows(data_dir, "trips") for at, change, station in sides]
+    return [event for event in events if event[0] and event[2] != "-1"]
+
+
+def test_the_plan_prevents_nine_in_ten_failures_at_the_samples_busiest_stations(spark, sample_data):
+    start = datetime.combine(CUTOFF, time())
+    week = [event for event in dock_events(sample_data) if start <= event[0] < start + timedelta(7)]
+    busiest = {station for station, _ in Counter(station for _, _, station in week).most_common(10)}
+    stops = [stop for stop in predictions.predictive_rebalancing_plan(spark, sample_data).collect() if stop.station_id in busiest]
+    planned = plan_stock(*read_tables(spark, sample_data, "trips"), CUTOFF).select("station_id", "docks").distinct()
+    docks = {station: size for station, size in planned.collect() if station in busiest}
+    assert set(docks) == busiest and all(stop.docks == docks[stop.station_id] for stop in stops)
+
+    def failures(visits: list) -> int:
+        stock, failed = {station: size // 2 for station, size in docks.items()}, 0
+        steps = [(visit.shift_start, False, visit.target_stock, visit.station_id) for visit in visits]
+        steps += [(at, True, change, station) for at, change, station in week if station in busiest]
+        for _, is_rider, bikes, station in sorted(steps):
+            wanted = stock[station] + bikes if is_rider else bikes
+            stock[station] = min(max(wanted, 0), docks[station])
+            failed += stock[station] != wanted
+        return failed
+
+    assert failures([]) >= 10 * max(failures(stops), 1)
+
+
+@pytest.mark.parametrize("data_dir", ALL_DATA, indirect=True)
+def test_the_replay_equals_following_every_event(spark, data_dir):
+    counts = [row for row in read_rows(data_dir, "dock_counts") if None not in row.values()]
+    steps = [(row["counted_at"], -2, row["count_id"], row["station_id"], row) for row in counts]
+    steps += [(at, -change, 0, station, change) for at, change, station in dock_events(data_dir)]
+    docks, stock, closing, days = {}, {}, {}, defaultdict(lambda: [0, 0, 0, 0])
+    for at, _, _, station, step in sorted(steps, key=lambda step: step[:3]):
+        if isinstance(step, dict):
+            if 0 <= step["bikes"] <= step["docks"]:
+                docks[station], stock[station] = step["docks"], step["bikes"]
+        elif station in docks:
+            fails = not 0 <= stock[station] + step <= docks[station]
+            stock[station] += 0 if fails else step
+            days[station, at.date()][step > 0] += 1
+            days[station, at.date()][2 + (step > 0)] += fails
+        closing[station, at.date()] = stock.get(station)
+    assert_rows(network.replay_dock_outs(spark, data_dir), [(*day, *sums, closing[day]) for day, sums in days.items()])

@@ -1,18 +1,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokehouse.sources.catalog import publish_tables
 from spokehouse.sources.commit_log import CommitLog
-from spokehouse.sources.scratch import scratch_folder, scratch_scope
-from spokehouse.sources.table_store import TableStore
+from spokehouse.sources.scratch import advance, scratch_folder, scratch_scope, stage
+from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import metadata_table
 from tests.support import assert_rows
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TableStore(spark, str(tmp_path / "store [1]"), small_table_bytes=0)
+    return TableStore(spark, str(tmp_path / "store [1]"))
 
 
 def pairs(store, *rows):
@@ -38,13 +38,13 @@ def test_a_failed_transaction_changes_no_table(store):
     assert len(store.stale_files()) == 2
 
 
-def test_an_upsert_rewrites_only_files_with_changed_keys(store):
+def test_an_upsert_rewrites_only_partitions_with_changed_keys(store):
+    by = F.col("id") % 3 > 0
     with store.transaction() as change:
-        change.append("a", pairs(store, (1, "old"), (1, "copy"), (2, "old")))
-        change.append("a", pairs(store, (3, "old")))
+        change.append("a", pairs(store, (1, "old"), (1, "copy"), (2, "old"), (3, "old")), by)
     before = store.read("a")
     with store.transaction() as change:
-        change.upsert("a", pairs(store, (1, "new"), (4, "new")), ["id"])
+        change.upsert("a", pairs(store, (1, "new"), (4, "new")), ["id"], by)
     assert_rows(store.read("a"), [(1, "new"), (2, "old"), (3, "old"), (4, "new")])
     assert len(set(before.inputFiles()) & set(store.read("a").inputFiles())) == 1
     assert before.count() == 4
@@ -81,8 +81,26 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
 
 
 def test_a_stream_that_lost_its_checkpoint_is_stopped(store):
-    with store.transaction(batch_id=2):
-        pass
+    with store.transaction(batch_id=2) as change:
+        change.append("a", pairs(store, (1, "streamed")))
     assert store.has_batch(2) and not store.has_batch(3)
     with pytest.raises(RuntimeError, match="checkpoint"):
         store.has_batch(0)
+
+
+def test_log_entries_stay_small_however_many_parts_were_appended(spark, tmp_path):
+    log, listing = CommitLog(spark, str(tmp_path)), {}
+    for number in range(300):
+        listing = log.extended(listing, [str(number)])
+        assert len(listing["parts"]) <= 64
+    assert sorted(map(int, log.all_parts(listing))) == list(range(300))
+
+
+def test_a_loop_keeps_only_its_latest_state_on_disk(spark):
+    state = stage(spark.range(3))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = len(list(scratch.iterdir()))
+    for _ in range(3):
+        state = advance(state, lambda rows: stage(rows).selectExpr("id + 1 AS id"))
+    assert_rows(state, [(3,), (4,), (5,)])
+    assert len(list(scratch.iterdir())) == folders
