@@ -197,7 +197,7 @@ def _next_tour(
 ) -> list[tuple[int, int, int]]:
     """From the largest open visit, keep driving to the nearest that still fits; tick them off in ``is_open``."""
     stops = []
-    visit, leg_m = int(np.abs(wanted).argmax()), 0.0
+    visit, leg_m = int(np.where(is_open, np.abs(wanted), -1).argmax()), 0.0
     delivered = lowest = highest = 0
     while np.isfinite(leg_m):
         stops.append((visit, int(wanted[visit]), int(leg_m)))
