@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.segments import slices_by_weight
 from spokehouse.operators.in_tasks import ship_code_with_tasks
-from spokehouse.operators.lookups import fits_broadcast
+from spokehouse.operators.lookups import broadcast_if_small
 from spokehouse.sources.scratch import stage
 
 # Kernels need some tens of bytes of working memory per byte of text.
@@ -53,9 +53,9 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = ids.select("doc_id").alias("listed")
+    listed = broadcast_if_small(ids.select("doc_id").alias("listed"))
     same_id = F.col("document.doc_id") == F.col("listed.doc_id")
-    return documents.alias("document").join(F.broadcast(listed) if fits_broadcast(ids) else listed, same_id, how)
+    return documents.alias("document").join(listed, same_id, how)
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:

@@ -19,18 +19,22 @@ from sentencepiece import SentencePieceProcessor
 
 from spokehouse.llm.corpus import TextSlices, map_batches, map_texts, one_row_per_id, per_row, per_worker, whole_text
 from spokehouse.llm.lattice import Lattice, read_model
-from spokehouse.llm.segments import binary_array, bounds_of, flat_bytes, list_array
+from spokehouse.llm.segments import binary_array, bounds_of, flat_bytes, list_array, places_of, struct_array
 from spokehouse.sources.scratch import stage
 
 _SPACE_SYMBOL = "▁"
 
 
-def encode_documents(documents: DataFrame, model_path: str, chunk_chars: int = 32_768) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model_path: str, chunk_chars: int = 32_768, round_trip: bool = False
+) -> DataFrame:
     """Each document's ``doc_id`` and ``ids`` under a SentencePiece unigram or BPE model, without begin or end ids.
 
     The ids are the library's for any ``chunk_chars``, except that a unigram model's paths of equal score
-    may be told apart differently. A null or empty text has no ids. Null and repeated ids are resolved by
-    ``one_row_per_id``, other columns are ignored, and no documents give no rows.
+    may be told apart differently. ``round_trip`` adds the ``decoded`` text while the ids are at hand.
+
+    A null or empty text has no ids. Null and repeated ids are resolved by ``one_row_per_id``, other columns
+    are ignored, and no documents give no rows.
     """
     content = Path(model_path).read_bytes()
     model = read_model(content)
@@ -39,15 +43,11 @@ def encode_documents(documents: DataFrame, model_path: str, chunk_chars: int = 3
         raise ValueError(f"chunks must have at least {2 * margin} characters, twice the longest piece")
     texts = one_row_per_id(documents.select("doc_id", "text")).select("doc_id", whole_text().alias("text"))
     is_long = F.char_length("text") > chunk_chars
-    whole = per_row(F.col("text"), partial(_text_encoder, content), "ARRAY<INT>")
-    encoded = texts.where(~is_long).select("doc_id", whole.alias("ids"))
-    encoded = encoded.union(_encode_in_chunks(texts.where(is_long), content, chunk_chars, margin))
-    if model.trainer_spec.byte_fallback:
-        return encoded
-    # Without byte fallback, a run of unknown characters is one id.
-    unknown = model.trainer_spec.unk_id
-    fused = F.filter("ids", lambda piece, place: (piece != unknown) | ~F.get("ids", place - 1).eqNullSafe(unknown))
-    return encoded.withColumn("ids", fused)
+    schema = "ids ARRAY<INT>, decoded STRING" if round_trip else "STRUCT<ids ARRAY<INT>>"
+    whole = per_row(F.col("text"), partial(_text_encoder, content, round_trip), schema)
+    joined = per_row(F.col("ids"), partial(_finisher, content, round_trip), schema)
+    long = _encode_in_chunks(texts.where(is_long), content, chunk_chars, margin).select("doc_id", joined)
+    return texts.where(~is_long).select("doc_id", whole.alias("encoded")).union(long).select("doc_id", "encoded.*")
 
 
 def decode_ids(ids: Column | str, model_path: str) -> Column:
@@ -128,9 +128,24 @@ def _span_encoder(content: bytes):
     return lambda spans: list_array(*lattice.encode(spans))
 
 
-def _text_encoder(content: bytes):
-    normalize, encode = SentencePieceProcessor(model_proto=content).normalize, _span_encoder(content)
-    return lambda texts: encode(pa.array([normalize(text) for text in texts.to_pylist()], pa.large_binary()))
+def _finisher(content: bytes, round_trip: bool):
+    """The last step on a whole document's ids, in which a run of unknown pieces becomes one."""
+    unknown, decode = read_model(content).trainer_spec.unk_id, _Decoder(content)
+
+    def finish(lists: pa.ListArray) -> pa.StructArray:
+        ids, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        if unknown in ids:
+            kept = (ids != unknown) | (np.roll(ids, 1) != unknown) | (places_of(lengths) == 0)
+            lists = list_array(ids[kept], bounds_of(kept)[bounds_of(lengths)])
+        return struct_array(ids=lists, decoded=decode(lists)) if round_trip else struct_array(ids=lists)
+
+    return finish
+
+
+def _text_encoder(content: bytes, round_trip: bool):
+    normalize = SentencePieceProcessor(model_proto=content).normalize
+    encode, finish = _span_encoder(content), _finisher(content, round_trip)
+    return lambda texts: finish(encode(pa.array([normalize(text) for text in texts.to_pylist()], pa.large_binary())))
 
 
 class _Decoder:

@@ -14,7 +14,7 @@ from spokehouse.llm.html_extraction import main_text
 from spokehouse.llm.jaccard_join import JaccardJoin
 from spokehouse.llm.language_id import LanguageModel, LanguageTrainer
 from spokehouse.llm.packing import cut_into_pieces, pack_pieces
-from spokehouse.llm.piece_coding import decode_ids, encode_documents
+from spokehouse.llm.piece_coding import encode_documents
 from spokehouse.llm.quality import score_quality
 from spokehouse.llm.token_counts import count_tokens
 from spokehouse.llm.toxicity import ToxicityModel, ToxicityTrainer
@@ -73,9 +73,9 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), model)
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": decode_ids("ids", model)})
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, tokenizer_file("piece_bpe_32k.model"), round_trip=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
