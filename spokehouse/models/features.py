@@ -40,7 +40,7 @@ class FitLimits:
 
 def report_unfinished_fit(model: str, iterations: int, max_iterations: int) -> None:
     if iterations >= max_iterations:
-        logger.warning("The fit of %s stopped at its limit of %d iterations and may not have settled", model, iterations)
+        logger.warning("The fit of %s was cut short by its limit of %d iterations", model, iterations)
 
 
 def with_distance(raw_trips: DataFrame, limits: FitLimits) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import grid_cell
@@ -61,12 +61,13 @@ def _expected_net_inflow(counts: DataFrame, cutoff: date, days: int) -> DataFram
     shift = F.col("shift")
     usual = F.coalesce(F.get("system_by_shift", shift) / F.col("system_rides"), F.lit(1 / _SHIFTS))
     share = (F.zeroifnull(F.get("by_shift", shift)) + _PRIOR_RIDES * usual) / (F.zeroifnull("rides") + _PRIOR_RIDES)
+    rides = F.col("forecast") * share
     shift_start = midnight(F.col("ride_date")) + F.make_dt_interval(hours=shift * _SHIFT_HOURS)
     return (
         system.attach(own.attach(forecast_demand(daily, cutoff, days).select("*", weekend)), prefix="system_")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_SHIFTS - 1))))
         .groupBy("station_id", shift_start.alias("shift_start"))
-        .agg(F.sum(_signed(F.col("forecast") * share)).alias("net_inflow"), F.sum(F.col("forecast") * share).alias("moves"))
+        .agg(F.sum(_signed(rides)).alias("net_inflow"), F.sum(rides).alias("moves"))
     )
 
 

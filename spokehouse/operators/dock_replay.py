@@ -66,7 +66,8 @@ def replay_dock_outs(trips: DataFrame, dock_counts: DataFrame) -> DataFrame:
     counts = stage(counts.select("station_id", F.struct("counted_at", "docks", "bikes").alias("count")))
     history = Lookup(counts.groupBy("station_id").agg(F.collect_list("count").alias("counts")), ["station_id"])
     seen_at, departures, arrivals = F.col("seen_at"), F.col("departures"), F.col("arrivals")
-    arriving, leaving = _effect(high=F.col("count.docks") - arrivals, shift=arrivals), _effect(departures, shift=-departures)
+    arriving = _effect(high=F.col("count.docks") - arrivals, shift=arrivals)
+    leaving = _effect(low=departures, shift=-departures)
     instants = (
         history.attach(dock_events(trips).groupBy("station_id", "seen_at").agg(*event_counts()))
         .withColumn("count", F.array_max(F.filter("counts", lambda count: count.counted_at <= seen_at)))

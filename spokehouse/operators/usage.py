@@ -72,10 +72,10 @@ def under_each_choice(counts: DataFrame, choices: DataFrame) -> DataFrame:
 
 def slicer_cards(choices: DataFrame, trips: DataFrame, members: DataFrame, rideable: DataFrame) -> DataFrame:
     """The three headline cards under each choice, from one scan. The member card counts rider id 0."""
-    tallies = with_labels(tally(trips, RIDER.fact_key, VEHICLE.fact_key, start_weekday(), start_hour()), members, rideable)
+    tallies = tally(trips, RIDER.fact_key, VEHICLE.fact_key, start_weekday(), start_hour())
     has_id_zero = F.col(RIDER.fact_key) == 0
     return (
-        under_each_choice(tallies, choices)
+        under_each_choice(with_labels(tallies, members, rideable), choices)
         .unionByName(choices.select("choice_id"), allowMissingColumns=True)
         .groupBy("choice_id")
         .agg(

@@ -64,7 +64,8 @@ def _translation(exported: DataFrame, merged: DataFrame, kind: Category) -> Look
         F.min(kind.label).alias(kind.label), F.count_distinct(kind.label).alias("labels")
     )
     ids = merged.groupBy(kind.label).agg(F.min(kind.dimension_key).alias("merged_id"))
-    return Lookup(meanings.where("labels = 1").join(ids, kind.label).select("exported_id", "merged_id"), ["exported_id"])
+    translated = meanings.where("labels = 1").join(ids, kind.label)
+    return Lookup(translated.select("exported_id", "merged_id"), ["exported_id"])
 
 
 def backfilled_trips(store: TableStore) -> DataFrame:

@@ -231,7 +231,8 @@ def build_star_schema(
         tables["stations"] = tables["stations"].drop("side", "row_seq")
         publish_tables(store, {f"staged_{name}": rows for name, rows in tables.items()})
     staged = StarSchema(**{name: store.read(f"staged_{name}") for name in tables})
-    checks = [raw_trips.count, partial(check_ride_ids, staged.trips), partial(_warn_of_shared_names, staged.stations, store)]
+    warn = partial(_warn_of_shared_names, staged.stations, store)
+    checks = [raw_trips.count, partial(check_ride_ids, staged.trips), warn]
     rows_in, ids, _ = side_by_side(store.spark, checks)
     report = _logged(_report_on(staged, rows_in, ids))
     if report.status == WRITTEN:

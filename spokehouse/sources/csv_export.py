@@ -114,7 +114,8 @@ def _write_parts(rows: DataFrame, columns: list[str], order: Sequence | None, li
         writer = (single.sortWithinPartitions(*order) if order else single).select(columns).write
     elif order:
         numbered = _ranked(rows.orderBy(*order).select(columns)).withColumn("part", F.expr(f"rank div {limit}"))
-        writer = numbered.repartition("part").sortWithinPartitions("part", "rank").drop("rank").write.partitionBy("part")
+        parts = numbered.repartition("part").sortWithinPartitions("part", "rank")
+        writer = parts.drop("rank").write.partitionBy("part")
     else:
         writer = rows.select(columns).write
     writer.options(maxRecordsPerFile=limit, **LOSSLESS_CSV).csv(path)

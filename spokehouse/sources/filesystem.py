@@ -1,7 +1,7 @@
 """Listing, naming and small text files on whatever file system a path's scheme selects."""
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cache
@@ -42,7 +42,8 @@ def _getter(gateway: JavaGateway, method: str, interface: str = "UnaryOperator")
     java, (owner, name) = gateway.jvm.java.lang, method.split(".")
     reflected = java.Class.forName(f"org.apache.hadoop.fs.{owner}").getMethod(name, None)
     handle = java.invoke.MethodHandles.publicLookup().unreflect(reflected)
-    return java.invoke.MethodHandleProxies.asInterfaceInstance(java.Class.forName(f"java.util.function.{interface}"), handle)
+    function = java.Class.forName(f"java.util.function.{interface}")
+    return java.invoke.MethodHandleProxies.asInterfaceInstance(function, handle)
 
 
 class FileSystem:

@@ -197,6 +197,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
             F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
         )
     )
+    required_fields = F.size(F.filter(header, lambda name: F.array_contains(required, name)))
     first = F.when(F.col("lines") > 0, F.struct("split_start", "first_key", "fields", "mention"))
     return (
         groups.groupBy("file_path")
@@ -215,7 +216,7 @@ def summarize_files(lines: DataFrame) -> DataFrame:
             "bytes_read",
             "is_utf8",
             F.array_join(F.array_sort(F.array_except(required, header)), ",").alias("missing_columns"),
-            (F.col("first.fields") - F.size(F.filter(header, lambda name: name.isin(*TRIP_COLUMNS)))).alias("extra_columns"),
+            (F.col("first.fields") - required_fields).alias("extra_columns"),
             F.transform(required, lambda name: F.array_position(header, name) - 1).alias("positions"),
             F.when(F.col("mentions") == 1, F.col("first.mention")).alias("sole_header"),
         )

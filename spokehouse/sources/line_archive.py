@@ -70,12 +70,13 @@ def _copy_in_tasks(spark: SparkSession, copies: list[tuple[str, str, int]]) -> N
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, file, offset in zip(*batch.to_pydict().values(), strict=True):
-                with open(piece.removeprefix(_MOUNTED), "rb") as source, open(file.removeprefix(_MOUNTED), "r+b") as target:
+                with open(piece, "rb") as source, open(file, "r+b") as target:
                     target.seek(offset)
                     shutil.copyfileobj(source, target)
             yield batch
 
-    work = metadata_table(spark, copies, "piece STRING, file STRING, offset BIGINT").repartition(len(copies))
+    local = [(piece.removeprefix(_MOUNTED), file.removeprefix(_MOUNTED), offset) for piece, file, offset in copies]
+    work = metadata_table(spark, local, "piece STRING, file STRING, offset BIGINT").repartition(len(copies))
     work.mapInArrow(copy, work.schema).write.format("noop").mode("append").save()
 
 

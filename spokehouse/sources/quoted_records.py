@@ -72,10 +72,11 @@ def _split_states(followed: DataFrame) -> DataFrame:
     def before(value: Column | str) -> Column:
         return F.zeroifnull(F.sum(value).over(earlier))
 
+    totals = (F.count("*").alias("lines"), F.count_if("toggles").alias("toggles"))
     last_start = F.col("lines_before") + F.get("last_starts", F.col("case"))
     return (
         followed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.count_if("toggles").alias("toggles"), final("records"), final("last_starts"))
+        .agg(*totals, final("records"), final("last_starts"))
         .withColumns({"case": (before("toggles") % 2).cast("int"), "lines_before": before("lines")})
         .select(
             *_SPLIT,

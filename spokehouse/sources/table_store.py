@@ -93,7 +93,7 @@ class Transaction:
         self._tables, self._catalog = self._entry.setdefault("tables", {}), self._entry.setdefault("catalog", {})
 
     def read(self, name: str, like: DataFrame | None = None, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table, or some parts, as this transaction has left it. An absent one is empty, shaped ``like`` another."""
+        """The table, or some parts, as changed so far. An absent one is empty, and shaped ``like`` another."""
         if name not in self._tables:
             if like is None:
                 raise LookupError(f"{self._log.folder} has no table {name}")
@@ -134,12 +134,14 @@ class Transaction:
         self._set(name, like.schema, {"parts": sorted(kept - set(parts)) + written})
 
     def upsert(self, name: str, changes: DataFrame, keys: list[str], by: Column, keep: Column | None = None) -> None:
-        """Let each change replace the stored row with its key, or delete it if it fails ``keep``. Keys decide ``by``."""
+        """Let each change replace its key's row, or delete it if it fails ``keep``. The keys must decide ``by``."""
         kept = changes if keep is None else changes.where(keep)
         touched = self.partitions(name, changes, by)
         self.rewrite(name, changes, touched, lambda stored: kept.unionByName(stored.join(changes, keys, "anti")), by)
 
-    def list_in_catalog(self, name: str, database: str | None, schema: StructType, partition_by: str | None = None) -> None:
+    def list_in_catalog(
+        self, name: str, database: str | None, schema: StructType, partition_by: str | None = None
+    ) -> None:
         """Given a database, keep an entry there pointing at the table after this and every later commit."""
         if database is not None:
             self._catalog[name] = {"database": database, "schema": schema.jsonValue(), "partition_by": partition_by}
@@ -150,11 +152,13 @@ class Transaction:
         for name, entry in self._catalog.items():
             if name in self._changed:
                 schema, parts = StructType.fromJson(entry["schema"]), self._parts(name)
-                enter_in_catalog(self._spark, entry["database"], name, schema, self._log.folder, parts, entry["partition_by"])
+                database, partition_by = entry["database"], entry["partition_by"]
+                enter_in_catalog(self._spark, database, name, schema, self._log.folder, parts, partition_by)
 
     def live_parts(self) -> set[str]:
         # A job that stopped right after its commit has left the catalog on the version before.
-        listed = (uri for name, entry in self._catalog.items() for uri in files_in_use(self._spark, entry["database"], name))
+        in_use = (files_in_use(self._spark, entry["database"], name) for name, entry in self._catalog.items())
+        listed = (uri for uris in in_use for uri in uris)
         return {part for name in self._tables for part in self._parts(name)} | set(map(version_path, listed))
 
     def _parts(self, name: str) -> list[str]:
@@ -170,8 +174,10 @@ class Transaction:
         if by is None:
             rows.write.parquet(folder)
             return [version]
-        rows.withColumn("partition", _partition(by)).hint("rebalance", "partition").write.parquet(folder, partitionBy="partition")
-        written = (file.file_path.rpartition("/")[0] for file in FileSystem(self._spark).list_files(folder, recursive=True))
+        grouped = rows.withColumn("partition", _partition(by)).hint("rebalance", "partition")
+        grouped.write.parquet(folder, partitionBy="partition")
+        files = FileSystem(self._spark).list_files(folder, recursive=True)
+        written = (file.file_path.rpartition("/")[0] for file in files)
         return sorted({f"{version}/{partition}" for partition in written if partition})
 
 

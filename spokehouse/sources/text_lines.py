@@ -14,6 +14,7 @@ from spokehouse.sources.quoted_records import join_quoted_lines
 from spokehouse.sources.scratch import stage
 from spokehouse.sources.tables import empty_table, metadata_table
 
+_LINE_SCHEMA = "file_path STRING, split_start BIGINT, line_key BIGINT, line STRING, first_line BIGINT"
 _MAX_BROADCAST_ROWS = 1_000_000
 # Spark numbers a task's rows below this.
 _TASK_ROWS = 2**33
@@ -41,7 +42,7 @@ def read_lines(
     ``first_line`` tells where a row began.
     """
     if not files:
-        return empty_table(spark, "file_path STRING, split_start BIGINT, line_key BIGINT, line STRING, first_line BIGINT")
+        return empty_table(spark, _LINE_SCHEMA)
     options = {"lineSep": "\n", "ignoreCorruptFiles": skip_read_errors, "ignoreMissingFiles": skip_read_errors}
     plain = {file.uri: file for file in files if not file.needs_alias}
     aliased, mounts = _aliases([file for file in files if file.needs_alias])

@@ -21,7 +21,8 @@ from spokehouse.streaming.runner import start_into_store
 
 def _quarters_around(first: int, last: int) -> Column:
     """A row for each quarter of an hour from ``first`` to ``last``, counted from the row's own ``quarter``."""
-    return F.explode(F.array(*(F.col("quarter") + F.lit(timedelta(minutes=15 * step)) for step in range(first, last + 1))))
+    offsets = (F.lit(timedelta(minutes=15 * step)) for step in range(first, last + 1))
+    return F.explode(F.array(*(F.col("quarter") + offset for offset in offsets)))
 
 
 def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
@@ -49,7 +50,8 @@ def keep_dock_out_alerts(
 
     def update(counts: DataFrame, change: Transaction) -> None:
         touched = change.partitions("quarters", counts, week)
-        change.rewrite("quarters", counts, touched, lambda old: _add_up(old.union(counts), "station_id", "quarter"), week)
+        keys = ("station_id", "quarter")
+        change.rewrite("quarters", counts, touched, lambda stored: _add_up(stored.union(counts), *keys), week)
         nearby = change.partitions("quarters", counts.select(_quarters_around(-3, 3).alias("quarter")), week)
         affected = in_hours(change.read("quarters", counts, nearby)).join(in_hours(counts), hour, "semi")
         # Departures only grow, so an hour with too few of them has no alert to raise or withdraw.

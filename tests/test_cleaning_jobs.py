@@ -94,7 +94,8 @@ def test_a_rerun_replaces_the_export_and_a_refused_run_leaves_it(spark, tmp_path
 def test_loader_files_are_full_ordered_and_named_after_the_first_input(spark, tmp_path):
     lines = [golden.LINES[0], *(f"{copy}{line}" for copy in "zyx" for line in golden.LINES[1:])]
     landing = write_files(tmp_path / "in", {"may_1.csv": lines[:1], "may_2.csv": lines, "a.csv": ["no,header"]})
-    output = write_files(tmp_path / "out", {"may_cleaned_df_part12.csv": ["left over"], "april_cleaned_df.csv": ["kept"]})
+    earlier = {"may_cleaned_df_part12.csv": ["left over"], "april_cleaned_df.csv": ["kept"]}
+    output = write_files(tmp_path / "out", earlier)
     export = cleaning.publish_loader_files(spark, landing, output, max_rows_per_file=2).export
     rides = [f"{copy}{keys[0]}" for copy in "zyx" for keys in golden.KEYS]
     parts = [

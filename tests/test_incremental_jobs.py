@@ -85,7 +85,7 @@ def test_a_warehouse_survives_load_merges_sql_export_and_reload(spark, store, tm
     def delivery(**months: int):
         ride = {"start_station_id": "B", "start_station_name": "Birch", "start_lat": 43.5, "end_station_id": "A"}
         ride |= {"source_file": "".join(months), "member_casual": "casual"}
-        dated = [{"ride_id": name, "row_seq": month, "started_at": datetime(2024, month, 1)} for name, month in months.items()]
+        dated = [{"ride_id": name, "row_seq": n, "started_at": datetime(2024, n, 1)} for name, n in months.items()]
         return table(spark, "raw_trips", [ride | fields for fields in dated])
 
     incremental.merge_delivery(delivery(r2=2, r3=3, r4=4), store)

@@ -46,9 +46,10 @@ def test_quoted_fields_span_lines_and_splits(spark, tmp_path):
 
 def test_hidden_names_and_colons_are_read_where_they_lie(spark):
     names = ["_a.csv", ".b [1] 100%.csv", "2024-09-01T10:00.csv"]
-    folder = unpack_lines(table(spark, "inbox_lines", archived({name: [TRIP_HEADER, name] for name in names} | {"0:0.csv": []})))
+    files = {name: [TRIP_HEADER, name] for name in names} | {"0:0.csv": []}
+    folder = unpack_lines(table(spark, "inbox_lines", archived(files)))
     delivery = Delivery.in_folder(spark, folder)
-    assert sorted(delivery.read_trips().select("file_name", "ride_id").collect()) == sorted(zip(names, names, strict=True))
+    assert sorted(delivery.read_trips().select("file_name", "ride_id").collect()) == [(n, n) for n in sorted(names)]
     assert len(delivery.checks) == 4
 
 

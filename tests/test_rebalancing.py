@@ -48,7 +48,8 @@ def test_tours_fit_the_truck_and_keep_every_station_within_its_docks(spark, data
             assert -1e-9 <= stock[shift.station_id] <= shift.docks + 1e-9
 
     delivered, loads, placed = Counter(), {}, positions(data_dir)
-    for stop in sorted(plan_tours(trips, stations, CUTOFF, truck_bikes=3).collect(), key=lambda stop: stop.stop_no or 0):
+    stops = plan_tours(trips, stations, CUTOFF, truck_bikes=3).collect()
+    for stop in sorted(stops, key=lambda stop: stop.stop_no or 0):
         delivered[stop.station_id, stop.shift_start] += stop.runs * stop.bikes_delivered
         assert stop.is_routed == (stop.station_id in placed)
         if not stop.is_routed:
@@ -102,7 +103,8 @@ def test_tours_prevent_the_dock_outs_of_a_held_out_week(spark):
 def dock_events(data_dir: str) -> list[tuple[datetime, int, str]]:
     """Time, change of stock and station of every departure and arrival."""
     sides = (("started_at", -1, "start_station_id"), ("ended_at", 1, "end_station_id"))
-    events = [(trip[at], change, trip[station]) for trip in read_rows(data_dir, "trips") for at, change, station in sides]
+    trips = read_rows(data_dir, "trips")
+    events = [(trip[at], change, trip[station]) for trip in trips for at, change, station in sides]
     return [event for event in events if event[0] and event[2] != "-1"]
 
 
@@ -110,7 +112,8 @@ def test_the_plan_prevents_nine_in_ten_failures_at_the_samples_busiest_stations(
     start = datetime.combine(CUTOFF, time())
     week = [event for event in dock_events(sample_data) if start <= event[0] < start + timedelta(7)]
     busiest = {station for station, _ in Counter(station for _, _, station in week).most_common(10)}
-    stops = [stop for stop in predictions.predictive_rebalancing_plan(spark, sample_data).collect() if stop.station_id in busiest]
+    all_stops = predictions.predictive_rebalancing_plan(spark, sample_data).collect()
+    stops = [stop for stop in all_stops if stop.station_id in busiest]
     planned = plan_stock(*read_tables(spark, sample_data, "trips"), CUTOFF).select("station_id", "docks").distinct()
     docks = {station: size for station, size in planned.collect() if station in busiest}
     assert set(docks) == busiest and all(stop.docks == docks[stop.station_id] for stop in stops)

@@ -351,5 +351,5 @@ def test_worked_example(comparisons, name):
 
 def test_members_can_be_counted_by_id_under_a_slicer(spark):
     trips, members = (table(spark, name, WAREHOUSE[name]) for name in ("trips", "members"))
-    shares = measures_by(trips, members, F.col("start_station_id"), member_id=0).select("start_station_id", "member_share")
+    shares = measures_by(trips, members, F.col("start_station_id"), member_id=0).drop("total_rides", "avg_duration_min")
     assert_rows(shares, [("A", 0.5), ("A2", 1.0), ("B", 0.0), ("-1", 0.0)])
