@@ -23,7 +23,7 @@ def forward_backward(
     potentials[packed] = np.exp(emissions - reduce(np.maximum, emissions.T)[:, None])
     moves, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
     spans = list(pairwise(steps.tolist()))
-    links = [(slice(earlier, earlier + stop - start), slice(start, stop)) for (earlier, _), (start, stop) in pairwise(spans)]
+    links = [(slice(last, last + stop - start), slice(start, stop)) for (last, _), (start, stop) in pairwise(spans)]
 
     forward = potentials / potentials.dot(ones)
     for before, here in links:

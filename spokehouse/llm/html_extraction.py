@@ -188,7 +188,7 @@ class _Page:
         return [*reversed(before), path[0], *after]
 
     def _continues(self, inner: Element, part: Element, threshold: float, is_heart: bool) -> bool:
-        """Whether a sibling is the headline, or is dense enough and a twin of ``inner`` or a text block by the heart."""
+        """Whether a sibling is the headline, or a dense enough twin of ``inner`` or text block beside the heart."""
         own = self._measures[part]
         is_alike = (part.tag, part.attributes) == (inner.tag, inner.attributes)
         is_twin = is_alike and (bool(part.attributes) or part.tag == "section")

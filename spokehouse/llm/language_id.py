@@ -178,7 +178,8 @@ class LanguageTrainer:
             F.sequence(F.lit(0), count - 1),
             lambda place: F.pmod(F.xxhash64("seed", place), F.lit(2**53)) < F.col("rate") * 2**53,
         )
-        passages = F.transform(drawn, lambda place: F.substring("text", place * self.passage_chars + 1, self.passage_chars))
+        size = self.passage_chars
+        passages = F.transform(drawn, lambda place: F.substring("text", place * size + 1, size))
         seeded = texts.withColumns({"seed": F.xxhash64("text"), "rate": rates[F.col("lang")]})
         sample = seeded.select("lang", F.explode_outer(passages).alias("passage")).dropna().distinct()
         return sorted(map(tuple, sample.orderBy(F.xxhash64("passage"), "lang").limit(self.max_passages).collect()))
@@ -200,7 +201,8 @@ class LanguageTrainer:
         weight_squares, transition_squares = np.ones_like(weights), np.ones_like(transitions)
         for positions, labels in self._spliced_chains(sizes):
             batch = word_features.take(codes[positions])
-            owners, (entries, rows) = owners_of(batch.value_lengths().to_numpy()), pd.factorize(batch.flatten().to_numpy())
+            owners = owners_of(batch.value_lengths().to_numpy())
+            entries, rows = pd.factorize(batch.flatten().to_numpy())
             emissions = _sum_rows(owners, weights[rows], entries, len(labels))
             posteriors, expected = forward_backward(emissions, np.full(_CHAINS_PER_STEP, _CHAIN_WORDS), transitions)
             posteriors[np.arange(len(labels)), labels] -= 1

@@ -33,7 +33,9 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     return map_texts(one_row_per_id(documents.select("doc_id", "text")), kernel, schema)
 
 
-def _pieces(slices: TextSlices, tokenizer: Callable[[], SubwordTokenizer], capacity: int, end_id: int) -> Iterator[dict]:
+def _pieces(
+    slices: TextSlices, tokenizer: Callable[[], SubwordTokenizer], capacity: int, end_id: int
+) -> Iterator[dict]:
     for doc_ids, texts in slices:
         ids, bounds = tokenizer().encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))

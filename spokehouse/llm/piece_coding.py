@@ -156,7 +156,8 @@ class _Decoder:
         leading = [self._surface(piece, model, leading=True) for piece in model.pieces]
         self._surfaces = pa.array(inner + leading, pa.large_binary())
         # A piece is leading until one of these has come.
-        self._opens_text = np.array(list(map(bool, leading if model.normalizer_spec.remove_extra_whitespaces else inner)))
+        openers = leading if model.normalizer_spec.remove_extra_whitespaces else inner
+        self._opens_text = np.array(list(map(bool, openers)))
 
     @staticmethod
     def _surface(piece, model, leading: bool) -> bytes:

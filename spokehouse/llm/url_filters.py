@@ -90,7 +90,8 @@ class RuleMiner:
         strong = counted.where((F.col("hits") >= needed) & (F.col("confidence") >= self.min_confidence))
         strong = stage(strong.select("tokens", (F.col("hits") / max(total, 1)).alias("support"), "confidence"))
         contained = F.sum(F.array_size("matches")).alias("contained")
-        return _with_matches(strong, strong).groupBy(strong.columns).agg(contained).where("contained = 1")[strong.columns]
+        minimal = _with_matches(strong, strong).groupBy(strong.columns).agg(contained).where("contained = 1")
+        return minimal.drop("contained")
 
     def _frequent_combinations(self, blocked: DataFrame, needed: float) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(self.basket_tokens))
@@ -109,7 +110,7 @@ class RuleMiner:
 
 
 def apply_listed_rules(pages: DataFrame, listed_rules: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``url``, ``host`` and ``path``, with the ``rule`` that fits and its ``verdict``, or nulls.
+    """Each page's ``page_id``, ``url``, ``host`` and ``path``, and the ``rule`` and ``verdict`` if a rule fits.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest wins;
     of equally long ones that with the longer host, and then blocking. A null URL has an empty host and
@@ -118,12 +119,13 @@ def apply_listed_rules(pages: DataFrame, listed_rules: DataFrame) -> DataFrame:
     rules = stage(listed_rules.select("verdict", "host", "path").dropna())
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     name = F.concat("host", "path")
-    ranked = F.struct(F.length(name).alias("length"), F.length("host").alias("depth"), "verdict", "path", name.alias("name"))
+    ranked = F.struct(F.length(name), F.length("host"), "verdict", "path", name.alias("name"))
     index = Lookup(rules.groupBy(F.col("host").alias("domain")).agg(F.collect_list(ranked).alias("filed")), ["domain"])
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1))))
     parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     best = F.max(F.array_max(F.filter("filed", lambda rule: F.col("path").startswith(rule.path))))
-    fitted = index.attach(parsed.withColumn("domain", F.explode(domains))).groupBy(parsed.columns).agg(best.alias("best"))
+    probed = index.attach(parsed.withColumn("domain", F.explode(domains)))
+    fitted = probed.groupBy(parsed.columns).agg(best.alias("best"))
     return fitted.select(*parsed.columns, F.col("best.name").alias("rule"), "best.verdict")
 
 
@@ -133,7 +135,7 @@ def apply_mined_rules(judged: DataFrame, mined_rules: DataFrame) -> DataFrame:
     Adds the most confident match as ``mined_rule`` with its ``confidence``, null where none decided.
     """
     undecided = judged.where(F.col("verdict").isNull()).withColumn("tokens", tokens_of(F.col("url")))
-    ranked = F.transform("matches", lambda rule: F.struct(rule.confidence, F.array_join(rule.tokens, " ").alias("name")))
+    ranked = F.expr("transform(matches, r -> struct(r.confidence AS confidence, array_join(r.tokens, ' ') AS name))")
     decided = (
         _with_matches(undecided, mined_rules)
         .groupBy(judged.columns)

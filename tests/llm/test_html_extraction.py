@@ -55,6 +55,7 @@ def test_the_sample_pages_give_exactly_their_article(spark, sample_data):
     expected = []
     for page in read_rows(sample_data, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = "\n\n".join(" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article) if block.strip())
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
+        text = "\n\n".join(filter(None, blocks))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(queries.page_texts(spark, sample_data), expected)

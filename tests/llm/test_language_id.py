@@ -35,7 +35,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     posteriors, moves = np.zeros((13, 3)), np.zeros((3, 3))
     for chain in np.split(np.arange(13), np.cumsum(lengths)[:-1]):
         paths = list(map(list, product(range(3), repeat=len(chain))))
-        weights = np.exp([emissions[chain, path].sum() + sum(transitions[step] for step in pairwise(path)) for path in paths])
+        steps = [sum(transitions[step] for step in pairwise(path)) for path in paths]
+        weights = np.exp([emissions[chain, path].sum() for path in paths]) * np.exp(steps)
         for path, share in zip(paths, weights / weights.sum(), strict=True):
             posteriors[chain, path] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
@@ -51,7 +52,8 @@ def test_a_shared_word_takes_the_language_of_its_neighbours(spark, model):
 
 
 def test_the_main_language_is_that_of_most_words_in_the_whole_text(spark, model):
-    (found,) = apply(spark, model.identify(), [f"{prose(50, 6000, SYLLABLES['aa'])} {prose(51, 14_000, SYLLABLES['cc'])}"])
+    text = f"{prose(50, 6000, SYLLABLES['aa'])} {prose(51, 14_000, SYLLABLES['cc'])}"
+    (found,) = apply(spark, model.identify(), [text])
     assert (found.lang, found.score) == ("cc", pytest.approx(0.7, abs=0.02))
 
 

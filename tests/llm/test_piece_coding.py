@@ -17,7 +17,8 @@ LIBRARY = SentencePieceProcessor(model_file=MODEL)
 
 
 def test_the_sample_gets_the_librarys_ids_and_decodes_to_itself(spark, sample_data):
-    found = {row.doc_id: (row.ids, row.decoded) for row in queries.sentencepiece_round_trip(spark, sample_data).collect()}
+    encoded = queries.sentencepiece_round_trip(spark, sample_data).collect()
+    found = {row.doc_id: (row.ids, row.decoded) for row in encoded}
     rows = read_rows(sample_data, "documents")
     assert found == {row["doc_id"]: (LIBRARY.encode(row["text"]), row["text"]) for row in rows}
 

@@ -29,7 +29,8 @@ def test_odd_rows_are_all_counted_and_wordless_ones_are_bad(spark):
     rows = [*enumerate([*ODD_TEXTS, "a b", "c a b", "c", "a a a a", prose(1, 60_000)]), (3, "x"), (None, "no id")]
     scored, _ = score_quality(documents(spark, rows))
     assert_rows(scored.select("doc_id", *COUNTS), [(doc_id, *brute_force_counts(text)) for doc_id, text in rows])
-    assert_rows(scored.where("NOT (quality > 0 AND quality <= 1)").select("doc_id", "quality"), [(0, 0.0), (1, 0.0), (2, 0.0)])
+    hopeless = scored.where("NOT (quality > 0 AND quality <= 1)")
+    assert_rows(hopeless.select("doc_id", "quality"), [(0, 0.0), (1, 0.0), (2, 0.0)])
 
 
 def test_the_sample_is_judged_like_its_labels_without_seeing_them(spark, sample_data):

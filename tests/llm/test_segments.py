@@ -36,7 +36,8 @@ def test_runs_lose_no_character_and_never_split_white_space(texts):
 
 
 def test_slices_respect_their_limit_and_give_a_giant_its_own():
-    assert list(slices_by_weight(np.array([2, 2, 9, 0, 4, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    found = slices_by_weight(np.array([2, 2, 9, 0, 4, 1]), 4)
+    assert list(found) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 @QUICK

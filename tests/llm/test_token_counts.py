@@ -1,7 +1,13 @@
+import random
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from spokehouse.llm import queries
+from spokehouse.llm.subwords import SubwordTokenizer
 from spokehouse.llm.token_counts import count_tokens
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, read_rows
@@ -10,7 +16,8 @@ from tests.support import assert_rows, read_rows
 def library_counts(texts: dict, name: str) -> list[tuple]:
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
     whole = {doc_id: text or "" for doc_id, text in texts.items()}
-    return [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in whole.items()]
+    counts = {key: len(tokenizer.encode(text, add_special_tokens=False)) for key, text in whole.items()}
+    return [(key, len(text.encode()), counts[key]) for key, text in whole.items()]
 
 
 def test_the_sample_is_counted_as_the_library_does(spark, sample_data):
@@ -26,5 +33,18 @@ def test_odd_texts_are_counted_through_the_broadcast_and_the_shuffle(spark, name
     assert_rows(count_tokens(rows, queries.tokenizer_file(name), broadcast_pre_tokens=30), library_counts(texts, name))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_characters_get_the_librarys_ids(name):
+    path, rng = queries.tokenizer_file(name), random.Random(0)
+    library, tokenizer = Tokenizer.from_file(path), SubwordTokenizer(Path(path).read_text(encoding="utf-8"))
+    common = [*" " * 300, *"aeS.,!'\n" * 40]
+    alphabet = [*map(chr, range(0x500)), *common, *"\u2003\u3000\u180e\u200b\ufeff中", "<|endoftext|>"]
+    for _ in range(3):
+        texts = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(2000)]
+        ids, bounds = tokenizer.encode(pa.array(texts))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(count_tokens(documents(spark, []), queries.tokenizer_file("byte_bpe_50k.json")), [])
