@@ -40,7 +40,7 @@ def test_a_name_that_spans_lines_reaches_the_warehouse_under_a_derived_prefix(sp
     lines = [line.replace("Dogwood", '"Dog\r\nwood"') for line in golden.LINES]
     landing, export = write_files(tmp_path / "landing", {"2024_1.csv": lines}), tmp_path / "export"
     assert main(["clean", landing, str(export), "--multiline"]) == 0
-    assert (export / "2024_cleaned_df.csv").exists()
+    assert (export / "2024_stations_df.csv").exists() and any(export.glob("2024_cleaned_df*.csv"))
     assert main(["load", str(export), str(tmp_path / "warehouse"), "--multiline"]) == 0
     stations = TableStore(spark, str(tmp_path / "warehouse")).read("stations")
     assert_rows(stations.where("station_id = 'D4'").select("station_name"), [("Dog\r\nwood",)])
