@@ -1,21 +1,23 @@
 """A ``tokenizers`` vocabulary file, applied once per distinct run of text instead of once per occurrence."""
 
-import os
 import re
 from collections.abc import Callable
 from functools import partial
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spokehouse.llm.corpus import per_worker
-from spokehouse.llm.segments import Memo, Segments, binary_array, split_runs
+from spokehouse.llm.segments import Memo, Segments, binary_array, list_array, split_runs
 
 ID_TYPE = "<u4"
 
-_RUNS_AT_ONCE = 256
+# The Latin letters of European languages, and the basic Cyrillic ones.
+_COMMON_LETTERS = [letter for letter in map(chr, (*range(0x180), *range(0x400, 0x460))) if letter.isalpha()]
 _PROBE = "It's  one,\ttwo.\n\n\n 3.5 naïve!? a.b   (end) \n"
 
 
@@ -23,21 +25,18 @@ class SubwordTokenizer:
     """Built in a task from the file's content. Adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, specification: str):
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(specification)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._normalizer, self._splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        tokenizer = Tokenizer.from_str(specification)
+        self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+        added = tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
             raise ValueError("only added tokens that match literally are supported")
-        self._special = {token.content for token in added}
+        self._special = {token.content: tokenizer.token_to_id(token.content) for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._runs_are_independent = self._encodes_by_run(_PROBE + " ".join(longest_first))
+        self._spellings = self._letter_spellings()
         self._ids = Memo(self._encode_runs)
-        self._pre_tokens = Memo(lambda runs: pa.array(map(self._pre_tokenize, runs.to_pylist()), pa.list_(pa.string())))
+        self._pre_tokens = Memo(self._pre_tokenize_runs)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' bounds in them."""
@@ -50,9 +49,15 @@ class SubwordTokenizer:
         return runs.refine(Segments.of_lists(self._pre_tokens(runs.distinct)))
 
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        split = self._tokenizer.model.tokenize
-        counts = [1 if unit in self._special else len(split(unit)) for unit in pre_tokens.to_pylist()]
-        return pa.array(counts, pa.int64())
+        return pa.array(np.diff(self._pieces(pre_tokens)[1]))
+
+    def _pieces(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split, special, id_of = self._model.tokenize, self._special, attrgetter("id")
+        ids, bounds = [], [0]
+        for unit in pre_tokens.to_numpy(zero_copy_only=False):
+            ids += [special[unit]] if unit in special else map(id_of, split(unit))
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
 
     def _split(self, texts: pa.Array) -> Segments:
         return split_runs(texts) if self._runs_are_independent else Segments.of(texts, np.arange(len(texts) + 1))
@@ -63,14 +68,29 @@ class SubwordTokenizer:
         alone = [unit for run in runs.distinct.take(runs.codes).to_pylist() for unit in self._pre_tokenize(run)]
         return tuple(alone) == self._pre_tokenize(text)
 
+    def _letter_spellings(self) -> dict[int, str]:
+        """How a leading space and each common letter are spelled in a pre-token, if a word is just these in a row."""
+        alone = {letter: self._pre_tokenize(letter) for letter in _COMMON_LETTERS}
+        word = "".join(letter for letter, units in alone.items() if len(units) == 1)
+        spellings = {ord(letter): alone[letter][0] for letter in word}
+        spellings[ord(" ")] = "".join(self._pre_tokenize(" a")).removesuffix("".join(alone["a"]))
+        probes = (word, f" {word}", word[::-1])
+        holds = all(self._pre_tokenize(probe) == (probe.translate(spellings),) for probe in probes)
+        return spellings if holds and not any(special.strip().isalpha() for special in self._special) else {}
+
     def _encode_runs(self, runs: pa.Array) -> pa.BinaryArray:
-        ids, owners = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        for first in range(0, len(runs), _RUNS_AT_ONCE):
-            group = runs[first : first + _RUNS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            owners.append(first + np.array(encoding.word_ids, np.int64))
-        return binary_array(np.concatenate(ids), np.searchsorted(np.concatenate(owners), np.arange(len(runs) + 1)))
+        units = Segments.of_lists(self._pre_tokenize_runs(runs))
+        return binary_array(*units.concatenate(binary_array(*self._pieces(units.distinct)), ID_TYPE))
+
+    def _pre_tokenize_runs(self, runs: pa.Array) -> pa.ListArray:
+        """Plain words, which most runs are, are respelled all at once by a table. The library takes the others."""
+        letters = "".join(map(chr, self._spellings)).strip()
+        is_word = np.asarray(pc.match_substring_regex(runs, f"^ ?[{letters}]+$" if letters else "^$"))
+        lines = pc.binary_join(list_array(runs.filter(is_word), np.array([0, is_word.sum()])), "\n")[0].as_py()
+        words = pc.split_pattern(pa.array([lines.translate(self._spellings)]), "\n").flatten()
+        others = pa.array(list(map(self._pre_tokenize, runs.filter(~is_word).to_pylist())), pa.list_(pa.string()))
+        units = pa.concat_arrays([list_array(words, np.arange(is_word.sum() + 1)), others])
+        return units.take(np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1)
 
     def _pre_tokenize(self, run: str) -> tuple[str, ...]:
         normalizer, splitter = self._normalizer, self._splitter
