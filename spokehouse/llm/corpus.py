@@ -14,7 +14,7 @@ from spokehouse.operators.lookups import broadcast_if_small
 from spokehouse.sources.scratch import stage
 
 # Kernels need some tens of bytes of working memory per byte of text.
-_SLICE_BYTES = 3 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 TextSlices = Iterable[tuple[np.ndarray, pa.Array]]
 
@@ -60,7 +60,10 @@ def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def _slices(values: pa.Array) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    return slices_by_weight(sizes.to_numpy(), _SLICE_BYTES)
+    for part in slices_by_weight(sizes.to_numpy(), _SLICE_BYTES):
+        yield part
+        # Arrow would keep what the slice freed, and NumPy, which has its own allocator, could not reuse it.
+        pa.default_memory_pool().release_unused()
 
 
 def per_worker[Value](build: Callable[[], Value]) -> Callable[[], Value]:
