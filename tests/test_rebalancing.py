@@ -109,9 +109,9 @@ def dock_events(data_dir: str) -> list[tuple[datetime, int, str]]:
 
 
 def test_the_plan_prevents_nine_in_ten_failures_at_the_samples_busiest_stations(spark, sample_data):
-    start = datetime.combine(CUTOFF, time())
-    week = [event for event in dock_events(sample_data) if start <= event[0] < start + timedelta(7)]
-    busiest = {station for station, _ in Counter(station for _, _, station in week).most_common(10)}
+    start, events = datetime.combine(CUTOFF, time()), dock_events(sample_data)
+    week = [event for event in events if start <= event[0] < start + timedelta(7)]
+    busiest = {station for station, _ in Counter(station for _, _, station in events).most_common(10)}
     all_stops = predictions.predictive_rebalancing_plan(spark, sample_data).collect()
     stops = [stop for stop in all_stops if stop.station_id in busiest]
     planned = plan_stock(*read_tables(spark, sample_data, "trips"), CUTOFF).select("station_id", "docks").distinct()
