@@ -1,10 +1,12 @@
-"""Many-to-one joins that broadcast a table only after checking its size."""
+"""Many-to-one joins that broadcast a table only after checking its size, and otherwise split their hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.session import splits_skewed_joins
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.scratch import stage
 
@@ -12,14 +14,16 @@ BROADCAST_LIMIT_SETTING = "spark.spokehouse.broadcastLimitBytes"
 BROADCAST_ROWS_SETTING = "spark.spokehouse.broadcastLimitRows"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 _DEFAULT_BROADCAST_ROWS = 500_000
+# Keys are counted in this many hash buckets per partition. Salting then copies about one lookup row in 64.
+_BUCKETS_PER_PARTITION = 64
 
 
 class Lookup:
     """A table with at most one row per key, derived from stored tables by filtering or grouping.
 
     It is broadcast if the files behind it are small. Otherwise it is staged, which shows its true
-    size, and if that is too large as well it is joined by a shuffle, where adaptive execution splits
-    the partitions of hot keys.
+    size, and if that is too large as well it is joined by a shuffle. Unless the session makes adaptive
+    execution split every skewed join, the probing keys are then counted first and the hot ones salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool = False):
@@ -48,18 +52,46 @@ class Lookup:
             *(F.col(name).alias(key) for name, key in zip(self._keys, keys, strict=True)),
             *(F.col(name).alias(prefix + name) for name in self._rows.columns if name not in self._keys),
         )
+        pairs = list(zip(on or self._keys, keys, strict=True))
         matches = [
             F.col(name).eqNullSafe(F.col(key)) if self._nulls_match else F.col(name) == F.col(key)
-            for name, key in zip(on or self._keys, keys, strict=True)
+            for name, key in pairs
         ]
         if self.is_broadcast:
             return rows.join(F.broadcast(table), matches, "left").drop(*keys)
+        asking = rows if needed is None else rows.where(needed)
+        # A stream's keys cannot be counted ahead.
+        if rows.isStreaming or splits_skewed_joins(rows.sparkSession):
+            looked_up = asking.join(table, matches, "left").drop(*keys)
+        else:
+            looked_up = _salted_join(asking, table, pairs, matches).drop(*keys)
         if needed is None:
-            return rows.join(table, matches, "left").drop(*keys)
-        looked_up = rows.where(needed).join(table, matches, "left").drop(*keys)
+            return looked_up
         return looked_up.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, pairs: list[tuple[str, str]], matches: list[Column]) -> DataFrame:
+    """A left join in which each crowded bucket of keys takes as many partitions as its rows would fill."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def bucket_of(keys: list[tuple[str, str]], opposite: DataFrame) -> Column:
+        # Equal values hash alike only in equal types, so both sides are widened as the comparison widens them.
+        widened = (F.coalesce(own, F.lit(None).cast(opposite.select(other).schema[0].dataType)) for own, other in keys)
+        return F.pmod(F.hash(F.xxhash64(*widened)), F.lit(partitions * _BUCKETS_PER_PARTITION))
+
+    row_bucket, table_bucket = bucket_of(pairs, table), bucket_of([pair[::-1] for pair in pairs], rows)
+    sizes = dict(rows.groupBy(row_bucket).count().collect())
+    fair_share = max(sum(sizes.values()) / partitions, 1)
+    crowded = {bucket: math.ceil(size / fair_share) for bucket, size in sizes.items() if size > fair_share}
+    if not crowded:
+        return rows.join(table, matches, "left")
+    salts = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    # The sending partition's number parts even identical rows, and is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % F.coalesce(salts[row_bucket], F.lit(1)))
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.coalesce(salts[table_bucket], F.lit(1)) - 1)))
+    return salted.join(copies, [*matches, F.col("_salt") == F.col("_copy")], "left").drop("_salt", "_copy")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from Parquet files with no more bytes and rows than the session may broadcast."""
     spark = rows.sparkSession

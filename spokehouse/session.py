@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    # Shuffle joins count on adaptive execution to split the partitions of hot keys.
+# Adaptive execution splits the partitions of hot keys, also where that costs a later step another shuffle.
+_SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+_SETTINGS = _SKEW_SETTINGS | {
     # Streams and iterative jobs run the same plans over and over; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
@@ -22,3 +24,8 @@ def build_session(app_name: str = "spokehouse", settings: dict[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether a shuffle join can leave its hot keys to adaptive execution."""
+    return all(spark.conf.get(name).lower() == value for name, value in _SKEW_SETTINGS.items())

@@ -18,6 +18,7 @@ from spokehouse.sources.tables import metadata_table, read_tables
 from tests.support import assert_matches_sql, assert_rows, settings
 
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+SALTED = {"spark.sql.adaptive.forceOptimizeSkewedJoin": False}
 
 
 def plan_of(rows, capsys) -> str:
@@ -36,8 +37,9 @@ def plan_of(rows, capsys) -> str:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, query, sql):
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+@pytest.mark.parametrize("hot_keys", [{}, SALTED], ids=["adaptive", "salted"])
+def test_results_hold_when_nothing_can_be_broadcast(spark, awkward_data, query, sql, hot_keys):
+    with settings(spark, NO_BROADCASTS | hot_keys | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_matches_sql(query(spark, awkward_data), sql, awkward_data)
 
 
@@ -68,6 +70,19 @@ def test_a_hot_key_is_split_when_a_lookup_is_shuffled(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+@pytest.mark.parametrize(("hot_key", "nulls_match"), [("0", False), ("NULL", False), ("NULL", True)])
+def test_a_hot_key_is_spread_without_adaptive_execution(spark, hot_key, nulls_match):
+    rows = spark.range(60_000, numPartitions=33).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    narrower = rows.selectExpr("int(key) AS key").groupBy("key").count()
+    with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        joined = Lookup(narrower, ["key"], nulls_match).attach(rows)
+        found = joined.selectExpr("count", "spark_partition_id()").collect()
+    assert joined.columns == ["key", "count"]
+    hot_count = 20_000 if hot_key == "0" or nulls_match else None
+    assert Counter(count for count, _ in found) == {1: 40_000, hot_count: 20_000}
+    assert max(Counter(partition for _, partition in found).values()) < 8_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
