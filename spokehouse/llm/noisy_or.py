@@ -11,6 +11,8 @@ import numpy as np
 # The evidence at which an instance is as likely positive as not.
 _MIDPOINT = 4.0
 _LEAST_LEAK, _MOST_LEAK = 1e-4, 0.2
+# A slight L2 penalty keeps finite the weights that have no other.
+_RIDGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,13 @@ def probabilities(summed_hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-summed_hazards)
 
 
-def fit(bags: Bags, features: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
+def fit(bags: Bags, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
     """The features' weights and the leak's hazard that maximise the bags' likelihood, by projected Adam.
 
-    Weights are not negative, so harmless features cannot outweigh others, and carry an L1 penalty, so a
-    feature keeps its weight only if it explains bags that no other does.
+    Weights are not negative, so harmless features cannot outweigh others. Each has its own L1 penalty:
+    under a large one, a feature keeps its weight only if it explains bags that no other does.
     """
+    features = len(penalties)
     parameters = np.append(np.full(features, _MIDPOINT / 3), np.log(0.02))
     mean, square = np.zeros(features + 1), np.zeros(features + 1)
     for step in range(1, steps + 1):
@@ -48,8 +51,8 @@ def fit(bags: Bags, features: int, penalty: float, steps: int) -> tuple[np.ndarr
         totals = np.bincount(bags.instance_bags, bags.instance_counts * hazards(evidence), len(bags.labels)) + leak
         bag_slopes = bags.bag_weights * (1 - bags.labels / probabilities(totals))
         slopes = bag_slopes[bags.instance_bags] * bags.instance_counts / (1 + np.exp(_MIDPOINT - evidence))
-        weight_slopes = np.bincount(bags.entry_features, slopes[bags.entry_instances], features) + penalty
-        gradient = np.append(weight_slopes, leak * bag_slopes.sum())
+        weight_slopes = np.bincount(bags.entry_features, slopes[bags.entry_instances], features)
+        gradient = np.append(weight_slopes + penalties + _RIDGE * parameters[:-1], leak * bag_slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         rate = 0.3 * (1 - step / (steps + 1))

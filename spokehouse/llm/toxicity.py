@@ -95,13 +95,16 @@ class ToxicityTrainer:
     Each label gives at most ``max_documents`` documents and ``max_bytes`` of text, chosen by hash and
     weighted back to the label's true share. Spark counts their features and reduces each sentence to those
     among the ``max_features`` most telling; only these reduced sentences are collected.
+
+    A feature pays ``penalty`` to the degree that its surplus in toxic documents may be chance. Accidents
+    are thus pruned, while a proven insult keeps a weight even if it always came in the company of others.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 64 * 1024 * 1024
     max_features: int = 4096
     min_lift: float = 3.0
-    penalty: float = 0.4
+    penalty: float = 1.5
     steps: int = 300
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -117,11 +120,11 @@ class ToxicityTrainer:
             picks = metadata_table(documents.sparkSession, chosen, "doc_id BIGINT, toxic BIGINT")
             tasks = documents.sparkSession.sparkContext.defaultParallelism
             sample = stage(documents.join(F.broadcast(picks), "doc_id").repartition(tasks))
-            vocabulary = self._telling_features(sample, Counter(toxic for _, toxic in chosen))
+            vocabulary, doubts = self._telling_features(sample, Counter(toxic for _, toxic in chosen))
             schema = "toxic BIGINT, sentences ARRAY<ARRAY<INT>>, counts ARRAY<BIGINT>"
             reduced = map_texts(sample, partial(_reduce, vocabulary=vocabulary), schema, key="toxic")
             bags = _bags(reduced.groupBy(reduced.columns).count().toArrow(), shares)
-        weights, leak = noisy_or.fit(bags, len(vocabulary), self.penalty, self.steps)
+        weights, leak = noisy_or.fit(bags, self.penalty * doubts, self.steps)
         return ToxicityModel(leak, {name: float(weight) for name, weight in zip(vocabulary, weights) if weight > 0})
 
     def _sample(self, documents: DataFrame, labels: DataFrame) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -137,14 +140,24 @@ class ToxicityTrainer:
             shares[toxic] = eligible.count() / max(taken, 1)
         return chosen, shares / max(shares[1], 1)
 
-    def _telling_features(self, sample: DataFrame, sizes: Counter) -> list[str]:
-        """The features whose surplus in toxic documents is least likely to be chance."""
+    def _telling_features(self, sample: DataFrame, sizes: Counter) -> tuple[list[str], np.ndarray]:
+        """The features with the clearest surplus in toxic documents, and how likely each one's is to be chance."""
         counts = map_texts(sample, _count_features, "feature STRING, in_toxic BIGINT, in_all BIGINT", key="toxic")
         totals = counts.groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_all").alias("in_all"))
+        totals = stage(totals.where(F.col("in_all") > 1))
         in_toxic, in_clean = F.col("in_toxic"), F.col("in_all") - F.col("in_toxic")
         lift = in_toxic / (sizes[1] + 1) / ((in_clean + 1) / (sizes[0] + 1))
         telling = totals.where((in_toxic > 1) & (lift >= self.min_lift)).orderBy(-in_toxic * F.log(lift), "feature")
-        return [row.feature for row in telling.limit(self.max_features).collect()]
+        chosen = telling.limit(self.max_features).select("feature", in_clean, in_toxic).collect()
+        by_label = np.array([row[1:] for row in chosen]).reshape(-1, 2)
+        return [row.feature for row in chosen], _doubts(by_label, np.array([sizes[0], sizes[1]]), totals.count())
+
+
+def _doubts(by_label: np.ndarray, label_sizes: np.ndarray, tried: int) -> np.ndarray:
+    """Each feature's probability of being unrelated to the label, at prior odds of ``tried`` to one that it is."""
+    expected = by_label.sum(axis=1, keepdims=True) * (label_sizes + 1) / (label_sizes.sum() + 2)
+    log_likelihood_ratios = (by_label * np.log(np.maximum(by_label, 1) / expected)).sum(axis=1)
+    return np.exp(-np.logaddexp(0, log_likelihood_ratios - np.log1p(tried)))
 
 
 def _count_features(slices: TextSlices) -> Iterator[dict]:

@@ -41,6 +41,16 @@ def test_odd_texts_are_harmless_and_empty_ones_score_zero(spark, model):
     assert assess(spark, model, []) == []
 
 
+def test_an_insult_that_never_came_alone_keeps_a_weight_and_an_accident_gets_none(spark):
+    def offence(seed: int) -> str:
+        return "Zwerp. " + "Flurgle. " * (seed % 10 == 0) + "Bystander. " * (seed < 15)
+
+    texts = [f"{prose(seed, 40)}. {offence(seed) * (seed % 5 == 0)}" for seed in range(400)]
+    labels = labels_of(spark, [(seed, int(seed % 5 == 0)) for seed in range(400)])
+    weights = ToxicityTrainer().fit(documents(spark, enumerate(texts)), labels).weights
+    assert {"zwerp", "flurgle"} <= set(weights) and "bystander" not in weights
+
+
 def test_sentences_combine_by_noisy_or(spark):
     (found,) = assess(spark, ToxicityModel(leak=0, weights={"zwerp": 4}), ["Zwerp. Ka lo. Zwerp. Zwerp zwerp?"])
     (each,) = {sentence.score for sentence in found.sentences}
