@@ -6,14 +6,13 @@ rarest token. A URL thus meets only the rules that name a part of it.
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.lookups import Lookup
-from spokehouse.sources.scratch import stage, stage_result
-from spokehouse.sources.tables import empty_table
+from spokehouse.sources.scratch import advance, stage, stage_result
 
 ALLOW, BLOCK = "allow", "block"
 LISTED_RULE_SCHEMA = "verdict STRING, host STRING, path STRING"
@@ -54,21 +53,62 @@ def _with_matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return probed.withColumn("matches", matches).drop("token", "filed")
 
 
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each key's number of blocked URLs, ``hits``, and of allowed ones, ``misses``."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("hits", "misses")))
+
+
+def _among(rows: DataFrame, weak: Lookup, on: str = "tokens") -> DataFrame:
+    """The rows whose combination is frequent but not confident, with its ``weak_hits`` and ``weak_misses``."""
+    return weak.attach(rows, [on], prefix="weak_").where(F.col("weak_hits").isNotNull())
+
+
+def _whole_baskets(singles: DataFrame, weak: Lookup) -> DataFrame:
+    """Each URL as an empty combination, ``tokens``, and the ``rest`` that may extend it, rarest first."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("weak_hits", "token"))).token
+    baskets = _among(singles, weak).groupBy("url_id", "hits", "misses").agg(rarest_first.alias("rest"))
+    return _add_up(baskets, "rest").withColumn("tokens", F.array().cast("array<string>"))
+
+
+def _extended(baskets: DataFrame) -> DataFrame:
+    """One row per token of ``rest``, which joins the combination and leaves the tokens after it as the rest."""
+    return baskets.select("*", F.posexplode("rest").alias("place", "token")).select(
+        F.array_append("tokens", F.col("token")).alias("tokens"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "hits",
+        "misses",
+    )
+
+
+def _conditional_baskets(baskets: DataFrame, weak: Lookup) -> DataFrame:
+    """The baskets of the weak combinations that are one token longer. Equal ones share a row."""
+    return _add_up(_among(_extended(baskets), weak), "tokens", "rest")
+
+
+def _irreducible(counted: DataFrame, weak: Lookup) -> DataFrame:
+    """The combinations that, without any one of their tokens, are weak and match more allowed URLs."""
+    parts = counted.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    wider = _among(parts, weak, "part").where(F.col("weak_misses") > F.col("misses"))
+    return wider.groupBy(counted.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
 @dataclass(frozen=True)
 class RuleMiner:
     """Finds token combinations that predict blocking.
 
     A rule needs blocked URLs that make up ``min_support`` of all labelled ones and number ``min_urls``,
     and ``min_confidence`` of the labelled URLs that it matches must be blocked. A rule that merely extends
-    another is dropped. FP-growth lists every subset of a frequent basket, so a URL with more than
-    ``basket_tokens`` tokens proposes combinations through several baskets; support and confidence are
-    then counted on whole URLs.
+    another is dropped.
+
+    Combinations grow on whole URLs, a token at a time, until none is left. Listing all frequent ones would
+    take every subset of a long and common URL, so one stops growing where no further rule can contain it:
+    if it is infrequent, if it is a rule itself, or if one of its tokens excludes no allowed URL. Whatever
+    contains the last kind is at least as confident without that token.
     """
 
     min_support: float = 0.001
     min_confidence: float = 0.9
     min_urls: int = 20
-    basket_tokens: int = 10
 
     def mine(self, labelled: DataFrame) -> DataFrame:
         """Rules from ``url`` and the boolean ``blocked``: ``tokens``, rarest first, ``support`` and ``confidence``.
@@ -78,35 +118,25 @@ class RuleMiner:
         return stage_result(labelled.sparkSession, lambda: self._rules(labelled.select("url", "blocked").dropna()))
 
     def _rules(self, labelled: DataFrame) -> DataFrame:
-        urls = stage(labelled.select(tokens_of(F.col("url")).alias("tokens"), "blocked"))
+        hit, url_id = F.col("blocked").cast("long"), F.monotonically_increasing_id()
+        columns = {"url_id": url_id, "tokens": tokens_of(F.col("url")), "hits": hit, "misses": 1 - hit}
+        urls = stage(labelled.withColumns(columns).select(*columns))
         total = urls.count()
-        needed = max(self.min_support * total, self.min_urls)
-        counted = (
-            _with_matches(urls, stage(self._frequent_combinations(urls.where("blocked"), needed)))
-            .select(F.explode("matches.tokens").alias("tokens"), "blocked")
-            .groupBy("tokens")
-            .agg(F.count_if("blocked").alias("hits"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
-        )
-        strong = counted.where((F.col("hits") >= needed) & (F.col("confidence") >= self.min_confidence))
-        strong = stage(strong.select("tokens", (F.col("hits") / max(total, 1)).alias("support"), "confidence"))
-        contained = F.sum(F.array_size("matches")).alias("contained")
-        minimal = _with_matches(strong, strong).groupBy(strong.columns).agg(contained).where("contained = 1")
-        return minimal.drop("contained")
-
-    def _frequent_combinations(self, blocked: DataFrame, needed: float) -> DataFrame:
-        starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(self.basket_tokens))
-        items = F.explode(F.transform(starts, lambda start: F.slice("tokens", start, self.basket_tokens)))
-        baskets = stage(blocked.select(items.alias("items")))
-        count = baskets.count()
-        if count < max(needed, 1):
-            return empty_table(blocked.sparkSession, MINED_RULE_SCHEMA).select("tokens")
-        partitions = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        growth = FPGrowth(minSupport=max(needed - 0.5, 0) / count, numPartitions=partitions)
-        itemsets = stage(growth.fit(baskets).freqItemsets)
-        singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-        members = Lookup(singles, ["token"]).attach(itemsets.select("items", F.explode("items").alias("token")))
-        rarest_first = F.sort_array(F.collect_list(F.struct("freq", "token"))).token
-        return members.groupBy("items").agg(rarest_first.alias("tokens")).select("tokens")
+        frequent = F.col("hits") >= max(self.min_support * total, self.min_urls, 1)
+        confidence = F.col("hits") / (F.col("hits") + F.col("misses"))
+        confident = confidence >= self.min_confidence
+
+        singles = urls.withColumn("token", F.explode("tokens")).withColumn("tokens", F.array("token"))
+        found = level = stage(_add_up(singles, "tokens").where(frequent))
+        baskets = None
+        while not level.where(~confident).isEmpty():
+            weak = Lookup(level.where(~confident), ["tokens"])
+            grow = partial(_conditional_baskets, weak=weak)
+            baskets = stage(grow(_whole_baskets(singles, weak))) if baskets is None else advance(baskets, grow)
+            level = stage(_irreducible(_add_up(_extended(baskets), "tokens").where(frequent), weak))
+            found = found.unionByName(level)
+        support = F.col("hits") / max(total, 1)
+        return found.where(confident).select("tokens", support.alias("support"), confidence.alias("confidence"))
 
 
 def apply_listed_rules(pages: DataFrame, listed_rules: DataFrame) -> DataFrame:

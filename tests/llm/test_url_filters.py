@@ -1,6 +1,7 @@
 import random
 import re
 from itertools import combinations
+from urllib.parse import urlsplit
 
 from spokehouse.llm import queries
 from spokehouse.llm.url_filters import LISTED_RULE_SCHEMA, RuleMiner, apply_listed_rules, apply_mined_rules
@@ -42,6 +43,30 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     ]
 
 
+def mine_like_brute_force(spark, miner: RuleMiner, training: list[tuple[str, bool]]):
+    """The mined rules, once they have been compared with a count of every subset of every URL."""
+    outcomes = {}
+    for url, blocked in training:
+        parts = zip(("host", "path", "query"), urlsplit(url)[1:4], strict=True)
+        tokens = {f"{part}:{word}" for part, text in parts for word in re.findall(r"\w+", text)}
+        for combination in (found for size in range(len(tokens)) for found in combinations(tokens, size + 1)):
+            outcomes.setdefault(frozenset(combination), []).append(blocked)
+    needed = max(miner.min_support * len(training), miner.min_urls)
+    strong = {
+        tokens: (sum(seen) / len(training), sum(seen) / len(seen))
+        for tokens, seen in outcomes.items()
+        if sum(seen) >= needed and sum(seen) / len(seen) >= miner.min_confidence
+    }
+    expected = [
+        (sorted(tokens, key=lambda token: (sum(outcomes[frozenset([token])]), token)), *figures)
+        for tokens, figures in strong.items()
+        if not any(other < tokens for other in strong)
+    ]
+    rules = miner.mine(metadata_table(spark, training, "url STRING, blocked BOOLEAN"))
+    assert_rows(rules, expected)
+    return rules
+
+
 def test_the_longest_listed_rule_decides(spark):
     rows = [(number, case[0]) for number, case in enumerate(CASES)]
     expected = [(number, *case) for number, case in enumerate(CASES)]
@@ -67,6 +92,37 @@ def test_mined_rules_equal_brute_force_and_generalise(spark):
     assert_rows(verdicts.selectExpr("url", "verdict = 'block'"), unseen)
 
 
+def test_a_rule_joins_tokens_however_far_apart_they_lie(spark):
+    # Made-up URLs, in which twelve tokens lie between the two that decide.
+    url = "https://www.{}.example.test/en/news/2024/05/17/a/b/c/item?ref={}".format
+    cases = [(url("shop", "casino"), True), (url("shop", "mail"), False), (url("wiki", "casino"), False)]
+    rules = mine_like_brute_force(spark, RuleMiner(), cases * 20)
+    assert_rows(rules.select("tokens"), [(["host:shop", "query:casino"],)])
+    unseen = [("http://shop.test/?casino", True), ("http://shop.test/casino", False)]
+    verdicts = apply_mined_rules(judge(spark, enumerate(url for url, _ in unseen)), rules)
+    assert_rows(verdicts.selectExpr("url", "verdict = 'block'"), unseen)
+
+
+def test_rules_of_many_tokens_equal_brute_force_wherever_ids_push_them(spark):
+    # Made-up URLs, blocked where four words come together, and now and then by chance.
+    rng, training = random.Random(3), []
+    for number in range(150):
+        words = rng.sample("abcdefghi", 7)
+        path = [*words[:4], *(f"{number}x{place}" for place in range(3)), *words[4:]]
+        training.append((f"http://site.test/{'/'.join(path)}", set("abcd") <= set(words) or rng.random() < 0.2))
+    rules = mine_like_brute_force(spark, RuleMiner(), training)
+    assert max(len(rule.tokens) for rule in rules.collect()) >= 4
+
+
+def test_nested_paths_do_not_list_all_their_subsets(spark):
+    # Made-up URLs of every depth up to 60, so that no two folders occur in the same URLs.
+    paths = ["/".join(f"w{number}" for number in range(depth)) for depth in range(1, 61)]
+    cases = [("shop", "casino", True), ("shop", "mail", False), ("wiki", "casino", False)]
+    training = [(f"http://{host}.test/{path}?{query}", blocked) for path in paths for host, query, blocked in cases]
+    rules = RuleMiner().mine(metadata_table(spark, training, "url STRING, blocked BOOLEAN"))
+    assert_rows(rules, [(["host:shop", "query:casino"], 1 / 3, 1.0)])
+
+
 def test_no_labels_allow_everything_and_no_pages_give_no_rows(spark):
     rules = RuleMiner().mine(metadata_table(spark, [], "url STRING, blocked BOOLEAN"))
     assert_rows(apply_mined_rules(judge(spark, [(1, "http://casino.test/")]), rules).select("verdict"), [("allow",)])
