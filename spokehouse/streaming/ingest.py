@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.measures import is_member
 from spokehouse.functions.station_ids import or_unknown
+from spokehouse.functions.times import month_start
 from spokehouse.operators.categories import encode_labels
+from spokehouse.operators.lookups import broadcast_if_small
 from spokehouse.operators.sides import drop_stationless_trips, is_stationless
 from spokehouse.operators.station_repair import StationIndex
 from spokehouse.schema import FACT_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
@@ -14,12 +16,10 @@ from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.landing import Delivery, list_csv_files
 from spokehouse.sources.line_archive import unpack_lines
 from spokehouse.sources.scratch import scratch_folder, scratch_scope
-from spokehouse.sources.table_store import TableStore, Transaction
+from spokehouse.sources.table_store import TableStore, Transaction, files_of
 from spokehouse.sources.tables import TABLE_SCHEMAS, TRIP_FIELDS, metadata_table
 from spokehouse.streaming.runner import start_into_store, with_trigger
 
-_RIDE_BUCKETS = 8
-
 
 def watch_landing_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the trips of each valid CSV that arrives in a folder to the table ``raw_trips``, once.
@@ -124,23 +124,22 @@ def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | No
     """Keep ``rides`` at one row per ride id: the one with the highest ``row_seq``, whenever it arrives.
 
     A ride may be resent at any time, so stream state would have to hold every ride for good. Instead
-    each batch's latest versions are appended to buckets by ride id, and ``read_distinct_rides`` folds
-    what is not folded yet. Whenever the number of batches has doubled, the next ones each fold a bucket
-    for good, so a batch costs what it delivers plus a constant share, not the whole table.
+    each batch is merged into the table, which is partitioned by start month. The stored ids are scanned,
+    and only files that hold a resent ride are rewritten.
     """
-    bucket = F.pmod(F.xxhash64("ride_id"), F.lit(_RIDE_BUCKETS))
 
     def merge(changes: DataFrame, transaction: Transaction) -> None:
-        transaction.append("rides", changes, bucket)
-        batches = transaction.commits_before + 1
-        due = batches - 2 ** (batches.bit_length() - 1)
-        if batches > 1 and due < _RIDE_BUCKETS:
-            parts = transaction.partitions("rides", store.spark.range(1), F.lit(due))
-            transaction.rewrite("rides", changes, parts, _latest_versions, bucket)
+        def combine(stored: DataFrame) -> DataFrame:
+            return _latest_versions(stored.unionByName(changes))
+
+        delivered = broadcast_if_small(changes.select("ride_id"))
+        resent = transaction.with_files("rides", like=changes).join(delivered, "ride_id", "semi")
+        transaction.rewrite("rides", changes, files_of(resent), combine, by=month_start(F.col("started_at")))
 
     identified = raw_trips.where(F.col("ride_id").isNotNull()).withColumn("copies", F.lit(1))
     return start_into_store(identified, store, merge, summarize=_latest_versions, every=every)
 
 
 def read_distinct_rides(store: TableStore) -> DataFrame:
+    """One current row per ride, also from a store to which versions were appended without merging."""
     return _latest_versions(store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT"))

@@ -127,6 +127,18 @@ def test_a_batch_that_stops_around_its_commit_counts_once(store, deliver, monkey
     assert_rows(ingest.read_distinct_rides(store).select("row_seq", "member_casual", "copies"), [(9, None, 2)])
 
 
+def test_every_batch_leaves_one_stored_row_per_ride(store, deliver):
+    def stream(*rides: tuple[str, int, int]):
+        rows = [{"ride_id": name, "row_seq": n, "started_at": datetime(2024, month, 1)} for name, n, month in rides]
+        ingest.keep_distinct_rides(deliver("raw_trips", rows), store).awaitTermination()
+        return store.read("rides").selectExpr("ride_id", "row_seq", "month(started_at)", "copies")
+
+    first = stream(("once", 1, 1), ("moved", 2, 2), ("late", 9, 3))
+    second = stream(("moved", 3, 4), ("late", 4, 5), ("new", 5, 1))
+    assert_rows(second, [("once", 1, 1, 1), ("moved", 3, 4, 2), ("late", 9, 3, 2), ("new", 5, 1, 1)])
+    assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
+
+
 def test_a_late_arrival_withdraws_alerts(store, deliver):
     stations.keep_dock_out_alerts(deliver("trips", [departure(0), departure(20)]), store).awaitTermination()
     assert_rows(stations.read_dock_out_alerts(store), [("A", at(start), 2, 0, 2) for start in (-30, -15, 0)])
