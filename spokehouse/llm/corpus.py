@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.segments import slices_by_weight
 from spokehouse.operators.in_tasks import ship_code_with_tasks
-from spokehouse.operators.lookups import broadcast_if_small
+from spokehouse.operators.key_sets import KeySet
 from spokehouse.sources.scratch import stage
 
 # Kernels need some tens of bytes of working memory per byte of text.
@@ -44,18 +44,12 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in a staged table. Texts are shuffled only if that table is large."""
-    return _filter_by_id(documents, ids, "left_semi")
+    return KeySet(ids, "doc_id").select(documents)
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The complement of ``with_ids``."""
-    return _filter_by_id(documents, ids, "left_anti")
-
-
-def _filter_by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(ids.select("doc_id").alias("listed"))
-    same_id = F.col("document.doc_id") == F.col("listed.doc_id")
-    return documents.alias("document").join(listed, same_id, how)
+    return KeySet(ids, "doc_id").exclude(documents)
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.session import splits_skewed_joins
@@ -92,10 +92,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, pairs: list[tuple[str, str]]
     return salted.join(copies, [*matches, F.col("_salt") == F.col("_copy")], "left").drop("_salt", "_copy")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session may broadcast for one join."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows come from Parquet files with no more bytes and rows than the session may broadcast."""
     spark = rows.sparkSession
-    max_bytes = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    max_bytes = broadcast_limit(spark)
     max_rows = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
     uris = rows.inputFiles()
     if not uris or not all(uri.endswith(".parquet") for uri in uris):

@@ -1,13 +1,17 @@
 """Helpers that the tests share."""
 
+import io
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spokehouse.sources.tables import TABLE_SCHEMAS, metadata_table
 from tests.datasets import arrow_table
@@ -65,6 +69,37 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Exchange(NamedTuple):
+    kind: str
+    size_bytes: float
+    rows: float
+
+
+def exchanges_of(rows: DataFrame) -> list[Exchange]:
+    """Compute the rows, and tell what each ``Broadcast`` and ``Shuffle`` of the final plan moved, uncompressed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    stage = r"(Broadcast|Shuffle)QueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w)\w*, rowCount=([\d.E+]+)"
+    return [
+        Exchange(kind, float(size) * 1024 ** "BKMG".index(unit), float(count))
+        for kind, size, unit, count in re.findall(stage, plan.getvalue())
+    ]
+
+
+@contextmanager
+def recorded_exchanges() -> Iterator[list[Exchange]]:
+    """The exchanges behind every Parquet table that is written inside the block."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        found.extend(exchanges_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield found
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:z.6g}" for value in row if isinstance(value, float)]
