@@ -7,7 +7,7 @@ adds links, and chains shrink geometrically, so even very long ones take few ste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.lookups import Lookup
+from spokehouse.operators.lookups import NarrowLookup
 from spokehouse.sources.scratch import advance, stage
 
 
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame) -> Lookup:
-    return Lookup(links.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+def _lowest_neighbours(links: DataFrame) -> NarrowLookup:
+    return NarrowLookup(stage(links.groupBy("high").agg(F.min("low").alias("lowest"))), ["high"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm import golomb
 from spokehouse.llm.corpus import TextSlices, map_texts, one_row_per_id, shuffle_partitions, with_ids, without_ids
 from spokehouse.llm.segments import list_array
-from spokehouse.operators.lookups import Lookup
+from spokehouse.operators.lookups import Lookup, NarrowLookup
 from spokehouse.sources.scratch import stage, stage_result
 
 _FINGERPRINTS_PER_OWNER = 4_000_000
@@ -54,7 +54,7 @@ def _groups(documents: DataFrame, spare_bits: int) -> DataFrame:
         verified = stage(_compare_texts(with_ids(documents, suspects)))
         digests = messages.select(F.inline("entries"))
         keep_id = F.coalesce("keep_id", "doc_id")
-        return Lookup(verified, ["doc_id"]).attach(digests).select(
+        return NarrowLookup(verified, ["doc_id"]).attach(digests).select(
             "doc_id",
             keep_id.alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),

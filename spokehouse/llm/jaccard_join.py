@@ -8,6 +8,9 @@ overlap of t times a row's size, and that bound discards work at every level wit
 - tiles are skipped if their rows' sizes are too different, or if no two rows meet among their rarest
   (1 - t) * size + 1 shingles, which every linked pair does; common passages therefore cause no tiles;
 - cells below the bound never leave their task.
+
+Joins of tables that grow with the corpus carry a ``merge`` hint. Spark would otherwise broadcast them by the
+size of their files, which is a small fraction of their size in memory.
 """
 
 from collections.abc import Callable
@@ -21,7 +24,8 @@ from spokehouse.graph.components import connected_components
 from spokehouse.llm.corpus import one_row_per_id, with_ids, without_ids
 from spokehouse.llm.incidence import ColumnCensus, matrix_rows, row_summaries
 from spokehouse.llm.tile_product import tile_forest, tile_links
-from spokehouse.operators.lookups import Lookup
+from spokehouse.operators.key_sets import KeySet
+from spokehouse.operators.lookups import NarrowLookup
 from spokehouse.sources.scratch import stage, stage_result
 
 
@@ -85,7 +89,7 @@ class JaccardJoin:
         def compute() -> DataFrame:
             matrix = self._matrix(documents)
             labels = connected_components(self._spanning_links(matrix).toDF("node", "neighbour"))
-            labelled = Lookup(labels, ["node"]).attach(matrix.members, ["representative"])
+            labelled = NarrowLookup(labels, ["node"]).attach(matrix.members, ["representative"])
             component = F.coalesce("component", "representative")
             return labelled.select("doc_id", "n_shingles", component.alias("component_id"))
 
@@ -106,7 +110,8 @@ class JaccardJoin:
         )
         first = stage(self._multiply(matrix, diagonal, tile_forest, schema))
         is_settled = F.coalesce("root", "doc_id") == F.col("pivot")
-        regrouped = self._place(placed.join(first, "doc_id", "left").withColumn("is_settled", is_settled))
+        rooted = placed.join(first.hint("merge"), "doc_id", "left")
+        regrouped = self._place(rooted.withColumn("is_settled", is_settled))
         return first.union(self._multiply(matrix, self._open_tiles(matrix, regrouped), tile_forest, schema))
 
     def _matrix(self, documents: DataFrame) -> _Matrix:
@@ -114,17 +119,18 @@ class JaccardJoin:
         sets = summaries.where("n_shingles > 0").groupBy("digest")
         sets = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         members = stage(
-            Lookup(stage(sets.where("copies > 1")), ["digest"])
+            NarrowLookup(stage(sets.where("copies > 1")), ["digest"])
             .attach(summaries)
             .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
         )
         representatives = without_ids(documents, stage(members.where("doc_id != representative").select("doc_id")))
         census = ColumnCensus.take(representatives, self.width, members.agg(F.sum("n_shingles")).first()[0] or 0)
-        linkable = members.join(census.shared_entries(), "doc_id").where(self._reaches("shared", "n_shingles"))
+        shared = census.shared_entries().hint("merge")
+        linkable = members.join(shared, "doc_id").where(self._reaches("shared", "n_shingles"))
         rows = stage(matrix_rows(with_ids(documents, stage(linkable.select("doc_id"))), self.width))
         prefixes = stage(self._rarest_shingles(rows, census))
         columns = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-        meeting_points = Lookup(stage(columns.where("holders > 1").drop("holders")), ["shingle"])
+        meeting_points = NarrowLookup(stage(columns.where("holders > 1").drop("holders")), ["shingle"])
         probes = stage(meeting_points.attach(prefixes).where(F.col("first").isNotNull()))
         candidates = stage(probes.groupBy("doc_id", "size", "rare").agg(F.min("first").alias("family")))
         return _Matrix(members, rows, probes.select("doc_id", "shingle"), candidates)
@@ -135,10 +141,12 @@ class JaccardJoin:
     def _rarest_shingles(self, rows: DataFrame, census: ColumnCensus) -> DataFrame:
         """Each row's prefix in one order for all: rare columns by hash, then the others by frequency."""
         entries = rows.select("doc_id", F.explode("shingles").alias("shingle"))
+        entries = entries.withColumn("column", census.column_of(F.col("shingle")))
+        columns = stage(census.frequent_columns())
         ranked = F.sort_array(F.collect_list(F.struct("documents", "shingle"))).shingle
         frequent = (
-            Lookup(stage(census.frequent_columns()), ["column"])
-            .attach(entries.withColumn("column", census.column_of(F.col("shingle"))))
+            NarrowLookup(columns, ["column"])
+            .attach(KeySet(columns, "column").thin_out(entries))
             .where(F.col("documents").isNotNull())
             .groupBy("doc_id")
             .agg(ranked.alias("frequent"))
@@ -147,7 +155,7 @@ class JaccardJoin:
         size = F.size("shingles").cast("long")
         length = size - F.call_function("div", size * self.percent + 99, F.lit(100)) + 1
         prefix = F.slice(F.concat(F.array_except("shingles", last), last), 1, length.cast("int"))
-        return rows.join(frequent, "doc_id", "left").select(
+        return rows.join(frequent.hint("merge"), "doc_id", "left").select(
             "doc_id", size.alias("size"), (size - F.size(last)).alias("rare"), prefix.alias("prefix")
         ).select("doc_id", "size", "rare", F.explode("prefix").alias("shingle"))
 
@@ -160,31 +168,32 @@ class JaccardJoin:
             F.min(F.struct("rare", "doc_id")).doc_id.alias("pivot"),
         )
         block = F.struct(F.struct(*keys).alias("group"), F.pmod(F.xxhash64("doc_id"), "blocks").alias("number"))
-        return stage(Lookup(groups, keys).attach(candidates).withColumn("block", block))
+        return stage(NarrowLookup(stage(groups), keys).attach(candidates).withColumn("block", block))
 
     def _open_tiles(self, matrix: _Matrix, placed: DataFrame) -> DataFrame:
         """The rows of every tile that may hold a link, except those within a settled group."""
         postings = stage(
-            matrix.probes.join(placed, "doc_id")
+            matrix.probes.join(placed.hint("merge"), "doc_id")
             .groupBy("shingle", "block")
             .agg(F.min("size").alias("least"), F.max("size").alias("most"))
         )
         # Blocks meet groups first, so that the many blocks of one settled group never meet each other.
         groups = stage(postings.select("shingle", "block.group").distinct())
         own, other = F.col("block.group"), F.col("group")
-        meetings = postings.join(groups, "shingle").where((own < other) | ((own == other) & ~own.is_settled))
+        is_open = (own < other) | ((own == other) & ~own.is_settled)
+        meetings = postings.join(groups.hint("merge"), "shingle").where(is_open)
         partners = postings.selectExpr(
             "shingle", "block.group", "block AS partner", "least AS partner_least", "most AS partner_most"
         )
         tiles = (
-            meetings.join(partners, ["shingle", "group"])
+            meetings.join(partners.hint("merge"), ["shingle", "group"])
             .where(F.col("block") <= F.col("partner"))
             .where(self._reaches("most", "partner_least") & self._reaches("partner_most", "least"))
             .select(F.struct(F.col("block").alias("left"), F.col("partner").alias("right")).alias("tile"))
             .distinct()
         )
         factors = tiles.select("tile", F.explode(F.array_distinct(F.array("tile.left", "tile.right"))).alias("block"))
-        return stage(factors).join(placed, "block").selectExpr(
+        return stage(factors).join(placed.hint("merge"), "block").selectExpr(
             "tile", "doc_id", "block = tile.left AS is_left", "block = tile.right AS is_right", "false AS is_pivot"
         )
 
@@ -192,5 +201,5 @@ class JaccardJoin:
         self, matrix: _Matrix, tile_rows: DataFrame, kernel: Callable[[pa.Table, int], pa.Table], schema: str
     ) -> DataFrame:
         percent, tile_rows = self.percent, stage(tile_rows)
-        tiles = tile_rows.join(with_ids(matrix.rows, tile_rows), "doc_id").groupBy("tile")
+        tiles = tile_rows.hint("merge").join(with_ids(matrix.rows, tile_rows), "doc_id").groupBy("tile")
         return tiles.applyInArrow(lambda tile: kernel(tile, percent), schema)

@@ -14,6 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.spokehouse.broadcastLimitBytes"
 BROADCAST_ROWS_SETTING = "spark.spokehouse.broadcastLimitRows"
 _DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 _DEFAULT_BROADCAST_ROWS = 500_000
+_NARROW_BROADCAST_ROWS = 20_000
 # Keys are counted in this many hash buckets per partition. Salting then copies about one lookup row in 64.
 _BUCKETS_PER_PARTITION = 64
 
@@ -27,14 +28,17 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool = False):
-        self.is_broadcast = fits_broadcast(rows)
-        if not self.is_broadcast:
-            rows = stage(rows)
-            self.is_broadcast = fits_broadcast(rows)
-        self._rows = rows
+        self._rows, self.is_broadcast = self._prepare(rows)
         self._keys = list(keys)
         self._nulls_match = nulls_match
 
+    def _prepare(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The table to join, and whether to broadcast it."""
+        if fits_broadcast(rows):
+            return rows, True
+        rows = stage(rows)
+        return rows, fits_broadcast(rows)
+
     def attach(
         self,
         rows: DataFrame,
@@ -70,6 +74,19 @@ class Lookup:
         return looked_up.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
+class NarrowLookup(Lookup):
+    """A lookup in a staged table, for rows so narrow that shuffling them is cheap.
+
+    Only a table that is tiny in memory is broadcast, since each broadcast is held until it is
+    garbage-collected, and those of a job with many steps add up.
+    """
+
+    def _prepare(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        if rows.count() <= _NARROW_BROADCAST_ROWS and fits_broadcast(rows):
+            return rows, True
+        return rows.hint("merge"), False
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, pairs: list[tuple[str, str]], matches: list[Column]) -> DataFrame:
     """A left join in which each crowded bucket of keys takes as many partitions as its rows would fill."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from spokehouse.llm.jaccard_join import JaccardJoin
 from spokehouse.llm.tile_product import overlap_counts
 from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, recorded_exchanges, settings
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -67,5 +67,13 @@ def test_a_tile_counts_overlaps_through_sparse_and_dense_columns():
     assert found.tolist() == [[len(left & right) for right in rows[50:]] for left in rows[:50]]
 
 
+def test_no_table_with_a_row_per_copy_is_broadcast(spark):
+    rows = spark.range(44_000).selectExpr("id AS doc_id", "concat('word', id div 2) AS text")
+    with recorded_exchanges() as exchanges:
+        found = JaccardJoin().components(rows)
+    assert_rows(found, [(doc_id, 1, doc_id - doc_id % 2) for doc_id in range(44_000)])
+    assert exchanges and all(moved.rows < 1000 for moved in exchanges if moved.kind == "Broadcast")
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(JaccardJoin().components(documents(spark, [])), [])
