@@ -130,6 +130,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def broadcast_or_shuffle(rows: DataFrame) -> DataFrame:
+    """As ``broadcast_if_small``, for rows that compress so well that Spark would broadcast millions of them unasked."""
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes first by ``order``. Tasks keep one row per key before the shuffle."""
     return _pick_per_key(rows, keys, order, F.min)

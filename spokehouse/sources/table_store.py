@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.concurrency import side_by_side
+from spokehouse.operators.lookups import broadcast_or_shuffle
 from spokehouse.sources.catalog import enter_in_catalog, files_in_use
 from spokehouse.sources.commit_log import CommitLog, new_version_name, version_path
 from spokehouse.sources.filesystem import FileSystem, literal_path
@@ -137,7 +138,8 @@ class Transaction:
         """Let each change replace its key's row, or delete it if it fails ``keep``. The keys must decide ``by``."""
         kept = changes if keep is None else changes.where(keep)
         touched = self.partitions(name, changes, by)
-        self.rewrite(name, changes, touched, lambda stored: kept.unionByName(stored.join(changes, keys, "anti")), by)
+        changed = broadcast_or_shuffle(changes.select(*keys))
+        self.rewrite(name, changes, touched, lambda stored: kept.unionByName(stored.join(changed, keys, "anti")), by)
 
     def list_in_catalog(
         self, name: str, database: str | None, schema: StructType, partition_by: str | None = None

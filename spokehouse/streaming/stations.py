@@ -29,6 +29,27 @@ def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")))
 
 
+def _changed_hours(quarters: DataFrame, changes: DataFrame) -> DataFrame:
+    """The totals of ``quarters`` in each station's hours that hold one of the changed quarters.
+
+    Quarters are shuffled to the one or two days on which their hours start, and only there copied into those hours.
+    """
+    marks = changes.select("station_id", "quarter", F.lit(True).alias("is_changed"))
+    first_hour = F.col("quarter") - F.lit(timedelta(minutes=45))
+    days = F.array_distinct(F.array(first_hour.cast("date"), F.col("quarter").cast("date")))
+    return (
+        quarters.unionByName(marks, allowMissingColumns=True)
+        .withColumn("day", F.explode(days))
+        .repartition("station_id", "day")
+        .withColumn("window_start", _quarters_around(-3, 0))
+        .where(F.col("window_start").cast("date") == F.col("day"))
+        .groupBy("station_id", "day", "window_start")
+        .agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")), F.max("is_changed").alias("is_changed"))
+        .where("is_changed")
+        .drop("day", "is_changed")
+    )
+
+
 def keep_dock_out_alerts(
     trips: DataFrame, store: TableStore, min_outflow: int = 2, every: str | None = None
 ) -> StreamingQuery:
@@ -45,17 +66,14 @@ def keep_dock_out_alerts(
         quarter = quarter_hour_start(F.col("seen_at")).alias("quarter")
         return dock_events(batch).groupBy("station_id", quarter).agg(*event_counts())
 
-    def in_hours(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("window_start", _quarters_around(-3, 0))
-
     def update(counts: DataFrame, change: Transaction) -> None:
         touched = change.partitions("quarters", counts, week)
         keys = ("station_id", "quarter")
         change.rewrite("quarters", counts, touched, lambda stored: _add_up(stored.union(counts), *keys), week)
         nearby = change.partitions("quarters", counts.select(_quarters_around(-3, 3).alias("quarter")), week)
-        affected = in_hours(change.read("quarters", counts, nearby)).join(in_hours(counts), hour, "semi")
+        affected = _changed_hours(change.read("quarters", counts, nearby), counts)
         # Departures only grow, so an hour with too few of them has no alert to raise or withdraw.
-        hours = _add_up(affected, *hour).where(F.col("departures") >= min_outflow)
+        hours = affected.where(F.col("departures") >= min_outflow)
         hours = stage(hours.withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
         change.upsert("alerts", hours, hour, week_start(F.col("window_start")), F.col("net_outflow") >= min_outflow)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING
 from spokehouse.plans import incremental, loading
 from spokehouse.plans.dashboards import read_warehouse
 from spokehouse.queries.targets import warehouse_tables
@@ -17,7 +18,7 @@ from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
 from spokehouse.streaming.runner import read_parquet_stream
 from tests.datasets import FACT_HEADER, TRIP_HEADER, arrow_table
-from tests.support import assert_rows, table, write_files
+from tests.support import assert_rows, recorded_exchanges, settings, table, write_files
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -149,6 +150,16 @@ def test_a_late_arrival_withdraws_alerts(store, deliver):
     assert job.lastProgress["stateOperators"] == []
 
 
+def test_alerts_cross_the_end_of_a_week_and_respect_the_broadcast_limit(spark, store, deliver):
+    monday = (4 * 24 + 12) * 60
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}), recorded_exchanges() as exchanges:
+        for minutes in ([0, 50, monday - 10, monday + 5], [monday + 20]):
+            stations.keep_dock_out_alerts(deliver("trips", list(map(departure, minutes))), store).awaitTermination()
+    expected = [("A", at(monday + start), count, 0, count) for start, count in ((-45, 2), (-30, 3), (-15, 3), (0, 2))]
+    assert_rows(stations.read_dock_out_alerts(store), [("A", at(0), 2, 0, 2), *expected])
+    assert {moved.kind for moved in exchanges} == {"Shuffle"}
+
+
 def test_a_late_departure_joins_spells_of_different_batches(store, deliver):
     for minutes in ([0, 5], [35], [200, 201]):
         stations.keep_busy_spells(deliver("trips", list(map(departure, minutes))), store).awaitTermination()
