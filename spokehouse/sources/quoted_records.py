@@ -2,87 +2,162 @@
 
 A line starts a record if an even number of quotes precedes it in its file. Each split is followed once for
 both cases, that it starts outside and inside quotes. The splits' totals then tell which case is true, so no
-task reads or sorts more than a split, where Spark's ``multiLine`` option gives a whole file to one task.
+task reads more than a split, where Spark's ``multiLine`` option gives a whole file to one task. Consecutive
+lines are kept in bundles and joined there; only those at a bundle's edges are shuffled.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.csv_fields import has_open_quote
+from spokehouse.operators.in_tasks import ship_code_with_tasks
 from spokehouse.operators.lookups import Lookup
 from spokehouse.sources.scratch import stage
 
-_SPLIT = ["file_path", "split_start"]
+_SPLIT = ["uri", "split_start"]
+_BUNDLE_LINES = 128
 # A quote that never closes takes in the rest of its file, which comes out in rows of this many lines.
 _RUNAWAY_LINES = 100_000
+# Up to some line of a split: the lines, those with an open quote, and for both cases the kept records that
+# were begun and the place of the last start, or 0.
+_TALLIES = ("lines", "toggles", "records_0", "records_1", "last_start_0", "last_start_1")
+_TALLY_TYPE = f"STRUCT<{', '.join(f'{name} BIGINT' for name in _TALLIES)}>"
+_BUNDLE_SCHEMA = (
+    "uri STRING, split_start BIGINT, texts ARRAY<STRING>, parities ARRAY<BIGINT>, kept ARRAY<BOOLEAN>, "
+    f"before {_TALLY_TYPE}, through {_TALLY_TYPE}"
+)
 
 
 def join_quoted_lines(lines: DataFrame, keep: Column) -> DataFrame:
-    """The records whose first line meets ``keep``, shaped like lines. ``line_key`` numbers them within their file."""
-    followed = stage(_follow_splits(lines.withColumn("is_kept", keep)))
-    case = F.col("case")
-    placed = (
-        Lookup(stage(_split_states(followed)), _SPLIT)
-        .attach(followed)
-        .where(F.col("is_kept") | (F.col("parity") != case))
-        .withColumns(
-            {
-                "line_no": F.col("lines_before") + F.col("place"),
-                "first_line": F.coalesce(F.col("lines_before") + F.get("last_starts", case), "last_start_before"),
-                "line_key": F.col("records_before") + F.get("records", case),
-                "is_whole": (F.col("parity") == case) & ~F.col("toggles"),
-            }
+    """The records whose first line meets ``keep``, shaped like lines. ``line_key`` numbers them within their file.
+
+    The ``uri``, ``split_start`` and ``line`` must come straight from a scan, which yields each split in order.
+    """
+    ship_code_with_tasks()
+    is_kept, toggles = keep.eqNullSafe(True).alias("is_kept"), has_open_quote(F.col("line")).alias("toggles")
+    marked = lines.select(*_SPLIT, "line", is_kept, toggles)
+    bundles = stage(marked.mapInArrow(_follow_splits, _BUNDLE_SCHEMA), compression="zstd")
+    places = F.sequence(F.lit(0), F.size("texts") - 1)
+    starts = F.filter(places, lambda place: F.get("parities", place) == F.col("case"))
+    placed = Lookup(stage(_split_states(bundles)), _SPLIT).attach(bundles).withColumn("starts", starts)
+    return _inner_records(placed).unionByName(_edge_records(placed))
+
+
+def _in_case(tallies: str, name: str) -> Column:
+    return F.when(F.col("case") == 0, F.col(f"{tallies}.{name}_0")).otherwise(F.col(f"{tallies}.{name}_1"))
+
+
+def _last_start(tallies: str) -> Column:
+    return F.col("lines_before") + F.nullifzero(_in_case(tallies, "last_start"))
+
+
+def _line_no(place: Column) -> Column:
+    return F.col("lines_before") + F.col("before.lines") + place + 1
+
+
+def _inner_records(bundles: DataFrame) -> DataFrame:
+    """The records that another one follows within their bundle."""
+
+    def record(span: Column, rank: Column) -> Column:
+        texts = F.transform(F.sequence(span.first, span.stop - 1), lambda place: F.get("texts", place))
+        return F.struct(
+            (F.col("records_before") + _in_case("before", "records") + rank + 1).alias("line_key"),
+            F.array_join(texts, "\n").alias("line"),
+            _line_no(span.first).alias("first_line"),
         )
-    )
-    text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line"))).line, "\n")
-    joined = (
-        placed.where(~F.col("is_whole"))
-        .groupBy("file_path", "line_key", F.expr(f"(line_no - first_line) div {_RUNAWAY_LINES}"))
-        .agg(F.min("split_start").alias("split_start"), text.alias("line"), F.min("line_no").alias("first_line"))
-    )
-    columns = [*_SPLIT, "line_key", "line", "first_line"]
-    return placed.where("is_whole").select(columns).union(joined.select(columns))
 
+    stops = F.slice("starts", 2, _BUNDLE_LINES)
+    spans = F.zip_with("starts", stops, lambda first, stop: F.struct(first.alias("first"), stop.alias("stop")))
+    spans = F.filter(spans, lambda span: span.stop.isNotNull() & F.get("kept", span.first))
+    return bundles.select(*_SPLIT, F.inline(F.transform(spans, record)))
+
+
+def _edge_records(bundles: DataFrame) -> DataFrame:
+    """Each bundle's last record, with the lines that precede the first start in the following bundles."""
+
+    def edge(first: Column, stop: Column, tallies: str, is_kept: Column) -> Column:
+        return F.struct(
+            (F.col("records_before") + _in_case(tallies, "records")).alias("line_key"),
+            F.coalesce(_last_start(tallies), "last_start_before").alias("began"),
+            _line_no(first).alias("edge_line"),
+            is_kept.alias("is_kept"),
+            F.slice("texts", first + 1, stop - first).alias("edge"),
+        )
 
-def _follow_splits(lines: DataFrame) -> DataFrame:
-    """For both cases: the ``records`` begun in the split up to each line, and the place of the last start."""
-    in_order = Window.partitionBy(*_SPLIT).orderBy("line_key")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    parity = (F.count_if("toggles").over(so_far) + F.col("toggles").cast("int")) % 2
-    starts = [F.col("parity") == case for case in (0, 1)]
+    size = F.size("texts")
+    first_start, last_start = (F.coalesce(extreme("starts"), size) for extreme in (F.array_min, F.array_max))
+    head = edge(F.lit(0), first_start, "before", F.lit(True))
+    tail = edge(last_start, size, "through", F.get("kept", last_start))
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line"))).line, "\n")
     return (
-        lines.withColumn("toggles", has_open_quote(F.col("line")))
-        .withColumns({"place": F.row_number().over(in_order), "parity": parity})
-        .withColumns(
-            {
-                "records": F.array(*(F.count_if(start & F.col("is_kept")).over(so_far) for start in starts)),
-                "last_starts": F.array(*(F.max(F.when(start, F.col("place"))).over(so_far) for start in starts)),
-            }
+        bundles.select(*_SPLIT, F.inline(F.array(head, tail)))
+        .select("*", F.posexplode("edge").alias("step", "line"))
+        .withColumn("line_no", F.col("edge_line") + F.col("step"))
+        .groupBy("uri", "line_key", "began", F.expr(f"(line_no - began) div {_RUNAWAY_LINES}"))
+        .agg(
+            F.min("split_start").alias("split_start"),
+            text.alias("line"),
+            F.min("line_no").alias("first_line"),
+            F.bool_and("is_kept").alias("is_kept"),
         )
+        .where("is_kept")
+        .select(*_SPLIT, "line_key", "line", "first_line")
     )
 
 
-def _split_states(followed: DataFrame) -> DataFrame:
-    """For each split: which ``case`` holds, and the lines, the records and the last start of one before it."""
-    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches cut where another split begins, each run with its split."""
+    for batch in filter(len, batches):
+        differs = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT))
+        for first, stop in pairwise([0, *np.flatnonzero(differs.to_numpy(zero_copy_only=False)) + 1, len(batch)]):
+            yield [batch[name][first].as_py() for name in _SPLIT], batch[first:stop]
+
 
-    def final(name: str) -> Column:
-        return F.array(*(F.max(F.get(name, case)) for case in (0, 1))).alias(name)
+def _follow_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundles of lines, with their split's running tallies. A window could count these only after a shuffle."""
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        so_far = np.zeros(len(_TALLIES), np.int64)
+        for _, run in runs:
+            toggles, is_kept = (run[name].to_numpy(zero_copy_only=False) for name in ("toggles", "is_kept"))
+            places, parities = so_far[0] + np.arange(1, len(run) + 1), (so_far[1] + np.cumsum(toggles) - toggles) % 2
+            starts = np.stack([parities == 0, parities == 1])
+            steps = np.vstack([np.ones_like(places), toggles, starts & is_kept, starts * places])
+            steps = np.column_stack([so_far, steps])
+            tallies = np.vstack([np.cumsum(steps[:-2], axis=1), np.maximum.accumulate(steps[-2:], axis=1)])
+            so_far = tallies[:, -1]
+            bounds = np.append(np.arange(0, len(run), _BUNDLE_LINES), len(run)).astype(np.int32)
+            lists = {"texts": run["line"], "parities": pa.array(parities), "kept": run["is_kept"]}
+            ends = {"before": tallies[:, bounds[:-1]], "through": tallies[:, bounds[1:]]}
+            yield pa.record_batch(
+                {name: run[name].take(bounds[:-1]) for name in _SPLIT}
+                | {name: pa.ListArray.from_arrays(bounds, values) for name, values in lists.items()}
+                | {name: pa.StructArray.from_arrays(list(values), _TALLIES) for name, values in ends.items()}
+            )
+
+
+def _split_states(bundles: DataFrame) -> DataFrame:
+    """For each split: which ``case`` holds, and the lines, the records and the last start of one before it."""
+    earlier = Window.partitionBy("uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
 
     def before(value: Column | str) -> Column:
         return F.zeroifnull(F.sum(value).over(earlier))
 
-    totals = (F.count("*").alias("lines"), F.count_if("toggles").alias("toggles"))
-    last_start = F.col("lines_before") + F.get("last_starts", F.col("case"))
     return (
-        followed.groupBy(*_SPLIT)
-        .agg(*totals, final("records"), final("last_starts"))
-        .withColumns({"case": (before("toggles") % 2).cast("int"), "lines_before": before("lines")})
+        bundles.groupBy(*_SPLIT)
+        .agg(F.struct(*(F.max(f"through.{name}").alias(name) for name in _TALLIES)).alias("total"))
+        .withColumns({"case": before("total.toggles") % 2, "lines_before": before("total.lines")})
         .select(
             *_SPLIT,
             "case",
             "lines_before",
-            before(F.get("records", F.col("case"))).alias("records_before"),
-            F.max(last_start).over(earlier).alias("last_start_before"),
+            before(_in_case("total", "records")).alias("records_before"),
+            F.max(_last_start("total")).over(earlier).alias("last_start_before"),
         )
     )

@@ -57,18 +57,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession) -> DataFrame:
+def _store(rows: DataFrame, folder: TemporaryFolder, spark: SparkSession, compression: str | None = None) -> DataFrame:
     path = f"{folder.location}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(literal_path(path))
     _staged_folders[stored] = folder
     return stored
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows now, store them, and return the stored copy, in another session if one is given."""
     spark = spark or rows.sparkSession
-    return _store(rows, _new_folder(spark, "stage"), spark)
+    return _store(rows, _new_folder(spark, "stage"), spark, compression)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -52,13 +52,16 @@ def read_lines(
     located = ("_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line")
     lines = reduce(lambda a, b: a.union(b), (scan.selectExpr(*located) for scan in scans))
     keep = F.lit(True) if keep is None else keep
-    lines = (lines if multiline else lines.where(keep)).withColumn("line_key", F.monotonically_increasing_id())
+    if multiline:
+        lines = join_quoted_lines(lines, keep)
+    else:
+        line_key = F.monotonically_increasing_id().alias("line_key")
+        lines = lines.where(keep).select("uri", "split_start", line_key, "line")
     names = [(uri, file.file_path) for uri, file in (plain | aliased).items()]
     unlisted = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "uri"))
-    lines = join_file_facts(lines, names, "uri STRING, file_path STRING", ["uri"]).select(
-        F.coalesce("file_path", unlisted).alias("file_path"), "split_start", "line_key", "line"
+    return join_file_facts(lines, names, "uri STRING, file_path STRING", ["uri"]).select(
+        F.coalesce("file_path", unlisted).alias("file_path"), *lines.drop("uri").columns
     )
-    return join_quoted_lines(lines, keep) if multiline else lines
 
 
 def _aliases(files: Sequence[ListedFile]) -> tuple[dict[str, ListedFile], dict[str, str]]:

@@ -1,14 +1,16 @@
 import csv
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
 from spokehouse.sources.landing import UNREADABLE, VALID, Delivery, list_csv_files, summarize_files
 from spokehouse.sources.line_archive import unpack_lines
+from spokehouse.sources.scratch import stage
 from spokehouse.sources.text_lines import read_lines
 from tests.datasets import TRIP_HEADER, archived
-from tests.support import settings, table, write_files
+from tests.support import assert_rows, recorded_exchanges, settings, table, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 1}
 
@@ -44,6 +46,22 @@ def test_quoted_fields_span_lines_and_splits(spark, tmp_path):
     assert sorted(found) == expected and delivery.valid[0].data_rows == 200
 
 
+def test_few_lines_are_shuffled_to_join_records(spark, tmp_path):
+    rng = random.Random(5)
+    records = [f'{number},"' + "x\n" * rng.randrange(4) + '"' for number in range(3000)]
+    records[900] = '"' + "a long field\n" * 400 + '"'
+    files = {"a.csv": [*records, '"never\nclosed'], "b.csv": records[:200]}
+    expected = []
+    for name, texts in files.items():
+        first_lines = accumulate((text.count("\n") + 1 for text in texts), initial=1)
+        expected += [(name, number, *record) for number, record in enumerate(zip(first_lines, texts, strict=False), 1)]
+    small = {"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.execution.arrow.maxRecordsPerBatch": 300}
+    with settings(spark, TINY_SPLITS | small), recorded_exchanges() as exchanges:
+        found = stage(read_lines(spark, list_csv_files(spark, write_files(tmp_path, files)), multiline=True))
+    assert_rows(found.select("file_path", "line_key", "first_line", "line"), expected)
+    assert 0 < sum(moved.rows for moved in exchanges if moved.kind == "Shuffle") < 300
+
+
 def test_hidden_names_and_colons_are_read_where_they_lie(spark):
     names = ["_a.csv", ".b [1] 100%.csv", "2024-09-01T10:00.csv"]
     files = {name: [TRIP_HEADER, name] for name in names} | {"0:0.csv": []}
