@@ -126,9 +126,14 @@ class Transaction:
     def append(self, name: str, rows: DataFrame, by: Column | None = None) -> None:
         self._set(name, rows.schema, self._log.extended(self._tables.get(name, {}), self._write(name, rows, by)))
 
-    def rewrite(self, name: str, like: DataFrame, parts: Sequence[str], combine: Transform, by: Column) -> None:
-        """Replace some parts or files by what ``combine`` makes of their rows. The rest stays where it is."""
-        written = self._write(name, combine(self.read(name, like, parts)), by)
+    def rewrite(
+        self, name: str, like: DataFrame, parts: Sequence[str], combine: Transform, by: Column, regroup: bool = True
+    ) -> None:
+        """Replace some parts or files by what ``combine`` makes of their rows. The rest stays where it is.
+
+        Rows that are only filtered still lie together by partition, and need no shuffle to ``regroup`` them.
+        """
+        written = self._write(name, combine(self.read(name, like, parts)), by, regroup)
         kept = set(self._parts(name))
         if broken_up := kept & {part.rpartition("/")[0] for part in parts}:
             kept = kept - broken_up | set(map(version_path, self.read(name, like, sorted(broken_up)).inputFiles()))
@@ -170,13 +175,14 @@ class Transaction:
         self._tables[name] = parts | {"schema": schema.jsonValue()}
         self._changed.add(name)
 
-    def _write(self, name: str, rows: DataFrame, by: Column | None) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, by: Column | None, regroup: bool = True) -> list[str]:
         version = f"{new_version_name()}-{name}"
         folder = f"{self._log.folder}/{version}"
         if by is None:
             rows.write.parquet(folder)
             return [version]
-        grouped = rows.withColumn("partition", _partition(by)).hint("rebalance", "partition")
+        rows = rows.withColumn("partition", _partition(by))
+        grouped = rows.hint("rebalance", "partition") if regroup else rows
         grouped.write.parquet(folder, partitionBy="partition")
         files = FileSystem(self._spark).list_files(folder, recursive=True)
         written = (file.file_path.rpartition("/")[0] for file in files)

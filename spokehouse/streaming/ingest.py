@@ -8,14 +8,14 @@ from spokehouse.functions.measures import is_member
 from spokehouse.functions.station_ids import or_unknown
 from spokehouse.functions.times import month_start
 from spokehouse.operators.categories import encode_labels
-from spokehouse.operators.lookups import broadcast_if_small
+from spokehouse.operators.key_sets import KeySet
 from spokehouse.operators.sides import drop_stationless_trips, is_stationless
 from spokehouse.operators.station_repair import StationIndex
 from spokehouse.schema import FACT_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
 from spokehouse.sources.filesystem import FileSystem
 from spokehouse.sources.landing import Delivery, list_csv_files
 from spokehouse.sources.line_archive import unpack_lines
-from spokehouse.sources.scratch import scratch_folder, scratch_scope
+from spokehouse.sources.scratch import scratch_folder, scratch_scope, stage
 from spokehouse.sources.table_store import TableStore, Transaction, files_of
 from spokehouse.sources.tables import TABLE_SCHEMAS, TRIP_FIELDS, metadata_table
 from spokehouse.streaming.runner import start_into_store, with_trigger
@@ -120,26 +120,45 @@ def _latest_versions(rides: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_ids(rides: DataFrame) -> KeySet:
+    return KeySet(stage(rides.groupBy("ride_id").count().where(F.col("count") > 1)), "ride_id")
+
+
+def _one_row_per_ride(rides: DataFrame, repeated: KeySet) -> DataFrame:
+    """Fold the versions of the ``repeated`` rides. Unless those are very many, the other rows are not shuffled."""
+    if not repeated.is_broadcast:
+        return _latest_versions(rides)
+    return _latest_versions(repeated.select(rides)).unionByName(repeated.exclude(rides))
+
+
 def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``rides`` at one row per ride id: the one with the highest ``row_seq``, whenever it arrives.
 
     A ride may be resent at any time, so stream state would have to hold every ride for good. Instead
-    each batch is merged into the table, which is partitioned by start month. The stored ids are scanned,
-    and only files that hold a resent ride are rewritten.
+    each batch is merged into the table, which is partitioned by start month. Resent rides are found by
+    their ids alone. Only the files that hold one are rewritten, without it, and its current row is appended.
     """
-
-    def merge(changes: DataFrame, transaction: Transaction) -> None:
-        def combine(stored: DataFrame) -> DataFrame:
-            return _latest_versions(stored.unionByName(changes))
-
-        delivered = broadcast_if_small(changes.select("ride_id"))
-        resent = transaction.with_files("rides", like=changes).join(delivered, "ride_id", "semi")
-        transaction.rewrite("rides", changes, files_of(resent), combine, by=month_start(F.col("started_at")))
-
-    identified = raw_trips.where(F.col("ride_id").isNotNull()).withColumn("copies", F.lit(1))
-    return start_into_store(identified, store, merge, summarize=_latest_versions, every=every)
+    month = month_start(F.col("started_at"))
+
+    def merge(batch: DataFrame, transaction: Transaction) -> None:
+        stored = transaction.with_files("rides", like=batch).select("ride_id", "file")
+        stored_ids = KeySet(batch, "ride_id").thin_out(stored.select("ride_id"))
+        repeated = _repeated_ids(stored_ids.union(batch.select("ride_id")))
+        touched = files_of(repeated.select(stored))
+        if not repeated.is_broadcast:
+            transaction.rewrite("rides", batch, touched, lambda rows: _latest_versions(rows.unionByName(batch)), month)
+            return
+        earlier = repeated.select(transaction.read("rides", batch, touched))
+        if touched:
+            transaction.rewrite("rides", batch, touched, repeated.exclude, month, regroup=False)
+        transaction.append("rides", _one_row_per_ride(batch.unionByName(earlier), repeated), month)
+
+    identified = raw_trips.where(F.col("ride_id").isNotNull())
+    versions = identified.select(*TRIP_COLUMNS, "row_seq", F.lit(1).cast("long").alias("copies"))
+    return start_into_store(versions, store, merge, every=every)
 
 
 def read_distinct_rides(store: TableStore) -> DataFrame:
     """One current row per ride, also from a store to which versions were appended without merging."""
-    return _latest_versions(store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT"))
+    rides = store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT")
+    return _one_row_per_ride(rides, _repeated_ids(rides))

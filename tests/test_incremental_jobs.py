@@ -13,6 +13,7 @@ from spokehouse.plans.dashboards import read_warehouse
 from spokehouse.queries.targets import warehouse_tables
 from spokehouse.sources.commit_log import CommitLog
 from spokehouse.sources.csv_export import CsvExport, write_export
+from spokehouse.sources.scratch import stage
 from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
@@ -140,6 +141,27 @@ def test_every_batch_leaves_one_stored_row_per_ride(store, deliver):
     assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
 
 
+def test_a_ride_that_is_not_resent_is_shuffled_only_once(store, deliver):
+    name = "x" * 5000
+    with recorded_exchanges() as exchanges:
+        for batch, numbers in enumerate((range(100), range(99, 200))):
+            rows = [{"ride_id": str(n), "row_seq": batch + n, "start_station_name": name} for n in numbers]
+            ingest.keep_distinct_rides(deliver("raw_trips", rows), store).awaitTermination()
+        rides = stage(ingest.read_distinct_rides(store))
+    expected = [(str(n), n + (n >= 99), 1 + (n == 99)) for n in range(200)]
+    assert_rows(rides.select("ride_id", "row_seq", "copies"), expected)
+    assert 0 < sum(moved.size_bytes for moved in exchanges if moved.kind == "Shuffle") < 1.2 * 200 * len(name)
+
+
+def test_rides_are_merged_when_the_resent_ids_cannot_be_broadcast(spark, store, deliver):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+        for rides in ([("a", 9), ("a", 1), ("b", 2), ("c", 3)], [("a", 4), ("b", 5), ("d", 6)]):
+            rows = [{"ride_id": name, "row_seq": n} for name, n in rides]
+            ingest.keep_distinct_rides(deliver("raw_trips", rows), store).awaitTermination()
+    expected = [("a", 9, 3), ("b", 5, 2), ("c", 3, 1), ("d", 6, 1)]
+    assert_rows(store.read("rides").select("ride_id", "row_seq", "copies"), expected)
+
+
 def test_a_late_arrival_withdraws_alerts(store, deliver):
     stations.keep_dock_out_alerts(deliver("trips", [departure(0), departure(20)]), store).awaitTermination()
     assert_rows(stations.read_dock_out_alerts(store), [("A", at(start), 2, 0, 2) for start in (-30, -15, 0)])
