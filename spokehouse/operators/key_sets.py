@@ -27,6 +27,7 @@ class KeySet:
         content = F.lit(0) if isinstance(self._type, IntegralType) else padded_text
         count, size = self._keys.agg(F.count("*"), F.zeroifnull(F.sum(content + _SLOT_BYTES))).first()
         self._buckets = count // _KEYS_PER_BUCKET + 1
+        self.is_empty = count == 0
         self.is_broadcast = size <= broadcast_limit(table.sparkSession)
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -41,17 +42,25 @@ class KeySet:
         """``select`` if that needs no shuffle, else all rows: for a later step that ignores the others anyway."""
         return self.select(rows) if self.is_broadcast else rows
 
-    def _filter(self, rows: DataFrame, is_listed: bool) -> DataFrame:
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with a column ``flag`` that is true for those that ``select`` returns and false for the others."""
         own, key = F.col(self._name), F.col("_key")
         if not self.is_broadcast:
-            return rows.join(self._keys.hint("merge"), own == key, "semi" if is_listed else "anti")
+            joined = rows.join(self._keys.distinct().hint("merge"), own == key, "left")
+            return joined.withColumn(flag, key.isNotNull()).drop("_key")
         # Equal values hash alike only in equal types, so both sides are widened as a comparison widens them.
         key = F.coalesce(key, F.lit(None).cast(rows.select(own).schema[0].dataType))
         own = F.coalesce(own, F.lit(None).cast(self._type))
         buckets = self._keys.groupBy(self._bucket_of(key).alias("_bucket")).agg(F.collect_set(key).alias("_keys"))
         found = F.coalesce(F.array_contains("_keys", own), F.lit(False))
         joined = rows.join(F.broadcast(buckets), self._bucket_of(own) == F.col("_bucket"), "left")
-        return joined.where(found if is_listed else ~found).drop("_bucket", "_keys")
+        return joined.withColumn(flag, found).drop("_bucket", "_keys")
+
+    def _filter(self, rows: DataFrame, is_listed: bool) -> DataFrame:
+        own, key, found = F.col(self._name), F.col("_key"), F.col("_found")
+        if not self.is_broadcast:
+            return rows.join(self._keys.hint("merge"), own == key, "semi" if is_listed else "anti")
+        return self.mark(rows, "_found").where(found if is_listed else ~found).drop("_found")
 
     def _bucket_of(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self._buckets))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.concurrency import side_by_side
+from spokehouse.operators.key_sets import KeySet
 from spokehouse.operators.lookups import broadcast_or_shuffle
 from spokehouse.sources.catalog import enter_in_catalog, files_in_use
 from spokehouse.sources.commit_log import CommitLog, new_version_name, version_path
@@ -139,6 +140,17 @@ class Transaction:
             kept = kept - broken_up | set(map(version_path, self.read(name, like, sorted(broken_up)).inputFiles()))
         self._set(name, like.schema, {"parts": sorted(kept - set(parts)) + written})
 
+    def take_out(self, name: str, like: DataFrame, parts: Sequence[str], keys: KeySet, by: Column) -> DataFrame:
+        """Rewrite some parts or files without the rows that have one of the keys, and return those rows.
+
+        The parts are read once: the same write puts those rows into a partition that the table doesn't list.
+        """
+        place = F.when(F.col("partition"), "taken").otherwise(_partition(by))
+        self.rewrite(name, like, parts, lambda rows: keys.mark(rows, "partition"), place, regroup=False)
+        taken = [part for part in self._parts(name) if part.endswith("/partition=taken")]
+        self._set(name, like.schema, {"parts": [part for part in self._parts(name) if part not in taken]})
+        return self.read(name, parts=taken)
+
     def upsert(self, name: str, changes: DataFrame, keys: list[str], by: Column, keep: Column | None = None) -> None:
         """Let each change replace its key's row, or delete it if it fails ``keep``. The keys must decide ``by``."""
         kept = changes if keep is None else changes.where(keep)

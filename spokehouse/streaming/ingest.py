@@ -126,11 +126,24 @@ def _repeated_ids(rides: DataFrame) -> KeySet:
 
 def _one_row_per_ride(rides: DataFrame, repeated: KeySet) -> DataFrame:
     """Fold the versions of the ``repeated`` rides. Unless those are very many, the other rows are not shuffled."""
+    if repeated.is_empty:
+        return rides
     if not repeated.is_broadcast:
         return _latest_versions(rides)
     return _latest_versions(repeated.select(rides)).unionByName(repeated.exclude(rides))
 
 
+def _find_resent(batch: DataFrame, transaction: Transaction) -> tuple[KeySet, list[str]]:
+    """The ids that a batch repeats or shares with the stored rides, and the stored files that hold one."""
+    delivered = KeySet(batch, "ride_id")
+    stored = delivered.thin_out(transaction.with_files("rides", like=batch).select("ride_id", "file"))
+    if delivered.is_broadcast:
+        # Only resent rides are left, so keeping them costs less than scanning the table again for their files.
+        stored = stage(stored)
+    repeated = _repeated_ids(stored.select("ride_id").union(batch.select("ride_id")))
+    return repeated, files_of(stored if delivered.is_broadcast else repeated.select(stored))
+
+
 def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep ``rides`` at one row per ride id: the one with the highest ``row_seq``, whenever it arrives.
 
@@ -141,17 +154,15 @@ def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | No
     month = month_start(F.col("started_at"))
 
     def merge(batch: DataFrame, transaction: Transaction) -> None:
-        stored = transaction.with_files("rides", like=batch).select("ride_id", "file")
-        stored_ids = KeySet(batch, "ride_id").thin_out(stored.select("ride_id"))
-        repeated = _repeated_ids(stored_ids.union(batch.select("ride_id")))
-        touched = files_of(repeated.select(stored))
-        if not repeated.is_broadcast:
+        repeated, touched = _find_resent(batch, transaction) if store.has("rides") else (_repeated_ids(batch), [])
+        if not touched:
+            transaction.append("rides", _one_row_per_ride(batch, repeated), month)
+        elif repeated.is_broadcast:
+            earlier = transaction.take_out("rides", batch, touched, repeated, month)
+            current = _latest_versions(repeated.select(batch).unionByName(earlier))
+            transaction.append("rides", current.unionByName(repeated.exclude(batch)), month)
+        else:
             transaction.rewrite("rides", batch, touched, lambda rows: _latest_versions(rows.unionByName(batch)), month)
-            return
-        earlier = repeated.select(transaction.read("rides", batch, touched))
-        if touched:
-            transaction.rewrite("rides", batch, touched, repeated.exclude, month, regroup=False)
-        transaction.append("rides", _one_row_per_ride(batch.unionByName(earlier), repeated), month)
 
     identified = raw_trips.where(F.col("ride_id").isNotNull())
     versions = identified.select(*TRIP_COLUMNS, "row_seq", F.lit(1).cast("long").alias("copies"))
@@ -161,4 +172,4 @@ def keep_distinct_rides(raw_trips: DataFrame, store: TableStore, every: str | No
 def read_distinct_rides(store: TableStore) -> DataFrame:
     """One current row per ride, also from a store to which versions were appended without merging."""
     rides = store.read("rides", f"{TRIP_FIELDS}, row_seq BIGINT, copies BIGINT")
-    return _one_row_per_ride(rides, _repeated_ids(rides))
+    return _one_row_per_ride(rides, _repeated_ids(rides)).select(*TRIP_COLUMNS, "row_seq", "copies")

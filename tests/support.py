@@ -3,6 +3,7 @@
 import io
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -12,6 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from spokehouse.sources.tables import TABLE_SCHEMAS, metadata_table
 from tests.datasets import arrow_table
@@ -100,6 +102,32 @@ def recorded_exchanges() -> Iterator[list[Exchange]]:
         yield found
 
 
+@contextmanager
+def recorded_scans() -> Iterator[Counter[str]]:
+    """How often each file is scanned by the plans that are collected or written as Parquet inside the block."""
+    found, write, collect = Counter(), DataFrameWriter.parquet, ClassicDataFrame.collect
+
+    def record(rows: DataFrame) -> None:
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                found.update(leaf.relation().inputFiles())
+
+    def record_write(writer, *args, **kwargs):
+        record(writer._df)
+        write(writer, *args, **kwargs)
+
+    def record_collect(rows):
+        record(rows)
+        return collect(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", record_write),
+        patch.object(ClassicDataFrame, "collect", record_collect),
+    ):
+        yield found
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:z.6g}" for value in row if isinstance(value, float)]

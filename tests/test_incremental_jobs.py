@@ -19,7 +19,7 @@ from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
 from spokehouse.streaming.runner import read_parquet_stream
 from tests.datasets import FACT_HEADER, TRIP_HEADER, arrow_table
-from tests.support import assert_rows, recorded_exchanges, settings, table, write_files
+from tests.support import assert_rows, recorded_exchanges, recorded_scans, settings, table, write_files
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -162,6 +162,53 @@ def test_rides_are_merged_when_the_resent_ids_cannot_be_broadcast(spark, store,
     assert_rows(store.read("rides").select("ride_id", "row_seq", "copies"), expected)
 
 
+def test_a_resend_scans_the_stored_ids_once_and_its_file_once_more(store, deliver):
+    rides = [{"ride_id": str(n), "row_seq": n, "started_at": datetime(2024, n // 2, 1)} for n in (2, 3, 4)]
+    ingest.keep_distinct_rides(deliver("raw_trips", rides), store).awaitTermination()
+    january, february = sorted(store.read("rides").inputFiles())
+    with recorded_scans() as scans:
+        ingest.keep_distinct_rides(deliver("raw_trips", [{"ride_id": "2", "row_seq": 5}]), store).awaitTermination()
+    assert (scans[january], scans[february]) == (2, 1)
+
+
+def test_merged_rides_are_read_without_being_folded_again(store, deliver):
+    rides = [{"ride_id": name, "row_seq": n} for n, name in enumerate("aab")]
+    ingest.keep_distinct_rides(deliver("raw_trips", rides), store).awaitTermination()
+    current = ingest.read_distinct_rides(store)
+    with recorded_scans() as scans:
+        assert_rows(current.select("ride_id", "row_seq", "copies"), [("a", 1, 2), ("b", 2, 1)])
+    assert scans == dict.fromkeys(store.read("rides").inputFiles(), 1)
+
+
+@pytest.mark.parametrize("limit", [0, 200, 2**20], ids=["no_ids_fit", "resent_ids_fit", "all_ids_fit"])
+def test_resent_rides_keep_their_nulls_ties_and_copies(spark, store, deliver, limit):
+    others = [(f"other{n}", n, None) for n in range(50)]
+    batches = (
+        [(None, 1, "member")],
+        [("", 2, None), ("tie", 3, "member"), ("unnumbered", None, "casual"), ("blanked", 4, "member")],
+        [],
+        [("", 2, None), ("", 2, None), ("tie", 3, "casual"), ("unnumbered", None, None), ("blanked", 5, None), *others],
+    )
+    columns = ("ride_id", "row_seq", "member_casual")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        for rides in batches:
+            rows = [dict(zip(columns, ride, strict=True)) for ride in rides]
+            ingest.keep_distinct_rides(deliver("raw_trips", rows), store).awaitTermination()
+    resent = [("", 2, None, 3), ("tie", 3, "member", 2), ("unnumbered", None, "casual", 2), ("blanked", 5, None, 2)]
+    for rides in (store.read("rides"), ingest.read_distinct_rides(store)):
+        assert_rows(rides.select(*columns, "copies"), resent + [(*ride, 1) for ride in others])
+
+
+def test_versions_that_were_appended_without_merging_are_folded(spark, store, deliver):
+    with store.transaction() as change:
+        for number in range(3):
+            versions = table(spark, "raw_trips", [{"ride_id": name, "row_seq": number} for name in "ab"])
+            change.append("rides", versions.drop("source_file").selectExpr("*", "1L AS copies"))
+    ingest.keep_distinct_rides(deliver("raw_trips", [{"ride_id": "a", "row_seq": 9}]), store).awaitTermination()
+    assert_rows(ingest.read_distinct_rides(store).select("ride_id", "row_seq", "copies"), [("a", 9, 4), ("b", 2, 3)])
+    assert store.read("rides").where("ride_id = 'a'").count() == 1
+
+
 def test_a_late_arrival_withdraws_alerts(store, deliver):
     stations.keep_dock_out_alerts(deliver("trips", [departure(0), departure(20)]), store).awaitTermination()
     assert_rows(stations.read_dock_out_alerts(store), [("A", at(start), 2, 0, 2) for start in (-30, -15, 0)])

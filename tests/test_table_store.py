@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.operators.key_sets import KeySet
+from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING
 from spokehouse.sources.commit_log import CommitLog
 from spokehouse.sources.scratch import advance, scratch_folder, scratch_scope, stage
 from spokehouse.sources.table_store import TableStore, publish_tables
 from spokehouse.sources.tables import metadata_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.fixture
@@ -50,6 +52,17 @@ def test_an_upsert_rewrites_only_partitions_with_changed_keys(store):
     assert before.count() == 4
 
 
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_rows_that_are_taken_out_leave_the_table(spark, store, limit):
+    rows = pairs(store, (1, "old"), (1, "copy"), (2, "old"), (None, "old"))
+    by = F.col("id") % 2
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}), store.transaction() as change:
+        change.append("a", rows, by)
+        keys = KeySet(pairs(store, (1, None), (1, None), (3, None), (None, None)), "id")
+        assert_rows(change.take_out("a", rows, change.partitions("a", rows, by), keys, by), [(1, "old"), (1, "copy")])
+    assert_rows(store.read("a"), [(2, "old"), (None, "old")])
+
+
 def test_a_commit_fails_if_another_came_between(store):
     with pytest.raises(FileExistsError), store.transaction() as change:
         change.replace("a", pairs(store, (1, "slow")))
