read_multiline_records: read the delivered files once

Symptom: With multi-line records, every file was scanned and its lines bundled twice, once to check the file and once to parse its trips.
Evidence: For 1,400,000 records, two text scans read 3,328,150 lines each. The job read 12,414,128 rows in 19 file scans and 30 stages, and took 95 CPU seconds and 0.49 GB of disk.
Fix: A delivery parses the records that it staged for its check. Blank records stay in them without a number, so that a file's bytes still add up, and records across bundle edges are joined once.
Effect: at 1 GB of input CPU 1118 -> 1019 s, shuffle 1.58 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 6.27 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 5778 -> 4527 s, shuffle 9.56 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 57.63 -> 37.76 GB, longest task 53 -> 49 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1182 -> 1066 s, shuffle 1.58 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 6.31 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -69,7 +69,8 @@ class Delivery:
     """A set of delivered files, checked against the header contract in one distributed scan.
 
     A file is valid if its first non-blank line names all trip columns exactly, in any order and among
-    any others. Other files are logged and skipped. With ``multiline``, quoted fields may span lines.
+    any others. Other files are logged and skipped. With ``multiline``, quoted fields may span lines. The lines
+    are then staged for the check and reused by ``read_numbered_trips``, which must run before their scratch scope ends.
     """
 
     def __init__(
@@ -83,7 +84,8 @@ class Delivery:
         self._spark = spark
         self._files = {file.file_path: file for file in files}
         self._multiline = multiline
-        self.checks = list(checks) if checks is not None else _check_files(spark, files, multiline)
+        self._records = _read_records(spark, files) if multiline and checks is None else None
+        self.checks = list(checks) if checks is not None else _check_files(spark, files, self._records)
         self.valid = [check for check in self.checks if check.status == VALID]
 
     @classmethod
@@ -122,14 +124,24 @@ class Delivery:
 
     def read_numbered_trips(self) -> DataFrame:
         """The same trips with a ``row_no`` that counts each file's records, and their ``first_line`` if multiline."""
-        files = [self._files[check.file_path] for check in self.valid]
-        lines = read_lines(self._spark, files, _has_content(), multiline=self._multiline)
+        lines = self._valid_lines()
         if self._multiline:
             lines = lines.selectExpr("file_path", "line", "line_key - 1 AS row_no", "first_line")
         else:
             lines = number_lines(lines).selectExpr("file_path", "line", "line_no - 1 AS row_no")
         return self._parse(lines.where(F.col("row_no") > 0), parse_times=True)
 
+    def _valid_lines(self) -> DataFrame:
+        """The valid files' lines, or records if multiline, without the blank ones."""
+        files = [self._files[check.file_path] for check in self.valid]
+        if self._records is None or not files:
+            return read_lines(self._spark, files, _has_content(), multiline=self._multiline)
+        records = self._records.where(F.col("line_key").isNotNull())
+        if len(files) == len(self._files):
+            return records
+        valid = [(file.file_path, True) for file in files]
+        return join_file_facts(records, valid, "file_path STRING, is_valid BOOLEAN", ["file_path"]).where("is_valid")
+
     def _parse(self, lines: DataFrame, parse_times: bool) -> DataFrame:
         layouts = [(check.file_path, check.positions) for check in self.valid]
         fields = [f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(TRIP_COLUMNS)]
@@ -165,10 +177,15 @@ def _bare(line: str) -> Column:
     return without_carriage_return(without_byte_order_mark(F.col(line)))
 
 
-def _check_files(spark: SparkSession, files: Sequence[ListedFile], multiline: bool = False) -> list[FileCheck]:
+def _read_records(spark: SparkSession, files: Sequence[ListedFile]) -> DataFrame:
+    """Records that may span lines. Blank ones get no number but stay, since the check adds up each file's bytes."""
+    return read_lines(spark, files, _has_content(), skip_read_errors=True, multiline=True, with_skipped=True)
+
+
+def _check_files(spark: SparkSession, files: Sequence[ListedFile], records: DataFrame | None = None) -> list[FileCheck]:
     if not files:
         return []
-    lines = read_lines(spark, files, skip_read_errors=True, multiline=multiline)
+    lines = read_lines(spark, files, skip_read_errors=True) if records is None else records
     summaries = {row.file_path: row for row in summarize_files(lines).collect()}
     checks = [_judge(file, summaries.get(file.file_path)) for file in files]
     for check in checks:

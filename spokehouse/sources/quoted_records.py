@@ -36,9 +36,10 @@ _BUNDLE_SCHEMA = (
 
 
 def join_quoted_lines(lines: DataFrame, keep: Column) -> DataFrame:
-    """The records whose first line meets ``keep``, shaped like lines. ``line_key`` numbers them within their file.
+    """All records, shaped like lines. Only those whose first line meets ``keep`` are numbered, by ``line_key``.
 
     The ``uri``, ``split_start`` and ``line`` must come straight from a scan, which yields each split in order.
+    Numbers start at 1 in each file. Using the result again repeats neither the scan nor a shuffle.
     """
     ship_code_with_tasks()
     is_kept, toggles = keep.eqNullSafe(True).alias("is_kept"), has_open_quote(F.col("line")).alias("toggles")
@@ -47,7 +48,7 @@ def join_quoted_lines(lines: DataFrame, keep: Column) -> DataFrame:
     places = F.sequence(F.lit(0), F.size("texts") - 1)
     starts = F.filter(places, lambda place: F.get("parities", place) == F.col("case"))
     placed = Lookup(stage(_split_states(bundles)), _SPLIT).attach(bundles).withColumn("starts", starts)
-    return _inner_records(placed).unionByName(_edge_records(placed))
+    return _inner_records(placed).unionByName(stage(_edge_records(placed)))
 
 
 def _in_case(tallies: str, name: str) -> Column:
@@ -65,6 +66,9 @@ def _line_no(place: Column) -> Column:
 def _inner_records(bundles: DataFrame) -> DataFrame:
     """The records that another one follows within their bundle."""
 
+    def is_kept(span: Column) -> Column:
+        return F.get("kept", span.first)
+
     def record(span: Column, rank: Column) -> Column:
         texts = F.transform(F.sequence(span.first, span.stop - 1), lambda place: F.get("texts", place))
         return F.struct(
@@ -75,8 +79,10 @@ def _inner_records(bundles: DataFrame) -> DataFrame:
 
     stops = F.slice("starts", 2, _BUNDLE_LINES)
     spans = F.zip_with("starts", stops, lambda first, stop: F.struct(first.alias("first"), stop.alias("stop")))
-    spans = F.filter(spans, lambda span: span.stop.isNotNull() & F.get("kept", span.first))
-    return bundles.select(*_SPLIT, F.inline(F.transform(spans, record)))
+    bundles = bundles.withColumn("spans", F.filter(spans, lambda span: span.stop.isNotNull()))
+    kept = F.transform(F.filter("spans", is_kept), record)
+    skipped = F.transform(F.filter("spans", lambda span: ~is_kept(span)), lambda span: record(span, F.lit(None)))
+    return bundles.select(*_SPLIT, F.inline(F.concat(kept, skipped)))
 
 
 def _edge_records(bundles: DataFrame) -> DataFrame:
@@ -107,8 +113,7 @@ def _edge_records(bundles: DataFrame) -> DataFrame:
             F.min("line_no").alias("first_line"),
             F.bool_and("is_kept").alias("is_kept"),
         )
-        .where("is_kept")
-        .select(*_SPLIT, "line_key", "line", "first_line")
+        .select(*_SPLIT, F.when(F.col("is_kept"), F.col("line_key")).alias("line_key"), "line", "first_line")
     )
 
 

@@ -34,12 +34,13 @@ def read_lines(
     keep: Column | None = None,
     skip_read_errors: bool = False,
     multiline: bool = False,
+    with_skipped: bool = False,
 ) -> DataFrame:
     """One row per ``line`` that meets ``keep``. Only a line feed ends a line.
 
     A line's position is its ``file_path``, the byte offset ``split_start``, and a ``line_key`` that counts
-    up through the split. With ``multiline``, line breaks within double quotes end nothing, and
-    ``first_line`` tells where a row began.
+    up through the split. With ``multiline``, line breaks within double quotes end nothing, ``first_line``
+    tells where a row began, and ``with_skipped`` adds the rows that fail ``keep``, with a null ``line_key``.
     """
     if not files:
         return empty_table(spark, _LINE_SCHEMA)
@@ -53,7 +54,8 @@ def read_lines(
     lines = reduce(lambda a, b: a.union(b), (scan.selectExpr(*located) for scan in scans))
     keep = F.lit(True) if keep is None else keep
     if multiline:
-        lines = join_quoted_lines(lines, keep)
+        records = join_quoted_lines(lines, keep)
+        lines = records if with_skipped else records.where(F.col("line_key").isNotNull())
     else:
         line_key = F.monotonically_increasing_id().alias("line_key")
         lines = lines.where(keep).select("uri", "split_start", line_key, "line")

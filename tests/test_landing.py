@@ -10,7 +10,7 @@ from spokehouse.sources.line_archive import unpack_lines
 from spokehouse.sources.scratch import stage
 from spokehouse.sources.text_lines import read_lines
 from tests.datasets import TRIP_HEADER, archived
-from tests.support import assert_rows, recorded_exchanges, settings, table, write_files
+from tests.support import assert_rows, exchanges_of, recorded_exchanges, recorded_scans, settings, table, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 512, "spark.sql.files.openCostInBytes": 1}
 
@@ -62,6 +62,49 @@ def test_few_lines_are_shuffled_to_join_records(spark, tmp_path):
     assert 0 < sum(moved.rows for moved in exchanges if moved.kind == "Shuffle") < 300
 
 
+def test_files_with_multiline_records_are_scanned_once_to_be_checked_and_read(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": [TRIP_HEADER, '"r', '1"', "r2"], "rejected.csv": ["a,b", "1,2"]})
+    with recorded_scans() as scans:
+        trips = Delivery.in_folder(spark, folder, multiline=True).read_numbered_trips()
+        assert_rows(trips.select("row_no", "first_line", "ride_id"), [(1, 2, "r\n1"), (2, 4, "r2")])
+    assert [count for file, count in scans.items() if file.endswith(".csv")] == [1, 1]
+    assert "Shuffle" not in {moved.kind for moved in exchanges_of(trips)}
+
+
+@pytest.mark.parametrize("lines_per_batch", [2, 10_000])
+def test_multiline_reading_passes_over_blank_lines_and_rejected_files(spark, tmp_path, lines_per_batch):
+    files = {
+        "a.csv": ["\ufeff", " " * 9, TRIP_HEADER, "r1", "\t" * 9, "r1", "", '"r', "", '2"', ",", *[""] * 9],
+        "open.csv": [TRIP_HEADER, 'r3,"never', "", "closed"],
+        "header.csv": [TRIP_HEADER],
+        "blank.csv": [" " * 9, ""],
+        "zero.csv": [],
+        "narrow.csv": ["ride_id", "r4"],
+        "damaged.csv": [TRIP_HEADER, "r5"],
+    }
+    folder = write_files(tmp_path, files)
+    # Made-up damage: text in another encoding, and a checksum file that doesn't match its data.
+    (tmp_path / "latin.csv").write_bytes(f"{TRIP_HEADER}\ncafé\n".encode("latin-1"))
+    (tmp_path / ".damaged.csv.crc").write_bytes(b"crc\x00\x00\x00\x02\x00\x01\x02\x03\x04")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch}):
+        delivery = Delivery.in_folder(spark, folder, multiline=True)
+        resumed = Delivery(spark, list_csv_files(spark, folder), delivery.checks, multiline=True)
+        expected = [("a.csv", 1, 4, "r1"), ("a.csv", 2, 6, "r1"), ("a.csv", 3, 8, "r\n\n2"), ("a.csv", 4, 11, None)]
+        for trips in (delivery.read_numbered_trips(), resumed.read_numbered_trips()):
+            found = trips.select("file_name", "row_no", "first_line", "ride_id")
+            assert_rows(found, [*expected, ("open.csv", 1, 2, "r3")])
+    assert {check.file_path: (check.status, check.data_rows) for check in delivery.checks} == {
+        "a.csv": (VALID, 4),
+        "open.csv": (VALID, 1),
+        "header.csv": (VALID, 0),
+        "blank.csv": ("empty", 0),
+        "zero.csv": ("empty", 0),
+        "narrow.csv": ("missing_columns", 1),
+        "damaged.csv": (UNREADABLE, 0),
+        "latin.csv": (UNREADABLE, 0),
+    }
+
+
 def test_hidden_names_and_colons_are_read_where_they_lie(spark):
     names = ["_a.csv", ".b [1] 100%.csv", "2024-09-01T10:00.csv"]
     files = {name: [TRIP_HEADER, name] for name in names} | {"0:0.csv": []}
