upsert_trip_facts: mark changes without joining the whole fact

Symptom: To give each row its change_type, a merge copied its list of changes, scanned the merged fact three times and shuffled all of it. Rewritten files were scanned a second time for null ids.
Evidence: Merging 1,400,000 delivered rows into 1,000,000 stored ones read 15,597,433 rows in 18 file scans and 23 stages, and took 39 CPU seconds. That last join was 142 of 356 MB shuffled.
Fix: Kept and delivered rows are written to separate files, so kept rows need no join and delivered ones are looked up only among the updated ids. Null ids are split off only ahead of a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 614 -> 514 s, shuffle 3.83 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.03 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2340 -> 1937 s, shuffle 23.16 -> 14.64 GB, spill 0.00 -> 0.00 GB, read 23.53 -> 18.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 597 -> 516 s, shuffle 3.76 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.02 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,7 +10,7 @@ from spokehouse.functions.measures import tally
 from spokehouse.functions.station_ids import normalize_station_id, or_unknown
 from spokehouse.functions.times import month_start
 from spokehouse.operators.categories import as_dimension, as_labels, encode_labels, new_labels
-from spokehouse.operators.lookups import Lookup, broadcast_if_small, last_per_key
+from spokehouse.operators.lookups import Lookup, broadcast_if_small, fits_broadcast, last_per_key
 from spokehouse.operators.sides import STACKED, drop_stationless_trips, stack_sides, without_nan
 from spokehouse.operators.station_repair import distinct_spellings, first_sighting_per_id, lacks_name_or_id
 from spokehouse.operators.trip_model import start_date
@@ -40,10 +40,15 @@ def latest_trip_versions(raw_trips: DataFrame, members: DataFrame, rideable: Dat
 
 
 def _without_rides(trips: DataFrame, ride_ids: DataFrame) -> DataFrame:
-    """The trips that have none of some stored ids. Those without an id bypass the join, where they would all meet."""
+    """The trips that have none of some stored ids. Those without an id bypass a shuffle, where they would all meet."""
+    if fits_broadcast(ride_ids):
+        return trips.join(F.broadcast(ride_ids), "ride_id", "anti")
     has_id = F.col("ride_id").isNotNull()
-    others = trips.where(has_id).join(broadcast_if_small(ride_ids), "ride_id", "anti")
-    return others.unionByName(trips.where(~has_id))
+    return trips.where(has_id).join(ride_ids, "ride_id", "anti").unionByName(trips.where(~has_id))
+
+
+def _marked(rows: DataFrame, change_type: str) -> DataFrame:
+    return rows.withColumn("change_type", F.lit(change_type))
 
 
 def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFrame, store: TableStore) -> DataFrame:
@@ -51,25 +56,27 @@ def upsert_trip_facts(raw_trips: DataFrame, members: DataFrame, rideable: DataFr
 
     A delivered ride replaces all stored rows with its id. Only the stored ids are scanned, and only files
     that hold a corrected ride are rewritten, partitioned by start month like the new rides. The fact keeps
-    its columns and types. The table ``trip_changes`` lists what this merge ``inserted`` and ``updated``,
-    and gives the returned rows their ``change_type``; all others were ``kept``.
+    its columns and types. The table ``trip_changes`` lists what this merge ``inserted`` and ``updated``.
+    Those rides get files of their own, so the returned rows of all other files are ``kept`` without a join.
     """
+    month = month_start(F.col("started_at"))
     with scratch_scope(), store.transaction() as change:
         latest = latest_trip_versions(raw_trips, members, rideable)
         latest = stage(cast_like(latest, change.read("trips", like=latest)))
         delivered = latest.select("ride_id")
         stored = change.with_files("trips", like=latest).select("ride_id", "file")
         corrected = stage(stored.join(broadcast_if_small(delivered), "ride_id", "semi").distinct())
-        updated = corrected.select("ride_id").distinct()
-
-        def combine(rewritten: DataFrame) -> DataFrame:
-            return latest.unionByName(_without_rides(rewritten, updated))
-
-        change.rewrite("trips", latest, files_of(corrected), combine, by=month_start(F.col("started_at")))
-        marks = delivered.join(updated.withColumn("change_type", F.lit("updated")), "ride_id", "left")
-        change.replace("trip_changes", marks.fillna("inserted", ["change_type"]))
-    changes = Lookup(store.read("trip_changes"), ["ride_id"])
-    return changes.attach(store.read("trips"), needed=F.col("ride_id").isNotNull()).fillna("kept", ["change_type"])
+        change.replace("trip_changes", _marked(corrected.select("ride_id").distinct(), "updated"))
+        updated = change.read("trip_changes")
+        inserted = delivered.join(broadcast_if_small(updated), "ride_id", "anti")
+        change.append("trip_changes", _marked(inserted, "inserted"))
+
+        change.rewrite("trips", latest, files_of(corrected), lambda rows: _without_rides(rows, updated), month)
+        kept = change.read("trips")
+        new_parts = change.append("trips", latest, month)
+        merged = change.read("trips", parts=new_parts)
+    changed = Lookup(updated, ["ride_id"]).attach(merged).fillna("inserted", ["change_type"])
+    return changed.unionByName(_marked(kept, "kept"))
 
 
 def upsert_stations(raw_trips: DataFrame, store: TableStore) -> DataFrame:

@@ -124,8 +124,11 @@ class Transaction:
         """Replace a table by some columns of another, sharing its files instead of copying them."""
         self._set(name, self.read(source).select(*columns).schema, {"parts": self._parts(source)})
 
-    def append(self, name: str, rows: DataFrame, by: Column | None = None) -> None:
-        self._set(name, rows.schema, self._log.extended(self._tables.get(name, {}), self._write(name, rows, by)))
+    def append(self, name: str, rows: DataFrame, by: Column | None = None) -> list[str]:
+        """Add rows to a table. Returns the new parts, which hold these rows and no others."""
+        written = self._write(name, rows, by)
+        self._set(name, rows.schema, self._log.extended(self._tables.get(name, {}), written))
+        return written
 
     def rewrite(
         self, name: str, like: DataFrame, parts: Sequence[str], combine: Transform, by: Column, regroup: bool = True

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING
+from spokehouse.operators.lookups import BROADCAST_LIMIT_SETTING, BROADCAST_ROWS_SETTING
 from spokehouse.plans import incremental, loading
 from spokehouse.plans.dashboards import read_warehouse
 from spokehouse.queries.targets import warehouse_tables
@@ -19,7 +19,7 @@ from spokehouse.sources.tables import TABLE_SCHEMAS, read_table
 from spokehouse.streaming import ingest, stations
 from spokehouse.streaming.runner import read_parquet_stream
 from tests.datasets import FACT_HEADER, TRIP_HEADER, arrow_table
-from tests.support import assert_rows, recorded_exchanges, recorded_scans, settings, table, write_files
+from tests.support import assert_rows, exchanges_of, recorded_exchanges, recorded_scans, settings, table, write_files
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -74,6 +74,42 @@ def test_an_upsert_leaves_files_without_corrections_alone(spark, store):
     assert len(files_before & set(merged.inputFiles())) == 1
 
 
+def upsert(store: TableStore, ride_ids: list[str | None]):
+    sides = {"start_station_id": "A", "end_station_id": "B"}
+    rows = [sides | {"row_seq": n, "ride_id": name, "started_at": at(n)} for n, name in enumerate(ride_ids)]
+    dimensions = (table(store.spark, name, []) for name in ("members", "rideable"))
+    return incremental.upsert_trip_facts(table(store.spark, "raw_trips", rows), *dimensions, store)
+
+
+def test_an_upsert_marks_its_rows_in_one_scan_without_shuffling_the_fact(spark, store):
+    (original,) = store.replace("trips", table(spark, "trips", [{"ride_id": "a"}, {}]).coalesce(1)).inputFiles()
+    with settings(spark, {BROADCAST_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with recorded_scans() as scans:
+            merged = upsert(store, list("abcd"))
+            exchanges = exchanges_of(merged)
+    assert scans[original] == 2
+    assert {scans[file] for file in store.read("trips").inputFiles()} == {1}
+    assert [(moved.kind, moved.rows) for moved in exchanges] == [("Broadcast", 1)]
+
+
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_upserts_mark_null_repeated_and_empty_ids(spark, store, limit):
+    def assert_merge(ride_ids: list[str | None], changed: list[tuple], kept: list[tuple]):
+        marked = upsert(store, ride_ids)
+        assert_rows(marked.select("ride_id", "started_at", "change_type"), changed + [(*row, "kept") for row in kept])
+        assert_rows(store.read("trips"), marked.drop("change_type").collect())
+        assert_rows(store.read("trip_changes"), [(name, change_type) for name, _, change_type in changed])
+
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_merge([], [], [])
+        untouched = [(None, None), (None, None), ("twice", None), ("twice", None)]
+        names = [name for name, _ in untouched] + ["", "fixed", "fixed"]
+        store.replace("trips", table(spark, "trips", [{"ride_id": name} for name in names]))
+        changed = [("", at(1), "updated"), ("fixed", at(3), "updated"), ("new", at(5), "inserted")]
+        assert_merge([None, "", "fixed", "fixed", "new", "new"], changed, untouched)
+        assert_merge([None], [], untouched + [row[:2] for row in changed])
+
+
 def test_a_warehouse_survives_load_merges_sql_export_and_reload(spark, store, tmp_path):
     files = {
         "member_df.csv": ["label,id", "member,0"],
